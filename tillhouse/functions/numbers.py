@@ -23,6 +23,11 @@ def less_percent(amount: Column | str, percent: Column | str) -> Column:
     return (as_column(amount) * (100 - as_column(percent)) * F.lit(Decimal("0.01"))).cast(EXACT_MONEY)
 
 
+def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
+    """``value`` divided by ``divisor`` and cut toward zero, exactly, as a bigint."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """The quotient of two decimals or whole numbers, rounded half up once; null if the denominator is 0.
 
@@ -30,7 +35,7 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     half. Cutting the quotient off one place further on, by whole-number division, cannot.
     """
     shifted = as_column(numerator) * F.lit(Decimal(10 ** (places + 1)))
-    digits = F.call_function("div", shifted, F.nullif(as_column(denominator), F.lit(0)))
+    digits = whole_quotient(shifted, F.nullif(as_column(denominator), F.lit(0)))
     return F.round(digits * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 

@@ -1,9 +1,9 @@
 """Ordered windows that stay parallel when one group holds most of the rows, or there is no group.
 
 A plain window sorts each group in one task. Here the rows are cut into slices of about equal size along
-their order, a large group spanning many slices, and the window runs inside each slice. Two small tables,
-whose size depends only on the number of slices, then repair the seams: the sums of all earlier slices,
-and copies of the few rows on either side of each cut.
+their order, a large group spanning many slices, and the window runs inside each slice. Two things repair
+the seams. Running sums get the sums of all earlier slices added, from a table with about one row per
+slice. Functions that look at neighbouring rows get copies of the rows on the other side of each cut.
 
 Orders are ascending with nulls first; ``highest_first`` reverses a numeric one.
 """
@@ -19,95 +19,83 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.checkpoints import materialize_with
 from tillhouse.functions.dates import EXACT_TIME_FORMATS
+from tillhouse.functions.numbers import whole_quotient
 from tillhouse.functions.quoting import as_column, named
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, null_safe_join
+from tillhouse.operators.nested import with_computed_once
 
 # Slices are hashed to tasks, so several per task keep the tasks about equally loaded.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 30
+SAMPLES_PER_SLICE = 50
 SHALLOW_PAGE_ROWS = 10_000
 
-_GROUP, _ORDER, _SLICE, _GUEST = "_group", "_order", "_slice", "_guest"
 
-
-def highest_first(value: Column | str) -> Column:
-    """A sort key that puts numbers in descending order, nulls last."""
+def highest_first(value: Column | str) -> list[Column]:
+    """The sort keys that put numbers in descending order, nulls last."""
     number = as_column(value)
-    return F.struct(number.isNull().alias("missing"), (-number).alias("negated"))
+    return [number.isNull(), -number]
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted values of a struct key that divide a table into slices of about equal size."""
+    """``count`` sorted ``points`` on a struct ``key``, each the key of an actual row."""
 
     key: Column
     points: Column
     count: int
 
     @classmethod
-    def from_sample(cls, rows: DataFrame, key: Column, slices: int, row_count: int) -> Cuts:
-        """Choose the cuts from a sample whose size depends on ``slices`` alone.
+    def from_sample(
+        cls, rows: DataFrame, key: Column, slices: int, row_count: int, *, offsets: Sequence[int] = (0,)
+    ) -> Cuts:
+        """Points that divide ``rows`` into about ``slices`` even slices, from a sample of bounded size.
 
-        The sample affects only how even the slices are: any cuts divide the rows in key order.
+        Each division gives one point per offset: the sampled key that many places from it. The sample
+        affects only how even the slices are, since any points divide the rows in key order.
         """
-        fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
-        sample = rows.select(key.alias("key")).sample(fraction=fraction, seed=0)
-        ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(slices)),
-            lambda cut: F.get("keys", (cut / slices * F.size("keys")).cast("int")),
+        spread = offsets[-1] - offsets[0] + 1
+        stride = max(spread, min(SAMPLES_PER_SLICE * spread, row_count // slices))
+        sample = rows.select(key.alias("key")).sample(fraction=min(1.0, slices * stride / max(row_count, 1)), seed=0)
+        places = [offset % stride for offset in offsets]
+        points = F.filter(
+            F.sort_array(F.collect_list("key")),
+            lambda _, place: (place >= stride + offsets[0]) & (place % stride).isin(places),
         )
-        points = ordered.select(F.array_compact(evenly_spaced).alias("points"))
-        text, count = points.select(F.to_json("points", EXACT_TIME_FORMATS), F.size("points")).first()
+        chosen = sample.agg(points.alias("points"))
+        text, count = chosen.select(F.to_json("points", EXACT_TIME_FORMATS), F.size("points")).first()
         key_type = sample.schema.toNullable()["key"].dataType
         return cls(key, F.from_json(F.lit(text), ArrayType(key_type), EXACT_TIME_FORMATS), count)
 
-    def slice_number(self) -> Column:
-        """The number of cuts at or below the row's key, found by binary search."""
-        strides = [2**power for power in reversed(range(max(self.count, 1).bit_length()))]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda at, stride: F.when(F.get(self.points, at + stride - 1) <= self.key, at + stride).otherwise(at),
-        )
-
-
-def _bundle(values: Sequence[Column | str]) -> Column:
-    """Several values as one struct. Structs sort field by field, and nulls inside them are equal."""
-    return F.struct(*[as_column(value).alias(f"f{place}") for place, value in enumerate(values)])
-
-
-def _earlier_sums(at_cuts: DataFrame, running: Mapping[str, Column]) -> DataFrame:
-    """Per group and slice, the sums over the group's earlier slices: at most two rows per slice."""
-    sums = at_cuts.groupBy(_GROUP, _SLICE).agg(*[F.sum(value).alias(name) for name, value in running.items()])
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(_GROUP, _SLICE, *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in running])
+    def locate(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: how many points lie at or below the row's key.
 
-
-def _guests(at_cuts: DataFrame, reach: int, *, forward: bool) -> DataFrame:
-    """Copies of each slice's outermost ``reach`` rows, placed in the next ``reach`` slices of their group."""
-    outermost, onward = (F.desc, F.asc) if forward else (F.asc, F.desc)
-    from_edge = F.row_number().over(Window.partitionBy(_GROUP, _SLICE).orderBy(outermost(_ORDER)))
-    content = [named(name) for name in at_cuts.columns if name != _SLICE]
-    edges = (
-        at_cuts.withColumn("_from_edge", from_edge)
-        .where(F.col("_from_edge") <= reach)
-        .groupBy(_GROUP, _SLICE)
-        .agg(F.collect_list(F.struct(*content)).alias("rows"))
-    )
-    next_slices = Window.partitionBy(_GROUP).orderBy(onward(_SLICE)).rowsBetween(1, reach)
-    return (
-        edges.select("rows", F.collect_list(_SLICE).over(next_slices).alias("hosts"))
-        .select("rows", F.explode("hosts").alias(_SLICE))
-        .select(F.inline("rows"), _SLICE, F.lit(True).alias(_GUEST))
-    )
+        The binary search is unrolled into one projection per step, which Spark compiles into a single loop.
+        """
+        found = F.col("_found")
+        rows = rows.withColumns({"_key": self.key, "_found": F.lit(0)})
+        for power in reversed(range(self.count.bit_length())):
+            is_beyond = F.get(self.points, found + (2**power - 1)) <= F.col("_key")
+            rows = rows.withColumn("_found", found + F.when(is_beyond, 2**power).otherwise(0))
+        return with_computed_once(rows, name, found).drop("_key", "_found")
+
+
+def _earlier_sums(sliced: DataFrame, cuts: Cuts, groups: Sequence[str], running: Mapping[str, Column]) -> DataFrame:
+    """For the groups that span slices, the sums over their earlier slices. At most two rows per zone."""
+    if groups:
+        # Only a group that holds one of the two points around a row can continue in another slice.
+        points = [F.get(cuts.points, F.col("_zone") + step) for step in (-1, 0)]
+        lower, upper = (F.struct(*groups) == F.struct(*[point[name].alias(name) for name in groups]) for point in points)
+        sliced = sliced.where(lower | upper)
+    sums = sliced.groupBy(*groups, "_slice").agg(*[F.sum(value).alias(name) for name, value in running.items()])
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(*groups, "_slice", *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in running])
 
 
 def over_order(
     rows: DataFrame,
     order_by: Sequence[Column | str],
-    partition_by: Sequence[Column | str] = (),
+    partition_by: Sequence[str] = (),
     *,
     running: Mapping[str, Column] | None = None,
     nearby: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
@@ -115,7 +103,7 @@ def over_order(
     rows_after: int = 0,
     slices: int | None = None,
 ) -> DataFrame:
-    """Add window columns to ``rows`` without giving any one task a whole group.
+    """Add window columns to ``rows`` in one shuffle, without giving any one task a whole group.
 
     ``running`` maps new column names to values that are summed up to and including each row.
     ``nearby`` is given an ordered window and returns further columns, such as ``lag``, ``lead`` or a
@@ -129,28 +117,31 @@ def over_order(
 
     # The stored row id lets a cut fall between tied rows, so that even a run of copies is divided.
     stored, row_count = materialize_with(rows.withColumn("_row", F.monotonically_increasing_id()), F.count("*"))
-    keyed = stored.withColumns({_GROUP: _bundle(partition_by or [F.lit(0)]), _ORDER: _bundle([*order_by, "_row"])})
-    cuts = Cuts.from_sample(keyed, F.struct(_GROUP, _ORDER), slices, row_count)
-    sliced = keyed.withColumn(_SLICE, cuts.slice_number())
-
-    # Only the groups that hold the two cuts around a slice can continue in another slice.
-    lower, upper = (F.get(cuts.points, F.col(_SLICE) + step)[_GROUP] for step in (-1, 0))
-    at_cuts = sliced.where((F.col(_GROUP) == lower) | (F.col(_GROUP) == upper)) if partition_by else sliced
-
-    hosted = sliced.withColumn(_GUEST, F.lit(False))
-    if rows_before:
-        hosted = hosted.unionByName(_guests(at_cuts, rows_before, forward=True))
-    if rows_after:
-        hosted = hosted.unionByName(_guests(at_cuts, rows_after, forward=False))
-
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(_ORDER)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    order = [*map(as_column, order_by), F.col("_row")]
+    key = F.struct(*partition_by, *[value.alias(f"_order_{place}") for place, value in enumerate(order)])
+    zone, home = F.col("_zone"), F.col("_slice")
+    if nearby:
+        # Three points per cut mark a zone just below it and one just above. Since the points are sampled
+        # rows, each zone has at least as many rows as the slice across the cut needs to see.
+        cuts = Cuts.from_sample(stored, key, slices, row_count, offsets=(-max(rows_before, 1), 0, max(rows_after, 1)))
+        sliced = cuts.locate(stored, "_zone").withColumn("_slice", whole_quotient(zone + 1, 3))
+        hosts = F.when(zone % 3 == 1, F.array(home, home + 1)).when(zone % 3 == 2, F.array(home, home - 1))
+        hosted = sliced.withColumn("_host", F.explode(hosts.otherwise(F.array(home))))
+    else:
+        cuts = Cuts.from_sample(stored, key, slices, row_count)
+        sliced = cuts.locate(stored, "_zone").withColumn("_slice", zone)
+        hosted = sliced.withColumn("_host", home)
+
+    at_home = F.col("_host") == home
+    in_slice = Window.partitionBy(*partition_by, "_host").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = dict(nearby(in_slice)) if nearby else {}
-    own_sums = {name: F.sum(F.when(~F.col(_GUEST), value)).over(so_far) for name, value in running.items()}
-    result = hosted.withColumns({**neighbours, **own_sums}).where(~F.col(_GUEST))
+    own_sums = {name: F.sum(F.when(at_home, value)).over(so_far) for name, value in running.items()}
+    result = hosted.withColumns({**neighbours, **own_sums}).where(at_home)
 
     if running:
-        result = result.join(F.broadcast(_earlier_sums(at_cuts, running)), [_GROUP, _SLICE], "left")
+        earlier_sums = F.broadcast(_earlier_sums(sliced, cuts, partition_by, running))
+        result = null_safe_join(result, earlier_sums, [*partition_by, "_slice"], "left")
         for name in running:
             own, earlier = F.col(name), F.col(f"_earlier_{name}")
             result = result.withColumn(name, F.coalesce(own + earlier, own, earlier))
@@ -174,7 +165,7 @@ def with_ranks(
     keys = [*partition_by, value]
     levels = over_order(
         rows.groupBy(*keys).agg(F.count("*").alias("_ties")),
-        [highest_first(value) if descending else value],
+        highest_first(value) if descending else [value],
         partition_by,
         running={"_through": F.col("_ties"), "dense_rank": F.lit(1)},
     )
@@ -193,8 +184,9 @@ def with_standing(rows: DataFrame, value: str, *, tie_break: Sequence[str], tile
     # The first tiles take one row more than the others.
     short, longer_tiles = divmod(size, tiles)
     before = F.col("_place") - 1
-    tile = F.when(before < longer_tiles * (short + 1), F.call_function("div", before, F.lit(short + 1))).otherwise(
-        F.call_function("div", before - longer_tiles, F.lit(max(short, 1)))
+    in_longer_tile = before < longer_tiles * (short + 1)
+    tile = F.when(in_longer_tile, whole_quotient(before, short + 1)).otherwise(
+        whole_quotient(before - longer_tiles, max(short, 1))
     )
     return attach(placed, ties, [value], null_safe=True).select(
         *map(named, rows.columns),

@@ -93,7 +93,7 @@ def most_populous_countries(
 ) -> DataFrame:
     """The ``top`` most populous fetched countries, with the figure also written for people to read."""
     inhabited = flatten_countries(_fetch_countries(spark, data_dir, source)).where(F.col("population") > 0)
-    return page_of(inhabited, [highest_first("population"), "url", "record_pos"], 0, top).select(
+    return page_of(inhabited, [*highest_first("population"), "url", "record_pos"], 0, top).select(
         F.col("place").cast("int"),
         "common_name",
         "region",

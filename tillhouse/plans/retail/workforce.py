@@ -62,7 +62,7 @@ def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded_ratio(F.sum("salary"), F.count("*"), 6).cast("decimal(18,6)").alias("avg_dept_salary"),
         F.max("salary").alias("max_dept_salary"),
     )
-    numbered = with_position(staff, "row_num", [highest_first("salary"), "employee_id"], ["department_name"])
+    numbered = with_position(staff, "row_num", [*highest_first("salary"), "employee_id"], ["department_name"])
     ranked = with_ranks(numbered, "salary", ["department_name"], descending=True)
     return attach(ranked, pay, ["department_name"]).select(
         *staff.columns,
@@ -78,7 +78,7 @@ def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_earners(spark: SparkSession, data_dir: str, *, per_department: int = 2) -> DataFrame:
     """The best-paid employees of each department, with their place in the whole company."""
     employees = read_table(spark, data_dir, "employees").select("employee_id", "department_id", "salary")
-    placed = with_position(employees, "company_place", [highest_first("salary"), "employee_id"])
+    placed = with_position(employees, "company_place", [*highest_first("salary"), "employee_id"])
     best = top_per_group(placed, ["department_id"], ["company_place"], per_department, name="department_place")
     return best.select(*employees.columns, "department_place", "company_place")
 

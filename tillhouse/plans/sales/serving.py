@@ -83,7 +83,7 @@ def sales_page(spark: SparkSession, table: str, *, skip: int = 0, size: int = 10
     all other columns, so that pages never overlap.
     """
     sales = spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table}).select(*SERVED_COLUMNS)
-    order = [highest_first(F.unix_date("sales_date")), "sales_id", "customer_id", "product_name", "sales_amount"]
+    order = [*highest_first(F.unix_date("sales_date")), "sales_id", "customer_id", "product_name", "sales_amount"]
     return page_of(sales, order, skip, size)
 
 

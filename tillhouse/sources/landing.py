@@ -15,6 +15,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import whole_quotient
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -35,7 +36,7 @@ def landing_lines(
 
 def _in_parts(lines: DataFrame, lines_per_part: int | None, repeat_header: bool) -> DataFrame:
     """The lines of each part in order, behind an opening row that holds the part's ``target`` name."""
-    part = F.call_function("div", "line_no", F.lit(lines_per_part)) if lines_per_part else F.lit(0)
+    part = whole_quotient("line_no", lines_per_part) if lines_per_part else F.lit(0)
     placed = lines.select(
         F.concat_ws("/", "folder", "file_name").alias("file"), part.alias("part"), "line_no", "line_text"
     )

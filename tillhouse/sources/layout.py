@@ -108,16 +108,15 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None
     row_count = rows.count()
     partitions = partitions or max(LEAST_CLUSTERS, math.ceil(row_count / ROWS_PER_CLUSTER))
     bits = math.ceil(math.log2(partitions) / len(columns)) + 4
-    quantiles = {
-        f"_quantile_{place}": Cuts.from_sample(rows, F.struct(name), 2**bits, row_count).slice_number().cast("bigint")
-        for place, name in enumerate(columns)
-    }
-    curve = sum(
-        F.shiftleft(F.bit_get(name, F.lit(bit)).cast("bigint"), bit * len(columns) + place)
-        for place, name in enumerate(quantiles)
+    placed = rows
+    for place, name in enumerate(columns):
+        placed = Cuts.from_sample(rows, F.struct(name), 2**bits, row_count).locate(placed, f"_quantile_{place}")
+    curve = " + ".join(
+        f"getbit(least(_quantile_{place}, {2**bits - 1}), {bit}) * {2 ** (bit * len(columns) + place)}L"
+        for place in range(len(columns))
         for bit in range(bits)
     )
-    placed = rows.withColumns(quantiles).select(*rows.columns, curve.alias("_curve"))
+    placed = placed.select(*rows.columns, F.expr(curve).alias("_curve"))
     spread = placed.repartitionByRange(partitions, "_curve", F.xxhash64(*rows.columns))
     return spread.sortWithinPartitions("_curve").drop("_curve")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.checkpoints import materialize_with
+from tillhouse.functions.numbers import whole_quotient
 from tillhouse.sources.store import Commit, PartitionFilter, TableStore
 
 SHARD = "shard"
@@ -29,7 +30,7 @@ class Sharding:
 
     def of(self, key: str) -> Column:
         """The shard of each row."""
-        return F.pmod(F.call_function("div", key, F.lit(self.block)), F.lit(self.shards)).cast("int")
+        return F.pmod(whole_quotient(key, self.block), F.lit(self.shards)).cast("int")
 
     def place(self, rows: DataFrame, key: str, commit: Commit) -> tuple[DataFrame, PartitionFilter]:
         """``rows`` with their shard, computed once, and a filter for the stored folders that they touch."""
