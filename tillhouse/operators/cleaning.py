@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.operators.aggregates import exact_medians
 
-DropRule = Literal["any", "all"] | int
+DropRule = int | Literal["any", "all"]
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str], rule: DropRule = "any") -> DataFrame:

@@ -1 +1,22 @@
 """Jobs that store tables in other formats and layouts, and the statistics that reads rely on."""
+
+from tillhouse.plans.layout.rewrites import (
+    cluster_two_columns,
+    colocated_order_tables,
+    compact_files,
+    format_roundtrip,
+    partitioned_publish_and_read,
+    point_lookup_layout,
+)
+from tillhouse.plans.layout.statistics import column_statistics, file_statistics
+
+JOBS = (
+    format_roundtrip,
+    partitioned_publish_and_read,
+    colocated_order_tables,
+    compact_files,
+    cluster_two_columns,
+    point_lookup_layout,
+    file_statistics,
+    column_statistics,
+)

@@ -1 +1,9 @@
 """Jobs that keep stored tables current from arriving files, with Structured Streaming."""
+
+from tillhouse.streaming.revenue import stream_revenue_from_changes
+from tillhouse.streaming.sales import stream_sales_upsert
+
+JOBS = (
+    stream_revenue_from_changes,
+    stream_sales_upsert,
+)
