@@ -24,3 +24,8 @@ def side_by_side(
     with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run ``actions`` side by side, and return their results in order."""
+    return side_by_side(spark, lambda action: action(), actions)

@@ -40,6 +40,6 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(as_column(day).cast("date"), "yyyy-MM")
 
 
-def range_number(day: Column | str, boundaries: Sequence[dt.date]) -> Column:
-    """1 plus the number of ``boundaries`` strictly before ``day``: a boundary belongs to the lower range."""
-    return sum(((as_column(day) > F.lit(boundary)).cast("int") for boundary in boundaries), F.lit(1))
+def range_number(value: Column | str, boundaries: Sequence[dt.date | int]) -> Column:
+    """1 plus the number of ``boundaries`` strictly below ``value``: a boundary belongs to the lower range."""
+    return sum(((as_column(value) > F.lit(boundary)).cast("int") for boundary in boundaries), F.lit(1))

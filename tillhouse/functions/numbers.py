@@ -23,6 +23,11 @@ def less_percent(amount: Column | str, percent: Column | str) -> Column:
     return (as_column(amount) * (100 - as_column(percent)) * F.lit(Decimal("0.01"))).cast(EXACT_MONEY)
 
 
+def add_known(left: Column | str, right: Column | str) -> Column:
+    """The sum of two numbers, skipping a null as ``sum`` does; null only if both are."""
+    return F.coalesce(as_column(left) + as_column(right), left, right)
+
+
 def whole_quotient(value: Column | str, divisor: Column | int) -> Column:
     """``value`` divided by ``divisor`` and cut toward zero, exactly, as a bigint."""
     return F.call_function("div", value, F.lit(divisor))

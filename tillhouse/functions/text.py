@@ -54,6 +54,12 @@ def pad_left(value: Column | str, width: int, fill: str) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), fill)
 
 
+def percent_decoded(text: Column | str) -> Column:
+    """``text`` with its %XX escapes undone. Unlike with ``url_decode``, a plus sign stands for itself."""
+    text = as_column(text)
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
 def decode(code: Column | str, meanings: Mapping[str, str], default: str) -> Column:
     """Look ``code`` up in a small fixed dictionary, inside the JVM. Nulls give ``default`` too."""
     table = F.create_map(*[F.lit(text) for entry in meanings.items() for text in entry])

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.quoting import as_column, named
-from tillhouse.operators.ordering import over_order
+from tillhouse.operators.windows import SlicedWindow
 
 MAX_LISTED_VALUES = 10_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One whole row per key: the greatest in ``order_by``, with nulls lowest.
+    """One whole row per key: the greatest in ``order_by``, with nulls lowest. The other columns settle ties.
 
     Each task reduces its own rows of a key before the shuffle, so a hot key costs no more than any other.
     """
-    others = [named(name) for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_winner"))
+    placed = {*keys, *(value for value in order_by if isinstance(value, str))}
+    order = [named(by) if isinstance(by, str) else by.alias(f"_order_{place}") for place, by in enumerate(order_by)]
+    others = [named(name) for name in rows.columns if name not in placed]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*map(named, rows.columns))
 
 
@@ -48,7 +50,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     numbers = rows.select(*[nan_to_null(named(name).cast("double")).alias(name) for name in columns])
     values = numbers.unpivot([], [named(name) for name in columns], "name", "value").where("value IS NOT NULL")
     counts = values.groupBy("name", "value").agg(F.count("*").alias("ties"))
-    placed = over_order(counts, ["value"], ["name"], running={"through": F.col("ties")})
+    placed = SlicedWindow(counts, ["value"], ["name"]).with_columns(running={"through": F.col("ties")})
 
     sizes = F.create_map(*[part for name in columns for part in (F.lit(name), F.count(named(name)))])
     size = F.try_element_at(grand(numbers, sizes), F.col("name"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.checkpoints import materialize_with
 from tillhouse.operators.joins import flag_matches, union_all
 
 BROKEN_RULES = "broken_rules"
 
+# A table and one of its columns.
+Key = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -27,7 +31,7 @@ class Rules:
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     checks: Sequence[str] = ()
     unique: Sequence[str] = ()
-    parents: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    parents: Mapping[str, Key] = field(default_factory=dict)
 
     def row_faults(self) -> dict[str, Column]:
         """The rules that one row can break on its own: a description of each, and when it is broken."""
@@ -45,12 +49,6 @@ def describe_faults(faults: Mapping[str, Column]) -> Column:
     return F.nullif(F.concat_ws("; ", *found), F.lit(""))
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of ``column`` that occur more than once, with their ``row_count``."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
-
-
 def orphan_values(
     rows: DataFrame, column: str, parent: DataFrame, parent_column: str, *, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,40 +60,65 @@ def orphan_values(
     return counts.join(parent.select(F.col(parent_column).alias(column)), column, "anti")
 
 
-def _key_checks(
-    tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]
-) -> Iterator[tuple[str, str, str, DataFrame]]:
-    """For each rule that spans rows: its table, column and description, and the values that break it."""
-    for table, own in rules.items():
-        for column in own.unique:
-            yield table, column, f"{column} is not unique", repeated_values(tables[table], column)
-        for column, (parent, parent_column) in own.parents.items():
-            orphans = orphan_values(tables[table], column, tables[parent], parent_column)
-            yield table, column, f"{column} is not in {parent}", orphans
+def _irregular_values(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules], keys: Sequence[Key]) -> DataFrame:
+    """The values of the ``keys`` that are not held by exactly one row, as key number, _value and ``holders``.
+
+    Each table is read once. It lists the values that it holds and those that it refers to, and one
+    aggregation of all these lists finds both the repeated values and the missing ones.
+    """
+
+    def mention(table: str, column: str, key: Key) -> Column:
+        is_whole = isinstance(tables[key[0]].schema[key[1]].dataType, IntegralType)
+        return F.struct(
+            F.lit(keys.index(key)).alias("key"),
+            (F.col(column) if is_whole else F.lit(None)).cast("bigint").alias("number"),
+            (F.lit(None) if is_whole else F.col(column)).cast("string").alias("text"),
+            F.lit(key == (table, column)).alias("holds"),
+        )
+
+    lists = []
+    for table, rows in tables.items():
+        mentions = [mention(table, key[1], key) for key in keys if key[0] == table]
+        mentions += [mention(table, column, key) for column, key in rules.get(table, Rules()).parents.items()]
+        if mentions:
+            lists.append(rows.select(F.inline(F.array(*mentions))))
+    return (
+        union_all(lists)
+        .where(F.isnotnull("number") | F.isnotnull("text"))
+        .groupBy("key", "number", "text")
+        .agg(F.count_if("holds").alias("holders"))
+        .where("holders <> 1")
+        .select("key", F.coalesce("text", F.col("number").cast("string")).alias("_value"), "holders")
+    )
 
 
 def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> dict[str, DataFrame]:
     """Each table that has rules, with the column ``broken_rules``, which is null for a valid row.
 
     Uniqueness and parents are checked on the key columns alone, for all tables in one job. Whole rows are
-    joined only against the rules that turned out to be broken, so valid tables are never shuffled.
+    joined only against the keys that turned out to be irregular, so valid tables are never shuffled.
     """
-    checked = {table: tables[table] for table in rules}
-    faults = {table: own.row_faults() for table, own in rules.items()}
-    key_checks = list(_key_checks(tables, rules))
-    if key_checks:
-        offenders = union_all(
-            values.select(F.lit(number).alias("check"), F.col(column).cast("string").alias("_value"))
-            for number, (_, column, _, values) in enumerate(key_checks)
-        )
-        offenders, broken = materialize_with(offenders, F.collect_set("check"))
-        for number in sorted(broken):
-            table, column, description, _ = key_checks[number]
-            keyed = checked[table].withColumn("_value", F.col(column).cast("string"))
-            own_offenders = offenders.where(F.col("check") == number)
-            checked[table] = flag_matches(keyed, own_offenders, ["_value"], f"_breaks_{number}")
-            faults[table][description] = F.col(f"_breaks_{number}")
-    return {
-        table: rows.select(*tables[table].columns, describe_faults(faults[table]).alias(BROKEN_RULES))
-        for table, rows in checked.items()
-    }
+    unique_keys = {(table, column) for table, own in rules.items() for column in own.unique}
+    keys = sorted(unique_keys.union(*(own.parents.values() for own in rules.values())))
+    repeated, missing = {}, {}
+    if keys:
+        is_repeated = F.col("holders") > 1
+        irregular = _irregular_values(tables, rules, keys)
+        irregular, findings = materialize_with(irregular, F.collect_set(F.struct("key", is_repeated)))
+        for number, repeats in findings:
+            values = irregular.where((F.col("key") == number) & (is_repeated == repeats))
+            (repeated if repeats else missing)[keys[number]] = values
+
+    def judged(table: str, own: Rules) -> DataFrame:
+        rows, faults = tables[table], own.row_faults()
+        checks = [(column, "is not unique", repeated.get((table, column))) for column in own.unique]
+        checks += [(column, f"is not in {key[0]}", missing.get(key)) for column, key in own.parents.items()]
+        for column, complaint, offenders in checks:
+            if offenders is not None:
+                flag = f"_breaks_{len(faults)}"
+                keyed = rows.withColumn("_value", F.col(column).cast("string"))
+                rows = flag_matches(keyed, offenders, ["_value"], flag)
+                faults[f"{column} {complaint}"] = F.col(flag)
+        return rows.select(*tables[table].columns, describe_faults(faults).alias(BROKEN_RULES))
+
+    return {table: judged(table, own) for table, own in rules.items()}

@@ -2,7 +2,7 @@
 
 A plain join of two stored tables needs nothing from here: Spark knows their sizes, and adaptive
 execution splits a hot partition. It can do neither for a side that was just aggregated on the join key,
-whose size is unknown and whose partitions are already fixed. ``attach`` is for that case.
+whose size is unknown and whose partitions are already fixed. A ``Lookup`` is for that case.
 """
 
 from __future__ import annotations
@@ -47,38 +47,43 @@ def _row_bytes(schema: StructType) -> Column:
     return size
 
 
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    null_safe: bool = False,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is left, inner, semi or anti.
+class Lookup:
+    """A ``table`` with one row per key, computed and measured once, for rows to be joined to.
 
-    The lookup is computed once and measured. Up to ``broadcast_bytes`` it is broadcast, and ``rows``
-    stay where they are. Beyond that, only the lookup rows of the most frequent keys are broadcast, and
-    the remaining rows, now evenly spread, are shuffled. Which keys count as frequent comes from a
-    sample and has no effect on the result.
+    Up to ``broadcast_bytes`` it is broadcast, and the rows stay where they are. Beyond that, only its entries
+    for the ``HOT_KEYS`` most frequent keys are broadcast, and the remaining rows, now evenly spread, are
+    shuffled. Which keys count as frequent comes from a sample and has no effect on the result.
     """
-    if how not in ("left", "inner", "semi", "anti"):
-        raise ValueError(f"attach cannot make a {how} join")
-    keys = list(on)
 
-    def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
-        return null_safe_join(left, right, keys, kind) if null_safe else left.join(right, keys, kind)
+    def __init__(
+        self, table: DataFrame, on: Sequence[str], *, null_safe: bool = False, broadcast_bytes: int = BROADCAST_BYTES
+    ):
+        self.table, size = materialize_with(table, F.sum(_row_bytes(table.schema)))
+        self.is_empty = not size
+        self._is_small = self.is_empty or size <= broadcast_bytes
+        self._keys = list(on)
+        self._join = null_safe_join if null_safe else DataFrame.join
+
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is left, inner, semi or anti."""
+        if how not in ("left", "inner", "semi", "anti"):
+            raise ValueError(f"a lookup cannot make a {how} join")
+        keys = self._keys
+        if self._is_small:
+            return self._join(rows, F.broadcast(self.table), keys, how)
+
+        frequencies = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot_keys = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
+        hot_entries = F.broadcast(null_safe_join(self.table, hot_keys, keys, "semi"))
+        hot_rows, other_rows = (null_safe_join(rows, hot_keys, keys, kind) for kind in ("semi", "anti"))
+        return self._join(other_rows, self.table, keys, how).unionByName(self._join(hot_rows, hot_entries, keys, how))
 
-    lookup, size = materialize_with(lookup, F.sum(_row_bytes(lookup.schema)))
-    if (size or 0) <= broadcast_bytes:
-        return join(rows, F.broadcast(lookup), how)
 
-    frequencies = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot_keys = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
-    hot_lookup = null_safe_join(lookup, hot_keys, keys, "semi")
-    hot = join(null_safe_join(rows, hot_keys, keys, "semi"), F.broadcast(hot_lookup), how)
-    return join(null_safe_join(rows, hot_keys, keys, "anti"), lookup, how).unionByName(hot)
+def attach(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, through a ``Lookup`` that is used once."""
+    return Lookup(table, on, null_safe=null_safe).attach_to(rows, how)
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -92,7 +97,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that spreads each key of ``skewed`` over ``salts`` tasks.
 
-    Unlike ``attach`` it allows several rows per key in ``other``, at the price of copying that side once
+    Unlike a ``Lookup`` it allows several rows per key in ``other``, at the price of copying that side once
     per salt. ``spread_by`` should differ between the rows of one key and be the same when a task is
     retried, as a row id is and a random number is not.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.quoting import named, quote_name
 from tillhouse.operators.aggregates import grand
 from tillhouse.operators.joins import flag_matches
-from tillhouse.operators.ordering import over_order
+from tillhouse.operators.windows import SlicedWindow
 
 
 class AmbiguousMerge(ValueError):
@@ -75,7 +75,7 @@ def assign_ids(
 
     A row for which ``condition`` does not hold gets null and uses up no id.
     """
-    numbered = over_order(rows, order_by, running={name: holds(condition).cast("int")})
+    numbered = SlicedWindow(rows, order_by).with_columns(running={name: holds(condition).cast("int")})
     last_id = grand(existing, F.coalesce(F.max(name), F.lit(0)))
     return numbered.withColumn(name, F.when(holds(condition), F.col(name) + last_id))
 

@@ -1,203 +1,61 @@
-"""Ordered windows that stay parallel when one group holds most of the rows, or there is no group.
-
-A plain window sorts each group in one task. Here the rows are cut into slices of about equal size along
-their order, a large group spanning many slices, and the window runs inside each slice. Two things repair
-the seams. Running sums get the sums of all earlier slices added, from a table with about one row per
-slice. Functions that look at neighbouring rows get copies of the rows on the other side of each cut.
-
-Orders are ascending with nulls first; ``highest_first`` reverses a numeric one.
-"""
+"""Positions, ranks, pages and top lists, none of which puts a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillhouse.checkpoints import materialize_with
-from tillhouse.functions.dates import EXACT_TIME_FORMATS
 from tillhouse.functions.numbers import whole_quotient
-from tillhouse.functions.quoting import as_column, named
-from tillhouse.operators.joins import attach, null_safe_join
-from tillhouse.operators.nested import with_computed_once
-
-# Slices are hashed to tasks, so several per task keep the tasks about equally loaded.
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 50
-SHALLOW_PAGE_ROWS = 10_000
-
+from tillhouse.functions.quoting import named
+from tillhouse.operators.windows import SlicedWindow, highest_first
 
-def highest_first(value: Column | str) -> list[Column]:
-    """The sort keys that put numbers in descending order, nulls last."""
-    number = as_column(value)
-    return [number.isNull(), -number]
-
-
-@dataclass(frozen=True)
-class Cuts:
-    """``count`` sorted ``points`` on a struct ``key``, each the key of an actual row."""
-
-    key: Column
-    points: Column
-    count: int
-
-    @classmethod
-    def from_sample(
-        cls, rows: DataFrame, key: Column, slices: int, row_count: int, *, offsets: Sequence[int] = (0,)
-    ) -> Cuts:
-        """Points that divide ``rows`` into about ``slices`` even slices, from a sample of bounded size.
-
-        Each division gives one point per offset: the sampled key that many places from it. The sample
-        affects only how even the slices are, since any points divide the rows in key order.
-        """
-        spread = offsets[-1] - offsets[0] + 1
-        stride = max(spread, min(SAMPLES_PER_SLICE * spread, row_count // slices))
-        sample = rows.select(key.alias("key")).sample(fraction=min(1.0, slices * stride / max(row_count, 1)), seed=0)
-        places = [offset % stride for offset in offsets]
-        points = F.filter(
-            F.sort_array(F.collect_list("key")),
-            lambda _, place: (place >= stride + offsets[0]) & (place % stride).isin(places),
-        )
-        chosen = sample.agg(points.alias("points"))
-        text, count = chosen.select(F.to_json("points", EXACT_TIME_FORMATS), F.size("points")).first()
-        key_type = sample.schema.toNullable()["key"].dataType
-        return cls(key, F.from_json(F.lit(text), ArrayType(key_type), EXACT_TIME_FORMATS), count)
-
-    def locate(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name``: how many points lie at or below the row's key.
-
-        The binary search is unrolled into one projection per step, which Spark compiles into a single loop.
-        """
-        found = F.col("_found")
-        rows = rows.withColumns({"_key": self.key, "_found": F.lit(0)})
-        for power in reversed(range(self.count.bit_length())):
-            is_beyond = F.get(self.points, found + (2**power - 1)) <= F.col("_key")
-            rows = rows.withColumn("_found", found + F.when(is_beyond, 2**power).otherwise(0))
-        return with_computed_once(rows, name, found).drop("_key", "_found")
-
-
-def _earlier_sums(sliced: DataFrame, cuts: Cuts, groups: Sequence[str], running: Mapping[str, Column]) -> DataFrame:
-    """For the groups that span slices, the sums over their earlier slices. At most two rows per zone."""
-    if groups:
-        # Only a group that holds one of the two points around a row can continue in another slice.
-        points = [F.get(cuts.points, F.col("_zone") + step) for step in (-1, 0)]
-        lower, upper = (F.struct(*groups) == F.struct(*[point[name].alias(name) for name in groups]) for point in points)
-        sliced = sliced.where(lower | upper)
-    sums = sliced.groupBy(*groups, "_slice").agg(*[F.sum(value).alias(name) for name, value in running.items()])
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return sums.select(*groups, "_slice", *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in running])
-
-
-def over_order(
-    rows: DataFrame,
-    order_by: Sequence[Column | str],
-    partition_by: Sequence[str] = (),
-    *,
-    running: Mapping[str, Column] | None = None,
-    nearby: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
-    rows_before: int = 0,
-    rows_after: int = 0,
-    slices: int | None = None,
-) -> DataFrame:
-    """Add window columns to ``rows`` in one shuffle, without giving any one task a whole group.
-
-    ``running`` maps new column names to values that are summed up to and including each row.
-    ``nearby`` is given an ordered window and returns further columns, such as ``lag``, ``lead`` or a
-    moving mean, which may look up to ``rows_before`` back and ``rows_after`` ahead.
-    Rows that tie in ``order_by`` take neighbouring places.
-    """
-    if slices is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    running = running or {}
-
-    # The stored row id lets a cut fall between tied rows, so that even a run of copies is divided.
-    stored, row_count = materialize_with(rows.withColumn("_row", F.monotonically_increasing_id()), F.count("*"))
-    order = [*map(as_column, order_by), F.col("_row")]
-    key = F.struct(*partition_by, *[value.alias(f"_order_{place}") for place, value in enumerate(order)])
-    zone, home = F.col("_zone"), F.col("_slice")
-    if nearby:
-        # Three points per cut mark a zone just below it and one just above. Since the points are sampled
-        # rows, each zone has at least as many rows as the slice across the cut needs to see.
-        cuts = Cuts.from_sample(stored, key, slices, row_count, offsets=(-max(rows_before, 1), 0, max(rows_after, 1)))
-        sliced = cuts.locate(stored, "_zone").withColumn("_slice", whole_quotient(zone + 1, 3))
-        hosts = F.when(zone % 3 == 1, F.array(home, home + 1)).when(zone % 3 == 2, F.array(home, home - 1))
-        hosted = sliced.withColumn("_host", F.explode(hosts.otherwise(F.array(home))))
-    else:
-        cuts = Cuts.from_sample(stored, key, slices, row_count)
-        sliced = cuts.locate(stored, "_zone").withColumn("_slice", zone)
-        hosted = sliced.withColumn("_host", home)
-
-    at_home = F.col("_host") == home
-    in_slice = Window.partitionBy(*partition_by, "_host").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = dict(nearby(in_slice)) if nearby else {}
-    own_sums = {name: F.sum(F.when(at_home, value)).over(so_far) for name, value in running.items()}
-    result = hosted.withColumns({**neighbours, **own_sums}).where(at_home)
-
-    if running:
-        earlier_sums = F.broadcast(_earlier_sums(sliced, cuts, partition_by, running))
-        result = null_safe_join(result, earlier_sums, [*partition_by, "_slice"], "left")
-        for name in running:
-            own, earlier = F.col(name), F.col(f"_earlier_{name}")
-            result = result.withColumn(name, F.coalesce(own + earlier, own, earlier))
-    return result.select(*map(named, rows.columns), *running, *neighbours)
+SHALLOW_PAGE_ROWS = 10_000
 
 
 def with_position(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], partition_by: Sequence[Column | str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, in the bigint column ``name``."""
-    return over_order(rows, order_by, partition_by, running={name: F.lit(1)})
+    return SlicedWindow(rows, order_by, partition_by).with_columns(running={name: F.lit(1)})
 
 
-def with_ranks(
-    rows: DataFrame, value: str, partition_by: Sequence[str] = (), *, descending: bool = False
+def value_ranks(
+    rows: DataFrame, name: str, value: str, partition_by: Sequence[str] = (), *, descending: bool = False
 ) -> DataFrame:
-    """Add the bigint columns ``rank`` and ``dense_rank`` of ``value`` within each group.
+    """One row per group and distinct ``value``, with the ``rank`` of its rows in the bigint column ``name``.
 
-    Only the distinct values are ordered; the rows then look their value up.
+    Where values repeat a lot, as prices do, this table is small and the rows can look their rank up in it
+    without being sorted or shuffled.
     """
-    keys = [*partition_by, value]
-    levels = over_order(
-        rows.groupBy(*keys).agg(F.count("*").alias("_ties")),
-        highest_first(value) if descending else [value],
-        partition_by,
-        running={"_through": F.col("_ties"), "dense_rank": F.lit(1)},
-    )
-    ranks = levels.select(*keys, (F.col("_through") - F.col("_ties") + 1).alias("rank"), "dense_rank")
-    return attach(rows, ranks, keys, null_safe=True)
+    counts = rows.groupBy(*partition_by, value).agg(F.count("*").alias("_ties"))
+    window = SlicedWindow(counts, highest_first(value) if descending else [value], partition_by)
+    levels = window.with_columns(running={"_through": F.col("_ties")})
+    return levels.select(*partition_by, value, (F.col("_through") - F.col("_ties") + 1).alias(name))
 
 
 def with_standing(rows: DataFrame, value: str, *, tie_break: Sequence[str], tiles: int) -> DataFrame:
-    """Add ``ntile``, ``percent_rank`` and ``cume_dist`` of ``value`` over all rows, as SQL defines them.
-
-    All three follow from a row's position, the first and last positions of its ties, and the row count.
-    """
-    placed, size = materialize_with(with_position(rows, "_place", [value, *tie_break]), F.count("*"))
-    ties = placed.groupBy(value).agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    """Add ``ntile``, ``percent_rank`` and ``cume_dist`` of ``value`` over all rows, as SQL defines them."""
+    window = SlicedWindow(rows, [value], tie_break=tie_break)
+    size = window.row_count
 
     # The first tiles take one row more than the others.
     short, longer_tiles = divmod(size, tiles)
-    before = F.col("_place") - 1
-    in_longer_tile = before < longer_tiles * (short + 1)
-    tile = F.when(in_longer_tile, whole_quotient(before, short + 1)).otherwise(
+    before = F.col("row_number") - 1
+    tile = F.when(before < longer_tiles * (short + 1), whole_quotient(before, short + 1)).otherwise(
         whole_quotient(before - longer_tiles, max(short, 1))
     )
-    return attach(placed, ties, [value], null_safe=True).select(
+    return window.with_ranks().select(
         *map(named, rows.columns),
         (tile + 1).cast("int").alias("ntile"),
-        ((F.col("_first") - 1) / max(size - 1, 1)).alias("percent_rank"),
-        (F.col("_last") / max(size, 1)).alias("cume_dist"),
+        ((F.col("rank") - 1) / max(size - 1, 1)).alias("percent_rank"),
+        (F.col("last_tie") / max(size, 1)).alias("cume_dist"),
     )
 
 
 def page_of(rows: DataFrame, order_by: Sequence[Column | str], skip: int, size: int) -> DataFrame:
-    """The ``size`` rows that follow the first ``skip``, with their bigint ``place`` in the whole order.
+    """The ``size`` rows that follow the first ``skip`` in ascending ``order_by``, with their bigint ``place``.
 
     For an early page each task keeps just its best rows. For a deep one that would funnel too many into
     one task, so all rows are numbered in slices instead.

@@ -92,9 +92,15 @@ def infer_types(cells: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
 
     That is the first candidate that fits every value. It is "string" if none does or there is no value.
     """
+    # Its first character spares most text all the patterns but one.
+    starts_like_number = F.ascii(F.ltrim(text)).between(ord("-"), ord("9"))
+
+    def fits(candidate: str) -> Column:
+        return F.when(starts_like_number == (candidate != "boolean"), typed(text, candidate))
+
     counts = cells.groupBy(*keys).agg(
         F.count(text).alias("value_count"),
-        *[F.count(typed(text, candidate)).alias(count) for candidate, count in CANDIDATE_TYPES.items()],
+        *[F.count(fits(candidate)).alias(count) for candidate, count in CANDIDATE_TYPES.items()],
     )
     values = F.col("value_count")
     fitting = [F.when((values > 0) & (F.col(count) == values), name) for name, count in CANDIDATE_TYPES.items()]

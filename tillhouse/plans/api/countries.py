@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.checkpoints import materialize
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
 from tillhouse.functions.numbers import rounded_ratio
-from tillhouse.operators.ordering import highest_first, page_of
+from tillhouse.operators.ordering import page_of
+from tillhouse.operators.windows import highest_first
 from tillhouse.plans.api.recording import COUNTRY, recorded_source
 from tillhouse.sources import catalog
 from tillhouse.sources.web import ResponseSource, fetch_json, request_report

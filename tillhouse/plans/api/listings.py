@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize
 from tillhouse.operators.nested import flatten_structs
-from tillhouse.plans.api.recording import POST, TODO_ITEM, USER, recorded_source
+from tillhouse.plans.api.recording import POST, TODO_ITEM, USER, recorded_attempts, recorded_source
 from tillhouse.sources.formats import write_files
 from tillhouse.sources.paging import read_linked_pages, read_numbered_pages
 from tillhouse.sources.web import HttpSource, ResponseSource, RetryPolicy, fetch_json, fetch_outcomes, request_report
@@ -75,9 +75,9 @@ def api_cursor_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
 ) -> DataFrame:
     """The to-do items of every chain of next links that can be followed to its end. The others go to failed_chains."""
-    recording = recorded_source(spark, data_dir, "todos")
-    starts = recording.recording.where(F.col("page_no") == 1)
-    listings = read_linked_pages(source or recording, starts, TODO_ITEM, expected=recording.recording)
+    recorded = recorded_attempts(spark, data_dir, "todos")
+    source = source or recorded_source(spark, data_dir, "todos")
+    listings = read_linked_pages(source, recorded.where(F.col("page_no") == 1), TODO_ITEM, expected=recorded)
     Workspace(spark, output).write_reports(failed_chains=listings.failures)
     items = listings.records.select("start_url", "hop", "record_pos", "record.*")
     return items.withColumnsRenamed({"id": "todo_id", "userId": "user_id"})

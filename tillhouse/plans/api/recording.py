@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.checkpoints import materialize_with
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.web import RecordedSource, RetryPolicy
+from tillhouse.sources.web import OK, RecordedSource, RetryPolicy
 
 USER = """struct<
     id: bigint, name: string, username: string, email: string, phone: string, website: string,
@@ -20,9 +23,27 @@ COUNTRY = """struct<
     currencies: map<string, struct<name: string>>>"""
 
 
+def recorded_attempts(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
+    """The recorded traffic of ``endpoint``, or of all endpoints, with one row per url and attempt."""
+    recording = read_table(spark, data_dir, "api_responses")
+    return recording.where(F.col("endpoint") == endpoint) if endpoint else recording
+
+
 def recorded_source(
     spark: SparkSession, data_dir: str, endpoint: str | None = None, policy: RetryPolicy = RetryPolicy()
 ) -> RecordedSource:
-    """A source that answers from the recorded traffic of ``endpoint``, or of all endpoints."""
-    recording = read_table(spark, data_dir, "api_responses")
-    return RecordedSource(recording.where(F.col("endpoint") == endpoint) if endpoint else recording, policy)
+    """A source that answers from the recorded traffic. Its requests have feed_id, page_no, day and ``answered``."""
+    in_time = F.col("attempt").between(1, policy.max_attempts)
+    details = {
+        "feed_id": F.col("feed_id"),
+        "page_no": F.col("page_no"),
+        "day": F.col("fetched_at").cast("date"),
+        "answered": in_time & F.col("http_status").eqNullSafe(OK) & F.isnotnull("body"),
+    }
+    return RecordedSource.from_attempts(recorded_attempts(spark, data_dir, endpoint), policy, details=details)
+
+
+def split_by_day(recording: RecordedSource) -> dict[dt.date, RecordedSource]:
+    """One source for each recorded day, oldest first. The traffic is grouped by url once, for all of them."""
+    logs, days = materialize_with(recording.logs, F.collect_set("day"))
+    return {day: RecordedSource(logs.where(F.col("day") == F.lit(day)), recording.policy) for day in sorted(days)}

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize, materialize_with
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import moment
 from tillhouse.functions.fields import typed
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.mutations import upsert
-from tillhouse.plans.api.recording import COMMENT, POST, recorded_source
+from tillhouse.plans.api.recording import COMMENT, POST, recorded_source, split_by_day
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.web import RecordedSource, ResponseSource, fetch_json, request_report
 from tillhouse.workspace import Workspace
@@ -25,12 +25,10 @@ MARKS = "feed_id bigint, mark timestamp_ntz"
 FIRST_MARK = dt.datetime(1970, 1, 1)
 
 
-def _pending_runs(recording: RecordedSource, store: TableStore) -> Iterator[tuple[dt.date, DataFrame]]:
-    """The recorded days that ``store`` has not taken yet, oldest first, each with its requests."""
-    requests, days = materialize_with(recording.requests().select("url", "feed_id", "day"), F.collect_set("day"))
-    for day in sorted(days):
-        if day.isoformat() > store.notes().get("day", ""):
-            yield day, requests.where(F.col("day") == F.lit(day)).drop("day")
+def _pending_days(recording: RecordedSource, store: TableStore) -> dict[dt.date, RecordedSource]:
+    """The recorded days that ``store`` has not taken yet, oldest first, each with its traffic."""
+    last_day = store.notes().get("day", "")
+    return {day: traffic for day, traffic in split_by_day(recording).items() if day.isoformat() > last_day}
 
 
 def upsert_posts(store: TableStore, source: ResponseSource, requests: DataFrame, day: dt.date) -> DataFrame:
@@ -63,8 +61,10 @@ def api_posts_upsert(
     """
     workspace = Workspace(spark, output)
     store = workspace.store("posts")
-    recording = recorded_source(spark, data_dir, "user_posts")
-    runs = [upsert_posts(store, source or recording, requests, day) for day, requests in _pending_runs(recording, store)]
+    runs = [
+        upsert_posts(store, source or traffic, traffic.requests().select("url", "feed_id"), day)
+        for day, traffic in _pending_days(recorded_source(spark, data_dir, "user_posts"), store).items()
+    ]
     posts = store.read_or_empty("posts", POSTS)
     if runs:
         workspace.write_reports(
@@ -103,8 +103,11 @@ def append_new_comments(
     if count:
         times = marks.unionByName(fresh.select("feed_id", F.col("updated_at").alias("mark")))
         with store.commit(day=day.isoformat()) as commit:
-            commit.append("comments", fresh)
-            commit.overwrite("marks", times.groupBy("feed_id").agg(F.max("mark").alias("mark")))
+            together(
+                store.spark,
+                lambda: commit.append("comments", fresh),
+                lambda: commit.overwrite("marks", times.groupBy("feed_id").agg(F.max("mark").alias("mark"))),
+            )
     return count
 
 
@@ -113,7 +116,6 @@ def api_incremental_load(
 ) -> DataFrame:
     """Poll the comment feeds day by day, and append only what was updated since each feed's stored mark."""
     store = Workspace(spark, output).store("comments")
-    recording = recorded_source(spark, data_dir, "comments")
-    for day, requests in _pending_runs(recording, store):
-        append_new_comments(store, source or recording, requests, day)
+    for day, traffic in _pending_days(recorded_source(spark, data_dir, "comments"), store).items():
+        append_new_comments(store, source or traffic, traffic.requests().select("url", "feed_id"), day)
     return store.read_or_empty("comments", COMMENTS)

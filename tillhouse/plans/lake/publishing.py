@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
 from tillhouse.functions.text import standard_name
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, CUSTOMER_FOLDER, SALES_FIELDS, SALES_FOLDER
@@ -22,7 +22,7 @@ LAKE_SCHEMA = "lake"
 
 
 def _verify_count(written: DataFrame, source: DataFrame, description: str) -> None:
-    found, expected = side_by_side(written.sparkSession, lambda rows: rows.count(), [written, source])
+    found, expected = together(written.sparkSession, written.count, source.count)
     if found != expected:
         raise RuntimeError(f"{description} holds {found} rows instead of {expected}")
 
@@ -39,8 +39,11 @@ def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str)
     catalog.save_table(rows, external, path=workspace.path(f"{name}_external"))
     cleaned = spark.table(external)
     workspace.create_temp_view(f"{name}_cleaned", cleaned)
-    catalog.save_table(cleaned, managed)
-    published = write_files(cleaned, workspace.path(name), partition_by=[partition_by])
+    published, _ = together(
+        spark,
+        lambda: write_files(cleaned, workspace.path(name), partition_by=[partition_by]),
+        lambda: catalog.save_table(cleaned, managed),
+    )
     _verify_count(published, cleaned, workspace.path(name))
     return published
 

@@ -11,7 +11,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.lake.layouts import SALES_FIELDS, SALES_FOLDER
 from tillhouse.sources import catalog
-from tillhouse.sources.csv_records import lines_of_files, parse_records
+from tillhouse.sources.csv_records import RAW_LINE, lines_of_files, parse_records
 from tillhouse.sources.landing import landing_lines
 from tillhouse.sources.tables import SCHEMAS, table_path
 from tillhouse.workspace import Workspace
@@ -30,26 +30,20 @@ def file_statistics(
     last_day: dt.date = dt.date(2024, 12, 31),
 ) -> DataFrame:
     """Row counts and value ranges per raw sales file, and whether a filter on the given days could skip it."""
-    lines = landing_lines(spark, data_dir, SALES_FOLDER, ending=".csv")
-    ranges = (
-        parse_records(lines_of_files(lines), SALES_FIELDS)
+    lines = lines_of_files(landing_lines(spark, data_dir, SALES_FOLDER, ending=".csv"), with_headers=True)
+    can_skip = F.isnull("min_date") | (F.col("max_date") < F.lit(first_day)) | (F.col("min_date") > F.lit(last_day))
+    return (
+        parse_records(lines, SALES_FIELDS)
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("sales_date")).alias("null_dates"),
+            F.count(RAW_LINE).alias("row_count"),
+            (F.count(RAW_LINE) - F.count("sales_date")).alias("null_dates"),
             F.min("sales_date").alias("min_date"),
             F.max("sales_date").alias("max_date"),
             F.min("sales_amount").alias("min_amount"),
             F.max("sales_amount").alias("max_amount"),
             F.count_if(F.col("sales_date").between(first_day, last_day)).alias("matching_rows"),
         )
-    )
-    can_skip = F.isnull("min_date") | (F.col("max_date") < F.lit(first_day)) | (F.col("min_date") > F.lit(last_day))
-    return (
-        lines.select("file_name")
-        .distinct()
-        .join(ranges, "file_name", "left")
-        .fillna(0, ["row_count", "null_dates", "matching_rows"])
         .withColumn("can_skip", can_skip)
     )
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.profiling import bucket_shares, count_missing, infer_types, summarize_numbers
 from tillhouse.operators.sampling import sample_by_key
-from tillhouse.sources.csv_records import RAW_LINE, field_list, headers_of_files, lines_of_files
+from tillhouse.sources.csv_records import cells_of_files
 from tillhouse.sources.landing import landing_lines
 from tillhouse.sources.tables import read_table
 
@@ -35,16 +34,11 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each CSV file in the landing area, the type that all its values fit.
 
-    All files are profiled in one job, from all their values and not from a sample.
+    All files are profiled in one job, from all their values and not from a sample. The counts show how close
+    a column that stays text comes to each type.
     """
-    lines = landing_lines(spark, data_dir, ending=".csv")
-    keys = ["folder", "file_name", "place"]
-    columns = headers_of_files(lines).select("folder", "file_name", F.posexplode("header").alias("place", "column_name"))
-    cells = lines_of_files(lines).select("folder", "file_name", F.posexplode(field_list(RAW_LINE)).alias("place", "text"))
-    # One empty cell per column gives a row also to the columns without any value.
-    profile = infer_types(cells.unionByName(columns.select(*keys), allowMissingColumns=True), keys, "text")
-    described = columns.join(profile, keys).withColumn("place", F.col("place") + 1)
-    return described.withColumnRenamed("place", "column_position")
+    cells = cells_of_files(landing_lines(spark, data_dir, ending=".csv"))
+    return infer_types(cells, ["folder", "file_name", "column_position", "column_name"], "text")
 
 
 def order_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.5, seed: int = 42) -> DataFrame:

@@ -22,7 +22,7 @@ from tillhouse.sources.csv_records import RAW_LINE, field_list, lines_of_files
 from tillhouse.sources.formats import write_files
 from tillhouse.sources.landing import landing_lines
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import SCHEMAS, read_table
+from tillhouse.sources.tables import SCHEMAS, literal_rows, read_table
 from tillhouse.workspace import Workspace
 
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
@@ -114,22 +114,16 @@ def load_retail_schema(sources: Mapping[str, DataFrame], workspace: Workspace) -
         for step in LOAD_ORDER:
             side_by_side(spark, lambda name: catalog.insert(sources[name], targets[name]), step)
 
-    def tally(name: str, figure: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(name).alias("table_name"), F.lit(figure).alias("figure"), F.count("*").alias("rows"))
-
-    tallies = union_all(
-        [
-            *(tally(name, "row_count", sources[name]) for name in targets),
-            *(tally(name, "loaded_rows", spark.table(target)) for name, target in targets.items()),
-            bad_rows.select("table_name", F.lit("bad_rows").alias("figure"), F.lit(1).alias("rows")),
-        ]
-    )
-    return tallies.groupBy("table_name").agg(
-        *[
-            F.sum(F.when(F.col("figure") == figure, F.col("rows")).otherwise(0)).alias(figure)
-            for figure in ("row_count", "bad_rows", "loaded_rows")
-        ]
-    )
+    # One aggregation counts everything. The bare names give an empty table its row of zeros.
+    counted = [
+        literal_rows(spark, [(name, None) for name in targets], "table_name string, figure string"),
+        bad_rows.select("table_name", F.lit("bad_rows").alias("figure")),
+    ]
+    for name, target in targets.items():
+        for figure, rows in (("row_count", sources[name]), ("loaded_rows", spark.table(target))):
+            counted.append(rows.select(F.lit(name).alias("table_name"), F.lit(figure).alias("figure")))
+    figures = [F.count_if(F.col("figure") == name).alias(name) for name in ("row_count", "bad_rows", "loaded_rows")]
+    return union_all(counted).groupBy("table_name").agg(*figures)
 
 
 def retail_schema_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

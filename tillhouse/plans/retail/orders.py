@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment, month_label, months_before
 from tillhouse.functions.numbers import cents, less_percent, rounded_ratio
 from tillhouse.functions.text import full_name
-from tillhouse.operators.ordering import over_order
+from tillhouse.operators.windows import SlicedWindow
 from tillhouse.plans.retail.revenue import ORDER_STATUSES, line_total, named_customers, priced_orders
 from tillhouse.sources.formats import write_files
 from tillhouse.sources.tables import read_table
@@ -97,14 +97,9 @@ def order_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             "next_revenue": F.lead("net").over(sequence),
         }
 
-    trend = over_order(
-        priced_orders(spark, data_dir).select("order_id", "order_date", "customer_id", "net"),
-        ["order_date", "order_id"],
-        running={"running_total": F.col("net")},
-        nearby=neighbours,
-        rows_before=2,
-        rows_after=1,
-    )
+    orders = priced_orders(spark, data_dir).select("order_id", "order_date", "customer_id", "net")
+    in_time = SlicedWindow(orders, ["order_date", "order_id"], reach=(2, 1))
+    trend = in_time.with_columns(running={"running_total": F.col("net")}, nearby=neighbours)
     return trend.join(named_customers(spark, data_dir), "customer_id").select(
         "order_id",
         "order_date",

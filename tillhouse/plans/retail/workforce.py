@@ -11,7 +11,8 @@ from tillhouse.functions.text import full_name
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.joins import attach
 from tillhouse.operators.links import expand_hierarchy
-from tillhouse.operators.ordering import highest_first, top_per_group, with_position, with_ranks
+from tillhouse.operators.ordering import top_per_group, with_position
+from tillhouse.operators.windows import SlicedWindow, highest_first
 from tillhouse.plans.retail.revenue import priced_orders
 from tillhouse.sources.csv_records import lines_of_files, parse_records
 from tillhouse.sources.landing import landing_lines
@@ -56,19 +57,25 @@ def org_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active employees ranked by salary within their department, beside its mean and maximum."""
-    staff = _active_staff(spark, data_dir).select("employee_id", "department_name", "full_name", "salary")
-    pay = staff.groupBy("department_name").agg(
+    """Active employees ranked by salary within their department, beside its mean and maximum.
+
+    There are few departments and some are large, so each is ranked in slices.
+    """
+    staff = read_table(spark, data_dir, "employees").where("is_active")
+    pay = staff.groupBy("department_id").agg(
         rounded_ratio(F.sum("salary"), F.count("*"), 6).cast("decimal(18,6)").alias("avg_dept_salary"),
         F.max("salary").alias("max_dept_salary"),
     )
-    numbered = with_position(staff, "row_num", [*highest_first("salary"), "employee_id"], ["department_name"])
-    ranked = with_ranks(numbered, "salary", ["department_name"], descending=True)
-    return attach(ranked, pay, ["department_name"]).select(
-        *staff.columns,
+    ranked = SlicedWindow(staff, highest_first("salary"), ["department_id"], row_id=F.col("employee_id")).with_ranks()
+    departments = pay.join(_department_names(spark, data_dir), "department_id")
+    return attach(ranked, departments, ["department_id"], "inner").select(
+        "employee_id",
+        "department_name",
+        full_name().alias("full_name"),
+        "salary",
         F.col("rank").alias("salary_rank"),
         F.col("dense_rank").alias("salary_dense_rank"),
-        "row_num",
+        F.col("row_number").alias("row_num"),
         "avg_dept_salary",
         "max_dept_salary",
         (F.col("salary") - F.col("avg_dept_salary")).cast("decimal(18,6)").alias("vs_avg"),

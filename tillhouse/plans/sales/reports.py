@@ -11,32 +11,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import cents, rounded_percent
 from tillhouse.functions.text import decode, full_name, standard_name
-from tillhouse.operators.joins import attach, null_safe_join
-from tillhouse.operators.ordering import over_order, with_ranks
-from tillhouse.sources.tables import read_table
+from tillhouse.operators.joins import attach
+from tillhouse.operators.ordering import value_ranks
+from tillhouse.operators.windows import SlicedWindow
+from tillhouse.sources.tables import place_in_file, read_table
 
 SALE_COLUMNS = ("sales_id", "customer_id", "sales_date", "sales_amount")
 
 COUNTRY_NAMES = {"US": "United States", "UK": "United Kingdom", "DE": "Germany", "FR": "France"}
 
 
-def _customer_days(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("customer_id", "sales_date").agg(
-        F.count("*").alias("day_sales"), cents(F.sum("sales_amount")).alias("day_amount")
+def _customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer and day with sales. A window over these sees no more rows than there are days."""
+    return (
+        read_table(spark, data_dir, "sales_feed")
+        .where(F.isnotnull("customer_id") & F.isnotnull("sales_date"))
+        .groupBy("customer_id", "sales_date")
+        .agg(F.count("*").alias("day_sales"), F.sum("sales_amount").alias("day_amount"))
     )
 
 
-def _known_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = read_table(spark, data_dir, "sales_feed")
-    return _customer_days(sales.where(F.col("customer_id").isNotNull() & F.col("sales_date").isNotNull()))
-
-
-def _running_totals(sales: DataFrame) -> DataFrame:
-    """Per customer and day, the sum of the customer's amounts up to and including that day."""
-    so_far = Window.partitionBy("customer_id").orderBy("sales_date")
-    return _customer_days(sales).select("customer_id", "sales_date", F.sum("day_amount").over(so_far).alias("running_total"))
-
-
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, transactions of known customers and distinct products per month, over positive amounts."""
     return (
@@ -52,29 +46,37 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_running_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dated sale with its customer's running total, and its rank by amount within its month number."""
-    sales = read_table(spark, data_dir, "sales_feed").where(F.col("sales_date").isNotNull())
-    ranked = with_ranks(sales.withColumn("month", F.month("sales_date")), "sales_amount", ["month"], descending=True)
-    totalled = null_safe_join(ranked, _running_totals(sales), ["customer_id", "sales_date"])
-    return totalled.select(*SALE_COLUMNS, "running_total", F.col("rank").alias("monthly_rank"))
+    """Each dated sale with its customer's running total, and its rank by amount within its month number.
+
+    A customer's sales of one day share one running total. Sales without a customer count as one customer's.
+    """
+    sales = read_table(spark, data_dir, "sales_feed").where(F.isnotnull("sales_date"))
+    month = F.month("sales_date")
+    ranks = value_ranks(sales.withColumn("month", month), "monthly_rank", "sales_amount", ["month"], descending=True)
+    by_customer = SlicedWindow(sales, ["sales_date"], ["customer_id"], row_id=place_in_file())
+    totalled = by_customer.with_columns(through_ties={"running_total": F.col("sales_amount")})
+    ranked = attach(totalled.withColumn("month", month), ranks, ["month", "sales_amount"], null_safe=True)
+    return ranked.select(*SALE_COLUMNS, cents("running_total").alias("running_total"), "monthly_rank")
 
 
 def customer_sales_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each positive sale beside its customer's running total, previous amount and next purchase date."""
-    sales = read_table(spark, data_dir, "sales_feed").where(F.col("sales_amount") > 0).select(*SALE_COLUMNS)
-    sequenced = over_order(
-        sales,
-        ["sales_date", "sales_id", "sales_amount"],
-        ["customer_id"],
+    """Each positive sale beside its customer's running total, previous amount and next purchase date.
+
+    A customer's sales of one day share one running total, and follow each other by id and then by amount.
+    """
+    sales = read_table(spark, data_dir, "sales_feed").where(F.col("sales_amount") > 0)
+    by_customer = SlicedWindow(
+        sales, ["sales_date"], ["customer_id"], tie_break=["sales_id", "sales_amount"], row_id=place_in_file()
+    )
+    sequenced = by_customer.with_columns(
+        through_ties={"running_total": F.col("sales_amount")},
         nearby=lambda sequence: {
             "prev_sales_amount": F.lag("sales_amount").over(sequence),
             "next_sales_date": F.lead("sales_date").over(sequence),
         },
-        rows_before=1,
-        rows_after=1,
     )
-    totalled = null_safe_join(sequenced, _running_totals(sales), ["customer_id", "sales_date"])
-    return totalled.select(*SALE_COLUMNS, "running_total", "prev_sales_amount", "next_sales_date")
+    running_total = cents("running_total").alias("running_total")
+    return sequenced.select(*SALE_COLUMNS, running_total, "prev_sales_amount", "next_sales_date")
 
 
 def sales_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +94,23 @@ def sales_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sales per day, and over the seven calendar days that end on it."""
     week = Window.partitionBy("customer_id").orderBy(F.unix_date("sales_date")).rangeBetween(-6, Window.currentRow)
-    return _known_customer_days(spark, data_dir).withColumns(
-        {"week_sales": F.sum("day_sales").over(week), "week_amount": F.sum("day_amount").over(week)}
+    return _customer_days(spark, data_dir).withColumns(
+        {
+            "day_amount": cents("day_amount"),
+            "week_sales": F.sum("day_sales").over(week),
+            "week_amount": cents(F.sum("day_amount").over(week)),
+        }
     )
 
 
 def forward_fill_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's amount per day, with the last known one carried into days that have none."""
     so_far = Window.partitionBy("customer_id").orderBy("sales_date")
-    return _known_customer_days(spark, data_dir).select(
+    return _customer_days(spark, data_dir).select(
         "customer_id",
         "sales_date",
-        "day_amount",
-        F.last("day_amount", ignorenulls=True).over(so_far).alias("filled_amount"),
+        cents("day_amount").alias("day_amount"),
+        cents(F.last("day_amount", ignorenulls=True).over(so_far)).alias("filled_amount"),
     )
 
 

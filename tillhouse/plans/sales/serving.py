@@ -14,7 +14,8 @@ from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
 from tillhouse.functions.numbers import cents, exact_mean
 from tillhouse.functions.quoting import quote_name, quote_text
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.ordering import highest_first, page_of
+from tillhouse.operators.ordering import page_of
+from tillhouse.operators.windows import highest_first
 from tillhouse.sources import catalog
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import SCHEMAS, read_table, table_path

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize
-from tillhouse.concurrency import side_by_side
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment, range_number
 from tillhouse.operators.constraints import Rules, describe_faults
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import Lookup
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, CUSTOMER_FOLDER
 from tillhouse.sources.csv_records import DEFECT, RAW_LINE, read_csv_folder
 from tillhouse.sources.files import SOURCE_FILE, below, file_name_of, folder_of, list_files
-from tillhouse.sources.landing import unpack_folder
+from tillhouse.sources.landing import archived_name, unpack_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -51,19 +51,19 @@ def bulk_load(
         F.count("reason").alias("records_rejected"),
         (F.count("reason") <= max_rejects).alias("is_committed"),
     )
-    loads = materialize(loads.join(store.read_or_empty("loads", loads.schema), load_key, "anti"))
-    judged = attach(records, loads.select(load_key, "is_committed"), [load_key], "inner")
+    new_loads = Lookup(loads.join(store.read_or_empty("loads", loads.schema), load_key, "anti"), [load_key])
+    judged = new_loads.attach_to(records, "inner")
 
     accepted = judged.where("reason IS NULL AND is_committed").select(*columns)
     if layout := [*partition_by, *cluster_by]:
         accepted = accepted.hint("rebalance", *layout).sortWithinPartitions(*layout)
-    writes = [
-        ("loaded", accepted, partition_by),
-        ("rejects", judged.where("reason IS NOT NULL").drop("is_committed"), ()),
-        ("loads", loads, ()),
-    ]
     with store.commit() as commit:
-        side_by_side(store.spark, lambda write: commit.append(write[0], write[1], partition_by=write[2]), writes)
+        together(
+            store.spark,
+            lambda: commit.append("loaded", accepted, partition_by=partition_by),
+            lambda: commit.append("rejects", judged.where("reason IS NOT NULL").select(*records.columns)),
+            lambda: commit.append("loads", new_loads.table),
+        )
 
 
 def _load_summary() -> list[Column]:
@@ -108,7 +108,8 @@ def bulk_load_csv(
     folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
     files = load_customer_files(workspace.store("customer_files"), folder, max_rejects=max_rejects, run_time=run_time)
     path = below(CUSTOMER_FOLDER, SOURCE_FILE)
-    return files.select(folder_of(path).alias("folder"), file_name_of(path).alias("file_name"), "*").drop(SOURCE_FILE)
+    names = archived_name(folder_of(path)).alias("folder"), archived_name(file_name_of(path)).alias("file_name")
+    return files.select(*names, "*").drop(SOURCE_FILE)
 
 
 def bulk_load_parquet(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment, range_number
 from tillhouse.functions.text import match_key
 from tillhouse.operators.constraints import Rules, describe_faults
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.mutations import delete_where
 from tillhouse.plans.warehouse.audit import record_audit
 from tillhouse.sources.store import PartitionFilter, TableStore
@@ -23,23 +23,34 @@ FACT_BOUNDARIES = tuple(dt.date(year, 1, 1) for year in (2023, 2024, 2025, 2026)
 FACT_COLUMNS = ("sales_id", "customer_id", "product_id", "sales_amount", "sales_date", "range_no")
 RUN_DAYS = (dt.date(2024, 6, 21), dt.date(2026, 1, 1), dt.date(2026, 6, 29))
 
+ROWS_PER_FOLDER = 1_000_000
+# The feed comes roughly in date order, so a task writes to few long folders and needs no shuffle. With short
+# folders, its late rows would each land in a file of their own.
+GATHER_BELOW_DAYS = 30
+
 _EPOCH = dt.date(1970, 1, 1)
 
 
-def stage_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sale with its product_id, category and range_no, or with the ``reason`` why it is rejected.
+def products_by_name(products: DataFrame) -> Lookup:
+    """The product_id and category for each name, ignoring case and trailing spaces.
 
-    Names match ignoring case and trailing spaces. Of several products with one name the lowest id counts,
-    so no sale is multiplied. is_rejected is 1 or 0, to split the stored rows by, and only a reject keeps
-    its product_name.
+    Of several products with one name the lowest id counts, so no sale is multiplied.
     """
     by_name = products.groupBy(match_key("product_name").alias("name_key")).agg(
         F.min("product_id").alias("product_id"), F.min_by("category", "product_id").alias("category")
     )
+    return Lookup(by_name, ["name_key"])
+
+
+def stage_sales(sales: DataFrame, products: Lookup) -> DataFrame:
+    """Each sale with its product_id, category and range_no, or with the ``reason`` why it is rejected.
+
+    is_rejected is 1 or 0, to split the stored rows by, and only a reject keeps its product_name.
+    """
     reason = describe_faults({**FACT_RULES.row_faults(), "no product has this name": F.isnull("product_id")})
     is_rejected = F.col("reason").isNotNull()
     return (
-        attach(sales.withColumn("name_key", match_key("product_name")), by_name, ["name_key"])
+        products.attach_to(sales.withColumn("name_key", match_key("product_name")))
         .withColumn("reason", reason)
         .withColumn("range_no", F.coalesce(range_number("sales_date", FACT_BOUNDARIES), F.lit(0)))
         .select(
@@ -56,15 +67,15 @@ class SalesFacts:
     """A fact table and its quarantine, in which any span of days can be loaded again.
 
     Both come out of one write, so they always add up to the input. Within a range, the rows lie in folders
-    of ``days_per_folder`` days, and a reload rewrites only the folders that its days fall in. Choose 1 where
-    a single day fills large files. A table keeps the value that it was first loaded with.
+    of whole days, and a reload rewrites only the folders that its days fall in. The first load sizes them:
+    a busy feed gets one folder per day, and a quiet one as many days per folder as make ``rows_per_folder``.
     """
 
     _TABLE = "sales"
 
-    def __init__(self, store: TableStore, *, days_per_folder: int = 91):
+    def __init__(self, store: TableStore, *, rows_per_folder: int = ROWS_PER_FOLDER):
         self._store = store
-        self._days_per_folder = store.notes().get("days_per_folder", days_per_folder)
+        self._rows_per_folder = rows_per_folder
 
     def facts(self) -> DataFrame:
         """The accepted sales."""
@@ -75,45 +86,49 @@ class SalesFacts:
         rows = self._store.read(self._TABLE, only=lambda folder: folder["is_rejected"] == 1)
         return rows.select("sales_id", "customer_id", "product_name", "sales_amount", "sales_date", "reason")
 
-    def load_all(self, sales: DataFrame, products: DataFrame) -> None:
+    def load_all(self, sales: DataFrame, products: Lookup) -> None:
         """Replace everything with ``sales``, including those without a date, which are rejected."""
-        self._replace(lambda folder: True, self._staged(sales, products))
+        self._replace(lambda folder: True, stage_sales(sales, products).drop("category"), self._days_to_fill(sales))
 
-    def load_days(self, sales: DataFrame, products: DataFrame, first: dt.date, last: dt.date | None = None) -> None:
+    def load_days(self, sales: DataFrame, products: Lookup, first: dt.date, last: dt.date | None = None) -> None:
         """Replace the day ``first``, or the days from it through ``last``, with their rows in ``sales``."""
         last = last or first
         in_span = F.col("sales_date").between(first, last)
-        first_period, last_period = ((day - _EPOCH).days // self._days_per_folder for day in (first, last))
+        days_per_folder = self._store.notes().get("days_per_folder") or self._days_to_fill(sales.where(in_span))
+        first_period, last_period = ((day - _EPOCH).days // days_per_folder for day in (first, last))
 
         def is_touched(folder: dict[str, int]) -> bool:
             return first_period <= folder["period"] <= last_period
 
-        staged = self._staged(sales.where(in_span), products)
-        other_days = delete_where(self._store.read_or_empty(self._TABLE, staged.schema, only=is_touched), in_span)
-        self._replace(is_touched, staged.unionByName(other_days))
+        staged = stage_sales(sales.where(in_span), products).drop("category")
+        stored = self._store.read_or_empty(self._TABLE, staged.schema, only=is_touched).drop("period")
+        self._replace(is_touched, staged.unionByName(delete_where(stored, in_span)), days_per_folder)
 
-    def _staged(self, sales: DataFrame, products: DataFrame) -> DataFrame:
-        period = F.floor(F.coalesce(F.unix_date("sales_date"), F.lit(0)) / self._days_per_folder)
-        return stage_sales(sales, products).drop("category").withColumn("period", period)
+    def _days_to_fill(self, sales: DataFrame) -> int:
+        """How many days of ``sales`` fill a folder, up to a year."""
+        rows, days = sales.agg(F.count("sales_date"), F.approx_count_distinct("sales_date")).first()
+        return min(max(self._rows_per_folder * days // max(rows, 1), 1), 365)
 
-    def _replace(self, folders: PartitionFilter, rows: DataFrame) -> None:
+    def _replace(self, folders: PartitionFilter, rows: DataFrame, days_per_folder: int) -> None:
         layout = ["is_rejected", "range_no", "period"]
-        with self._store.commit(days_per_folder=self._days_per_folder) as commit:
+        placed = rows.withColumn("period", F.floor(F.zeroifnull(F.unix_date("sales_date")) / days_per_folder))
+        if days_per_folder < GATHER_BELOW_DAYS:
+            placed = placed.hint("rebalance", *layout)
+        with self._store.commit(days_per_folder=days_per_folder) as commit:
             commit.drop_partitions(self._TABLE, folders)
-            commit.append(self._TABLE, rows.hint("rebalance", *layout), partition_by=layout)
+            commit.append(self._TABLE, placed, partition_by=layout)
 
 
 def staged_fact_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    reload_day: dt.date = dt.date(2024, 6, 21),
-    days_per_folder: int = 91,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, reload_day: dt.date = dt.date(2024, 6, 21)
 ) -> DataFrame:
-    """Load all days of the sales feed into the fact table, load ``reload_day`` once more, and read the facts."""
-    sales, products = (read_table(spark, data_dir, name) for name in ("sales_feed", "products"))
-    table = SalesFacts(Workspace(spark, output).store("staged_facts"), days_per_folder=days_per_folder)
+    """Load all days of the sales feed into the fact table, load ``reload_day`` once more, and read the facts.
+
+    A sale gets its product's key by name. One without a product, an id, a customer or a date is quarantined.
+    """
+    sales = read_table(spark, data_dir, "sales_feed")
+    products = products_by_name(read_table(spark, data_dir, "products"))
+    table = SalesFacts(Workspace(spark, output).store("staged_facts"))
     table.load_all(sales, products)
     table.load_days(sales, products, reload_day)
     return table.facts()

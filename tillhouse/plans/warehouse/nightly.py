@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
 from tillhouse.functions.numbers import cents
 from tillhouse.operators.aggregates import grand, greatest_per_key
+from tillhouse.operators.joins import attach
 from tillhouse.plans.warehouse.audit import record_audit
-from tillhouse.plans.warehouse.facts import stage_sales
+from tillhouse.plans.warehouse.facts import products_by_name, stage_sales
 from tillhouse.sources.store import Commit, TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -49,7 +51,8 @@ def _load_dimension(store: TableStore, commit: Commit, data_dir: str) -> dict[st
 
 
 def _load_facts(store: TableStore, commit: Commit, data_dir: str) -> dict[str, int]:
-    staged = stage_sales(*(read_table(store.spark, data_dir, name) for name in ("sales_feed", "products")))
+    products = products_by_name(read_table(store.spark, data_dir, "products"))
+    staged = stage_sales(read_table(store.spark, data_dir, "sales_feed"), products)
     tally = Observation()
     counted = staged.observe(tally, F.count("reason").alias("rejects"))
     rows = commit.overwrite("fact_sales", counted, partition_by=["is_rejected", "range_no"])
@@ -57,17 +60,15 @@ def _load_facts(store: TableStore, commit: Commit, data_dir: str) -> dict[str, i
 
 
 def _publish_report(store: TableStore, commit: Commit, data_dir: str) -> dict[str, int]:
-    stored, delivered = store.read("fact_sales").count(), read_table(store.spark, data_dir, "sales_feed").count()
+    feed = read_table(store.spark, data_dir, "sales_feed")
+    stored, delivered = together(store.spark, store.read("fact_sales").count, feed.count)
     if stored != delivered:
         raise ReconciliationError(f"the feed has {delivered} sales, but facts and rejects add up to {stored}")
-    # Summing per customer first leaves the walk-in customer a few rows to bring to the join.
+    facts = store.read("fact_sales", only=lambda folder: not folder["is_rejected"])
     report = (
-        store.read("fact_sales", only=lambda folder: not folder["is_rejected"])
-        .groupBy(F.year("sales_date").alias("sales_year"), "category", "customer_id")
-        .agg(F.count("*").alias("sale_count"), F.sum("sales_amount").alias("revenue"))
-        .join(store.read("dim_customer"), "customer_id", "left")
-        .groupBy("sales_year", "category", "country", "customer_active")
-        .agg(F.sum("sale_count").alias("sale_count"), cents(F.sum("revenue")).alias("revenue"))
+        attach(facts, store.read("dim_customer"), ["customer_id"])
+        .groupBy(F.year("sales_date").alias("sales_year"), "category", "country", "customer_active")
+        .agg(F.count("*").alias("sale_count"), cents(F.sum("sales_amount")).alias("revenue"))
     )
     return {"revenue_report": commit.overwrite("revenue_report", report)}
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
 from tillhouse.operators.profiling import measure_tables
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS
@@ -50,12 +50,12 @@ def customer_warehouse_load(
     catalog.save_table(identified.select(*CUSTOMER_COLUMNS), staging)
 
     served = spark.table(staging).withColumns({"loaded_at": moment(run_time), "data_quality_flag": F.lit("PASS")})
-    copies = [
+    together(
+        spark,
         lambda: catalog.save_table(served.repartition(distributions), evenly_spread),
         lambda: save_bucketed(served, hashed, "customer_id", distributions),
         lambda: catalog.save_table(served, replicated),
-    ]
-    side_by_side(spark, lambda write: write(), copies)
+    )
     catalog.create_view(
         spark,
         workspace.table(WAREHOUSE_SCHEMA, "customer_summary"),

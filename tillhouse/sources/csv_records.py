@@ -138,16 +138,31 @@ def lines_of_texts(rows: DataFrame, text: str) -> DataFrame:
     return lines.where((F.col("_place") > 0) & (F.trim(RAW_LINE) != "")).drop("_place")
 
 
-def headers_of_files(lines: DataFrame) -> DataFrame:
-    """Per file of the landing area: its folder, file_name, header_line_no and ``header`` fields."""
-    firsts = lines.groupBy("folder", "file_name").agg(
+def lines_of_files(lines: DataFrame, *, with_headers: bool = False) -> DataFrame:
+    """The record lines of files of the landing area: folder, file_name, line_no, raw_line and ``header`` fields.
+
+    ``with_headers`` keeps each header as a row with a null raw_line, so that files without records show too.
+    """
+    file = ["folder", "file_name"]
+    headers = lines.groupBy(*file).agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    return firsts.withColumn("header", field_list("header"))
+    headed = attach(lines, headers.withColumn("header", field_list("header")), file, "inner")
+    is_header = F.col("line_no") == F.col("header_line_no")
+    kept = headed.where(F.when(is_header, with_headers).otherwise(F.trim("line_text") != ""))
+    return kept.select(*file, "line_no", F.when(~is_header, F.col("line_text")).alias(RAW_LINE), "header")
+
 
+def cells_of_files(lines: DataFrame) -> DataFrame:
+    """One row per record and header field of the files: folder, file_name, column_position, column_name and text.
 
-def lines_of_files(lines: DataFrame) -> DataFrame:
-    """The record lines of files of the landing area: folder, file_name, line_no, raw_line and ``header``."""
-    filled = lines.where(F.trim("line_text") != "").withColumnRenamed("line_text", RAW_LINE)
-    headed = attach(filled, headers_of_files(lines), ["folder", "file_name"], "inner")
-    return headed.where("line_no > header_line_no").drop("header_line_no")
+    Each column also has one null cell for the header, so that columns without values show too.
+    """
+    records = lines_of_files(lines, with_headers=True).withColumn("fields", F.expr(split_line_sql(RAW_LINE)))
+    return records.select("*", F.posexplode("header").alias("place", "column_name")).select(
+        "folder",
+        "file_name",
+        (F.col("place") + 1).alias("column_position"),
+        "column_name",
+        F.expr(unquote_sql("get(fields, place)")).alias("text"),
+    )

@@ -50,14 +50,20 @@ class FileSystem:
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. Fails if ``path`` exists."""
         folder, name = path.rsplit("/", 1)
-        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft))
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder that this run created. Fails if ``target`` exists."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def remove_tree(self, path: str) -> None:
         """Remove a folder that this run created, with everything in it."""

@@ -69,14 +69,14 @@ def write_files(
 ) -> DataFrame:
     """Write ``rows`` to the folder ``path``, and return the folder as it now reads.
 
-    With ``partition_by``, rows are first gathered by folder so that each gets few files; Spark still
-    divides a large folder over several tasks.
+    Nothing is shuffled, so each task writes a file for each ``partition_by`` value that it holds. Where there
+    are many such values, gather the rows first with ``rows.hint("rebalance", ...)``.
     """
     chosen = FORMATS[file_format]
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = gathered.write.format(chosen.source).options(**{**chosen.options, **options})
+    writer = rows.write.format(chosen.source).options(**{**chosen.options, **options})
     writer.option("compression", codec or chosen.codec).partitionBy(*partition_by).save(path, mode=SAVE_MODES[mode])
-    return read_files(rows.sparkSession, path, file_format, rows.schema, **options).select(*map(named, rows.columns))
+    stored = read_files(rows.sparkSession, path, file_format, rows.schema, **options)
+    return stored.select(*map(named, rows.columns))
 
 
 def read_files(

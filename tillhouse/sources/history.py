@@ -64,7 +64,7 @@ class ChangeHistory:
         if self._store.has(self._TABLE):
             feed = feed.where(F.col("commit_version") > self.latest_version)
         with self._store.commit() as commit:
-            commit.append(self._TABLE, feed.hint("rebalance", "commit_version"), partition_by=["commit_version"])
+            commit.append(self._TABLE, feed, partition_by=["commit_version"])
             stored = [folder["commit_version"] for folder in commit.partitions(self._TABLE)]
             commit.notes["latest_version"] = max([self.latest_version, *stored])
 

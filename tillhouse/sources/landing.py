@@ -5,22 +5,27 @@ Jobs that work on files unpack the folders they need. Jobs that need line number
 
 from __future__ import annotations
 
+import itertools
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import whole_quotient
+from tillhouse.functions.text import percent_decoded
+from tillhouse.operators.joins import Lookup
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 500_000
 
 
 def landing_lines(
@@ -34,35 +39,63 @@ def landing_lines(
     return lines.where(inside | F.col("folder").startswith(f"{folder}/") if subfolders else inside)
 
 
-def _in_parts(lines: DataFrame, lines_per_part: int | None, repeat_header: bool) -> DataFrame:
-    """The lines of each part in order, behind an opening row that holds the part's ``target`` name."""
-    part = whole_quotient("line_no", lines_per_part) if lines_per_part else F.lit(0)
-    placed = lines.select(
-        F.concat_ws("/", "folder", "file_name").alias("file"), part.alias("part"), "line_no", "line_text"
-    )
+def archived_name(unpacked_name: Column | str) -> Column:
+    """The name that an unpacked file or folder has in the landing area."""
+    return percent_decoded(unpacked_name)
 
-    in_file = Window.partitionBy("file").orderBy("part")
-    number = F.row_number().over(in_file)
-    is_whole = (number == 1) & F.lead("part").over(in_file).isNull()
-    part_name = F.format_string("%s/part-%06d%s", "file", number, F.regexp_extract("file", r"\.[^./]*\z", 0))
-    escapes_root = F.col("file").rlike(r"(\A|/)\.\.(/|\z)")
-    target = (
-        F.when(escapes_root, F.raise_error(F.concat(F.lit("file lies outside the landing area: "), "file")))
-        .when(is_whole, F.col("file"))
-        .otherwise(part_name)
-    )
-    header = F.when(F.lit(repeat_header) & (number > 1), F.first("first_line").over(in_file))
-    openings = (
-        placed.groupBy("file", "part")
-        .agg(F.min_by("line_text", "line_no").alias("first_line"))
-        .select("file", "part", header.alias("line_text"), target.alias("target"))
-    )
-    return (
-        placed.unionByName(openings, allowMissingColumns=True)
-        .repartition("file", "part")
-        .sortWithinPartitions("file", "part", F.asc_nulls_first("line_no"))
-        .select("target", F.coalesce(F.concat("line_text", F.lit("\n")), F.lit("")).cast("binary").alias("bytes"))
+
+def _in_parts(lines: DataFrame, lines_per_part: int, repeat_header: bool) -> DataFrame:
+    """``lines`` with their ``part``, which has under twice ``lines_per_part`` of them; null in a short file."""
+    keys = ["folder", "file_name", "block"]
+    blocked = lines.withColumn("block", whole_quotient("line_no", lines_per_part))
+    whole_file = Window.partitionBy("folder", "file_name")
+    earlier_lines = F.sum("lines").over(whole_file.orderBy("block")) - F.col("lines")
+    blocks = (
+        blocked.groupBy(*keys)
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+        .withColumn("part", whole_quotient(earlier_lines, lines_per_part))
+        .withColumn("last_part", F.max("part").over(whole_file))
+        .withColumn("first_line_no", F.min("first_line_no").over(whole_file))
     )
+    long_files = Lookup(blocks.where("last_part > 0"), keys)
+    if long_files.is_empty:
+        return lines.withColumn("part", F.lit(None).cast("bigint"))
+    is_repeated = F.lit(repeat_header) & (F.col("line_no") == F.col("first_line_no"))
+    parts = F.when(is_repeated, F.sequence(F.lit(0), "last_part")).otherwise(F.array("part"))
+    return long_files.attach_to(blocked).select(*lines.columns, F.explode(parts).alias("part"))
+
+
+def _file_writer(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that tasks run on sorted lines. It is self-contained, so executors need not have this package."""
+
+    def plain(name: str) -> str:
+        return re.sub(r"\A[._]", lambda hiding: f"%{ord(hiding[0]):X}", quote(name, safe=""))
+
+    def path_of(folder: str, file_name: str, part: int | None) -> str:
+        steps = [plain(step) for step in [*folder.split("/"), file_name] if step]
+        return "/".join(steps if part is None else [*steps, f"part-{part:06d}{posixpath.splitext(steps[-1])[1]}"])
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            keys = batch.drop_columns("bytes").columns
+            ends = sorted({end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()})
+            for start, end in itertools.pairwise([0, *ends]):
+                lines = batch["bytes"][start:end].to_numpy(zero_copy_only=False)
+                yield path_of(*(key[start].as_py() for key in keys)), b"".join(lines)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = pyarrow.fs.FileSystem.from_uri(location)
+        for path, contents in itertools.groupby(stretches(batches), key=lambda stretch: stretch[0]):
+            folder = posixpath.dirname(f"{root}/{path}")
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            files.create_dir(folder)
+            with files.open_output_stream(draft, compression=None) as stream:
+                for _, content in contents:
+                    stream.write(content)
+            files.move(draft, f"{root}/{path}")
+        return iter(())
+
+    return write_files
 
 
 def unpack_files(
@@ -75,33 +108,19 @@ def unpack_files(
     ``repeat_header`` starts every part with the file's first line, as CSV needs. Files that are one
     document cannot be cut, and need ``lines_per_part=None``.
 
-    Each file is written under a hidden name and then renamed, so a lost task leaves nothing half done.
+    Characters that would hide a name from Spark, or that a file system may refuse, are percent-encoded;
+    ``archived_name`` undoes that. Each file is written under a hidden name and then renamed, so a lost task
+    leaves nothing half done.
     """
     location = FileSystem(lines.sparkSession, root).qualify(root).removeprefix("file:").replace("s3a://", "s3://")
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(location)
-        stream, drafts = None, {}
-        for batch in batches:
-            opens_file = pc.indices_nonzero(batch["target"].is_valid()).to_pylist()
-            starts = sorted({0, *opens_file})
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                if name := batch["target"][start].as_py():
-                    if stream:
-                        stream.close()
-                    path = f"{base}/{name.lstrip('/')}"
-                    drafts[path] = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-                    files.create_dir(posixpath.dirname(path))
-                    stream = files.open_output_stream(drafts[path], compression=None)
-                stream.write(b"".join(batch["bytes"][start:end].to_numpy(zero_copy_only=False)))
-        if stream:
-            stream.close()
-        for path, draft in drafts.items():
-            files.move(draft, path)
-        yield pa.record_batch({"files": [len(drafts)]})
-
-    written = _in_parts(lines, lines_per_part, repeat_header).mapInArrow(write_files, "files bigint")
-    written.write.format("noop").mode("append").save()
+    if lines_per_part:
+        placed = _in_parts(lines, lines_per_part, repeat_header)
+    else:
+        placed = lines.withColumn("part", F.lit(None).cast("bigint"))
+    keys = ["folder", "file_name", "part"]
+    in_order = placed.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+    encoded = in_order.select(*keys, F.concat("line_text", F.lit("\n")).cast("binary").alias("bytes"))
+    encoded.mapInArrow(_file_writer(location), "nothing int").write.format("noop").mode("append").save()
 
 
 def unpack_folder(
@@ -114,7 +133,7 @@ def unpack_folder(
     lines_per_part: int | None = LINES_PER_PART,
 ) -> str:
     """Unpack one folder of the landing area, or all of it, in ``workspace``. The returned path exists."""
-    root = workspace.new_folder("landing")
+    root = workspace.new_path("landing")
     lines = landing_lines(workspace.spark, data_dir, folder, subfolders=subfolders, ending=ending)
     unpack_files(lines, root, repeat_header=ending.endswith(".csv"), lines_per_part=lines_per_part)
     path = f"{root}/{folder}" if folder else root

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import as_column
-from tillhouse.operators.ordering import Cuts
+from tillhouse.operators.cuts import Cuts
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.formats import read_files, write_files
 from tillhouse.sources.tables import no_rows
@@ -38,13 +38,14 @@ def folder_label(value: Column | str) -> Column:
     """
     text = as_column(value).cast("string")
     readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(text)), F.lit("null"))
+    return F.coalesce(F.concat(readable, F.lit("-"), F.hex(F.xxhash64(text))), F.lit("null"))
 
 
 def write_by_value(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Overwrite ``path`` with one folder per value of ``column``, and return the whole table as it reads."""
     label = f"{column}_folder"
-    return write_files(rows.withColumn(label, folder_label(column)), path, partition_by=[label]).drop(label)
+    gathered = rows.hint("rebalance", column).withColumn(label, folder_label(column))
+    return write_files(gathered, path, partition_by=[label]).drop(label)
 
 
 def read_one_value(spark: SparkSession, path: str, schema: str, column: str, value: str | None) -> DataFrame:
@@ -110,9 +111,9 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None
     bits = math.ceil(math.log2(partitions) / len(columns)) + 4
     placed = rows
     for place, name in enumerate(columns):
-        placed = Cuts.from_sample(rows, F.struct(name), 2**bits, row_count).locate(placed, f"_quantile_{place}")
+        placed = Cuts(rows, [name], 2**bits, row_count).locate(placed, f"_quantile_{place}")
     curve = " + ".join(
-        f"getbit(least(_quantile_{place}, {2**bits - 1}), {bit}) * {2 ** (bit * len(columns) + place)}L"
+        f"getbit(_quantile_{place}, {bit}) * {2 ** (bit * len(columns) + place)}L"
         for place in range(len(columns))
         for bit in range(bits)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize, materialize_with
 from tillhouse.functions.quoting import quote_name
-from tillhouse.operators.joins import attach, union_all
+from tillhouse.operators.joins import Lookup, union_all
 from tillhouse.operators.links import walk_chains
 from tillhouse.sources.web import ResponseSource, fetch_json
 
@@ -111,6 +111,6 @@ def read_linked_pages(
     seeds = starts if expected is None else starts.union(expected.select("url")).distinct()
     pages = _crawl(source, seeds, record_schema, results_key, next_key)
     visited = walk_chains(starts, pages, "url", "next_url").withColumnRenamed("start", "start_url").join(pages, "url")
-    failures = visited.where("fault IS NOT NULL").select("start_url", "url", "fault")
-    complete = attach(visited, failures.select("start_url"), ["start_url"], "anti")
-    return Listings(complete.select("start_url", "hop", F.posexplode("results").alias("record_pos", "record")), failures)
+    failures = Lookup(visited.where("fault IS NOT NULL").select("start_url", "url", "fault"), ["start_url"])
+    records = F.posexplode("results").alias("record_pos", "record")
+    return Listings(failures.attach_to(visited, "anti").select("start_url", "hop", records), failures.table)

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.quoting import named
 from tillhouse.operators.schemas import accept_columns, conform
-from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.tables import no_rows
 
 # Picks partitions by their values, for example ``lambda partition: partition["range_no"] == 2``.
@@ -37,6 +38,18 @@ def _partition_of(folder: str) -> dict[str, int]:
     return {column: int(value) for column, value in levels}
 
 
+def _read(store: TableStore, tables: Mapping[str, Any], table: str, only: PartitionFilter | None) -> DataFrame:
+    if table not in tables:
+        raise LookupError(f"{store.root} has no table {table!r}")
+    schema = StructType.fromJson(tables[table]["schema"])
+    base = f"{store.root}/{table}"
+    folders = [folder for folder in tables[table]["folders"] if not only or only(_partition_of(folder))]
+    if not folders:
+        return no_rows(store.spark, schema)
+    paths = [escape_glob(f"{base}/{folder}") for folder in folders]
+    return store.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*map(named, schema.names))
+
+
 class TableStore:
     """The tables under ``root``, as of the last commit made before or through this object."""
 
@@ -69,15 +82,7 @@ class TableStore:
 
     def read(self, table: str, *, version: int | None = None, only: PartitionFilter | None = None) -> DataFrame:
         """Read ``table``. Partitions that ``only`` turns down are not even listed."""
-        entry = self._state_at(version)["tables"].get(table)
-        if entry is None:
-            raise LookupError(f"{self.root} has no table {table!r}")
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self.root}/{table}"
-        paths = [f"{base}/{folder}" for folder in entry["folders"] if not only or only(_partition_of(folder))]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return conform(self.spark.read.schema(schema).option("basePath", base).parquet(*paths), schema)
+        return _read(self, self._state_at(version)["tables"], table, only)
 
     def read_or_empty(
         self, table: str, schema: StructType | str, *, only: PartitionFilter | None = None
@@ -112,6 +117,10 @@ class Commit:
         self.tables = tables
         self.notes = notes
 
+    def read(self, table: str, *, only: PartitionFilter | None = None) -> DataFrame:
+        """Read ``table`` as it stands with the writes of this commit so far."""
+        return _read(self._store, self.tables, table, only)
+
     def append(self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), evolve: bool = False) -> int:
         """Add ``rows`` to ``table``, matching columns by name, and return their number.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -64,6 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def place_in_file() -> Column:
+    """A Parquet row's position in its file, which tells copies apart and is the same on every read."""
+    return F.col("_metadata.row_index")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A handful of rows stated in code, such as a report line, without starting Python workers."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

@@ -58,34 +58,39 @@ class ResponseSource(Protocol):
 
 @dataclass(frozen=True)
 class RecordedSource:
-    """Answers from a table of recorded traffic, with one row per url and attempt. Nothing is slept."""
+    """Answers from recorded traffic, without sleeping. ``logs`` has one row per url, with its ``attempts``."""
 
-    recording: DataFrame
-    policy: RetryPolicy = RetryPolicy()
+    logs: DataFrame
+    policy: RetryPolicy
+
+    @classmethod
+    def from_attempts(
+        cls, recording: DataFrame, policy: RetryPolicy = RetryPolicy(), *, details: Mapping[str, Column] | None = None
+    ) -> RecordedSource:
+        """A source for a ``recording`` with one row per url and attempt.
+
+        ``details`` are further columns for each request, taken from the attempt that answered it, or else
+        from its first.
+        """
+        number = F.col("attempt")
+        is_allowed = number.between(1, policy.max_attempts)
+        is_answer = is_allowed & (F.col("http_status") == OK)
+        preference = F.when(is_answer, number).otherwise(F.abs(number.cast("bigint")) + policy.max_attempts + 1)
+        attempt = F.when(is_allowed, F.struct("attempt", "fetched_at", "http_status", "retry_after", "body"))
+        logs = recording.groupBy("url").agg(
+            *[F.min_by(value, preference).alias(name) for name, value in (details or {}).items()],
+            F.sort_array(F.collect_list(attempt)).alias("attempts"),
+        )
+        return cls(logs, policy)
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Join ``requests`` to their recorded attempts. An unknown url has none."""
-        attempt = F.struct("attempt", "fetched_at", "http_status", "retry_after", "body")
-        allowed = self.recording.where(F.col("attempt").between(1, self.policy.max_attempts))
-        logs = allowed.groupBy("url").agg(F.sort_array(F.collect_list(attempt)).alias("attempts"))
-        return requests.join(logs, "url", "left").withColumn("attempts", F.coalesce("attempts", F.array()))
+        answered = requests.join(self.logs.select("url", "attempts"), "url", "left")
+        return answered.withColumn("attempts", F.coalesce("attempts", F.array()))
 
     def requests(self) -> DataFrame:
-        """The recorded requests: each url, whether it was ``answered``, and its feed_id, page_no and day.
-
-        These come from the attempt that answered, or else from the first.
-        """
-        is_answer = F.col("http_status").eqNullSafe(OK) & F.col("attempt").between(1, self.policy.max_attempts)
-        preference = F.when(is_answer, F.col("attempt")).otherwise(F.abs("attempt") + self.policy.max_attempts + 1)
-        details = {
-            "answered": is_answer & F.col("body").isNotNull(),
-            "feed_id": F.col("feed_id"),
-            "page_no": F.col("page_no"),
-            "day": F.col("fetched_at").cast("date"),
-        }
-        return self.recording.groupBy("url").agg(
-            *[F.min_by(value, preference).alias(name) for name, value in details.items()]
-        )
+        """The recorded requests: each url with its details."""
+        return self.logs.drop("attempts")
 
 
 @dataclass(frozen=True)

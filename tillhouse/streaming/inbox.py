@@ -2,50 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.checkpoints import materialize_with
-from tillhouse.functions.numbers import whole_quotient
-from tillhouse.sources.store import Commit, PartitionFilter, TableStore
-
-SHARD = "shard"
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """Divides a table into ``shards`` folders by its id, so that a delivery rewrites only those it touches.
-
-    Blocks of ``block`` consecutive ids are dealt to the shards in turn. A delivery mostly holds recent ids,
-    which lie in a few blocks, while the table as a whole still spreads evenly. A table must keep the
-    sharding that it was started with.
-    """
-
-    shards: int = 256
-    block: int = 100_000
-
-    def of(self, key: str) -> Column:
-        """The shard of each row."""
-        return F.pmod(whole_quotient(key, self.block), F.lit(self.shards)).cast("int")
-
-    def place(self, rows: DataFrame, key: str, commit: Commit) -> tuple[DataFrame, PartitionFilter]:
-        """``rows`` with their shard, computed once, and a filter for the stored folders that they touch."""
-        if commit.notes.setdefault("sharding", [self.shards, self.block]) != [self.shards, self.block]:
-            raise ValueError(f"the table was started with shards and block {commit.notes['sharding']}")
-        placed, touched = materialize_with(rows.withColumn(SHARD, self.of(key)), F.collect_set(SHARD))
-        touched = set(touched)
-        return placed, lambda folder: folder[SHARD] in touched
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.store import Commit, TableStore
 
 
 def follow_inbox(
     store: TableStore,
     inbox: str,
     schema: str,
-    apply: Callable[[TableStore, Commit, DataFrame], None],
+    apply: Callable[[Commit, DataFrame], None],
     *,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -60,7 +30,7 @@ def follow_inbox(
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes().get("batch_id", -1):
             with store.commit(batch_id=batch_id) as commit:
-                apply(store, commit, batch)
+                apply(commit, batch)
 
     reader = store.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -73,3 +43,18 @@ def follow_inbox(
         .trigger(**trigger)
         .start()
     )
+
+
+def deliver(archive: DataFrame, delivery_no: Column, staging: str, inbox: str) -> Iterator[int]:
+    """Send an archived feed to ``inbox`` again, pausing after each delivery with its number.
+
+    All deliveries are written in one pass to the new folder ``staging``. They are then moved in order, so
+    each arrives whole. One that the inbox holds already, from an earlier run, is not sent twice.
+    """
+    files = FileSystem(archive.sparkSession, inbox)
+    archive.withColumn("delivery", delivery_no).write.partitionBy("delivery").parquet(staging)
+    files.make_folder(inbox)
+    for number in sorted(int(name.removeprefix("delivery=")) for name in files.find(staging, "delivery=*")):
+        if not files.exists(f"{inbox}/delivery_{number}"):
+            files.move(f"{staging}/delivery={number}", f"{inbox}/delivery_{number}")
+        yield number

@@ -8,80 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.checkpoints import materialize
-from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import range_number
 from tillhouse.functions.numbers import cents
 from tillhouse.operators.changes import DELETE, latest_changes
-from tillhouse.operators.joins import union_all
 from tillhouse.sources.store import Commit, TableStore
 from tillhouse.sources.tables import SCHEMAS, read_table
-from tillhouse.streaming.inbox import SHARD, Sharding, follow_inbox
+from tillhouse.streaming.inbox import deliver, follow_inbox
+from tillhouse.streaming.shards import upsert_shards
 from tillhouse.workspace import Workspace
 
 ORDER_STATE = ("order_id", "customer_id", "order_date", "total_amount", "order_status", "change_type", "commit_version")
-DAYS = "customer_id bigint, order_date date, orders bigint, amounts bigint, revenue decimal(38,2)"
 SUMMARY = "customer_id bigint, total_orders bigint, total_revenue decimal(38,2), last_order_date date"
 
 
-def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    """What the completed ones among ``orders`` add to their customer's day, or with sign -1 take from it."""
-    completed = orders.where((F.col("change_type") != DELETE) & (F.col("order_status") == "COMPLETED"))
-    return completed.select(
-        "customer_id",
-        "order_date",
-        F.lit(sign).alias("orders"),
-        (F.isnotnull("total_amount").cast("int") * sign).alias("amounts"),
-        (F.col("total_amount") * sign).alias("revenue"),
+def _take_changes(commit: Commit, changes: DataFrame) -> None:
+    arrived = changes.select(*ORDER_STATE)
+    upsert_shards(commit, "orders", arrived, "order_id", lambda rows: latest_changes(rows, ["order_id"]))
+    summary = (
+        commit.read("orders")
+        .where((F.col("change_type") != DELETE) & (F.col("order_status") == "COMPLETED"))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("total_orders"),
+            cents(F.sum("total_amount")).alias("total_revenue"),
+            F.max("order_date").alias("last_order_date"),
+        )
     )
+    commit.overwrite("summary", summary)
 
 
 def follow_order_changes(
-    store: TableStore,
-    inbox: str,
-    *,
-    sharding: Sharding = Sharding(),
-    every: str | None = None,
-    files_per_batch: int | None = None,
+    store: TableStore, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Start applying the change files in ``inbox`` to the store's table ``summary``.
+    """Start applying the change files in ``inbox`` to the store's tables ``orders`` and ``summary``.
 
-    Two more tables hold the state. ``orders`` has each order's latest change, deletes included, so that a
-    change that comes late or twice has no effect. ``days`` has counts and sums per customer and order date:
-    a batch takes out what its shards of orders contributed before and adds what they contribute now. It is
-    kept per day because a last order date, unlike a sum, cannot be taken back.
+    ``orders`` has each order's latest change, deletes included, so a change that comes late or twice has no
+    effect. A batch rewrites only the shards of it that it touches. The summary is then summed up from that
+    narrow table anew, because a last order date, unlike a sum, cannot be taken back when an order goes.
     """
-
-    def apply_changes(store: TableStore, commit: Commit, changes: DataFrame) -> None:
-        arrived, touched = sharding.place(changes.select(*ORDER_STATE), "order_id", commit)
-        before = store.read_or_empty("orders", arrived.schema, only=touched)
-        after = materialize(latest_changes(arrived.unionByName(before), ["order_id"]))
-        days = materialize(
-            union_all([_contributions(after, 1), _contributions(before, -1), store.read_or_empty("days", DAYS)])
-            .groupBy("customer_id", "order_date")
-            .agg(F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts"), cents(F.sum("revenue")).alias("revenue"))
-            .where(F.col("orders") > 0)
-        )
-        summary = days.groupBy("customer_id").agg(
-            F.sum("orders").alias("total_orders"),
-            F.when(F.sum("amounts") > 0, F.sum("revenue")).alias("total_revenue"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        commit.drop_partitions("orders", touched)
-        writes = [
-            lambda: commit.append("orders", after.hint("rebalance", SHARD), partition_by=[SHARD]),
-            lambda: commit.overwrite("days", days),
-            lambda: commit.overwrite("summary", summary),
-        ]
-        side_by_side(store.spark, lambda write: write(), writes)
-
-    return follow_inbox(store, inbox, SCHEMAS["order_changes"], apply_changes, every=every, files_per_batch=files_per_batch)
+    schema = SCHEMAS["order_changes"]
+    return follow_inbox(store, inbox, schema, _take_changes, every=every, files_per_batch=files_per_batch)
 
 
 def stream_revenue_from_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None, delivery_versions: Sequence[int] = (10, 20)
 ) -> DataFrame:
-    """Replay the order changes as a stream, and read the resulting summary.
+    """Stream the order changes into a summary of each customer's completed orders, and read that summary.
 
     The changes up to each of ``delivery_versions`` arrive as one delivery, and the rest as the last. The
     stream is stopped after each and resumes from its saved progress.
@@ -89,8 +61,6 @@ def stream_revenue_from_changes(
     workspace = Workspace(spark, output)
     store, inbox = workspace.store("customer_revenue"), workspace.path("changes_inbox")
     feed = read_table(spark, data_dir, "order_changes")
-    delivery = range_number("commit_version", delivery_versions)
-    for number in range(1, len(delivery_versions) + 2):
-        feed.where(delivery == number).write.mode("ignore").parquet(f"{inbox}/delivery_{number}")
+    for _ in deliver(feed, range_number("commit_version", delivery_versions), workspace.new_path("outbox"), inbox):
         follow_order_changes(store, inbox).awaitTermination()
     return store.read_or_empty("summary", SUMMARY)

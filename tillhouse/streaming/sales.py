@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import together
 from tillhouse.functions.dates import range_number
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.sources.store import Commit, TableStore
 from tillhouse.sources.tables import SCHEMAS, read_table
-from tillhouse.streaming.inbox import SHARD, Sharding, follow_inbox
+from tillhouse.streaming.inbox import deliver, follow_inbox
+from tillhouse.streaming.shards import SHARD, upsert_shards
 from tillhouse.workspace import Workspace
 
 # Of two rows for one sale the later arrival wins. The other columns only make a tie end the same way
@@ -23,35 +25,35 @@ RECENCY = ("received_at", "sales_amount", "sales_date", "customer_id", "product_
 DELIVERY_DAYS = (dt.date(2024, 6, 30), dt.date(2025, 12, 31))
 
 
+def _latest_sales(sales: DataFrame) -> DataFrame:
+    return greatest_per_key(sales, ["sales_id"], RECENCY)
+
+
+def _take_delivery(commit: Commit, delivery: DataFrame) -> None:
+    has_id = F.isnotnull("sales_id")
+    together(
+        delivery.sparkSession,
+        lambda: upsert_shards(commit, "sales", delivery.where(has_id), "sales_id", _latest_sales),
+        lambda: commit.append("quarantine", delivery.where(~has_id)),
+    )
+
+
 def follow_sales(
-    store: TableStore,
-    inbox: str,
-    *,
-    sharding: Sharding = Sharding(),
-    every: str | None = None,
-    files_per_batch: int | None = None,
+    store: TableStore, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start upserting the files in ``inbox`` by sales_id into the store's table ``sales``.
 
     Rows without an id go to the table quarantine. The stored table is the stream's only state, so no
     watermark is needed and no row is ever too late.
     """
-
-    def upsert_delivery(store: TableStore, commit: Commit, delivery: DataFrame) -> None:
-        commit.append("quarantine", delivery.where(F.isnull("sales_id")))
-        arrived, touched = sharding.place(delivery.where(F.isnotnull("sales_id")), "sales_id", commit)
-        stored = store.read_or_empty("sales", arrived.schema, only=touched)
-        latest = greatest_per_key(arrived.unionByName(stored), ["sales_id"], RECENCY)
-        commit.drop_partitions("sales", touched)
-        commit.append("sales", latest.hint("rebalance", SHARD), partition_by=[SHARD])
-
-    return follow_inbox(store, inbox, SCHEMAS["sales_feed"], upsert_delivery, every=every, files_per_batch=files_per_batch)
+    schema = SCHEMAS["sales_feed"]
+    return follow_inbox(store, inbox, schema, _take_delivery, every=every, files_per_batch=files_per_batch)
 
 
 def stream_sales_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, delivery_days: Sequence[dt.date] = DELIVERY_DAYS
 ) -> DataFrame:
-    """Replay the sales feed as a stream, and read the resulting table.
+    """Stream the sales feed into a table that keeps the last row received for each sale, and read that table.
 
     What had been received by each of ``delivery_days`` arrives as one delivery, and the rest as the last.
     The stream is stopped after each and resumes from its saved progress.
@@ -59,8 +61,6 @@ def stream_sales_upsert(
     workspace = Workspace(spark, output)
     store, inbox = workspace.store("current_sales"), workspace.path("sales_inbox")
     feed = read_table(spark, data_dir, "sales_feed")
-    delivery = range_number(F.to_date("received_at"), delivery_days)
-    for number in range(1, len(delivery_days) + 2):
-        feed.where(delivery == number).write.mode("ignore").parquet(f"{inbox}/delivery_{number}")
+    for _ in deliver(feed, range_number(F.to_date("received_at"), delivery_days), workspace.new_path("outbox"), inbox):
         follow_sales(store, inbox).awaitTermination()
     return store.read_or_empty("sales", feed.schema).drop(SHARD)

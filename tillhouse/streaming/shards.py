@@ -1,0 +1,60 @@
+"""Upsert deliveries into a large table while rewriting only the part of it that they touch.
+
+The table is divided by its whole-number id: blocks of consecutive ids are dealt in turn to at most
+``MAX_SHARDS`` folders. A delivery mostly holds recent ids, which lie in a few blocks, so its cost follows
+its own size and not that of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.numbers import whole_quotient
+from tillhouse.sources.store import Commit
+
+SHARD = "shard"
+MAX_SHARDS = 65_536
+ROWS_PER_BLOCK = 500_000
+
+_GREATEST_ID = 2**63 - 1
+
+
+def _block_width(rows: DataFrame, key: str, rows_per_block: int) -> int:
+    """How many consecutive ids hold about ``rows_per_block`` rows, if ids lie as far apart as in ``rows``."""
+    ids, least, greatest = rows.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
+    spacing = (greatest - least) // ids if ids else 1
+    return min(max(spacing, 1) * rows_per_block, _GREATEST_ID)
+
+
+def upsert_shards(
+    commit: Commit,
+    table: str,
+    delivery: DataFrame,
+    key: str,
+    winners: Callable[[DataFrame], DataFrame],
+    *,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> None:
+    """Merge ``delivery`` into ``table``. ``winners`` reduces stored and delivered rows to one per ``key``.
+
+    The table gains the column shard. Its blocks are sized from its first delivery and then stay fixed.
+    """
+    note = f"{table}_block_width"
+    is_first = note not in commit.notes
+    if is_first:
+        commit.notes[note] = _block_width(delivery, key, rows_per_block)
+    shard = F.pmod(whole_quotient(key, commit.notes[note]), F.lit(MAX_SHARDS)).cast("int")
+
+    candidates = delivery
+    if not is_first:
+        touched = set(delivery.agg(F.collect_set(shard)).first()[0])
+
+        def is_touched(folder: dict[str, int]) -> bool:
+            return folder[SHARD] in touched
+
+        candidates = delivery.unionByName(commit.read(table, only=is_touched).drop(SHARD))
+        commit.drop_partitions(table, is_touched)
+    commit.append(table, winners(candidates).withColumn(SHARD, shard).hint("rebalance", SHARD), partition_by=[SHARD])

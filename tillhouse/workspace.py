@@ -60,11 +60,9 @@ class Workspace:
         rows.createOrReplaceTempView(name)
         self._tables.append(name)
 
-    def new_folder(self, purpose: str) -> str:
-        """Make an empty folder that no earlier run has used."""
-        path = self.path(purpose, uuid.uuid4().hex[:12])
-        self._files.make_folder(path)
-        return path
+    def new_path(self, purpose: str) -> str:
+        """A path in the subfolder ``purpose`` that no earlier run has used."""
+        return self.path(purpose, uuid.uuid4().hex[:12])
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Write each report to the Parquet folder of its name, replacing that of an earlier run."""
