@@ -37,10 +37,10 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     """The quotient of two decimals or whole numbers, rounded half up once; null if the denominator is 0.
 
     Spark rounds a wide quotient at six places, and rounding that again can land on the wrong side of a
-    half. Cutting the quotient off one place further on, by whole-number division, cannot.
+    half. So the quotient is first cut off, exactly, one place beyond those that are wanted.
     """
     shifted = as_column(numerator) * F.lit(Decimal(10 ** (places + 1)))
-    digits = whole_quotient(shifted, F.nullif(as_column(denominator), F.lit(0)))
+    digits = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator).cast(f"decimal({36 - places},0)")
     return F.round(digits * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 

@@ -1,12 +1,7 @@
 """Jobs that take raw files out of the landing area: publishing them as tables, and copying them."""
 
-from tillhouse.plans.lake.copying import (
-    copy_csv_to_json,
-    copy_csv_to_table,
-    copy_folder_to_tables,
-    copy_skip_bad_rows,
-    copy_table_to_json,
-)
+from tillhouse.plans.lake.copying import copy_csv_to_json, copy_skip_bad_rows
+from tillhouse.plans.lake.databases import copy_csv_to_table, copy_folder_to_tables, copy_table_to_json
 from tillhouse.plans.lake.documents import file_inventory, json_documents_ingest, nested_orders_flatten
 from tillhouse.plans.lake.publishing import customer_csv_to_parquet, customer_lake_publish, sales_lake_publish
 

@@ -1,128 +1,55 @@
-"""Copy data between files, web services and databases, changing as little as the target allows."""
+"""Copy CSV from files and from the web to JSON Lines, without changing a value."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tillhouse.checkpoints import materialize
-from tillhouse.concurrency import side_by_side
-from tillhouse.functions.fields import typed
-from tillhouse.functions.quoting import quote_name
-from tillhouse.operators.aggregates import listed_values
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.profiling import count_missing
-from tillhouse.operators.schemas import conform
 from tillhouse.plans.api.recording import recorded_source
-from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FOLDER, DATASETS_FOLDER, PRODUCT_FIELDS, PRODUCTS_FILE
-from tillhouse.session import runs_in_one_process
-from tillhouse.sources.csv_records import DEFECT, lines_of_texts, parse_records, read_csv_file, read_csv_folder, text_fields
-from tillhouse.sources.database import CatalogDatabase, Database, embedded_database
-from tillhouse.sources.files import SOURCE_FILE, below, list_files
+from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FOLDER
+from tillhouse.sources.csv_records import DEFECT, lines_of_texts, parse_records, read_csv_folder, text_fields
+from tillhouse.sources.files import SOURCE_FILE, below
 from tillhouse.sources.formats import write_files
-from tillhouse.sources.landing import unpack_folder
-from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import as_struct, literal_rows, no_rows, read_table
+from tillhouse.sources.landing import archived_name, unpack_folder
+from tillhouse.sources.tables import literal_rows
 from tillhouse.sources.web import ResponseSource, fetch
 from tillhouse.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-PRODUCT_WIDTHS = {"product_name": 200, "category": 100}
-FILES_AT_A_TIME = 10
-FILE_RETRIES = 2
-LOAD_REPORT = "table_name string, column_position int, column_name string, row_count bigint, null_count bigint"
-
-
-def private_database(workspace: Workspace) -> Database:
-    """A database for a job whose caller names none.
-
-    Where all tasks share one process it is an embedded one, reached over JDBC. The executors of a cluster
-    could not open that, so there a catalog schema stands in.
-    """
-    if runs_in_one_process(workspace.spark) and workspace.root.startswith("file:"):
-        return embedded_database(workspace.spark, workspace.path("database").removeprefix("file:"))
-    return CatalogDatabase(workspace.spark, workspace.schema("database"))
-
 
 def copy_csv_files(
-    spark: SparkSession, source: str, target: str, columns: Sequence[str], *, subfolders: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    columns: Sequence[str],
+    *,
+    subfolders: bool = True,
+    origin: Column | None = None,
 ) -> DataFrame:
     """Copy the CSV files in the folder ``source`` to JSON Lines at ``target``, as text, and read them back.
 
-    Each record notes its source_file, from the name of ``source`` on. The target is replaced as a whole, so
-    a copy that is tried again doubles nothing.
+    Each record notes its source_file, from the name of ``source`` on, unless ``origin`` derives it otherwise.
+    The target is replaced as a whole, so a copy that is tried again doubles nothing.
     """
+    if origin is None:
+        origin = below(posixpath.basename(source.rstrip("/")), SOURCE_FILE)
     records = read_csv_folder(spark, source, text_fields(columns), subfolders=subfolders)
-    origin = below(source.rstrip("/").rsplit("/", 1)[-1], SOURCE_FILE)
     return write_files(records.select(origin.alias(SOURCE_FILE), *columns), target, "json")
 
 
-def copy_csv_to_json(spark: SparkSession, data_dir: str, *, output: str | None = None, subfolders: bool = True) -> DataFrame:
-    """Copy the customer files of the landing area to JSON Lines without changing a value."""
-    workspace = Workspace(spark, output)
-    source = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=subfolders)
-    return copy_csv_files(spark, source, workspace.path("customer_json"), CUSTOMER_COLUMNS, subfolders=subfolders)
-
-
-def load_csv_file(
-    spark: SparkSession, path: str, database: Database, table: str, schema: str, widths: Mapping[str, int]
-) -> None:
-    """Append one CSV file to a database table of ``schema``, matching its header to the columns.
-
-    A value that does not fit its column's type becomes null, and text is cut to its column's width.
-    """
-
-    def converted(field: StructField) -> Column:
-        value = typed(quote_name(field.name), field.dataType.simpleString())
-        return (F.left(value, F.lit(widths[field.name])) if field.name in widths else value).alias(field.name)
-
-    columns = as_struct(schema)
-    texts = conform(read_csv_file(spark, path), text_fields(columns.names))
-    database.append(texts.select(*map(converted, columns)), table)
-
-
-def copy_csv_to_table(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    database: Database | None = None,
-    table: str = "products",
+def copy_csv_to_json(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, subfolders: bool = True
 ) -> DataFrame:
-    """Append the product file of the landing area to a database table, and read that table back."""
+    """Copy the customer files of the landing area to JSON Lines, noting the file that each record came from."""
     workspace = Workspace(spark, output)
-    database = database or private_database(workspace)
-    folder = unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=PRODUCTS_FILE)
-    load_csv_file(spark, f"{folder}/{PRODUCTS_FILE}", database, table, PRODUCT_FIELDS, PRODUCT_WIDTHS)
-    return database.read(table, split_by="product_id")
-
-
-def copy_table_to_json(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    database: Database | None = None,
-    table: str = "retail_customers",
-    split_by: str | None = "customer_id",
-) -> DataFrame:
-    """Export a database table to a JSON Lines folder, and read the export back.
-
-    Without a ``database``, the source table of that name is first loaded into a private one.
-    """
-    workspace = Workspace(spark, output)
-    if database is None:
-        database = private_database(Workspace(spark))
-        database.append(read_table(spark, data_dir, table), table)
-    return write_files(database.read(table, split_by=split_by), workspace.path(f"{table}_json"), "json")
+    source = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=subfolders)
+    origin = below(CUSTOMER_FOLDER, archived_name(SOURCE_FILE))
+    target = workspace.path("customer_json")
+    return copy_csv_files(spark, source, target, CUSTOMER_COLUMNS, subfolders=subfolders, origin=origin)
 
 
 @dataclass(frozen=True)
@@ -139,66 +66,30 @@ class CopyReport:
 def copy_web_csv(source: ResponseSource, requests: DataFrame, target: str, columns: Sequence[str]) -> CopyReport:
     """Fetch CSV text from each url and write it to ``target`` as JSON Lines, without records of the wrong width."""
     answers = materialize(fetch(source, requests.select("url")).select("url", "body"))
+    tally = Observation()
     records = parse_records(lines_of_texts(answers, "body"), text_fields(columns))
-    copied = write_files(records.where(F.col(DEFECT).isNull()).select("url", *columns), target, "json")
-    rows_read, rows_skipped = records.agg(F.count("*"), F.count(DEFECT)).first()
-    rows_copied = copied.count()
+    counted = records.observe(tally, F.count("*").alias("read"), F.count(DEFECT).alias("skipped"))
+    copied = write_files(counted.where(F.isnull(DEFECT)).select("url", *columns), target, "json")
+    rows_read, rows_copied, rows_skipped = tally.get["read"], copied.count(), tally.get["skipped"]
     if rows_copied + rows_skipped != rows_read:
         raise RuntimeError(f"{rows_read} rows were read, but {rows_copied} copied and {rows_skipped} skipped")
     return CopyReport(copied, answers.where("body IS NULL").select("url"), rows_read, rows_copied, rows_skipped)
 
 
-def copy_skip_bad_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def copy_skip_bad_rows(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
+) -> DataFrame:
     """Copy the web service's customer exports to JSON Lines, skipping rows that do not fit the header.
 
     The row counts go to the folder copy_report, and the urls that gave no answer to unanswered_urls.
     """
     workspace = Workspace(spark, output)
-    source = recorded_source(spark, data_dir, "customers_csv")
-    report = copy_web_csv(source, source.requests(), workspace.path("customer_exports"), CUSTOMER_COLUMNS)
+    recording = recorded_source(spark, data_dir, "customers_csv")
+    target = workspace.path("customer_exports")
+    report = copy_web_csv(source or recording, recording.requests(), target, CUSTOMER_COLUMNS)
     counts = [(report.rows_read, report.rows_copied, report.rows_skipped)]
     workspace.write_reports(
         copy_report=literal_rows(spark, counts, "rows_read bigint, rows_copied bigint, rows_skipped bigint"),
         unanswered_urls=report.unanswered,
     )
     return report.copied
-
-
-def _load_file_once(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
-    """Append one file to its table. An attempt that fails commits nothing, so the next cannot double rows."""
-    for retries_left in range(FILE_RETRIES, -1, -1):
-        try:
-            with store.commit(source=path) as commit:
-                commit.append("rows", read_csv_file(spark, path))
-            break
-        except (Py4JJavaError, PySparkException, OSError):
-            if not retries_left:
-                raise
-            log.warning("Loading %s failed; trying again", path, exc_info=True)
-    return store.read("rows")
-
-
-def load_csv_folder(folder: str, workspace: Workspace) -> dict[str, DataFrame]:
-    """Append each .csv file directly in ``folder`` to a table named after it, and return those tables.
-
-    A table is made from its file's header, with text columns, and kept in the store tables/NAME. Each file
-    has columns of its own and so is a Spark job of its own.
-    """
-    spark = workspace.spark
-    names = [name.removesuffix(".csv") for name in listed_values(list_files(spark, folder, ending=".csv"), SOURCE_FILE)]
-
-    def load(name: str) -> DataFrame:
-        return _load_file_once(spark, f"{folder}/{name}.csv", workspace.store(f"tables/{name}"))
-
-    return dict(zip(names, side_by_side(spark, load, names, at_most=FILES_AT_A_TIME)))
-
-
-def copy_folder_to_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load every CSV file of the datasets folder into its own table, and count rows and nulls per column."""
-    workspace = Workspace(spark, output)
-    tables = load_csv_folder(unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=".csv"), workspace)
-    reports = [
-        count_missing(rows).select(F.lit(name).alias("table_name"), "column_position", "column_name", "row_count", "null_count")
-        for name, rows in tables.items()
-    ]
-    return union_all(reports) if reports else no_rows(spark, LOAD_REPORT)

@@ -98,9 +98,22 @@ def text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one CSV file, with one text column per field of its header, and nothing else."""
-    names = spark.read.csv(escape_glob(path), header=True).columns
+def read_header(spark: SparkSession, path: str) -> list[str | None]:
+    """The fields of a CSV file's first line, exactly as written."""
+    start = spark.read.text(escape_glob(path)).where("_metadata.file_block_start = 0")
+    first_line = start.select(field_list("value")).first()
+    return first_line[0] if first_line else []
+
+
+def read_csv_file(spark: SparkSession, path: str, header: Sequence[str | None] | None = None) -> DataFrame:
+    """The records of one CSV file, with one text column per field of its ``header``, and nothing else.
+
+    A column whose heading is empty, or repeats an earlier one ignoring case, is named after its position.
+    """
+    names: list[str] = []
+    for position, heading in enumerate(read_header(spark, path) if header is None else header, start=1):
+        is_usable = heading and heading.lower() not in map(str.lower, names)
+        names.append(heading if is_usable else f"_column_{position}")
     lines = spark.read.schema(f"{RAW_LINE} string").options(**_WHOLE_LINES).csv(escape_glob(path))
     positional = [f"_field_{place}" for place in range(len(names))]
     return parse_records(lines, text_fields(positional)).select(*positional).toDF(*names)
