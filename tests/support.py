@@ -36,6 +36,8 @@ def _comparable(value):
 def _is_close(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(_is_close(*pair, tolerance) for pair in zip(left, right))
     return left == right
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize
 from tillhouse.operators.nested import flatten_structs
-from tillhouse.plans.api.recording import POST, TODO_ITEM, USER, recorded_attempts, recorded_source
+from tillhouse.plans.api.recording import POST, TODO_ITEM, USER, recorded_attempts, recorded_source, replay_attempts
 from tillhouse.sources.formats import write_files
 from tillhouse.sources.paging import read_linked_pages, read_numbered_pages
 from tillhouse.sources.web import HttpSource, ResponseSource, RetryPolicy, fetch_json, fetch_outcomes, request_report
@@ -51,11 +51,10 @@ def api_paged_ingest(
 
     ``first_wave`` is how many pages of each feed are asked for at first; keep it low for a live source.
     """
-    recording = recorded_source(spark, data_dir, "posts")
+    recording = replay_attempts(recorded_attempts(spark, data_dir, "posts").dropna(subset=["feed_id", "page_no"]))
     # Should several urls claim one page, the lowest that was answered counts.
     addresses = materialize(
         recording.requests()
-        .dropna(subset=["feed_id", "page_no"])
         .groupBy("feed_id", "page_no")
         .agg(F.min_by("url", F.struct(~F.col("answered"), "url")).alias("url"))
     )
@@ -76,7 +75,7 @@ def api_cursor_ingest(
 ) -> DataFrame:
     """The to-do items of every chain of next links that can be followed to its end. The others go to failed_chains."""
     recorded = recorded_attempts(spark, data_dir, "todos")
-    source = source or recorded_source(spark, data_dir, "todos")
+    source = source or replay_attempts(recorded)
     listings = read_linked_pages(source, recorded.where(F.col("page_no") == 1), TODO_ITEM, expected=recorded)
     Workspace(spark, output).write_reports(failed_chains=listings.failures)
     items = listings.records.select("start_url", "hop", "record_pos", "record.*")
@@ -99,7 +98,7 @@ def api_fetch_retry(
     with the bodies of the successful requests, in the folder responses.
     """
     policy = RetryPolicy(max_attempts, wait_base)
-    recording = recorded_source(spark, data_dir, policy=policy)
+    recording = replay_attempts(recorded_attempts(spark, data_dir), policy)
     source = HttpSource(base_url, headers or {}, policy=policy) if base_url else recording
     outcomes = fetch_outcomes(source, recording.requests().select("url"))
     return write_files(outcomes, Workspace(spark, output).path("responses")).drop("body")

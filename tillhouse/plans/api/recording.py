@@ -29,10 +29,8 @@ def recorded_attempts(spark: SparkSession, data_dir: str, endpoint: str | None =
     return recording.where(F.col("endpoint") == endpoint) if endpoint else recording
 
 
-def recorded_source(
-    spark: SparkSession, data_dir: str, endpoint: str | None = None, policy: RetryPolicy = RetryPolicy()
-) -> RecordedSource:
-    """A source that answers from the recorded traffic. Its requests have feed_id, page_no, day and ``answered``."""
+def replay_attempts(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> RecordedSource:
+    """A source that answers from recorded ``attempts``. Its requests have feed_id, page_no, day and ``answered``."""
     in_time = F.col("attempt").between(1, policy.max_attempts)
     details = {
         "feed_id": F.col("feed_id"),
@@ -40,7 +38,12 @@ def recorded_source(
         "day": F.col("fetched_at").cast("date"),
         "answered": in_time & F.col("http_status").eqNullSafe(OK) & F.isnotnull("body"),
     }
-    return RecordedSource.from_attempts(recorded_attempts(spark, data_dir, endpoint), policy, details=details)
+    return RecordedSource.from_attempts(attempts, policy, details=details)
+
+
+def recorded_source(spark: SparkSession, data_dir: str, endpoint: str) -> RecordedSource:
+    """A source that answers from the recorded traffic of ``endpoint``."""
+    return replay_attempts(recorded_attempts(spark, data_dir, endpoint))
 
 
 def split_by_day(recording: RecordedSource) -> dict[dt.date, RecordedSource]:

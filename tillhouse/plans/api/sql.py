@@ -19,9 +19,9 @@ API_USERS_FLATTEN = f"""
     FROM records"""
 
 API_PAGED_INGEST = f"""
-    WITH {answers("posts")},
+    WITH {answers("posts", "feed_id IS NOT NULL AND page_no IS NOT NULL")},
     pages AS (
-        SELECT feed_id, page_no, document FROM answers WHERE feed_id IS NOT NULL AND page_no >= 1
+        SELECT feed_id, page_no, document FROM answers WHERE page_no >= 1
         QUALIFY url = min(url) OVER (PARTITION BY feed_id, page_no)),
     ends AS (SELECT feed_id, min(page_no) AS end_page FROM pages WHERE json_array_length(document) = 0 GROUP BY 1),
     complete AS (

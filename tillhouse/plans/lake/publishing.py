@@ -27,18 +27,22 @@ def _verify_count(written: DataFrame, source: DataFrame, description: str) -> No
         raise RuntimeError(f"{description} holds {found} rows instead of {expected}")
 
 
+def _published_names(workspace: Workspace, name: str) -> tuple[str, str, str]:
+    return workspace.table(LAKE_SCHEMA, f"{name}_external"), workspace.table(LAKE_SCHEMA, name), f"{name}_cleaned"
+
+
 def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str) -> DataFrame:
     """Publish ``rows`` in three forms, replacing earlier ones, and return the third as it reads back.
 
     They are the external table lake.``name``_external, the managed table lake.``name``, and the Parquet
     folder ``name`` split by ``partition_by``. The session also gets the view ``name``_cleaned. ``rows`` are
-    computed once, for the first table, and the rest is copied from it. ``workspace.clean_up()`` withdraws it all.
+    computed once, for the first table, and the rest is copied from it. ``withdraw`` takes it all back.
     """
     spark = workspace.spark
-    external, managed = workspace.table(LAKE_SCHEMA, f"{name}_external"), workspace.table(LAKE_SCHEMA, name)
+    external, managed, view = _published_names(workspace, name)
     catalog.save_table(rows, external, path=workspace.path(f"{name}_external"))
     cleaned = spark.table(external)
-    workspace.create_temp_view(f"{name}_cleaned", cleaned)
+    cleaned.createOrReplaceTempView(view)
     published, _ = together(
         spark,
         lambda: write_files(cleaned, workspace.path(name), partition_by=[partition_by]),
@@ -48,6 +52,18 @@ def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str)
     return published
 
 
+def withdraw(workspace: Workspace, name: str) -> None:
+    """Drop the tables and the view that ``publish`` made for ``name``, and nothing else.
+
+    Their two folders go too if they lie in a scratch workspace. In a caller's output folder they stay.
+    """
+    for table in _published_names(workspace, name):
+        catalog.drop(workspace.spark, table)
+    if workspace.is_scratch:
+        workspace.remove(name)
+        workspace.remove(f"{name}_external")
+
+
 def publish_sales(folder: str, workspace: Workspace) -> DataFrame:
     """Publish the sales with a positive amount from the CSV files in ``folder``, split by year."""
     records = read_csv_folder(workspace.spark, folder, SALES_FIELDS)

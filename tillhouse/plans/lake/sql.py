@@ -102,3 +102,11 @@ JSON_DOCUMENTS_INGEST = f"""
            TRY_CAST(record ->> '$.SalesAmount' AS DECIMAL(10,2)) AS sales_amount,
            {day("(record ->> '$.SalesDate')", padding="")} AS sales_date
     FROM (SELECT file_name, {elements("document")} FROM documents)"""
+
+CONSOLIDATED_SALES = f"""
+    WITH {SALES_FILES}
+    SELECT 'feed' AS channel, * FROM sales_feed
+    UNION
+    SELECT 'csv', {whole(text(1))}, {whole(text(2))}, {text(3)}, {decimal(text(4))}, {day(text(5))}, NULL FROM records
+    UNION
+    SELECT 'json', * EXCLUDE (file_name), NULL FROM ({JSON_DOCUMENTS_INGEST})"""

@@ -13,7 +13,6 @@ from tillhouse.plans.lake.layouts import SALES_FIELDS, SALES_FOLDER
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_records import RAW_LINE, lines_of_files, parse_records
 from tillhouse.sources.landing import landing_lines
-from tillhouse.sources.tables import SCHEMAS, table_path
 from tillhouse.workspace import Workspace
 
 KEY_COLUMNS = {
@@ -49,13 +48,18 @@ def file_statistics(
 
 
 def column_statistics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Register the extracts and the sales feed as tables, store statistics for their key columns, and read those."""
+    """Register the extracts and the sales feed as tables, and store and list statistics for their key columns.
+
+    The optimizer uses them to choose joins. Counts and extremes are exact, and distinct counts estimated.
+    Run the job again after a load to refresh them.
+    """
     workspace = Workspace(spark, output)
     tables = {name: workspace.table("feeds", name) for name in KEY_COLUMNS}
 
     def analyze(name: str) -> DataFrame:
-        catalog.declare_table(spark, tables[name], SCHEMAS[name], path=table_path(data_dir, name))
-        catalog.collect_statistics(spark, tables[name], KEY_COLUMNS[name])
-        return catalog.stored_statistics(spark, tables[name], KEY_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
+        table, columns = tables[name], KEY_COLUMNS[name]
+        catalog.register_source(spark, table, data_dir, name)
+        catalog.collect_statistics(spark, table, columns)
+        return catalog.stored_statistics(spark, table, columns).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(side_by_side(spark, analyze, tables))

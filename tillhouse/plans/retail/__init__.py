@@ -23,6 +23,7 @@ from tillhouse.plans.retail.products import (
     category_revenue,
     low_stock,
     popular_products,
+    price_deviations,
     revenue_by_category_status,
     top_product_per_category,
 )
@@ -70,4 +71,5 @@ JOBS = (
     department_monthly_trend,
     actuals_against_targets,
     employee_quarter_grid,
+    price_deviations,
 )

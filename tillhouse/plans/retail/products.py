@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import cents, less_percent, rounded_ratio
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.retail.revenue import line_total
 from tillhouse.sources.tables import read_table
@@ -95,3 +96,19 @@ def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("units").alias("units_sold"), cents(F.sum("gross")).alias("revenue"))
     )
     return top_per_group(by_name, ["category"], [F.desc("units_sold")], 1, keep_ties=True).drop("place")
+
+
+def price_deviations(spark: SparkSession, data_dir: str, *, salts: int = 8) -> DataFrame:
+    """The order lines that were not charged at the product's list price, with what that gained or cost.
+
+    The best seller is on a large share of all lines, so the join spreads each product over ``salts`` tasks.
+    That holds up even where adaptive execution is switched off.
+    """
+    items = read_table(spark, data_dir, "order_items")
+    prices = read_table(spark, data_dir, "products").select("product_id", F.col("unit_price").alias("list_price"))
+    deviation = cents(line_total() - F.col("quantity") * F.col("list_price")).alias("line_deviation")
+    return (
+        salted_join(items, prices, ["product_id"], spread_by=F.col("order_item_id"), salts=salts)
+        .where(F.col("unit_price") != F.col("list_price"))
+        .select(*items.columns, "list_price", deviation)
+    )

@@ -315,3 +315,8 @@ STOCK_FEED_MERGE = f"""
            p.stock_qty AS old_stock_qty,
            CASE merge_action WHEN 'updated' THEN counted WHEN 'kept' THEN p.stock_qty END AS stock_qty
     FROM products p LEFT JOIN counts ON name = {name_key("product_name")}"""
+
+PRICE_DEVIATIONS = """
+    SELECT i.*, p.unit_price AS list_price,
+           CAST(CAST(i.unit_price - p.unit_price AS DECIMAL(24,2)) * quantity AS DECIMAL(38,2)) AS line_deviation
+    FROM order_items i JOIN products p USING (product_id) WHERE i.unit_price <> p.unit_price"""

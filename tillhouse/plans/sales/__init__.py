@@ -2,6 +2,7 @@
 
 from tillhouse.plans.sales.reports import (
     customer_sales_sequence,
+    customer_sales_totals,
     forward_fill_amounts,
     monthly_sales,
     sales_customer_enrichment,
@@ -23,4 +24,5 @@ JOBS = (
     recent_sales,
     latest_sales_page,
     external_table_lifecycle,
+    customer_sales_totals,
 )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import cents, rounded_percent
 from tillhouse.functions.text import decode, full_name, standard_name
+from tillhouse.operators.aggregates import salted_totals
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordering import value_ranks
 from tillhouse.operators.windows import SlicedWindow
@@ -123,3 +124,18 @@ def sales_customer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(sales, customers, ["customer_id"]).select(
         *sales.columns, "customer_name", "country", decode("country", COUNTRY_NAMES, "Unknown").alias("country_name")
     )
+
+
+def customer_sales_totals(spark: SparkSession, data_dir: str, *, salts: int = 20) -> DataFrame:
+    """Each customer's number of sales, their total and mean amount, and the number of days with a sale.
+
+    The walk-in customer's sales are summed in ``salts`` shares first. Sales without a customer form one row.
+    """
+    sales = read_table(spark, data_dir, "sales_feed")
+    return salted_totals(sales, ["customer_id"], "sales_amount", "sales_date", salts=salts).select(
+        "customer_id",
+        F.col("row_count").alias("sale_count"),
+        cents("total").alias("total_amount"),
+        F.col("mean").alias("avg_amount"),
+        F.col("distinct_count").alias("active_days"),
+    )

@@ -18,7 +18,7 @@ from tillhouse.operators.ordering import page_of
 from tillhouse.operators.windows import highest_first
 from tillhouse.sources import catalog
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import SCHEMAS, read_table, table_path
+from tillhouse.sources.tables import read_table, table_path
 from tillhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def latest_sales_page(
 ) -> DataFrame:
     """Register the sales feed as a table and answer one request for each of ``pages``."""
     table = Workspace(spark, output).table("sales", "feed")
-    catalog.declare_table(spark, table, SCHEMAS["sales_feed"], path=_feed_location(spark, data_dir))
+    catalog.register_source(spark, table, data_dir, "sales_feed")
     return union_all(
         sales_page(spark, table, skip=(page - 1) * page_size, size=page_size).select(
             "place", F.lit(page).alias("page_no"), *SERVED_COLUMNS

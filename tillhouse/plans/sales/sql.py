@@ -69,3 +69,8 @@ LATEST_SALES_PAGE = """
 
 EXTERNAL_TABLE_LIFECYCLE = f"""
     SELECT {_YEAR}, count(*) AS row_count, sum(sales_amount) AS total_amount FROM sales_feed GROUP BY ALL"""
+
+CUSTOMER_SALES_TOTALS = """
+    SELECT customer_id, count(*) AS sale_count, sum(sales_amount) AS total_amount, avg(sales_amount) AS avg_amount,
+           count(DISTINCT sales_date) AS active_days
+    FROM sales_feed GROUP BY customer_id"""

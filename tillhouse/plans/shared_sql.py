@@ -76,12 +76,13 @@ TYPED_CUSTOMERS = f"""{CUSTOMER_FILES},
         FROM records)"""
 
 
-def answers(endpoint: str) -> str:
+def answers(endpoint: str, condition: str = "true") -> str:
     """The step ``answers``: each url's first response with status 200 among three attempts, if it has a body."""
     return f"""
     answers AS (
         SELECT *, CASE WHEN json_valid(body) THEN body END AS document
-        FROM api_responses WHERE endpoint = '{endpoint}' AND http_status = 200 AND attempt BETWEEN 1 AND 3
+        FROM api_responses
+        WHERE endpoint = '{endpoint}' AND {condition} AND http_status = 200 AND attempt BETWEEN 1 AND 3
         QUALIFY row_number() OVER (PARTITION BY url ORDER BY attempt) = 1 AND body IS NOT NULL)"""
 
 

@@ -8,7 +8,7 @@ from tillhouse.plans.staff.features import (
     staff_text_features,
 )
 from tillhouse.plans.staff.pay import department_pay_profile, pay_by_hire_year, pay_cube, salary_zscore
-from tillhouse.plans.staff.rules import staff_pay_rules
+from tillhouse.plans.staff.rules import staff_pay_rules, staff_python_rules
 from tillhouse.plans.staff.tables import staff_merge_upsert, staff_table_lifecycle
 
 JOBS = (
@@ -27,4 +27,5 @@ JOBS = (
     staff_pay_rules,
     staff_merge_upsert,
     staff_table_lifecycle,
+    staff_python_rules,
 )

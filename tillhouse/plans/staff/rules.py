@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import nan_to_null
+from tillhouse.functions.python_rules import batch_rule
 from tillhouse.functions.quoting import quote_text
 from tillhouse.sources.tables import read_table
 
@@ -36,7 +39,8 @@ def _band_sql(salary: str) -> str:
 
 def register_salary_band(spark: SparkSession) -> None:
     """Make ``salary_band(salary)`` callable from SQL in this session."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION salary_band(amount DOUBLE) RETURNS STRING RETURN {_band_sql('amount')}")
+    signature = "salary_band(amount DOUBLE) RETURNS STRING"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {_band_sql('amount')}")
 
 
 def standard_rules() -> dict[str, Column]:
@@ -55,11 +59,38 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def staff_pay_rules(spark: SparkSession, data_dir: str, *, extra_rules: Mapping[str, Column] | None = None) -> DataFrame:
+def apply_rules(staff: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """The record_id of each record, and one column per rule."""
+    return staff.select("record_id", *[rule.alias(name) for name, rule in rules.items()])
+
+
+def staff_pay_rules(
+    spark: SparkSession, data_dir: str, *, extra_rules: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Band, level, net pay, projections and a profile label for every record, then any ``extra_rules``.
 
     Also registers the band rule for use from SQL.
     """
     register_salary_band(spark)
-    rules = {**standard_rules(), **(extra_rules or {})}
-    return read_table(spark, data_dir, "staff_feed").select("record_id", *[rule.alias(name) for name, rule in rules.items()])
+    return apply_rules(read_table(spark, data_dir, "staff_feed"), {**standard_rules(), **(extra_rules or {})})
+
+
+def staff_python_rules(spark: SparkSession, data_dir: str, *, years: int = 3) -> DataFrame:
+    """Each record's name in two parts and its estimated salary over ``years`` years, from rules in Python.
+
+    One rule gives a record and the other a list, latest year first and empty without a salary. Both work on
+    whole batches, and are the pattern to follow for a rule that needs numpy or pandas.
+    """
+
+    def name_parts(names: pd.Series) -> pd.DataFrame:
+        return names.str.strip(" ").str.extract(r"(?s)(?P<first_name>[^ ]*)(?: (?P<last_name>.*))?")
+
+    def salary_history(salaries: pd.Series) -> pd.Series:
+        histories = np.outer(salaries, YEAR_BACK ** np.arange(years))
+        return pd.Series(list(histories)).where(salaries.notna(), None)
+
+    rules = {
+        "name": batch_rule(name_parts, "first_name string, last_name string")("full_name"),
+        "salary_history": F.coalesce(batch_rule(salary_history, "array<double>")("salary"), F.array()),
+    }
+    return apply_rules(read_table(spark, data_dir, "staff_feed"), rules).select("record_id", "name.*", "salary_history")

@@ -176,3 +176,9 @@ STAFF_TABLE_LIFECYCLE = f"""
     SELECT own.number + 1, own.emp_id, if(other.emp_id IS NULL, 'delete', 'update_preimage'), {_IMAGE}
     FROM states own LEFT JOIN states other ON other.emp_id = own.emp_id AND other.number = own.number + 1
     WHERE own.number < 6 AND NOT {_UNCHANGED}"""
+
+STAFF_PYTHON_RULES = """
+    SELECT record_id, split_part(name, ' ', 1) AS first_name,
+           if(contains(name, ' '), substr(name, strpos(name, ' ') + 1), NULL) AS last_name,
+           if(NOT isnan(salary), [salary, salary * 0.95, salary * 0.9025], []) AS salary_history
+    FROM (SELECT *, trim(full_name, ' ') AS name FROM staff_feed)"""

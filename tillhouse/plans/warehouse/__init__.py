@@ -2,7 +2,7 @@
 
 from tillhouse.plans.warehouse.bulk import bulk_load_csv, bulk_load_parquet
 from tillhouse.plans.warehouse.dimensions import dimension_scd2, dimension_sync
-from tillhouse.plans.warehouse.facts import incremental_fact_load, staged_fact_load
+from tillhouse.plans.warehouse.facts import incremental_fact_load, rejected_sales, staged_fact_load
 from tillhouse.plans.warehouse.medallion import alter_customer_table, medallion_gold, medallion_silver
 from tillhouse.plans.warehouse.nightly import warehouse_nightly_run
 from tillhouse.plans.warehouse.staging import customer_warehouse_load, registrations_by_period
@@ -20,4 +20,5 @@ JOBS = (
     warehouse_nightly_run,
     customer_warehouse_load,
     registrations_by_period,
+    rejected_sales,
 )

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment, range_number
+from tillhouse.functions.dates import moment, month_label, range_number
+from tillhouse.functions.numbers import cents
 from tillhouse.functions.text import match_key
 from tillhouse.operators.constraints import Rules, describe_faults
 from tillhouse.operators.joins import Lookup
@@ -42,17 +43,21 @@ def products_by_name(products: DataFrame) -> Lookup:
     return Lookup(by_name, ["name_key"])
 
 
+def judge_sales(sales: DataFrame, products: Lookup) -> DataFrame:
+    """Add each sale's product_id and category, and the ``reason`` why it is rejected, or null."""
+    reason = describe_faults({**FACT_RULES.row_faults(), "no product has this name": F.isnull("product_id")})
+    return products.attach_to(sales.withColumn("name_key", match_key("product_name"))).withColumn("reason", reason)
+
+
 def stage_sales(sales: DataFrame, products: Lookup) -> DataFrame:
-    """Each sale with its product_id, category and range_no, or with the ``reason`` why it is rejected.
+    """The judged sales as they are stored, with range_no and is_rejected, which is 1 or 0, to split them by.
 
-    is_rejected is 1 or 0, to split the stored rows by, and only a reject keeps its product_name.
+    Only a reject keeps its product_name.
     """
-    reason = describe_faults({**FACT_RULES.row_faults(), "no product has this name": F.isnull("product_id")})
-    is_rejected = F.col("reason").isNotNull()
+    is_rejected = F.isnotnull("reason")
     return (
-        products.attach_to(sales.withColumn("name_key", match_key("product_name")))
-        .withColumn("reason", reason)
-        .withColumn("range_no", F.coalesce(range_number("sales_date", FACT_BOUNDARIES), F.lit(0)))
+        judge_sales(sales, products)
+        .withColumn("range_no", F.zeroifnull(range_number("sales_date", FACT_BOUNDARIES)))
         .select(
             *FACT_COLUMNS,
             "category",
@@ -134,6 +139,20 @@ def staged_fact_load(
     return table.facts()
 
 
+def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a fact load would quarantine, counted and summed by month of receipt and reason.
+
+    Nothing is written, so this shows what a load would lose before it runs.
+    """
+    sales = read_table(spark, data_dir, "sales_feed")
+    return (
+        judge_sales(sales, products_by_name(read_table(spark, data_dir, "products")))
+        .where(F.isnotnull("reason"))
+        .groupBy(month_label("received_at").alias("received_month"), "reason")
+        .agg(F.count("*").alias("sale_count"), cents(F.sum("sales_amount")).alias("total_amount"))
+    )
+
+
 def append_due_sales(store: TableStore, sales: DataFrame, day: dt.date) -> int:
     """Append to the store's table ``sales`` what fell due since the last run, up to the end of ``day``.
 

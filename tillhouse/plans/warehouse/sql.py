@@ -101,6 +101,17 @@ STAGED_FACT_LOAD = f"""
            {_range_no("sales_date", 2023, 2024, 2025, 2026)} AS range_no
     FROM facts"""
 
+REJECTED_SALES = f"""
+    SELECT strftime(received_at, '%Y-%m') AS received_month,
+           concat_ws('; ', if(sales_id IS NULL, 'sales_id is null', NULL),
+                     if(customer_id IS NULL, 'customer_id is null', NULL),
+                     if(sales_date IS NULL, 'sales_date is null', NULL),
+                     if(name IS NULL, 'no product has this name', NULL)) AS reason,
+           count(*) AS sale_count, sum(sales_amount) AS total_amount
+    FROM sales_feed LEFT JOIN (SELECT DISTINCT {name_key("product_name")} AS name FROM products)
+        ON name = {name_key("product_name")}
+    WHERE reason <> '' GROUP BY ALL"""
+
 INCREMENTAL_FACT_LOAD = f"""
     SELECT sales_id, customer_id, product_name, sales_amount, sales_date,
            list_min(list_filter(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.quoting import quote_name, quote_text
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import as_struct, literal_rows
+from tillhouse.sources.tables import as_struct, literal_rows, read_table, table_path
 
 SaveMode = Literal["overwrite", "append", "skip", "fail"]
 
@@ -95,6 +95,11 @@ def declare_table(
         spark.catalog.recoverPartitions(name)
 
 
+def register_source(spark: SparkSession, name: str, data_dir: str, source: str) -> None:
+    """Declare the external table ``name`` over the source table ``source``. Fails if that is missing."""
+    declare_table(spark, name, read_table(spark, data_dir, source).schema, path=table_path(data_dir, source))
+
+
 def insert(rows: DataFrame, name: str, *, overwrite: bool = False) -> None:
     """Add ``rows`` to a declared table, or replace its rows with them. Columns match by name."""
     columns = rows.sparkSession.table(name).columns

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.checkpoints import materialize_with
 from tillhouse.sources import catalog
 
+STAGING_ATTEMPTS = 3
+
 
 class Database(Protocol):
     """A place whose tables the copy jobs can read and append to."""
@@ -70,6 +72,10 @@ class JdbcDatabase:
         finally:
             connection.close()
 
+    def _write(self, rows: DataFrame, table: str) -> None:
+        options = self._options(dbtable=table, numPartitions=self.connections)
+        rows.write.format("jdbc").options(**options).mode("append").save()
+
     def _ask(self, query: str) -> tuple:
         """The one row that the database computes for ``query``."""
         return tuple(self.spark.read.format("jdbc").options(**self._options(query=query)).load().first())
@@ -90,26 +96,23 @@ class JdbcDatabase:
         """Add all of ``rows`` to ``table``, once, creating the table from their columns if it is absent.
 
         Each task commits on its own, so a task that is lost after its commit and run again would double
-        its rows. The tasks therefore fill a staging table, whose count is checked before one statement
-        moves it into ``table``.
+        its rows. The tasks therefore fill a staging table, which one statement moves into ``table`` if its
+        count is right. If not, it is emptied and filled again.
         """
-
-        def write(batch: DataFrame, target: str) -> None:
-            options = self._options(dbtable=target, numPartitions=self.connections)
-            batch.write.format("jdbc").options(**options).mode("append").save()
-
+        stored, expected = materialize_with(rows, F.count("*"))
         staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(map(self._quoted, rows.columns))
-        write(rows.limit(0), table)
-        write(rows.limit(0), staging)
+        for name in (table, staging):
+            self._write(rows.limit(0), name)
         with self._statement() as statement:
             try:
-                stored, expected = materialize_with(rows, F.count("*"))
-                write(stored, staging)
-                (staged,) = self._ask(f"SELECT COUNT(*) AS staged FROM {staging}")
-                if staged != expected:
-                    raise RuntimeError(f"{staged} rows were staged instead of {expected}; {table} is unchanged")
-                statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                for _ in range(STAGING_ATTEMPTS):
+                    self._write(stored, staging)
+                    if self._ask(f"SELECT COUNT(*) AS staged FROM {staging}") == (expected,):
+                        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                        return
+                    statement.executeUpdate(f"DELETE FROM {staging}")
+                raise RuntimeError(f"could not stage exactly {expected} rows; {table} is unchanged")
             finally:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import whole_quotient
 from tillhouse.functions.text import percent_decoded
 from tillhouse.operators.joins import Lookup
+from tillhouse.sources.files import PART_PREFIX
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -73,7 +74,9 @@ def _file_writer(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def path_of(folder: str, file_name: str, part: int | None) -> str:
         steps = [plain(step) for step in [*folder.split("/"), file_name] if step]
-        return "/".join(steps if part is None else [*steps, f"part-{part:06d}{posixpath.splitext(steps[-1])[1]}"])
+        if part is not None:
+            steps.append(f"{PART_PREFIX}{part:06d}{posixpath.splitext(steps[-1])[1]}")
+        return "/".join(steps)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for batch in batches:

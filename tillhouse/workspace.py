@@ -23,25 +23,28 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
+        self.is_scratch = output is None
         self._run_name = f"run_{uuid.uuid4().hex[:12]}"
-        self._is_scratch = output is None
         root = f"{shared_folder(spark)}/{self._run_name}" if output is None else output
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self._schemas: set[str] = set()
-        self._tables: list[str] = []
 
     def path(self, *parts: str) -> str:
         """A path below the root."""
         return "/".join([self.root, *parts])
 
+    def new_path(self, purpose: str) -> str:
+        """A path in the subfolder ``purpose`` that no earlier run has used."""
+        return self.path(purpose, uuid.uuid4().hex[:12])
+
     def store(self, name: str) -> TableStore:
         """The table store in the subfolder ``name``."""
         return TableStore(self.spark, self.path(name))
 
     def schema(self, name: str) -> str:
         """The catalog name of this workspace's schema ``name``, which is created if it is absent."""
-        full_name = f"{self._run_name}_{name}" if self._is_scratch else name
+        full_name = f"{self._run_name}_{name}" if self.is_scratch else name
         if full_name not in self._schemas:
             # A catalog that lives in memory forgets its managed tables but leaves their files, and Spark
             # refuses to create a table over such files. So a newly created schema gets a new folder.
@@ -51,34 +54,25 @@ class Workspace:
 
     def table(self, schema: str, name: str) -> str:
         """The catalog name for a table or view of this workspace."""
-        full_name = f"{self.schema(schema)}.{name}"
-        self._tables.append(full_name)
-        return full_name
-
-    def create_temp_view(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` queryable as ``name`` in this session's SQL."""
-        rows.createOrReplaceTempView(name)
-        self._tables.append(name)
-
-    def new_path(self, purpose: str) -> str:
-        """A path in the subfolder ``purpose`` that no earlier run has used."""
-        return self.path(purpose, uuid.uuid4().hex[:12])
+        return f"{self.schema(schema)}.{name}"
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Write each report to the Parquet folder of its name, replacing that of an earlier run."""
         side_by_side(self.spark, lambda name: reports[name].write.parquet(self.path(name), "overwrite"), reports)
 
+    def remove(self, subfolder: str) -> None:
+        """Remove a folder that lies directly in a scratch workspace, and that this run therefore made."""
+        self._require_scratch()
+        if subfolder in self._files.find(self.root, "*"):
+            self._files.remove_tree(self.path(subfolder))
+
     def clean_up(self) -> None:
-        """Drop the tables and views that were named through this workspace.
-
-        A scratch workspace also removes its schemas and its folder, which it made itself. A folder that
-        the caller supplied is never removed.
-        """
-        for name in reversed(self._tables):
-            catalog.drop(self.spark, name)
-        self._tables.clear()
-        if self._is_scratch:
-            for schema in self._schemas:
-                catalog.drop_schema(self.spark, schema)
-            self._schemas.clear()
-            self._files.remove_tree(self.root)
+        """Remove a scratch workspace: its schemas with their tables and views, and its folder."""
+        self._require_scratch()
+        while self._schemas:
+            catalog.drop_schema(self.spark, self._schemas.pop())
+        self._files.remove_tree(self.root)
+
+    def _require_scratch(self) -> None:
+        if not self.is_scratch:
+            raise ValueError(f"{self.root} was supplied by the caller, so nothing in it is removed")
