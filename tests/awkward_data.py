@@ -13,16 +13,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.sources.tables import SCHEMAS, as_struct, table_path
+from tests.support import arrow_table
+from tillhouse.sources.tables import SCHEMAS, table_path
 
 IDS = [-(2**63), -61, -1, 0, 1, 2, 3, 60, 99_999, 2**31, 2**53 + 1, 2**63 - 1]
 # Two ids are left without a customer, and there is room for new ones above the greatest.
 CUSTOMER_IDS = IDS[1:-1]
-NAMES = ["Ann", "ann ", " Ann", "Émile Ø", "ミカ", "😀 face", "O'Neil", 'a "b", c\\', "x\ty  z", "", " ", "NULL", "L" * 130]
+NAMES = ["Ann", "ann ", " Ann", "Émile Ø", "ミカ", "😀 face", "O'Neil", 'a "b", c\\', "x\ty  z"]
+NAMES += ["", " ", "NULL", "L" * 130]
 TEXTS = [*NAMES, "two\nlines", "cr\r\nlf", "a/b=c%41", "\x01"]
 EMAILS = [None, "", "a@mail.example", "A@mail.example ", "no-at-sign", "e" * 101 + "@mail.example"]
 PRODUCTS = ["Lamp", "lamp  ", " Lamp", "LAMP\t", "Décor", "DÉCOR ", 'Pan, 12"', "", "a\\b/\x01\n😀", "Ｚ"]
@@ -51,9 +51,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write all source tables to ``folder``. Those that ``tables`` lacks are empty."""
     folder.mkdir(exist_ok=True)
     for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(as_struct(columns))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+        pq.write_table(arrow_table(columns, tables.get(name, ())), table_path(str(folder), name))
     return str(folder)
 
 
@@ -124,7 +122,8 @@ class AwkwardTables:
 
     def customer_extracts(self) -> Iterator[tuple]:
         ids = [None, *IDS, *range(100, 120)]
-        pools = ([None, *TEXTS], EMAILS, [None, "5", "5" * 21], [None, "a\nb", "A" * 501], [None, "", "US"], [None, *DAYS])
+        phones, addresses = [None, "5", "5" * 21], [None, "a\nb", "A" * 501]
+        pools = ([None, *TEXTS], EMAILS, phones, addresses, [None, "", "US"], [None, *DAYS])
         usual = {number: self.draw(*pools) for number in ids}
         for week, load_date in enumerate(DAYS[-7:-2]):
             for number in self._random.choices(ids, k=45):
@@ -132,9 +131,10 @@ class AwkwardTables:
                 yield (number, *values, load_date, week * 2**40 + self.pick([0, 1]))
 
     def staff_feed(self) -> Iterator[tuple]:
-        departments = [None, "", "Engineering", "Engineering", "Engineering ", "HR", "Marketing", "Décor/Design", "NULL"]
-        salaries = [None, float("nan"), 0.0, -0.5, 69_999.99, 70_000.0, 75_000.0, 90_000.0, 95_000.0, 1e5, 12_345_678_901.5]
-        hired = [None, "", "2019-08-31", "2024-02-29", "2021-01-03", "2026-12-29", "2023-02-29", " 2020-01-01", "2020-1-1"]
+        departments = [None, "", *["Engineering"] * 2, "Engineering ", "HR", "Marketing", "Décor/Design", "NULL"]
+        salaries = [None, float("nan"), 0.0, -0.5, 69_999.99, 70e3, 75e3, 90e3, 95e3, 100e3, 12_345_678_901.5]
+        hired = [None, "", "2019-08-31", "2024-02-29", "2021-01-03", "2026-12-29"]
+        hired += ["2023-02-29", " 2020-01-01", "2020-1-1"]
         skills = [None, [], [None], ["sql", "SQL", "sql"], ["é", None, "", "😀", "Ｚ"], ["sql", "go"]]
         for number in range(150):
             person = self.draw([None, *IDS, *range(100, 130)], [None, *TEXTS], departments, [None, "", "Ås", "Ulm"])
@@ -174,7 +174,8 @@ class AwkwardTables:
 
     def json_text(self, document, indent: int | None = None) -> str:
         text = json.dumps(document, indent=indent, ensure_ascii=self.pick([True, False]))
-        return self.pick([text[:-1], text[: len(text) // 2], f"{text}]", f"{text},{text}", ""]) if self.rarely() else text
+        damaged = [text[:-1], text[: len(text) // 2], f"{text}]", f"{text},{text}", ""]
+        return self.pick(damaged) if self.rarely() else text
 
     def landing_lines(self) -> Iterator[tuple]:
         customer = (CUSTOMER_HEADER, [WHOLE_FIELDS, TEXT_FIELDS, TEXT_FIELDS, ["", "5"], TEXT_FIELDS, DAY_FIELDS])
@@ -196,13 +197,21 @@ class AwkwardTables:
                 [WHOLE_FIELDS, WHOLE_FIELDS, ["x"], MONEY_FIELDS, TEXT_FIELDS, TEXT_FIELDS],
                 60,
             ),
-            "datasets/stock_updates.csv": ("product_name,new_stock_qty", [["", "Nothing", *PRODUCTS[:6]], WHOLE_FIELDS], 30),
+            "datasets/stock_updates.csv": (
+                "product_name,new_stock_qty",
+                [["", "Nothing", *PRODUCTS[:6]], WHOLE_FIELDS],
+                30,
+            ),
             "datasets/sales_targets.csv": (
                 "employee_email,target_year,target_amount",
                 [["", "nobody", *reps], ["2023", " 2024", "2026", "x", ""], MONEY_FIELDS],
                 60,
             ),
-            "datasets/odd name.v2.csv": ('a.b,A.B,"c, d",write', [["TRUE", " false"], ["9" * 400], DAY_FIELDS[:3], [""]], 6),
+            "datasets/odd name.v2.csv": (
+                'a.b,A.B,"c, d",write',
+                [["TRUE", " false"], ["9" * 400], DAY_FIELDS[:3], [""]],
+                6,
+            ),
             "datasets/only_header.csv": ("a,b", [], 0),
             "datasets/archive/products.csv": ("product_id", [WHOLE_FIELDS], 3),
         }
@@ -226,7 +235,8 @@ class AwkwardTables:
         for _ in range(40):
             items = [self.record(sku=TEXTS, qty=IDS) for _ in range(self.pick([0, 1, 3]))]
             customer = self.record(id=IDS, name=TEXTS, tier=["Gold"])
-            orders.append(self.json_text(self.record(order_id=IDS, customer=[customer], items=[items], total=[1, 2.5e-7])))
+            order = self.record(order_id=IDS, customer=[customer], items=[items], total=[1, 2.5e-7])
+            orders.append(self.json_text(order))
         yield from file_lines("raw/orders/a.json", orders)
 
         days = [field for field in DAY_FIELDS if field]
@@ -236,14 +246,17 @@ class AwkwardTables:
             document = sales[0] if len(sales) == 1 else sales
             yield from file_lines(f"raw/sales_json/é{number}.json", self.json_text(document, indent=1).split("\n"))
 
-    def attempts(self, url: str, body: str, feed: int | None = None, page: int | None = None, day: int = 1) -> list[tuple]:
+    def attempts(
+        self, url: str, body: str, feed: int | None = None, page: int | None = None, day: int = 1
+    ) -> list[tuple]:
         """Up to four attempts at ``url``, most of which succeed."""
         rows = []
         for attempt in self.pick([[1], [1], [1, 2], [1, 2, 3, 4], [2, 3]]):
             status = self.pick([None, 204, 302, 404, 429, 429, 500, 503]) if self.rarely() else 200
             fetched_at = dt.datetime(2026, 6, day, self.pick([0, 23]))
             answer = None if self.rarely() and self.rarely() else body
-            rows.append((url, attempt, url.split("/")[1], feed, page, fetched_at, status, self.pick([None, 0, 7]), answer))
+            retry_after = self.pick([None, 0, 7])
+            rows.append((url, attempt, url.split("/")[1], feed, page, fetched_at, status, retry_after, answer))
         return rows
 
     def listing(self, sizes: Sequence[int], **pools: Sequence) -> list[dict]:

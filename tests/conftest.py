@@ -6,8 +6,11 @@ import os
 
 import pytest
 
+from tests.awkward_data import AwkwardTables, write_tables
+from tests.support import arrow_table
 from tillhouse.checkpoints import CHECKPOINT_SETTING
 from tillhouse.session import build_session
+from tillhouse.sources import catalog
 from tillhouse.sources.store import TableStore
 
 
@@ -37,6 +40,37 @@ def sample_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    """The folder of a data set that is full of nulls, ties, extremes and damaged files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    """The folder of a data set whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Make a small table from its columns, in DDL, and its rows."""
+
+    def make(columns, *rows):
+        return spark.createDataFrame(arrow_table(columns, rows), columns)
+
+    return make
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    """A lasting output folder. The schemas that a job creates for it are dropped after the test."""
+    yield str(tmp_path / "output")
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        if schema != "default" and not schema.startswith("run_"):
+            catalog.drop_schema(spark, schema)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty table store."""

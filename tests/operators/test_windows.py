@@ -20,7 +20,7 @@ SHAPES = {
 }
 
 
-def table(spark, size, group="id % 2", value="id % 5"):
+def numbered_rows(spark, size, group="id % 2", value="id % 5"):
     return spark.range(0, size, 1, 3).selectExpr(
         "id", f"{group} AS team", f"{value} AS value", "IF(id < 150 OR id % 7 = 0, NULL, id % 13 - 4) AS amount"
     )
@@ -56,12 +56,12 @@ def assert_matches_plain_windows(rows, groups, slices):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_groups_match_plain_windows(spark, shape):
-    assert_matches_plain_windows(table(spark, 600, *SHAPES[shape]), ["team"], slices=17)
+    assert_matches_plain_windows(numbered_rows(spark, 600, *SHAPES[shape]), ["team"], slices=17)
 
 
 @pytest.mark.parametrize(("size", "slices"), [(0, 4), (1, 4), (5, 8), (40, 40), (300, 1), (5_000, 6)])
 def test_whole_table_matches_plain_windows(spark, size, slices):
-    assert_matches_plain_windows(table(spark, size), [], slices)
+    assert_matches_plain_windows(numbered_rows(spark, size), [], slices)
 
 
 def test_copies_of_one_row_are_spread_evenly(spark):
@@ -74,7 +74,7 @@ def test_copies_of_one_row_are_spread_evenly(spark):
 
 
 def test_rows_are_shuffled_once_and_a_scan_is_not_checkpointed(spark):
-    window = SlicedWindow(table(spark, 600), ["value"], ["team"], reach=(2, 1), row_id=F.col("id"))
+    window = SlicedWindow(numbered_rows(spark, 600), ["value"], ["team"], reach=(2, 1), row_id=F.col("id"))
     plan = plan_of(window.with_columns(nearby=neighbours))
     assert plan.count(") Exchange") == 1
     assert "ExistingRDD" not in plan

@@ -5,13 +5,22 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.sources.tables import SCHEMAS, table_path
+from tillhouse.sources.tables import SCHEMAS, as_struct, table_path
+
+
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    """``rows`` under the ``columns`` that are given in Spark's DDL."""
+    schema = to_arrow_schema(as_struct(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -72,3 +81,22 @@ def plan_of(rows: DataFrame) -> str:
 def data_files(folder: Path | str) -> set[Path]:
     """The data files at any depth below ``folder``."""
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that stops any job that reads them, with the message "stopped for the test"."""
+    first = F.col(rows.columns[0])
+    return rows.where(F.assert_true(first != first, "stopped for the test").isNull())
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -6,12 +6,12 @@ commit_operation. An update is two rows, the image before it and the image after
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.quoting import named
 from tillhouse.operators.aggregates import greatest_per_key
@@ -58,28 +58,22 @@ def diff_states(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 def diff_snapshots(snapshots: DataFrame, keys: Sequence[str], label: str, labels: Sequence[Any]) -> DataFrame:
     """The changes from each snapshot to the next, under the later one's ``label``.
 
-    ``snapshots`` has one row per ``label`` and key, and ``labels`` lists all snapshots in order, even empty
-    ones. Instead of a join per pair, one window runs over each key's rows, at most one per snapshot.
+    ``labels`` lists the snapshots in order, even empty ones. Of a key's rows in one snapshot the greatest
+    counts. Instead of a join per pair, one aggregation puts a key's rows in all snapshots side by side.
     """
-    known = F.array(*map(F.lit, labels)).cast(ArrayType(snapshots.schema[label].dataType))
-    number, row = F.col("_number"), F.col("_image")
-    numbered = snapshots.select(
-        *keys,
-        F.array_position(known, F.col(label)).cast("int").alias("_number"),
-        F.struct(*[named(name) for name in snapshots.columns if name != label]).alias("_image"),
-    )
-    in_time = Window.partitionBy(*keys).orderBy(number)
-    previous = F.when(F.lag(number).over(in_time) == number - 1, F.lag(row).over(in_time))
-    vanishes = ~F.lead(number).over(in_time).eqNullSafe(number + 1)
-
-    def step(to: Column, before: Column, after: Column) -> Column:
-        return F.struct(to.alias("_number"), before.alias("before"), after.alias("after"))
-
-    absent = F.lit(None).cast(numbered.schema["_image"].dataType)
-    steps = F.array(step(number, previous, row), F.when(vanishes, step(number + 1, row, absent)))
-    pairs = numbered.select(steps.alias("_steps")).select(F.inline("_steps")).where(number.between(2, len(labels)))
-    labelled = pairs.withColumn(label, F.get(known, number - 1))
-    return unpack_changes(labelled, change_images(F.col("before"), F.col("after")), keep=[label])
+    columns = [named(name) for name in snapshots.columns if name != label]
+    if len(labels) < 2:
+        return snapshots.select(label, *columns, F.lit(INSERT).alias("change_type")).limit(0)
+
+    def image(value: Any) -> Column:
+        return F.max(F.when(F.col(label) == F.lit(value), F.struct(*columns)))
+
+    steps = [
+        F.struct(F.lit(later).alias(label), image(earlier).alias("before"), image(later).alias("after"))
+        for earlier, later in itertools.pairwise(labels)
+    ]
+    pairs = snapshots.groupBy(*keys).agg(F.array(*steps).alias("_steps")).select(F.inline("_steps"))
+    return unpack_changes(pairs, change_images(F.col("before"), F.col("after")), keep=[label])
 
 
 def change_order() -> list[Column]:

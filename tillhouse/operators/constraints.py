@@ -22,21 +22,24 @@ Key = tuple[str, str]
 class Rules:
     """What the rows of one table must satisfy.
 
+    Either ``not_null`` lists the columns that need a value, or ``nullable`` the only ones that do not.
     ``checks`` are SQL conditions; as in a ``CHECK`` clause, one that is null passes. ``parents`` maps a
     column to the table and column in which each of its non-null values must occur.
     """
 
     not_null: Sequence[str] = ()
+    nullable: Sequence[str] | None = None
     max_length: Mapping[str, int] = field(default_factory=dict)
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     checks: Sequence[str] = ()
     unique: Sequence[str] = ()
     parents: Mapping[str, Key] = field(default_factory=dict)
 
-    def row_faults(self) -> dict[str, Column]:
-        """The rules that one row can break on its own: a description of each, and when it is broken."""
+    def row_faults(self, rows: DataFrame) -> dict[str, Column]:
+        """The rules that one of ``rows`` can break on its own: a description of each, and when it is broken."""
+        required = self.not_null if self.nullable is None else [c for c in rows.columns if c not in self.nullable]
         return {
-            **{f"{name} is null": F.col(name).isNull() for name in self.not_null},
+            **{f"{name} is null": F.col(name).isNull() for name in required},
             **{f"{name} is longer than {most}": F.length(name) > most for name, most in self.max_length.items()},
             **{f"{name} is not allowed": ~F.col(name).isin(*values) for name, values in self.allowed.items()},
             **{f"not {check}": ~F.expr(check) for check in self.checks},
@@ -110,7 +113,7 @@ def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) ->
             (repeated if repeats else missing)[keys[number]] = values
 
     def judged(table: str, own: Rules) -> DataFrame:
-        rows, faults = tables[table], own.row_faults()
+        rows, faults = tables[table], own.row_faults(tables[table])
         checks = [(column, "is not unique", repeated.get((table, column))) for column in own.unique]
         checks += [(column, f"is not in {key[0]}", missing.get(key)) for column, key in own.parents.items()]
         for column, complaint, offenders in checks:

@@ -4,7 +4,8 @@ SALES_FOLDER = "raw/sales"
 SALES_FIELDS = "sales_id bigint, customer_id bigint, product_name string, sales_amount decimal(10,2), sales_date date"
 
 CUSTOMER_FOLDER = "customer"
-CUSTOMER_FIELDS = "customer_id bigint, customer_name string, email string, phone string, address string, created_at date"
+CUSTOMER_FIELDS = """
+    customer_id bigint, customer_name string, email string, phone string, address string, created_at date"""
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "email", "phone", "address", "created_at")
 
 DATASETS_FOLDER = "datasets"

@@ -50,7 +50,9 @@ def partitioned_publish_and_read(
     return layout.read_one_value(spark, path, SCHEMAS["staff_feed"], "department", department).select(*STAFF_COLUMNS)
 
 
-def colocated_order_tables(spark: SparkSession, data_dir: str, *, output: str | None = None, buckets: int = 8) -> DataFrame:
+def colocated_order_tables(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, buckets: int = 8
+) -> DataFrame:
     """Store orders and items in matching ``buckets`` of order_id, and total each order without a shuffle.
 
     The number of buckets is also the number of tasks that combine them, so choose it to suit the data.
@@ -68,7 +70,8 @@ def colocated_order_tables(spark: SparkSession, data_dir: str, *, output: str |
         F.sum("quantity").alias("units"),
         cents(F.sum(line_total())).alias("gross_revenue"),
     )
-    return orders.select("order_id", "customer_id", "order_status").join(totals.hint("merge"), "order_id", "left").fillna(0)
+    combined = orders.select("order_id", "customer_id", "order_status").join(totals.hint("merge"), "order_id", "left")
+    return combined.fillna(0, ["item_count", "units", "gross_revenue"])
 
 
 def compact_files(
@@ -84,7 +87,8 @@ def compact_files(
     write_files(sales.withColumn("month", F.trunc("received_at", "month")), monthly, partition_by=["month"])
     before, after = layout.compact_folder(spark, monthly, compacted, file_bytes=file_bytes)
     sizes = [("before", *astuple(before)), ("after", *astuple(after))]
-    workspace.write_reports(compaction_report=literal_rows(spark, sizes, "state string, files bigint, bytes bigint, rows bigint"))
+    report = literal_rows(spark, sizes, "state string, files bigint, bytes bigint, rows bigint")
+    workspace.write_reports(compaction_report=report)
     return read_files(spark, compacted, schema=sales.schema)
 
 

@@ -28,7 +28,9 @@ def distribution_skew(
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and approximate quartiles of sales amounts, quantities and prices."""
-    return union_all(summarize_numbers(read_table(spark, data_dir, table), columns) for table, columns in SUMMARIZED.items())
+    return union_all(
+        summarize_numbers(read_table(spark, data_dir, table), columns) for table, columns in SUMMARIZED.items()
+    )
 
 
 def csv_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:

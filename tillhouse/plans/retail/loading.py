@@ -28,52 +28,25 @@ from tillhouse.workspace import Workspace
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
 RETAIL_RULES = {
-    "departments": Rules(
-        not_null=["department_id", "department_name", "site", "budget", "created_at"],
-        unique=["department_id", "department_name"],
-    ),
+    "departments": Rules(nullable=[], unique=["department_id", "department_name"]),
     "employees": Rules(
-        not_null=["employee_id", "first_name", "last_name", "email", "hire_date", "salary", "department_id", "is_active"],
+        nullable=["phone", "manager_id"],
         unique=["employee_id", "email"],
         parents={"department_id": ("departments", "department_id"), "manager_id": ("employees", "employee_id")},
     ),
     "retail_customers": Rules(
-        not_null=["customer_id", "first_name", "last_name", "email", "city", "country", "loyalty_tier", "created_at"],
-        allowed={"loyalty_tier": LOYALTY_TIERS},
-        unique=["customer_id", "email"],
-    ),
-    "products": Rules(
-        not_null=[
-            "product_id",
-            "product_name",
-            "category",
-            "unit_price",
-            "stock_qty",
-            "reorder_level",
-            "is_discontinued",
-            "created_at",
-        ],
-        checks=["unit_price >= 0", "stock_qty >= 0"],
-        unique=["product_id"],
+        nullable=["phone", "is_active"], allowed={"loyalty_tier": LOYALTY_TIERS}, unique=["customer_id", "email"]
     ),
+    "products": Rules(nullable=[], checks=["unit_price >= 0", "stock_qty >= 0"], unique=["product_id"]),
     "retail_orders": Rules(
-        not_null=[
-            "order_id",
-            "customer_id",
-            "employee_id",
-            "order_date",
-            "order_status",
-            "shipping_city",
-            "shipping_country",
-            "discount",
-        ],
+        nullable=["ship_date"],
         allowed={"order_status": ORDER_STATUSES},
         checks=["discount BETWEEN 0 AND 100"],
         unique=["order_id"],
         parents={"customer_id": ("retail_customers", "customer_id"), "employee_id": ("employees", "employee_id")},
     ),
     "order_items": Rules(
-        not_null=["order_item_id", "order_id", "product_id", "quantity", "unit_price"],
+        nullable=[],
         checks=["quantity > 0", "unit_price >= 0"],
         unique=["order_item_id"],
         parents={"order_id": ("retail_orders", "order_id"), "product_id": ("products", "product_id")},
@@ -159,7 +132,7 @@ def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
     contested = claims.groupBy("email_key").agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_contested"))
     keyed = signups.withColumn("email_key", match_key("email"))
     flagged = flag_matches(keyed, contested.where("is_contested"), ["email_key"], "email_taken")
-    faults = describe_faults({**SIGNUP_RULES.row_faults(), "email is not unique": F.col("email_taken")})
+    faults = describe_faults({**SIGNUP_RULES.row_faults(signups), "email is not unique": F.col("email_taken")})
     judged = materialize(flagged.select(*signups.columns, faults.alias(BROKEN_RULES)))
     batches = flag_matches(judged, judged.where(F.col(BROKEN_RULES).isNotNull()), ["file_name"], "refused")
     return batches.withColumn("inserted", ~F.col("refused")).drop("refused")

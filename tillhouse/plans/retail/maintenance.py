@@ -13,12 +13,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.checkpoints import materialize
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
 from tillhouse.functions.text import match_key
+from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.constraints import Rules, describe_faults
-from tillhouse.operators.joins import attach, flag_matches, union_all
+from tillhouse.operators.joins import Lookup, flag_matches, union_all
 from tillhouse.operators.mutations import delete_cascade, delete_where, update_matching, update_where
 from tillhouse.sources.csv_records import RAW_LINE, lines_of_files, parse_records
 from tillhouse.sources.landing import landing_lines
@@ -102,8 +102,10 @@ def maintain(tables: Mapping[str, DataFrame], run_time: dt.datetime) -> dict[str
 
 def _changed_rows(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key, column = MAINTAINED[table]
-    pairs = before.select(key, F.col(column).alias("old")).join(after.select(key, F.col(column).alias("new")), key, "left")
-    return pairs.where("NOT old <=> new").select(
+    old, new = (rows.select(key, F.col(column).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    # The column is never null, so a null new value means that the row is gone.
+    changed = old.join(new, key, "left").where("NOT old <=> new")
+    return changed.select(
         F.lit(table).alias("table_name"),
         F.col(key).alias("row_id"),
         F.when(F.col("new").isNull(), "delete").otherwise("update").alias("change_kind"),
@@ -134,26 +136,25 @@ def merge_stock_counts(store: TableStore, products: DataFrame, records: DataFram
     to the table stock_rejects, and names without a product to unknown_products. Returns every product
     with its merge_action and old_stock_qty.
     """
-    reason = describe_faults(STOCK_RULES.row_faults())
-    judged = materialize(records.select("line_no", RAW_LINE, "product_name", "new_stock_qty", reason.alias("reason")))
-    counts = (
-        judged.where("reason IS NULL")
-        .groupBy(match_key("product_name").alias("name_key"))
-        .agg(F.max_by("new_stock_qty", "line_no").alias("new_stock_qty"), F.max("line_no").alias("line_no"))
+    judged = records.withColumn("reason", describe_faults(STOCK_RULES.row_faults(records)))
+    accepted = judged.where("reason IS NULL").select(
+        match_key("product_name").alias("name_key"), "line_no", F.col("product_name").alias("counted"), "new_stock_qty"
     )
+    counts = Lookup(greatest_per_key(accepted, ["name_key"], ["line_no"]), ["name_key"])
     keyed = products.withColumn("name_key", match_key("product_name"))
-    action = F.when(F.col("new_stock_qty").isNotNull(), "updated").when(_is_dead_product(), "deleted").otherwise("kept")
-    merged = attach(keyed, counts, ["name_key"]).withColumns(
+    action = F.when(F.isnotnull("new_stock_qty"), "updated").when(_is_dead_product(), "deleted").otherwise("kept")
+    merged = counts.attach_to(keyed).withColumns(
         {
             "merge_action": action,
             "old_stock_qty": F.col("stock_qty"),
             "stock_qty": F.when(action != "deleted", F.coalesce("new_stock_qty", "stock_qty")),
         }
     )
+    unknown = counts.table.join(keyed.select("name_key").distinct(), "name_key", "anti")
     tables = {
         "products": merged.where(F.col("merge_action") != "deleted").select(*products.columns),
         "stock_rejects": judged.where("reason IS NOT NULL").select("line_no", RAW_LINE, "reason"),
-        "unknown_products": counts.join(keyed.select("name_key").distinct(), "name_key", "anti"),
+        "unknown_products": unknown.select("line_no", F.col("counted").alias("product_name"), "new_stock_qty"),
     }
     with store.commit() as commit:
         side_by_side(store.spark, lambda table: commit.overwrite(table, tables[table]), tables)

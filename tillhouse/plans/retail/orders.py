@@ -130,9 +130,8 @@ def order_aging(spark: SparkSession, data_dir: str, *, run_time: dt.datetime = D
         read_table(spark, data_dir, "retail_orders")
         .where(F.col("order_date") >= moment(run_time - dt.timedelta(days=max(AGE_BANDS.values()))))
         .join(named_customers(spark, data_dir), "customer_id")
-        .select(
-            "order_id", "order_date", "order_status", "customer_name", age.alias("days_since_order"), band.alias("age_band")
-        )
+        .select("order_id", "order_date", "order_status", "customer_name")
+        .withColumns({"days_since_order": age, "age_band": band})
     )
 
 

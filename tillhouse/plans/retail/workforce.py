@@ -169,9 +169,10 @@ def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def actuals_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rep's yearly net revenue beside the last target that the targets file sets for that rep and year."""
     lines = landing_lines(spark, data_dir, "datasets").where(F.col("file_name") == TARGETS_FILE)
-    records = parse_records(lines_of_files(lines), TARGET_FIELDS).select("email", "sales_year", "target_amount", "line_no")
+    records = parse_records(lines_of_files(lines), TARGET_FIELDS)
+    complete = records.select("email", "sales_year", "target_amount", "line_no").dropna()
     targets = (
-        greatest_per_key(records.dropna(), ["email", "sales_year"], ["line_no"])
+        greatest_per_key(complete, ["email", "sales_year"], ["line_no"])
         .join(read_table(spark, data_dir, "employees"), "email")
         .select("employee_id", F.col("sales_year").try_cast("int"), "target_amount")
     )

@@ -21,14 +21,16 @@ def decimal(value: str, sql_type: str = "DECIMAL(10,2)") -> str:
 def day(value: str, padding: str = " *") -> str:
     """``value`` as a date, or null unless it is a real day written yyyy-MM-dd."""
     form = f"{padding}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{padding}"
-    return f"CASE WHEN regexp_full_match({value}, '{form}') AND {value} NOT LIKE '%0000-%' THEN TRY_CAST({value} AS DATE) END"
+    is_well_formed = f"regexp_full_match({value}, '{form}') AND {value} NOT LIKE '%0000-%'"
+    return f"CASE WHEN {is_well_formed} THEN TRY_CAST({value} AS DATE) END"
 
 
 def half_up(numerator: str, denominator: str, places: int = 2) -> str:
     """The exact quotient of two numbers with up to six decimal places, rounded half away from zero."""
     top, bottom = (f"CAST(CAST({value} AS DECIMAL(30,6)) * 1000000 AS HUGEINT)" for value in (numerator, denominator))
     digits = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
-    return f"CAST(CAST(sign({top}) * sign({bottom}) * ({digits}) AS DECIMAL(30,0)) * {10**-places:.{places}f} AS DECIMAL(38,{places}))"
+    signed = f"CAST(sign({top}) * sign({bottom}) * ({digits}) AS DECIMAL(30,0))"
+    return f"CAST({signed} * {10**-places:.{places}f} AS DECIMAL(38,{places}))"
 
 
 def name_key(value: str) -> str:

@@ -78,7 +78,8 @@ def _load_summary() -> list[Column]:
 def load_customer_files(store: TableStore, folder: str, *, max_rejects: int, run_time: dt.datetime) -> DataFrame:
     """Bulk load the customer CSV files below ``folder``, one load per file, and report on each file."""
     records = read_csv_folder(store.spark, folder, CUSTOMER_FIELDS, subfolders=True)
-    judged = records.withColumn("reason", F.coalesce(DEFECT, describe_faults(FILE_RULES.row_faults()))).drop(DEFECT)
+    reason = F.coalesce(DEFECT, describe_faults(FILE_RULES.row_faults(records)))
+    judged = records.withColumn("reason", reason).drop(DEFECT)
     # The files are parsed once. Only a reject needs its raw line after that.
     parsed = materialize(judged.withColumn(RAW_LINE, F.when(F.col("reason").isNotNull(), F.col(RAW_LINE))))
     columns = [*CUSTOMER_COLUMNS, SOURCE_FILE, moment(run_time).alias("loaded_at")]
@@ -125,7 +126,7 @@ def bulk_load_parquet(
     deliveries = read_table(spark, data_dir, "customer_extracts")
     bulk_load(
         store,
-        deliveries.withColumn("reason", describe_faults(DELIVERY_RULES.row_faults())),
+        deliveries.withColumn("reason", describe_faults(DELIVERY_RULES.row_faults(deliveries))),
         "load_batch_id",
         [
             *deliveries.columns,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ VERSIONS = """
     is_open int"""
 
 
-def one_row_per_customer(extracts: DataFrame, tracked: Sequence[str], *, within: Sequence[str] = ()) -> DataFrame:
-    """The ``tracked`` values of each customer_id. Of conflicting rows the greatest counts, so reruns agree."""
-    keys = [*within, "customer_id"]
-    return greatest_per_key(extracts.where(F.col("customer_id").isNotNull()).select(*keys, *tracked), keys, tracked)
+def _one_row_per_customer(extract: DataFrame) -> DataFrame:
+    """The tracked values of each customer_id. Of conflicting rows the greatest counts, so reruns agree."""
+    identified = extract.where(F.isnotnull("customer_id")).select("customer_id", *TRACKED)
+    return greatest_per_key(identified, ["customer_id"], TRACKED)
 
 
 def _require_in_order(store: TableStore, load_date: dt.date) -> None:
@@ -39,7 +39,7 @@ def apply_extract(store: TableStore, extract: DataFrame, load_date: dt.date) ->
     """Bring the store's table ``customers`` in step with one full extract, creating it on the first run."""
     _require_in_order(store, load_date)
     current = store.read_or_empty("customers", DIMENSION)
-    synced = sync_dimension(current, one_row_per_customer(extract, TRACKED), ["customer_id"], load_date)
+    synced = sync_dimension(current, _one_row_per_customer(extract), ["customer_id"], load_date)
     with store.commit(load_date=load_date.isoformat()) as commit:
         commit.overwrite("customers", synced)
 
@@ -55,12 +55,11 @@ def apply_extract_to_history(store: TableStore, extract: DataFrame, load_date: d
         return folder["is_open"] == 1
 
     current = store.read_or_empty("customer_versions", VERSIONS, only=is_open)
-    versions = advance_versions(current, one_row_per_customer(extract, TRACKED), ["customer_id"], load_date)
+    versions = advance_versions(current, _one_row_per_customer(extract), ["customer_id"], load_date)
+    flagged = versions.withColumn("is_open", F.isnull("valid_to").cast("int"))
     with store.commit(load_date=load_date.isoformat()) as commit:
         commit.drop_partitions("customer_versions", is_open)
-        commit.append(
-            "customer_versions", versions.withColumn("is_open", F.isnull("valid_to").cast("int")), partition_by=["is_open"]
-        )
+        commit.append("customer_versions", flagged, partition_by=["is_open"])
 
 
 def _catch_up(store: TableStore, extracts: DataFrame, apply: Callable[[TableStore, DataFrame, dt.date], None]) -> None:

@@ -45,7 +45,7 @@ def products_by_name(products: DataFrame) -> Lookup:
 
 def judge_sales(sales: DataFrame, products: Lookup) -> DataFrame:
     """Add each sale's product_id and category, and the ``reason`` why it is rejected, or null."""
-    reason = describe_faults({**FACT_RULES.row_faults(), "no product has this name": F.isnull("product_id")})
+    reason = describe_faults({**FACT_RULES.row_faults(sales), "no product has this name": F.isnull("product_id")})
     return products.attach_to(sales.withColumn("name_key", match_key("product_name"))).withColumn("reason", reason)
 
 

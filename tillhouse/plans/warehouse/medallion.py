@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.numbers import cents, exact_mean
 from tillhouse.functions.text import full_name
 from tillhouse.operators.changes import replay
@@ -14,7 +17,9 @@ from tillhouse.sources import catalog
 from tillhouse.sources.tables import as_struct, read_table
 from tillhouse.workspace import Workspace
 
-LAYERS = ("bronze", "silver", "gold")
+Layer = Literal["bronze", "silver", "gold"]
+LAYERS = get_args(Layer)
+
 BRONZE_CUSTOMERS = """
     customer_id bigint, first_name string, last_name string, email string, phone string, country string,
     created_date date, is_active boolean"""
@@ -25,90 +30,85 @@ def _bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(customers, as_struct(BRONZE_CUSTOMERS))
 
 
-class Medallion:
-    """The three layers, each a schema of ``workspace`` and each made from the stored layer before it."""
-
-    def __init__(self, workspace: Workspace, data_dir: str):
-        self._workspace = workspace
-        self._spark = workspace.spark
-        self._data_dir = data_dir
-        self.customers = workspace.table("bronze", "customers")
-        self.orders = workspace.table("bronze", "orders")
-        self.customer_orders = workspace.table("silver", "customer_orders")
-        self.customer_revenue = workspace.table("gold", "customer_revenue")
-
-    def build(self, layer: str) -> None:
-        """Rebuild the tables of one layer. A run that stopped resumes by building the layer it was in."""
-        builders = {"bronze": self._build_bronze, "silver": self._build_silver, "gold": self._build_gold}
-        if layer not in builders:
-            raise ValueError(f"layer must be one of {LAYERS}")
-        builders[layer]()
-
-    def _build_bronze(self) -> None:
-        catalog.declare_table(
-            self._spark,
-            self.customers,
-            BRONZE_CUSTOMERS,
-            comment="Customers as the retail database delivers them",
-            properties={"layer": "bronze"},
+def _save_external(workspace: Workspace, rows: DataFrame, layer: str, name: str, *partition_by: str) -> None:
+    catalog.save_table(rows, workspace.table(layer, name), path=workspace.path(layer, name), partition_by=partition_by)
+
+
+def _build_bronze(workspace: Workspace, data_dir: str) -> None:
+    spark, customers = workspace.spark, workspace.table("bronze", "customers")
+    comment = "Customers as the retail database delivers them"
+    catalog.declare_table(spark, customers, BRONZE_CUSTOMERS, comment=comment, properties={"layer": "bronze"})
+    orders = replay(read_table(spark, data_dir, "order_changes"), ["order_id"])
+    together(
+        spark,
+        lambda: catalog.insert(_bronze_customers(spark, data_dir), customers),
+        lambda: _save_external(workspace, orders.hint("rebalance", "order_date"), "bronze", "orders", "order_date"),
+    )
+
+
+def _build_silver(workspace: Workspace) -> None:
+    active = workspace.read_table("bronze", "customers").where("is_active")
+    customer_orders = (
+        workspace.read_table("bronze", "orders")
+        .join(active, "customer_id")
+        .select(
+            "order_id",
+            "customer_id",
+            full_name().alias("customer_name"),
+            "country",
+            "order_date",
+            "product_code",
+            "quantity",
+            "total_amount",
+            "order_status",
         )
-        catalog.insert(_bronze_customers(self._spark, self._data_dir), self.customers)
-        orders = replay(read_table(self._spark, self._data_dir, "order_changes"), ["order_id"])
-        catalog.save_table(
-            orders.hint("rebalance", "order_date"),
-            self.orders,
-            path=self._workspace.path("bronze", "orders"),
-            partition_by=["order_date"],
+    )
+    _save_external(workspace, customer_orders, "silver", "customer_orders")
+
+
+def _build_gold(workspace: Workspace) -> None:
+    revenue = (
+        workspace.read_table("silver", "customer_orders")
+        .where(F.col("order_status") == "COMPLETED")
+        .groupBy("customer_id", "customer_name", "country")
+        .agg(
+            F.count("*").alias("total_orders"),
+            cents(F.sum("total_amount")).alias("total_revenue"),
+            exact_mean("total_amount").alias("avg_order_value"),
+            F.max("order_date").alias("last_order_date"),
         )
+    )
+    _save_external(workspace, revenue, "gold", "customer_revenue")
 
-    def _build_silver(self) -> None:
-        active = self._spark.table(self.customers).where("is_active")
-        customer_orders = (
-            self._spark.table(self.orders)
-            .join(active, "customer_id")
-            .select(
-                "order_id",
-                "customer_id",
-                full_name().alias("customer_name"),
-                "country",
-                "order_date",
-                "product_code",
-                "quantity",
-                "total_amount",
-                "order_status",
-            )
-        )
-        catalog.save_table(customer_orders, self.customer_orders, path=self._workspace.path("silver", "customer_orders"))
-
-    def _build_gold(self) -> None:
-        revenue = (
-            self._spark.table(self.customer_orders)
-            .where(F.col("order_status") == "COMPLETED")
-            .groupBy("customer_id", "customer_name", "country")
-            .agg(
-                F.count("*").alias("total_orders"),
-                cents(F.sum("total_amount")).alias("total_revenue"),
-                exact_mean("total_amount").alias("avg_order_value"),
-                F.max("order_date").alias("last_order_date"),
-            )
-        )
-        catalog.save_table(revenue, self.customer_revenue, path=self._workspace.path("gold", "customer_revenue"))
+
+def build_layer(workspace: Workspace, data_dir: str, layer: Layer) -> None:
+    """Rebuild the schema ``layer`` from the stored layer before it. A run that stopped resumes with its layer."""
+    if layer == "bronze":
+        _build_bronze(workspace, data_dir)
+    elif layer == "silver":
+        _build_silver(workspace)
+    elif layer == "gold":
+        _build_gold(workspace)
+    else:
+        raise ValueError(f"layer must be one of {LAYERS}")
 
 
 def medallion_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Build the bronze and silver layers, and read the current orders of active customers."""
-    layers = Medallion(Workspace(spark, output), data_dir)
-    layers.build("bronze")
-    layers.build("silver")
-    return spark.table(layers.customer_orders)
+    """Build the bronze and silver layers, and read the current web orders of active customers."""
+    workspace = Workspace(spark, output)
+    for layer in ("bronze", "silver"):
+        build_layer(workspace, data_dir, layer)
+    return workspace.read_table("silver", "customer_orders")
 
 
-def medallion_gold(spark: SparkSession, data_dir: str, *, output: str | None = None, start_at: str = "bronze") -> DataFrame:
+def medallion_gold(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, start_at: Layer = "bronze"
+) -> DataFrame:
     """Build the layers from ``start_at`` on, and read each active customer's revenue from completed orders."""
-    layers = Medallion(Workspace(spark, output), data_dir)
+    workspace = Workspace(spark, output)
     for layer in LAYERS[LAYERS.index(start_at) :]:
-        layers.build(layer)
-    return spark.table(layers.customer_revenue)
+        build_layer(workspace, data_dir, layer)
+    return workspace.read_table("gold", "customer_revenue")
 
 
 def alter_customer_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -136,7 +136,8 @@ def declare_csv_table(
     """
     schema = as_struct(schema)
     options = {**_WHOLE_LINES, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    catalog.declare_table(spark, lines_table, f"{RAW_LINE} string", path=folder, file_format="csv", options=options)
+    location = escape_glob(folder)
+    catalog.declare_table(spark, lines_table, f"{RAW_LINE} string", path=location, file_format="csv", options=options)
     query = f"SELECT {RAW_LINE} FROM {lines_table}"
     for step in _parsing_steps(schema, [RAW_LINE]):
         query = f"SELECT {', '.join(step)} FROM ({query})"

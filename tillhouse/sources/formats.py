@@ -54,7 +54,8 @@ def storable(schema: StructType, file_format: str) -> StructType:
     """The columns of ``schema`` that the format can hold."""
     if FORMATS[file_format].holds_nested:
         return schema
-    return StructType([column for column in schema if not isinstance(column.dataType, (ArrayType, MapType, StructType))])
+    nested = (ArrayType, MapType, StructType)
+    return StructType([column for column in schema if not isinstance(column.dataType, nested)])
 
 
 def write_files(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.operators import changes
+from tillhouse.operators.aggregates import grand
 from tillhouse.operators.mutations import holds, update_where
 from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.store import TableStore
@@ -26,9 +27,9 @@ class VersionExpired(LookupError):
     """The version asked for is older than the retained history."""
 
 
-def _stamped(rows: DataFrame, version: int, time: dt.datetime, operation: str) -> DataFrame:
+def _stamped(rows: DataFrame, version: int, time: Column, operation: str) -> DataFrame:
     return rows.withColumns(
-        {"commit_version": F.lit(version).cast("bigint"), "commit_ts": moment(time), "commit_operation": F.lit(operation)}
+        {"commit_version": F.lit(version).cast("bigint"), "commit_ts": time, "commit_operation": F.lit(operation)}
     )
 
 
@@ -93,9 +94,10 @@ class ChangeHistory:
         """Make the state at ``version`` current again by committing the difference; returns the new version."""
         self._require_retained(version)
         restored = self.latest_version + 1
-        difference = _stamped(changes.changes_back_to(self.feed(), self._keys, version), restored, time, "RESTORE")
+        difference = changes.changes_back_to(self.feed(), self._keys, version)
+        stamped = _stamped(difference, restored, moment(time), "RESTORE")
         with self._store.commit(latest_version=restored) as commit:
-            commit.append(self._TABLE, difference, partition_by=["commit_version"])
+            commit.append(self._TABLE, stamped, partition_by=["commit_version"])
         return restored
 
     def expire(self, time: dt.datetime, retention: dt.timedelta = DEFAULT_RETENTION) -> None:
@@ -106,14 +108,8 @@ class ChangeHistory:
         base = version_at(self.feed(), time - retention)
         if base is None or base == self._store.notes().get("oldest_version"):
             return
-        folded = changes.replay(self._versions(last=base), self._keys).withColumns(
-            {
-                "change_type": F.lit(changes.INSERT),
-                "commit_version": F.lit(base).cast("bigint"),
-                "commit_ts": self._versions(base, base).agg(F.max("commit_ts")).scalar(),
-                "commit_operation": F.lit("WRITE"),
-            }
-        )
+        inserts = self.as_of_version(base).withColumn("change_type", F.lit(changes.INSERT))
+        folded = _stamped(inserts, base, grand(self._versions(base, base), F.max("commit_ts")), "WRITE")
         with self._store.commit(oldest_version=base) as commit:
             commit.drop_partitions(self._TABLE, lambda folder: folder["commit_version"] <= base)
             commit.append(self._TABLE, folded, partition_by=["commit_version"])
@@ -140,14 +136,18 @@ class VersionedTable:
 
     def changes(self, since: int = 0) -> DataFrame:
         """The change feed from version ``since`` onward."""
-        feed = self._store.read(self._TABLE, only=lambda folder: folder["is_change"] and folder["commit_version"] >= since)
-        return feed.drop("is_change")
+
+        def is_wanted(folder: dict[str, int]) -> bool:
+            return folder["is_change"] == 1 and folder["commit_version"] >= since
+
+        return self._store.read(self._TABLE, only=is_wanted).drop("is_change")
 
     def versions(self) -> DataFrame:
         """One row per version, even one that changed nothing, with its operation and time."""
         notes = [self._store.notes(version) for version in range(self._store.version + 1)]
         rows = [(version, note["operation"], note["time"]) for version, note in enumerate(notes)]
-        return literal_rows(self._store.spark, rows, "commit_version bigint, commit_operation string, commit_ts timestamp_ntz")
+        columns = "commit_version bigint, commit_operation string, commit_ts timestamp_ntz"
+        return literal_rows(self._store.spark, rows, columns)
 
     def overwrite(self, rows: DataFrame, time: dt.datetime) -> int:
         """Replace all rows, or create the table. ``rows`` has one row per key."""
@@ -174,7 +174,8 @@ class VersionedTable:
         """Remove the rows where ``condition`` holds."""
         current = self.read()
         row = F.struct(*current.columns)
-        return self._commit(current.select(row.alias("before"), F.when(~holds(condition), row).alias("after")), "DELETE", time)
+        pairs = current.select(row.alias("before"), F.when(~holds(condition), row).alias("after"))
+        return self._commit(pairs, "DELETE", time)
 
     def _paired_with(self, rows: DataFrame) -> DataFrame:
         current = self.read() if self._store.has(self._TABLE) else no_rows(self._store.spark, rows.schema.toNullable())
@@ -186,7 +187,7 @@ class VersionedTable:
         no_change = F.lit(None).cast("string").alias("change_type")
         surviving = F.when(after.isNotNull(), F.struct(no_change, after.alias("image")))
         rows = changes.unpack_changes(pairs, [surviving, *changes.change_images(before, after)])
-        rows = _stamped(rows, self._store.version + 1, time, operation)
+        rows = _stamped(rows, self._store.version + 1, moment(time), operation)
         with self._store.commit(operation=operation, time=time.isoformat()) as commit:
             commit.drop_partitions(self._TABLE, lambda folder: not folder["is_change"])
             commit.append(

@@ -19,7 +19,8 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str, *, on_corrupt
     parsed = parse_json(lines.where(F.col(RAW_LINE).rlike(r"\S")), RAW_LINE, schema)
     is_valid = F.col("document").isNotNull()
     complaint = F.concat(F.lit("corrupt JSON in "), SOURCE_FILE, F.lit(": "), RAW_LINE)
-    admitted = {"keep": F.lit(True), "drop": is_valid, "fail": F.when(is_valid, True).otherwise(F.raise_error(complaint))}
+    valid_or_fatal = F.when(is_valid, True).otherwise(F.raise_error(complaint))
+    admitted = {"keep": F.lit(True), "drop": is_valid, "fail": valid_or_fatal}
     if on_corrupt not in admitted:
         raise ValueError(f"on_corrupt must be one of {sorted(admitted)}")
     return parsed.where(admitted[on_corrupt])
@@ -32,8 +33,9 @@ def read_json_documents(spark: SparkSession, folder: str, record_schema: str) ->
     """
     files = scan_folder(spark, spark.read.format("text").option("wholetext", True), folder)
     is_single = F.col("value").rlike(r"\A\s*\{")
-    listed = files.withColumn("text", F.when(is_single, F.concat(F.lit("["), "value", F.lit("]"))).otherwise(F.col("value")))
-    parsed = parse_json(listed.withColumn("is_single", is_single), "text", f"array<{record_schema}>")
+    as_array = F.when(is_single, F.concat(F.lit("["), "value", F.lit("]"))).otherwise(F.col("value"))
+    listed = files.withColumns({"text": as_array, "is_single": is_single})
+    parsed = parse_json(listed, "text", f"array<{record_schema}>")
     # Objects with commas between them read as an array once bracketed, but are no valid document.
     is_one_document = ~F.col("is_single") | (F.size("document") == 1)
     return parsed.select(SOURCE_FILE, F.when(is_one_document, F.col("document")).alias("records"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.quoting import as_column
 from tillhouse.operators.cuts import Cuts
 from tillhouse.sources.filesystem import FileSystem, escape_glob
@@ -16,7 +17,9 @@ from tillhouse.sources.formats import read_files, write_files
 from tillhouse.sources.tables import no_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-LEAST_CLUSTERS, ROWS_PER_CLUSTER = 16, 4_000_000
+LEAST_CLUSTERS = 16
+ROWS_PER_CLUSTER = 4_000_000
+STEPS_PER_CLUSTER = 16
 
 
 def save_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> None:
@@ -25,8 +28,7 @@ def save_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> None:
     Tables with the same buckets join and aggregate on the key without a shuffle. Rows are gathered by
     bucket first, which gives one file per bucket, or several where a hot key makes one large.
     """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    gathered = rows.hint("rebalance", buckets, key)
     gathered.write.format("parquet").mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
 
 
@@ -98,28 +100,28 @@ def compact_folder(
 
 
 def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Divide ``rows`` along a Z-order curve, so that each partition spans a narrow range of every column.
+    """Divide ``rows`` evenly over ``partitions`` so that each spans a narrow range of every one of ``columns``.
 
-    Each value is replaced by the number of its quantile, so that no wide or skewed column dominates, and
-    the bits of these numbers are interleaved. A hash of the row breaks ties, which lets a large group of
-    equal values run over several partitions.
+    The quantiles of the columns form a grid, so no wide or skewed column dominates. A path snakes through
+    the grid and is cut into stretches with equally many rows. Unlike a Z-order curve it never jumps, so a
+    stretch stays compact wherever its ends fall. A hash of the row breaks ties, which lets a large group
+    of equal values run over several partitions.
     """
     if not 2 <= len(columns) <= 3:
         raise ValueError("cluster on two or three columns; with more, no column keeps a narrow range")
     row_count = rows.count()
     partitions = partitions or max(LEAST_CLUSTERS, math.ceil(row_count / ROWS_PER_CLUSTER))
-    bits = math.ceil(math.log2(partitions) / len(columns)) + 4
-    placed = rows
-    for place, name in enumerate(columns):
-        placed = Cuts(rows, [name], 2**bits, row_count).locate(placed, f"_quantile_{place}")
-    curve = " + ".join(
-        f"getbit(_quantile_{place}, {bit}) * {2 ** (bit * len(columns) + place)}L"
-        for place in range(len(columns))
-        for bit in range(bits)
-    )
-    placed = placed.select(*rows.columns, F.expr(curve).alias("_curve"))
-    spread = placed.repartitionByRange(partitions, "_curve", F.xxhash64(*rows.columns))
-    return spread.sortWithinPartitions("_curve").drop("_curve")
+    # The path runs along the last column, where finer steps let a stretch end anywhere.
+    steps = dict.fromkeys(columns, round(partitions ** (1 / len(columns))))
+    steps[columns[-1]] *= STEPS_PER_CLUSTER
+    grid = side_by_side(rows.sparkSession, lambda name: Cuts(rows, [name], steps[name], row_count), columns)
+
+    placed, path, step = rows.withColumn("_path", F.lit(0).cast("bigint")), F.col("_path"), F.col("_step")
+    for cuts in grid:
+        along = F.when(path % 2 == 0, step).otherwise(cuts.count - step)
+        placed = cuts.locate(placed, "_step").withColumn("_path", path * (cuts.count + 1) + along).drop("_step")
+    spread = placed.repartitionByRange(partitions, path, F.xxhash64(*rows.columns))
+    return spread.sortWithinPartitions(path).drop("_path")
 
 
 def write_with_bloom_filter(

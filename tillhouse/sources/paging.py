@@ -53,9 +53,11 @@ def read_numbered_pages(
     open_feeds, first, count = feeds.select("feed_id"), 1, first_wave
     while True:
         numbers = F.explode(F.sequence(F.lit(first), F.lit(first + count - 1)))
-        wave = materialize(fetch_json(source, add_url(open_feeds.withColumn("page_no", numbers)), f"array<{record_schema}>"))
+        requests = add_url(open_feeds.withColumn("page_no", numbers))
+        wave = materialize(fetch_json(source, requests, f"array<{record_schema}>"))
         stop_page = F.when(F.col("fault").isNotNull() | (F.size("document") == 0), F.col("page_no"))
-        outcomes = wave.groupBy("feed_id").agg(F.min(stop_page).alias("stop_page"), F.min_by("fault", stop_page).alias("fault"))
+        first_stop = F.min(stop_page).alias("stop_page"), F.min_by("fault", stop_page).alias("fault")
+        outcomes = wave.groupBy("feed_id").agg(*first_stop)
         outcomes, still_open = materialize_with(outcomes, F.count_if(F.col("stop_page").isNull()))
         pages.append(wave.select("feed_id", "page_no", "document").where(F.size("document") > 0))
         stops.append(outcomes.where("stop_page IS NOT NULL"))

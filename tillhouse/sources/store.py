@@ -4,7 +4,7 @@ Spark cannot safely overwrite a folder that the same job reads, and a job that s
 overwrite leaves nothing to read. So every write goes to a new folder, and a small JSON file, written
 last, says which folders make up each table::
 
-    root/facts/write=000002-1f3a9c2e/range_no=1/part-....parquet
+    root/facts/_write_id=000002-1f3a9c2e/range_no=1/part-....parquet
     root/_commits/000002.json
 
 One commit can cover several tables and a job's progress notes. Nothing is ever deleted, so earlier
@@ -130,7 +130,7 @@ class Commit:
         entry = self.tables.get(table, {"schema": rows.schema.toNullable().jsonValue(), "folders": []})
         schema = accept_columns(StructType.fromJson(entry["schema"]), rows.schema, evolve=evolve)
 
-        folder = f"write={self._store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"_write_id={self._store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._store.root}/{table}/{folder}"
         written = Observation()
         counted = conform(rows, schema).observe(written, F.count("*").alias("rows"))

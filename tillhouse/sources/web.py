@@ -211,13 +211,14 @@ def fetch_outcomes(source: ResponseSource, requests: DataFrame) -> DataFrame:
 
     last = F.element_at("tries", F.col("made"))
     succeeded = last["http_status"] < FIRST_CLIENT_ERROR
+    outcome = F.when(succeeded, "ok").when(is_final(last["http_status"]), "refused").otherwise("exhausted")
     return (
         source.send(requests)
         .withColumn("tries", F.array(*map(logged, numbers)))
         .withColumn("made", made)
         .select(
             *requests.columns,
-            F.when(succeeded, "ok").when(is_final(last["http_status"]), "refused").otherwise("exhausted").alias("outcome"),
+            outcome.alias("outcome"),
             F.col("made").alias("attempts"),
             last["http_status"].alias("final_status"),
             waited.alias("wait_seconds"),

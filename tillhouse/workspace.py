@@ -10,6 +10,7 @@ from tillhouse.checkpoints import shared_folder
 from tillhouse.concurrency import side_by_side
 from tillhouse.sources import catalog
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.formats import read_files
 from tillhouse.sources.store import TableStore
 
 
@@ -47,8 +48,10 @@ class Workspace:
         full_name = f"{self._run_name}_{name}" if self.is_scratch else name
         if full_name not in self._schemas:
             # A catalog that lives in memory forgets its managed tables but leaves their files, and Spark
-            # refuses to create a table over such files. So a newly created schema gets a new folder.
-            catalog.create_schema(self.spark, full_name, self.path("managed", f"{name}_{self._run_name}"))
+            # refuses to create a table over such files. So a newly created schema gets the next new folder.
+            earlier = self._files.find(self.path("managed", name), "[0-9]*")
+            folder = self.path("managed", name, f"{max(map(int, earlier), default=0) + 1:06d}")
+            catalog.create_schema(self.spark, full_name, folder)
             self._schemas.add(full_name)
         return full_name
 
@@ -56,6 +59,19 @@ class Workspace:
         """The catalog name for a table or view of this workspace."""
         return f"{self.schema(schema)}.{name}"
 
+    def read_table(self, schema: str, name: str) -> DataFrame:
+        """Read a table that this or an earlier run wrote: a managed one, or an external one at ``schema``/``name``.
+
+        If the catalog has forgotten the table, as one in memory does with its session, its files are read.
+        """
+        table = self.table(schema, name)
+        if self.spark.catalog.tableExists(table):
+            return self.spark.table(table)
+        for pattern in (f"{schema}/{name}", f"managed/{schema}/*/{name}"):
+            if folders := self._files.find(self.root, pattern):
+                return read_files(self.spark, self.path(folders[-1]))
+        raise LookupError(f"no run has written {table} to {self.root}")
+
     def write_reports(self, **reports: DataFrame) -> None:
         """Write each report to the Parquet folder of its name, replacing that of an earlier run."""
         side_by_side(self.spark, lambda name: reports[name].write.parquet(self.path(name), "overwrite"), reports)
