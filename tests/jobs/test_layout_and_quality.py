@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, plan_of, rows_of, run_sql
 from tillhouse.plans import layout, quality
-from tillhouse.sources.layout import cluster_rows, compact_folder, read_one_value, write_by_value
+from tillhouse.sources.layout import (
+    cluster_rows,
+    compact_folder,
+    read_one_value,
+    write_by_value,
+    write_with_bloom_filter,
+)
 from tillhouse.sources.tables import SCHEMAS, read_table
 
 
@@ -72,18 +78,20 @@ def test_a_filter_on_any_clustered_column_skips_many_files(spark, columns):
         assert np.mean(covering) < 0.7
 
 
-def test_bloom_filters_admit_every_stored_id_and_few_others(spark, awkward_data, output):
-    found = layout.point_lookup_layout(spark, awkward_data, output=output, sales_ids=[150, 777], expected_ids=200)
+def test_a_lookup_reaches_the_scan(spark, awkward_data):
+    found = layout.point_lookup_layout(spark, awkward_data, sales_ids=[150, 777])
     assert "In(sales_id, [150,777])" in plan_of(found)
-    (path,) = data_files(output)
 
-    def is_admitted(sales_id):
-        probe = f"SELECT NOT bloom_filter_excludes FROM parquet_bloom_probe('{path}', 'sales_id', {sales_id})"
-        return duckdb.sql(probe).fetchall()[0][0]
 
-    stored = read_table(spark, awkward_data, "sales_feed").select("sales_id").dropna().distinct()
-    assert all(is_admitted(sales_id) for (sales_id,) in rows_of(stored))
-    assert sum(map(is_admitted, range(1_000, 1_200))) < 40
+def test_bloom_filters_hold_their_rate_with_more_ids_than_expected(spark, output):
+    write_with_bloom_filter(spark.range(0, 1_000, 1, 1), output, "id", expected_values=200)
+
+    def files_admitting(number):
+        probe = f"parquet_bloom_probe('{output}/*.parquet', 'id', {number})"
+        return duckdb.sql(f"SELECT count(*) FROM {probe} WHERE NOT bloom_filter_excludes").fetchall()[0][0]
+
+    assert all(map(files_admitting, range(0, 1_000, 7)))
+    assert np.mean([files_admitting(absent) for absent in range(1_000, 1_200)]) < 0.15 * len(data_files(output))
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, failing, plan_of, rows_of
 from tillhouse.functions.python_rules import batch_rule, row_rule
+from tillhouse.operators.schemas import SchemaMismatch
 from tillhouse.plans import sales, staff
 from tillhouse.plans.sales.serving import sales_page, serve_sales
+from tillhouse.plans.staff.evolution import append_deliveries, archive_as_avro
 from tillhouse.plans.staff.tables import merge_staff_batch
 from tillhouse.sources.tables import read_table, table_path
+from tillhouse.workspace import Workspace
 
 
 def test_the_serving_table_takes_further_rows(spark, sample_data, output):
@@ -56,6 +59,19 @@ def test_a_staff_batch_can_be_stopped_and_repeated(spark, store, awkward_data):
     assert_same_rows(store.read("staff"), store.read("staff", version=1))
 
 
+def test_a_delivery_with_a_new_column_needs_permission(store, table):
+    old, new = table("emp_id bigint, city string", (1, "Ulm")), table("education string, emp_id bigint", ("BSc", 2))
+    with pytest.raises(SchemaMismatch, match="education"):
+        append_deliveries(store, [old, new])
+    assert rows_of(append_deliveries(store, [new], evolve=True)) == [(1, "Ulm", None), (2, None, "BSc")]
+
+
+def test_avro_files_from_before_the_city_give_its_default(spark, awkward_data):
+    feed = read_table(spark, awkward_data, "staff_feed").where("city IS NULL")
+    archive = archive_as_avro(Workspace(spark), {"old": feed.drop("city"), "new": feed})
+    assert rows_of(archive.groupBy("city").count()) == [(None, feed.count()), ("Unknown", feed.count())]
+
+
 def test_a_caller_adds_rules_and_uses_the_band_from_sql(spark, awkward_data):
     def doubled(numbers: pd.Series) -> pd.Series:
         return numbers * 2

@@ -66,7 +66,11 @@ def api_countries_publish(
     source: ResponseSource | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Replace the table api.countries with the flattened records. country_requests says how each request went."""
+    """Replace the table api.countries with the flattened records. country_requests says how each request went.
+
+    A country keeps its first capital, and its languages and currency codes become comma-separated text. Missing
+    texts become empty and missing numbers 0.
+    """
     workspace = Workspace(spark, output)
     answers = materialize(_fetch_countries(spark, data_dir, source))
     workspace.write_reports(country_requests=request_report(answers))
@@ -76,7 +80,10 @@ def api_countries_publish(
 
 
 def region_summary(spark: SparkSession, data_dir: str, *, source: ResponseSource | None = None) -> DataFrame:
-    """Per region, the number of fetched countries, their population in millions and their mean area."""
+    """Per region, the number of fetched countries, their population in millions and their mean area.
+
+    A missing population or area counts as 0, and countries without a region share the empty one.
+    """
     millions = rounded_ratio(F.sum(F.col("population").cast("decimal(20,0)")), F.lit(1_000_000), 1)
     return (
         flatten_countries(_fetch_countries(spark, data_dir, source))

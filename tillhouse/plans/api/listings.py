@@ -22,7 +22,11 @@ from tillhouse.workspace import Workspace
 def api_users_flatten(
     spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
 ) -> DataFrame:
-    """Fetch the user records and flatten their addresses. The folder user_requests says how each request went."""
+    """Fetch the user records and flatten their addresses. The folder user_requests says how each request went.
+
+    A request that fails, or whose answer is no valid JSON, gives no rows. The report tells it from an answer that
+    is just empty.
+    """
     recording = recorded_source(spark, data_dir, "users")
     answers = materialize(fetch_json(source or recording, recording.requests().select("url"), f"array<{USER}>"))
     Workspace(spark, output).write_reports(user_requests=request_report(answers))
@@ -73,7 +77,11 @@ def api_paged_ingest(
 def api_cursor_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
 ) -> DataFrame:
-    """The to-do items of every chain of next links that can be followed to its end. The others go to failed_chains."""
+    """The to-do items of every chain of next links that can be followed to its end. The others go to failed_chains.
+
+    A chain ends where a page has no link or links back. One that meets a missing or unreadable page gives no rows
+    at all, since a part of it would pass for the whole.
+    """
     recorded = recorded_attempts(spark, data_dir, "todos")
     source = source or replay_attempts(recorded)
     listings = read_linked_pages(source, recorded.where(F.col("page_no") == 1), TODO_ITEM, expected=recorded)

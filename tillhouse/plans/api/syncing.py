@@ -114,7 +114,11 @@ def append_new_comments(
 def api_incremental_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
 ) -> DataFrame:
-    """Poll the comment feeds day by day, and append only what was updated since each feed's stored mark."""
+    """Poll the comment feeds day by day, and append only what was updated since each feed's stored mark.
+
+    A mark is the latest updated_at that was loaded, not the time of the poll. So an edited comment is appended
+    again, while one that is resent, back-dated or has no readable time is skipped.
+    """
     store = Workspace(spark, output).store("comments")
     for day, traffic in _pending_days(recorded_source(spark, data_dir, "comments"), store).items():
         append_new_comments(store, source or traffic, traffic.requests().select("url", "feed_id"), day)

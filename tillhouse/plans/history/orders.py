@@ -25,14 +25,21 @@ def stored_order_history(spark: SparkSession, data_dir: str, output: str | None
 
 
 def change_feed_since(spark: SparkSession, data_dir: str, *, output: str | None = None, version: int = 20) -> DataFrame:
-    """All row changes from ``version`` onward, for a consumer that has seen the earlier ones."""
+    """All row changes from ``version`` onward, for a consumer that has seen the earlier ones.
+
+    The history is stored with one folder per version, so the earlier ones are not read.
+    """
     return stored_order_history(spark, data_dir, output).since(version).drop("commit_operation")
 
 
 def orders_time_travel(
     spark: SparkSession, data_dir: str, *, version: int = 10, time: dt.datetime = dt.datetime(2026, 6, 15, 12)
 ) -> DataFrame:
-    """The orders as they were at ``version`` and as they were at ``time``; read_as says which is which."""
+    """The orders as they were at ``version`` and as they were at ``time``; read_as says which is which.
+
+    A state is each order's last change up to that point, unless that deleted it. A time stands for the last
+    version committed by then.
+    """
     feed = read_table(spark, data_dir, "order_changes")
     versions = {"version": version, "timestamp": version_at(feed, time)}
     return union_all(
@@ -49,7 +56,11 @@ def restore_version(
     version: int = 0,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Make the orders of ``version`` current again, and read the changes of the new version that does so."""
+    """Make the orders of ``version`` current again, and read the changes of the new version that does so.
+
+    No history is undone: the difference is committed as one more version, so the restore can itself be taken
+    back.
+    """
     history = stored_order_history(spark, data_dir, output)
     return history.since(history.restore(version, run_time)).drop("commit_ts", "commit_operation")
 
@@ -67,7 +78,11 @@ def expire_history(
     retention_hours: int = 168,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Fold the versions older than the retention into one, and read the shortened history."""
+    """Fold the versions older than the retention into one, and read the shortened history.
+
+    The last version at or before the cutoff becomes a set of inserts. It and all later ones read as before, and
+    an earlier one is refused from then on.
+    """
     history = stored_order_history(spark, data_dir, output)
     history.expire(run_time, dt.timedelta(hours=retention_hours))
     return history.feed().drop("commit_operation")

@@ -44,7 +44,10 @@ def copy_csv_files(
 def copy_csv_to_json(
     spark: SparkSession, data_dir: str, *, output: str | None = None, subfolders: bool = True
 ) -> DataFrame:
-    """Copy the customer files of the landing area to JSON Lines, noting the file that each record came from."""
+    """Copy the customer files of the landing area to JSON Lines, noting the file that each record came from.
+
+    All fields stay text, so a bad id or date passes unchanged. The copy is the folder customer_json.
+    """
     workspace = Workspace(spark, output)
     source = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=subfolders)
     origin = below(CUSTOMER_FOLDER, archived_name(SOURCE_FILE))

@@ -97,13 +97,21 @@ def publish_customers(folder: str, workspace: Workspace) -> DataFrame:
 
 
 def sales_lake_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Clean the raw sales files of the landing area and publish them as tables and a folder split by year."""
+    """Clean the raw sales files of the landing area and publish them as tables and a folder split by year.
+
+    Only sales with a positive amount are kept, and product names are trimmed and put in upper case. A mistyped
+    field becomes null. A rerun replaces lake.sales, lake.sales_external and the folder sales.
+    """
     workspace = Workspace(spark, output)
     return publish_sales(unpack_folder(workspace, data_dir, SALES_FOLDER, ending=".csv"), workspace)
 
 
 def customer_lake_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Clean the customer files of the landing area and publish them as tables and a folder split by year."""
+    """Clean the customer files of the landing area and publish them as tables and a folder split by year.
+
+    Only records with a readable id are kept, and names are trimmed and put in upper case. A rerun replaces
+    lake.customers, lake.customers_external and the folder customers; ``withdraw`` removes them.
+    """
     workspace = Workspace(spark, output)
     folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
     return publish_customers(folder, workspace)

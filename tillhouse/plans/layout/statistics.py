@@ -28,7 +28,11 @@ def file_statistics(
     first_day: dt.date = dt.date(2024, 1, 1),
     last_day: dt.date = dt.date(2024, 12, 31),
 ) -> DataFrame:
-    """Row counts and value ranges per raw sales file, and whether a filter on the given days could skip it."""
+    """Row counts and value ranges per raw sales file, and whether a filter on the given days could skip it.
+
+    A file can be skipped if it has no date, or all its dates lie before the days or all after them. One that
+    cannot, yet has few matching_rows, is a sign that the files should be sorted by date.
+    """
     lines = lines_of_files(landing_lines(spark, data_dir, SALES_FOLDER, ending=".csv"), with_headers=True)
     can_skip = F.isnull("min_date") | (F.col("max_date") < F.lit(first_day)) | (F.col("min_date") > F.lit(last_day))
     return (

@@ -68,7 +68,11 @@ def post_load_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated sales ids. distinct_rows is 1 for exact copies, and more where the rows conflict."""
+    """The repeated sales ids. distinct_rows is 1 for exact copies, and more where the rows conflict.
+
+    Copies can simply be dropped, while conflicting rows need a rule for which one counts. Null ids count as one
+    id.
+    """
     return count_repeats(read_table(spark, data_dir, "sales_feed"), ["sales_id"])
 
 

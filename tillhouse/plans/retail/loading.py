@@ -100,7 +100,11 @@ def load_retail_schema(sources: Mapping[str, DataFrame], workspace: Workspace) -
 
 
 def retail_schema_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Create the six retail tables, check their constraints, load them and report their row counts."""
+    """Create the six retail tables, check their constraints, load them and report their row counts.
+
+    The tables refer to each other, so one bad row anywhere keeps all six empty. The folder bad_rows lists each
+    such row with the rules that it breaks.
+    """
     sources = {name: read_table(spark, data_dir, name) for name in RETAIL_RULES}
     return load_retail_schema(sources, Workspace(spark, output))
 
@@ -157,7 +161,11 @@ def append_signups(store: TableStore, signups: DataFrame, run_time: dt.datetime)
 def validated_signup_append(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Append each signup file to the customers, all or nothing, and say what became of every record."""
+    """Append each signup file to the customers, all or nothing, and say what became of every record.
+
+    A record needs every field but the phone, a known tier, texts that fit, and an email that no customer and no
+    other signup has. Accepted records get consecutive ids in order of file and line.
+    """
     store = Workspace(spark, output).store("retail")
     store.seed({"retail_customers": read_table(spark, data_dir, "retail_customers")})
     outcome = append_signups(store, read_signups(landing_lines(spark, data_dir, "signups")), run_time)

@@ -162,7 +162,11 @@ def merge_stock_counts(store: TableStore, products: DataFrame, records: DataFram
 
 
 def stock_feed_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge the stock count file into the products, and say what became of each product."""
+    """Merge the stock count file into the products, and say what became of each product.
+
+    A product is updated if the file counts its name. One that the file omits is deleted if it is discontinued and
+    out of stock, and kept otherwise. The file never adds a product.
+    """
     store = Workspace(spark, output).store("retail")
     lines = landing_lines(spark, data_dir, "datasets").where(F.col("file_name") == STOCK_FILE)
     records = parse_records(lines_of_files(lines), STOCK_FIELDS)

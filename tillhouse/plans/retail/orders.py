@@ -75,7 +75,10 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and net revenue per calendar month, with a running total of the rounded months."""
+    """Orders and net revenue per calendar month, with a running total of the rounded months.
+
+    Cancelled orders and orders without items do not count. Adding rounded months makes the printed column add up.
+    """
     months = (
         priced_orders(spark, data_dir)
         .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
@@ -87,7 +90,10 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders that were not cancelled as one sequence in time, with running, moving and neighbouring nets."""
+    """All orders that were not cancelled as one sequence in time, with running, moving and neighbouring nets.
+
+    The moving mean covers an order and the two before it. All figures come from exact nets, and are rounded last.
+    """
 
     def neighbours(sequence: WindowSpec) -> dict[str, Column]:
         last_three = sequence.rowsBetween(-2, 0)

@@ -58,7 +58,10 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_category_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue by category and order status, with subtotals for each and a grand total."""
+    """Net revenue by category and order status, with subtotals for each and a grand total.
+
+    Each row is rounded on its own. Two flags mark the subtotals, since a real category could bear their label.
+    """
     orders = read_table(spark, data_dir, "retail_orders").select("order_id", "order_status", "discount")
     cells = (
         _categorized_items(spark, data_dir)

@@ -46,7 +46,11 @@ def staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's depth and chain of managers. Those whose managers form a loop have no place in it."""
+    """Each employee's depth and chain of managers. Those whose managers form a loop have no place in it.
+
+    hierarchy_path names the chain from the top in a column 500 characters wide, and org_chart indents the name by
+    the depth.
+    """
     people = read_table(spark, data_dir, "employees").withColumn("name", full_name())
     return expand_hierarchy(people, "employee_id", "manager_id", "name").select(
         "employee_id",
@@ -134,7 +138,10 @@ def high_pay_departments(spark: SparkSession, data_dir: str, *, above: int = 80_
 
 
 def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly gross sales of each department's reps, with period changes and running and moving figures."""
+    """The monthly gross sales of each department's reps, with period changes and running and moving figures.
+
+    Orders of every status count. A month without sales is skipped, and not taken as zero.
+    """
     reps = read_table(spark, data_dir, "employees").select("employee_id", "department_id")
     months = (
         priced_orders(spark, data_dir, cancelled=True)
@@ -167,7 +174,11 @@ def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actuals_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rep's yearly net revenue beside the last target that the targets file sets for that rep and year."""
+    """Each rep's yearly net revenue beside the last target that the targets file sets for that rep and year.
+
+    Cancelled orders do not count. A year with sales but no target has a null one; a target without sales is left
+    out.
+    """
     lines = landing_lines(spark, data_dir, "datasets").where(F.col("file_name") == TARGETS_FILE)
     records = parse_records(lines_of_files(lines), TARGET_FIELDS)
     complete = records.select("email", "sales_year", "target_amount", "line_no").dropna()

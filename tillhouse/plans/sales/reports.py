@@ -33,7 +33,11 @@ def _customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, transactions of known customers and distinct products per month, over positive amounts."""
+    """Revenue, transactions of known customers and distinct products per month, over positive amounts.
+
+    Product names that differ only in case or surrounding spaces count as one. Undated sales form a row of their
+    own.
+    """
     return (
         read_table(spark, data_dir, "sales_feed")
         .where(F.col("sales_amount") > 0)
@@ -116,7 +120,11 @@ def forward_fill_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_customer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with its customer's name and full country name. Sales of unknown customers stay."""
+    """Every sale with its customer's name and full country name. Sales of unknown customers stay.
+
+    Customers are looked up in a way that never sends the walk-in customer's sales to one task. A country code
+    without a listed name gives Unknown.
+    """
     customers = read_table(spark, data_dir, "retail_customers").select(
         "customer_id", full_name().alias("customer_name"), "country"
     )

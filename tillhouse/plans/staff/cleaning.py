@@ -31,7 +31,10 @@ def staff_drop_and_fill(
 
 
 def impute_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's salary and bonus with gaps filled in two ways: by the mean, and by the exact median."""
+    """Each record's salary and bonus with gaps filled in two ways: by the mean, and by the exact median.
+
+    Null and NaN are gaps. The median is the safer fill where a few very high salaries pull the mean up.
+    """
     staff = read_table(spark, data_dir, "staff_feed")
     by_mean, by_median = (imputed(staff, ["salary", "bonus_pct"], strategy) for strategy in ("mean", "median"))
     return staff.select(

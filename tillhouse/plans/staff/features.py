@@ -73,8 +73,11 @@ def staff_skill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = read_table(spark, data_dir, "staff_feed").where(F.col("emp_id").isNotNull())
     # A set of single skills stays as small as the result, however often an employee's record is resent.
+    # Only the first row of a record carries its whole list along.
+    is_first_row = F.zeroifnull("place") == 0
     employees = (
-        records.withColumn("skill", F.explode_outer("skills"))
+        records.select("*", F.posexplode_outer("skills").alias("place", "skill"))
+        .select("emp_id", "skill", *[F.when(is_first_row, F.col(name)).alias(name) for name in ("record_id", "skills")])
         .groupBy("emp_id")
         .agg(
             F.sort_array(F.collect_set("skill")).alias("all_skills"),

@@ -58,7 +58,10 @@ def department_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many standard deviations each salary lies from its department's mean; null where none is defined."""
+    """How many standard deviations each salary lies from its department's mean; null where none is defined.
+
+    That makes salaries comparable across departments. A department needs two different salaries to have scores.
+    """
     score = F.try_divide(F.col("pay") - F.col("mean"), "deviation")
     return _with_department_pay(_paid_staff(spark, data_dir)).select(
         "record_id", "department", "salary", nan_to_null(F.round(score, 4)).alias("salary_zscore")

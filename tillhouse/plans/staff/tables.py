@@ -42,7 +42,10 @@ def merge_staff_batch(store: TableStore, records: DataFrame) -> None:
 
 
 def staff_merge_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge the batches of the staff feed, in order, into a table with one row per employee."""
+    """Merge the batches of the staff feed, in order, into a table with one row per employee.
+
+    An employee's last record in a batch counts. It replaces everything but the hire date, even with nulls.
+    """
     store = Workspace(spark, output).store("staff")
     feed = read_table(spark, data_dir, "staff_feed")
     for batch_no in listed_values(feed, "batch_no"):

@@ -104,7 +104,11 @@ def bulk_load_csv(
     max_rejects: int = 5_000,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Bulk load the customer files of the landing area, and report what each file brought."""
+    """Bulk load the customer files of the landing area, and report what each file brought.
+
+    A record is rejected if it is malformed, lacks an id or a name, or has text too long for the table. A file
+    with more than ``max_rejects`` rejects is taken to be the wrong file, and loads nothing.
+    """
     workspace = Workspace(spark, output)
     folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
     files = load_customer_files(workspace.store("customer_files"), folder, max_rejects=max_rejects, run_time=run_time)
@@ -121,7 +125,11 @@ def bulk_load_parquet(
     max_rejects: int = 10_000,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Bulk load the deliveries of the customer extracts into ranges of signup date, and report each range."""
+    """Bulk load the deliveries of the customer extracts into ranges of signup date, and report each range.
+
+    A row is rejected if it lacks an id, a name or a signup date, or has text too long for the table. A delivery
+    with more than ``max_rejects`` rejects loads nothing. Each customer's rows lie together in a range.
+    """
     store = Workspace(spark, output).store("customer_deliveries")
     deliveries = read_table(spark, data_dir, "customer_extracts")
     bulk_load(

@@ -70,14 +70,22 @@ def _catch_up(store: TableStore, extracts: DataFrame, apply: Callable[[TableStor
 
 
 def dimension_sync(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The customer dimension after all extracts: new customers inserted, changed overwritten, missing inactive."""
+    """The customer dimension after all extracts: new customers inserted, changed overwritten, missing inactive.
+
+    No row is ever removed, so old facts keep their customer. created_on and updated_on are the dates of the
+    extracts that first brought the customer and last changed the row.
+    """
     store = Workspace(spark, output).store("customer_dimension")
     _catch_up(store, read_table(spark, data_dir, "customer_extracts"), apply_extract)
     return store.read_or_empty("customers", DIMENSION)
 
 
 def dimension_scd2(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Every version of each customer's name, email and country, valid from one extract until before another."""
+    """Every version of each customer's name, email and country, valid from one extract until before another.
+
+    A version closes when the customer changes or is missing from an extract, and a return opens a new one.
+    Reports can thus see a customer as they were on any date.
+    """
     store = Workspace(spark, output).store("customer_history")
     _catch_up(store, read_table(spark, data_dir, "customer_extracts"), apply_extract_to_history)
     return store.read_or_empty("customer_versions", VERSIONS).select(

@@ -177,7 +177,11 @@ def append_due_sales(store: TableStore, sales: DataFrame, day: dt.date) -> int:
 def incremental_fact_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_days: Sequence[dt.date] = RUN_DAYS
 ) -> DataFrame:
-    """Run the incremental load at the end of each of ``run_days``, and read the fact table."""
+    """Run the incremental load at the end of each of ``run_days``, and read the fact table.
+
+    Each run appends the sales that have by then both arrived and taken place, and logs itself in audit_log. Sales
+    without an id, a customer or a date are never loaded.
+    """
     store = Workspace(spark, output).store("incremental_facts")
     sales = read_table(spark, data_dir, "sales_feed")
     for day in run_days:

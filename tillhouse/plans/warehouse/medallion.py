@@ -94,7 +94,11 @@ def build_layer(workspace: Workspace, data_dir: str, layer: Layer) -> None:
 
 
 def medallion_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Build the bronze and silver layers, and read the current web orders of active customers."""
+    """Build the bronze and silver layers, and read the current web orders of active customers.
+
+    Bronze has the customers, and the orders as their change feed leaves them. Silver joins the two, and drops the
+    orders of customers who are unknown or not marked active.
+    """
     workspace = Workspace(spark, output)
     for layer in ("bronze", "silver"):
         build_layer(workspace, data_dir, layer)
@@ -104,7 +108,10 @@ def medallion_silver(spark: SparkSession, data_dir: str, *, output: str | None =
 def medallion_gold(
     spark: SparkSession, data_dir: str, *, output: str | None = None, start_at: Layer = "bronze"
 ) -> DataFrame:
-    """Build the layers from ``start_at`` on, and read each active customer's revenue from completed orders."""
+    """Build the layers from ``start_at`` on, and read each active customer's revenue from completed orders.
+
+    An order without an amount counts among the orders, but not in the revenue or the mean.
+    """
     workspace = Workspace(spark, output)
     for layer in LAYERS[LAYERS.index(start_at) :]:
         build_layer(workspace, data_dir, layer)

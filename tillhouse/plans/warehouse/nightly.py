@@ -101,5 +101,9 @@ def run_nightly(
 def warehouse_nightly_run(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_date: dt.date = DEFAULT_RUN_TIME.date()
 ) -> DataFrame:
-    """Run the warehouse end to end, and read its report of sales by year, category and customer country."""
+    """Run the warehouse end to end, and read its report of sales by year, category and customer country.
+
+    Sales of customers whom no extract lists stay in the report, with a null country. ``run_nightly`` does the
+    same and also returns the run's status and row counts.
+    """
     return run_nightly(spark, data_dir, run_date, output).report

@@ -71,7 +71,10 @@ def customer_warehouse_load(
 
 
 def registrations_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and distinct emails of the newest extract, per signup year and per signup month."""
+    """The customers and distinct emails of the newest extract, per signup year and per signup month.
+
+    Distinct counts do not add up, so the years are counted on their own; grain tells their rows from the months'.
+    """
     return (
         newest_extract(read_table(spark, data_dir, "customer_extracts"))
         .where(F.col("customer_id").isNotNull())

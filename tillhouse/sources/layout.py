@@ -17,6 +17,7 @@ from tillhouse.sources.formats import read_files, write_files
 from tillhouse.sources.tables import no_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MAX_BLOOM_FILTER_BYTES = 64 * 1024 * 1024
 LEAST_CLUSTERS = 16
 ROWS_PER_CLUSTER = 4_000_000
 STEPS_PER_CLUSTER = 16
@@ -129,9 +130,12 @@ def write_with_bloom_filter(
 ) -> DataFrame:
     """Overwrite ``path`` with Parquet that has a Bloom filter on ``column``, and return it as it reads.
 
-    Spark's reader consults the filter for ``=`` and ``IN``, and skips the row groups that it rules out.
+    Spark's reader consults the filter for ``=`` and ``IN``, and skips the row groups that it rules out. A
+    filter holds its rate only up to ``expected_values``, so a task starts a new file after that many rows.
     """
     options = {
+        "maxRecordsPerFile": expected_values,
+        "parquet.bloom.filter.max.bytes": MAX_BLOOM_FILTER_BYTES,
         f"parquet.bloom.filter.enabled#{column}": True,
         f"parquet.bloom.filter.fpp#{column}": false_positive_rate,
         f"parquet.bloom.filter.expected.ndv#{column}": expected_values,

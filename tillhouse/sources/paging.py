@@ -18,7 +18,7 @@ from tillhouse.operators.joins import Lookup, union_all
 from tillhouse.operators.links import walk_chains
 from tillhouse.sources.web import ResponseSource, fetch_json
 
-MAX_WAVE_PAGES = 4096
+MAX_WAVE_PAGES = 1_000_000
 WAVES_PER_MERGE = 16
 
 
