@@ -12,7 +12,7 @@ from tillhouse.plans import lake
 from tillhouse.plans.lake.databases import load_csv_folder, table_for
 from tillhouse.plans.lake.publishing import publish, withdraw
 from tillhouse.sources import catalog
-from tillhouse.sources.database import CatalogDatabase
+from tillhouse.sources.database import CatalogDatabase, embedded_database
 from tillhouse.workspace import Workspace
 
 
@@ -79,6 +79,12 @@ def test_corrupt_lines_and_unreadable_files_are_set_aside(spark, awkward_data, o
     assert_same_rows(spark.read.parquet(f"{output}/unreadable_files"), run_sql(unreadable, awkward_data))
 
 
+def test_a_database_named_by_its_url_is_loaded_and_exported(spark, awkward_data, tmp_path):
+    place = {"database": embedded_database(spark, str(tmp_path / "shop")).url, "table": "stock"}
+    loaded = lake.copy_csv_to_table(spark, awkward_data, **place)
+    assert_same_rows(lake.copy_table_to_json(spark, awkward_data, split_by="product_id", **place), loaded)
+
+
 class FlakyDatabase:
     """Refuses a number of appends before it passes them on."""
 

@@ -76,6 +76,13 @@ def test_maintenance_touches_only_the_listed_rows_and_leaves_no_orphans(spark, a
     assert rows_of(store.read("closing_counts")) == sorted((name, store.read(name).count()) for name in MAINTAINED)
 
 
+def test_a_repeated_maintenance_run_gives_no_second_raise(spark, awkward_data, output):
+    first = retail.retail_maintenance_run(spark, awkward_data, output=output)
+    files = data_files(output)
+    assert_same_rows(retail.retail_maintenance_run(spark, awkward_data, output=output), first)
+    assert data_files(output) == files
+
+
 def test_merging_the_stock_file_again_changes_nothing(spark, awkward_data, output):
     merged = retail.stock_feed_merge(spark, awkward_data, output=output).where("merge_action <> 'deleted'")
     retail.stock_feed_merge(spark, awkward_data, output=output)

@@ -51,11 +51,11 @@ def test_a_missing_feed_is_an_error_and_not_an_empty_page(spark, tmp_path):
 
 def test_a_staff_batch_can_be_stopped_and_repeated(spark, store, awkward_data):
     feed = read_table(spark, awkward_data, "staff_feed")
-    for batch in ("batch_no = 0", "batch_no = 1"):
-        merge_staff_batch(store, feed.where(batch))
+    for batch_no in (0, 1):
+        merge_staff_batch(store, feed.where(F.col("batch_no") == batch_no), batch_no)
     with pytest.raises(Exception, match="stopped for the test"):
-        merge_staff_batch(store, failing(feed.where("batch_no = 2")))
-    merge_staff_batch(store, feed.where("batch_no = 1"))
+        merge_staff_batch(store, failing(feed.where("batch_no = 2")), 2)
+    merge_staff_batch(store, feed.where("batch_no = 1"), 1)
     assert_same_rows(store.read("staff"), store.read("staff", version=1))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,11 +71,14 @@ def test_refused_files_load_nothing_and_rejects_keep_their_lines(spark, awkward_
     assert rejects.dropna().count() == sum(file.records_rejected for file in files)
 
 
-def test_a_customer_lies_in_one_file_per_range(spark, sample_data, output):
+def test_a_customers_rows_lie_together_in_each_range(spark, sample_data, output):
     warehouse.bulk_load_parquet(spark, sample_data, output=output)
     loaded = TableStore(spark, f"{output}/customer_deliveries").read("loaded").withColumn("file", F.input_file_name())
     spread = loaded.groupBy("range_no", "customer_id").agg(F.count_distinct("file").alias("files"))
     assert rows_of(spread.select("files").distinct()) == [(1,)]
+    for path in data_files(f"{output}/customer_deliveries/loaded"):
+        ids = pq.ParquetFile(path).read()["customer_id"].to_pylist()
+        assert ids == sorted(ids)
 
 
 @pytest.mark.parametrize(("rows_per_folder", "days_per_folder"), [(1, 1), (10**6, 365)])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +17,8 @@ from tillhouse.jobs import JOBS
 from tillhouse.sources import catalog
 from tillhouse.workspace import Workspace
 
+REPOSITORY = Path(__file__).resolve().parents[1]
+
 
 def test_every_job_is_listed_and_explains_itself(capsys):
     cli.main([])
@@ -25,6 +29,19 @@ def test_every_job_is_listed_and_explains_itself(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_documents_list_every_job():
+    listing = (REPOSITORY / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(JOBS)
+
+
+def test_the_examples_in_the_readme_run(spark, sample_data, output, table, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.build_session", lambda: spark)
+    names = {"data_dir": sample_data, "output": output, "counts": table("product_id int, stock_qty int", (1, 5))}
+    for example in re.findall(r"```python\n(.*?)```", (REPOSITORY / "README.md").read_text(), re.DOTALL):
+        exec(example, names)
+    assert names["store"].read("stock").count() == 1
+
+
 def test_a_job_takes_options_and_saves_its_result(spark, sample_data, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["top_customers", sample_data, "--top", "2", "--save", output, "--save-as", "json"])

@@ -13,11 +13,25 @@ MONEY = "decimal(38,2)"
 EXACT_MONEY = "decimal(38,6)"
 
 
-def cents(amount: Column | str) -> Column:
+def as_money(amount: Column | str) -> Column:
     """A decimal amount, rounded half up to cents."""
     return as_column(amount).cast(MONEY)
 
 
+def to_whole_cents(amount: Column | str) -> Column:
+    """An amount with two decimal places as a bigint count of cents.
+
+    Sums of these are just as exact, and reach 92 quadrillion. They stay in 64 bits, while a sum of decimals
+    does not, which makes windows and aggregations with many groups markedly faster.
+    """
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_whole_cents(count: Column | str) -> Column:
+    """A count of cents as an amount."""
+    return as_money(as_column(count) * F.lit(Decimal("0.01")))
+
+
 def less_percent(amount: Column | str, percent: Column | str) -> Column:
     """``amount`` less ``percent`` of it. Exact when both have at most two decimal places."""
     return (as_column(amount) * (100 - as_column(percent)) * F.lit(Decimal("0.01"))).cast(EXACT_MONEY)

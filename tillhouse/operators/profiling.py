@@ -23,10 +23,14 @@ CANDIDATE_TYPES = {
 }
 
 
-def measure_tables(tables: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
-    """One row per table: its table_name and the given aggregates, by default its row_count."""
-    measures = measures or (F.count("*").alias("row_count"),)
-    return union_all(rows.agg(F.lit(name).alias("table_name"), *measures) for name, rows in tables.items())
+def count_per_table(tables: Mapping[str, DataFrame], *counts: Column) -> DataFrame:
+    """The aggregates ``counts`` for each of several tables with the same columns, by table_name.
+
+    All tables are counted in one aggregation. An empty one gets zeros.
+    """
+    stacked = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    names = stacked.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
+    return names.join(stacked.groupBy("table_name").agg(*counts), "table_name", "left").fillna(0)
 
 
 def count_missing(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from tillhouse.operators.schemas import conform
 from tillhouse.plans.lake.layouts import DATASETS_FOLDER, PRODUCT_FIELDS, PRODUCTS_FILE
 from tillhouse.session import runs_in_one_process
 from tillhouse.sources.csv_records import read_csv_file, read_header, text_fields
-from tillhouse.sources.database import CatalogDatabase, Database, embedded_database
+from tillhouse.sources.database import CatalogDatabase, Database, JdbcDatabase, embedded_database
 from tillhouse.sources.files import SOURCE_FILE, list_files
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.formats import write_files
@@ -52,6 +52,11 @@ def private_database(workspace: Workspace) -> Database:
     return CatalogDatabase(workspace.spark, workspace.schema("database"))
 
 
+def _named_database(spark: SparkSession, database: str | Database | None) -> Database | None:
+    """``database``, which a caller may also name by its JDBC url."""
+    return JdbcDatabase(spark, database) if isinstance(database, str) else database
+
+
 def convert_texts(texts: DataFrame, schema: str, widths: Mapping[str, int]) -> DataFrame:
     """Fit text columns to a table of ``schema``, matching them by name.
 
@@ -71,15 +76,16 @@ def copy_csv_to_table(
     data_dir: str,
     *,
     output: str | None = None,
-    database: Database | None = None,
+    database: str | Database | None = None,
     table: str = "products",
 ) -> DataFrame:
     """Append the product file of the landing area to a database table, and read that table back.
 
-    The table is created if it is absent. No record is dropped: mistyped values become null.
+    ``database`` is a JDBC url or a ``Database``, and by default a private one. The table is created if it is
+    absent. No record is dropped: mistyped values become null.
     """
     workspace = Workspace(spark, output)
-    database = database or private_database(workspace)
+    database = _named_database(spark, database) or private_database(workspace)
     path = f"{unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=PRODUCTS_FILE)}/{PRODUCTS_FILE}"
     if FileSystem(spark, path).exists(path):
         products = convert_texts(read_csv_file(spark, path), PRODUCT_FIELDS, PRODUCT_WIDTHS)
@@ -100,7 +106,7 @@ def copy_table_to_json(
     data_dir: str,
     *,
     output: str | None = None,
-    database: Database | None = None,
+    database: str | Database | None = None,
     table: str = "retail_customers",
     split_by: str | None = "customer_id",
 ) -> DataFrame:
@@ -108,6 +114,7 @@ def copy_table_to_json(
 
     Without a ``database``, the source table of that name is first loaded into a private one.
     """
+    database = _named_database(spark, database)
     if database is None:
         database = private_database(Workspace(spark))
         database.append(read_table(spark, data_dir, table), table)
@@ -159,14 +166,14 @@ def load_csv_folder(spark: SparkSession, folder: str, database: Database) -> lis
 
 
 def copy_folder_to_tables(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, database: Database | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, database: str | Database | None = None
 ) -> DataFrame:
     """Load every CSV file of the datasets folder into its own table, and count rows and nulls per column.
 
     The tables go to ``database``, or else to the catalog schema datasets.
     """
     workspace = Workspace(spark, output)
-    database = database or CatalogDatabase(spark, workspace.schema("datasets"))
+    database = _named_database(spark, database) or CatalogDatabase(spark, workspace.schema("datasets"))
     folder = unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=".csv")
     reports = [
         count_missing(database.read(loaded.table)).select(

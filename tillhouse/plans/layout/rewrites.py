@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.numbers import as_money
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.schemas import conform
 from tillhouse.plans.retail.revenue import line_total
@@ -68,18 +68,19 @@ def colocated_order_tables(
     totals = items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.sum("quantity").alias("units"),
-        cents(F.sum(line_total())).alias("gross_revenue"),
+        as_money(F.sum(line_total())).alias("gross_revenue"),
     )
     combined = orders.select("order_id", "customer_id", "order_status").join(totals.hint("merge"), "order_id", "left")
     return combined.fillna(0, ["item_count", "units", "gross_revenue"])
 
 
 def compact_files(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, file_bytes: int = layout.TARGET_FILE_BYTES
+    spark: SparkSession, data_dir: str, *, output: str | None = None, file_bytes: int | None = None
 ) -> DataFrame:
     """Archive the sales feed in files per month of receipt, then compact those to about ``file_bytes`` each.
 
-    The folder compaction_report has the files, bytes and rows before and after.
+    Unless it is given, that size grows with the table. The folder compaction_report has the files, bytes and
+    rows before and after.
     """
     workspace = Workspace(spark, output)
     monthly, compacted = workspace.path("sales_by_month"), workspace.path("sales_compacted")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.numbers import as_money
 from tillhouse.operators.ordering import with_standing
 from tillhouse.plans.retail.revenue import named_customers, priced_orders
 from tillhouse.sources.tables import read_table
@@ -26,7 +26,7 @@ def top_customers(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFr
         best.join(named_customers(spark, data_dir), "customer_id")
         .orderBy(*ranking)
         .limit(top)
-        .select("customer_id", "customer_name", "loyalty_tier", cents("net").alias("net_revenue"), "total_orders")
+        .select("customer_id", "customer_name", "loyalty_tier", as_money("net").alias("net_revenue"), "total_orders")
     )
 
 
@@ -35,7 +35,7 @@ def customer_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Customers with the same rounded spend share their standing; the lower id takes the lower quartile.
     """
-    spend = priced_orders(spark, data_dir).groupBy("customer_id").agg(cents(F.sum("net")).alias("total_spend"))
+    spend = priced_orders(spark, data_dir).groupBy("customer_id").agg(as_money(F.sum("net")).alias("total_spend"))
     return (
         with_standing(spend, "total_spend", tie_break=["customer_id"], tiles=4)
         .join(named_customers(spark, data_dir), "customer_id")

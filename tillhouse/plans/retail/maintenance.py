@@ -45,8 +45,8 @@ STOCK_FIELDS = "product_name string, new_stock_qty int"
 STOCK_RULES = Rules(not_null=["product_name", "new_stock_qty"], checks=["new_stock_qty >= 0"])
 
 
-def _current(store: TableStore, data_dir: str, table: str) -> DataFrame:
-    return store.read(table) if store.has(table) else read_table(store.spark, data_dir, table)
+def _stored(store: TableStore, data_dir: str, table: str, version: int | None = None) -> DataFrame:
+    return store.read(table, version=version) if store.has(table, version) else read_table(store.spark, data_dir, table)
 
 
 def _is_dead_product() -> Column:
@@ -113,20 +113,32 @@ def _changed_rows(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _commit_maintenance(store: TableStore, data_dir: str, run_time: dt.datetime) -> int:
+    """Run the maintenance of ``run_time`` unless it has run, and return the version that it committed."""
+    run = f"maintenance at {run_time.isoformat()}"
+    if run not in store.notes():
+        after = maintain({table: _stored(store, data_dir, table) for table in [*MAINTAINED, "departments"]}, run_time)
+        with store.commit(**{run: store.version + 1}) as commit:
+            counts = side_by_side(store.spark, lambda table: (table, commit.overwrite(table, after[table])), after)
+            commit.overwrite("closing_counts", literal_rows(store.spark, counts, "table_name string, row_count bigint"))
+    return store.notes()[run]
+
+
 def retail_maintenance_run(
     spark: SparkSession, data_dir: str, *, output: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Apply the bulk updates and cascading deletes in one commit, and list every row that they changed.
 
-    The closing row count of each table goes to the table closing_counts.
+    Well-paid engineers get a raise, loyal Silver customers become Gold, low stock raises its reorder level and
+    overdue orders ship. Cancelled orders and dead products are removed. Repeating a ``run_time`` lists its
+    changes again but makes none. The closing row count of each table goes to the table closing_counts.
     """
     store = Workspace(spark, output).store("retail")
-    before = {table: _current(store, data_dir, table) for table in [*MAINTAINED, "departments"]}
-    after = maintain(before, run_time)
-    with store.commit() as commit:
-        counts = side_by_side(spark, lambda table: (table, commit.overwrite(table, after[table])), MAINTAINED)
-        commit.overwrite("closing_counts", literal_rows(spark, counts, "table_name string, row_count bigint"))
-    return union_all(_changed_rows(table, before[table], store.read(table)) for table in MAINTAINED)
+    version = _commit_maintenance(store, data_dir, run_time)
+    return union_all(
+        _changed_rows(table, _stored(store, data_dir, table, version - 1), store.read(table, version=version))
+        for table in MAINTAINED
+    )
 
 
 def merge_stock_counts(store: TableStore, products: DataFrame, records: DataFrame) -> DataFrame:
@@ -170,5 +182,5 @@ def stock_feed_merge(spark: SparkSession, data_dir: str, *, output: str | None =
     store = Workspace(spark, output).store("retail")
     lines = landing_lines(spark, data_dir, "datasets").where(F.col("file_name") == STOCK_FILE)
     records = parse_records(lines_of_files(lines), STOCK_FIELDS)
-    merged = merge_stock_counts(store, _current(store, data_dir, "products"), records)
+    merged = merge_stock_counts(store, _stored(store, data_dir, "products"), records)
     return merged.select("product_id", "product_name", "merge_action", "old_stock_qty", "stock_qty")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment, month_label, months_before
-from tillhouse.functions.numbers import cents, less_percent, rounded_ratio
+from tillhouse.functions.numbers import as_money, less_percent, rounded_ratio
 from tillhouse.functions.text import full_name
 from tillhouse.operators.windows import SlicedWindow
 from tillhouse.plans.retail.revenue import ORDER_STATUSES, line_total, named_customers, priced_orders
@@ -37,7 +37,7 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's revenue before and after its discount, unrounded, highest first. Cancelled orders count."""
     return (
         priced_orders(spark, data_dir, cancelled=True)
-        .select("order_id", cents("gross").alias("gross_revenue"), "discount", F.col("net").alias("net_revenue"))
+        .select("order_id", as_money("gross").alias("gross_revenue"), "discount", F.col("net").alias("net_revenue"))
         .orderBy(F.desc("net_revenue"), "order_id")
     )
 
@@ -68,7 +68,7 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
             "category",
             "quantity",
             "unit_price",
-            cents(line_total()).alias("line_total"),
+            as_money(line_total()).alias("line_total"),
         )
         .orderBy(F.desc("order_date"), "order_id", "order_item_id")
     )
@@ -82,7 +82,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     months = (
         priced_orders(spark, data_dir)
         .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
-        .agg(F.count("*").alias("order_count"), cents(F.sum("net")).alias("total_revenue"))
+        .agg(F.count("*").alias("order_count"), as_money(F.sum("net")).alias("total_revenue"))
     )
     # This window sees one row per month.
     so_far = Window.orderBy("order_year", "order_month")
@@ -110,8 +110,8 @@ def order_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id",
         "order_date",
         "customer_name",
-        cents("net").alias("net_revenue"),
-        *[cents(name).alias(name) for name in ("running_total", "moving_avg_3", "prev_revenue", "next_revenue")],
+        as_money("net").alias("net_revenue"),
+        *[as_money(name).alias(name) for name in ("running_total", "moving_avg_3", "prev_revenue", "next_revenue")],
     )
 
 
@@ -171,7 +171,7 @@ def order_product_list(spark: SparkSession, data_dir: str) -> DataFrame:
             "order_status",
             "product_list",
             "item_count",
-            cents(less_percent("gross", "discount")).alias("net_revenue"),
+            as_money(less_percent("gross", "discount")).alias("net_revenue"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents, less_percent, rounded_ratio
+from tillhouse.functions.numbers import as_money, less_percent, rounded_ratio
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.retail.revenue import line_total
@@ -51,7 +51,7 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("order_count"),
             F.sum("quantity").alias("units_sold"),
-            cents(F.sum(line_total())).alias("gross_revenue"),
+            as_money(F.sum(line_total())).alias("gross_revenue"),
             rounded_ratio(F.sum("unit_price"), F.count("*")).cast("decimal(10,2)").alias("avg_unit_price"),
         )
     )
@@ -74,7 +74,7 @@ def revenue_by_category_status(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = cells.groupingSets(levels, "category", "order_status").agg(
         (F.grouping("category") == 1).alias("all_categories"),
         (F.grouping("order_status") == 1).alias("all_statuses"),
-        cents(F.sum("net")).alias("net_revenue"),
+        as_money(F.sum("net")).alias("net_revenue"),
     )
     return totals.select(
         "all_categories",
@@ -96,7 +96,7 @@ def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "products")
         .join(sold, "product_id")
         .groupBy("category", "product_name")
-        .agg(F.sum("units").alias("units_sold"), cents(F.sum("gross")).alias("revenue"))
+        .agg(F.sum("units").alias("units_sold"), as_money(F.sum("gross")).alias("revenue"))
     )
     return top_per_group(by_name, ["category"], [F.desc("units_sold")], 1, keep_ties=True).drop("place")
 
@@ -109,7 +109,7 @@ def price_deviations(spark: SparkSession, data_dir: str, *, salts: int = 8) -> D
     """
     items = read_table(spark, data_dir, "order_items")
     prices = read_table(spark, data_dir, "products").select("product_id", F.col("unit_price").alias("list_price"))
-    deviation = cents(line_total() - F.col("quantity") * F.col("list_price")).alias("line_deviation")
+    deviation = as_money(line_total() - F.col("quantity") * F.col("list_price")).alias("line_deviation")
     return (
         salted_join(items, prices, ["product_id"], spread_by=F.col("order_item_id"), salts=salts)
         .where(F.col("unit_price") != F.col("list_price"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.numbers import cents, rounded_ratio
+from tillhouse.functions.numbers import as_money, rounded_ratio
 from tillhouse.functions.text import full_name
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.joins import attach
@@ -114,7 +114,7 @@ def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             row_kind.alias("row_kind"),
             F.count("*").alias("head_count"),
-            cents(F.sum("salary")).alias("total_salary"),
+            as_money(F.sum("salary")).alias("total_salary"),
             _mean_salary().alias("avg_salary"),
         )
         .select("row_kind", "department_name", "manager_name", "head_count", "total_salary", "avg_salary")
@@ -131,7 +131,7 @@ def high_pay_departments(spark: SparkSession, data_dir: str, *, above: int = 80_
             _mean_salary().alias("avg_salary"),
             F.min("salary").alias("min_salary"),
             F.max("salary").alias("max_salary"),
-            cents(F.sum("salary")).alias("total_salary_bill"),
+            as_money(F.sum("salary")).alias("total_salary_bill"),
         )
         .where(F.col("total_salary_bill") > F.col("head_count") * above)
     )
@@ -150,7 +150,7 @@ def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(reps, "employee_id")
         .join(_department_names(spark, data_dir), "department_id")
         .groupBy("department_name", month_label("month").alias("order_month"))
-        .agg(cents(F.sum("gross")).alias("gross"))
+        .agg(as_money(F.sum("gross")).alias("gross"))
     )
     # These windows see one row per month of a department.
     in_time = Window.partitionBy("department_name").orderBy("order_month")
@@ -162,11 +162,11 @@ def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "prev_gross": F.lag("gross").over(in_time),
             "next_gross": F.lead("gross").over(in_time),
-            "gross_change": cents(F.col("gross") - F.lag("gross").over(in_time)),
+            "gross_change": as_money(F.col("gross") - F.lag("gross").over(in_time)),
             "running_total": F.sum("gross").over(so_far),
             "running_min": F.min("gross").over(so_far),
             "running_max": F.max("gross").over(so_far),
-            "moving_avg_3": cents(rounded_ratio(F.sum("gross").over(last_three), F.count("*").over(last_three))),
+            "moving_avg_3": as_money(rounded_ratio(F.sum("gross").over(last_three), F.count("*").over(last_three))),
             "remaining_total": F.sum("gross").over(from_here),
             "department_total": F.sum("gross").over(throughout),
         }
@@ -190,7 +190,7 @@ def actuals_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     actuals = (
         priced_orders(spark, data_dir)
         .groupBy("employee_id", F.year("order_date").alias("sales_year"))
-        .agg(cents(F.sum("net")).alias("sales_amount"))
+        .agg(as_money(F.sum("net")).alias("sales_amount"))
     )
     return actuals.join(targets, ["employee_id", "sales_year"], "left")
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents, rounded_percent
+from tillhouse.concurrency import together
+from tillhouse.functions.numbers import as_money, from_whole_cents, rounded_percent, to_whole_cents
 from tillhouse.functions.text import decode, full_name, standard_name
 from tillhouse.operators.aggregates import salted_totals
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import Lookup, attach
 from tillhouse.operators.ordering import value_ranks
 from tillhouse.operators.windows import SlicedWindow
 from tillhouse.sources.tables import place_in_file, read_table
@@ -28,7 +29,7 @@ def _customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sales_feed")
         .where(F.isnotnull("customer_id") & F.isnotnull("sales_date"))
         .groupBy("customer_id", "sales_date")
-        .agg(F.count("*").alias("day_sales"), F.sum("sales_amount").alias("day_amount"))
+        .agg(F.count("*").alias("day_sales"), F.sum(to_whole_cents("sales_amount")).alias("day_cents"))
     )
 
 
@@ -43,7 +44,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("sales_amount") > 0)
         .groupBy(F.year("sales_date").alias("sales_year"), F.month("sales_date").alias("sales_month"))
         .agg(
-            cents(F.sum("sales_amount")).alias("total_revenue"),
+            from_whole_cents(F.sum(to_whole_cents("sales_amount"))).alias("total_revenue"),
             F.count("customer_id").alias("total_transactions"),
             F.count_distinct(standard_name("product_name")).alias("unique_products"),
         )
@@ -56,12 +57,19 @@ def sales_running_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     A customer's sales of one day share one running total. Sales without a customer count as one customer's.
     """
     sales = read_table(spark, data_dir, "sales_feed").where(F.isnotnull("sales_date"))
-    month = F.month("sales_date")
-    ranks = value_ranks(sales.withColumn("month", month), "monthly_rank", "sales_amount", ["month"], descending=True)
-    by_customer = SlicedWindow(sales, ["sales_date"], ["customer_id"], row_id=place_in_file())
-    totalled = by_customer.with_columns(through_ties={"running_total": F.col("sales_amount")})
-    ranked = attach(totalled.withColumn("month", month), ranks, ["month", "sales_amount"], null_safe=True)
-    return ranked.select(*SALE_COLUMNS, cents("running_total").alias("running_total"), "monthly_rank")
+    month = F.month("sales_date").alias("month")
+
+    def monthly_ranks() -> Lookup:
+        ranks = value_ranks(sales.select("*", month), "monthly_rank", "sales_amount", ["month"], descending=True)
+        return Lookup(ranks, ["month", "sales_amount"], null_safe=True)
+
+    def running_totals() -> DataFrame:
+        by_customer = SlicedWindow(sales, ["sales_date"], ["customer_id"], row_id=place_in_file())
+        return by_customer.with_columns(through_ties={"cents_so_far": to_whole_cents("sales_amount")})
+
+    ranks, totalled = together(spark, monthly_ranks, running_totals)
+    ranked = ranks.attach_to(totalled.select("*", month))
+    return ranked.select(*SALE_COLUMNS, from_whole_cents("cents_so_far").alias("running_total"), "monthly_rank")
 
 
 def customer_sales_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +82,13 @@ def customer_sales_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         sales, ["sales_date"], ["customer_id"], tie_break=["sales_id", "sales_amount"], row_id=place_in_file()
     )
     sequenced = by_customer.with_columns(
-        through_ties={"running_total": F.col("sales_amount")},
+        through_ties={"cents_so_far": to_whole_cents("sales_amount")},
         nearby=lambda sequence: {
             "prev_sales_amount": F.lag("sales_amount").over(sequence),
             "next_sales_date": F.lead("sales_date").over(sequence),
         },
     )
-    running_total = cents("running_total").alias("running_total")
+    running_total = from_whole_cents("cents_so_far").alias("running_total")
     return sequenced.select(*SALE_COLUMNS, running_total, "prev_sales_amount", "next_sales_date")
 
 
@@ -99,23 +107,24 @@ def sales_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sales per day, and over the seven calendar days that end on it."""
     week = Window.partitionBy("customer_id").orderBy(F.unix_date("sales_date")).rangeBetween(-6, Window.currentRow)
-    return _customer_days(spark, data_dir).withColumns(
-        {
-            "day_amount": cents("day_amount"),
-            "week_sales": F.sum("day_sales").over(week),
-            "week_amount": cents(F.sum("day_amount").over(week)),
-        }
+    return _customer_days(spark, data_dir).select(
+        "customer_id",
+        "sales_date",
+        "day_sales",
+        from_whole_cents("day_cents").alias("day_amount"),
+        F.sum("day_sales").over(week).alias("week_sales"),
+        from_whole_cents(F.sum("day_cents").over(week)).alias("week_amount"),
     )
 
 
 def forward_fill_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's amount per day, with the last known one carried into days that have none."""
-    so_far = Window.partitionBy("customer_id").orderBy("sales_date")
+    so_far = Window.partitionBy("customer_id").orderBy("sales_date").rowsBetween(Window.unboundedPreceding, 0)
     return _customer_days(spark, data_dir).select(
         "customer_id",
         "sales_date",
-        cents("day_amount").alias("day_amount"),
-        cents(F.last("day_amount", ignorenulls=True).over(so_far)).alias("filled_amount"),
+        from_whole_cents("day_cents").alias("day_amount"),
+        from_whole_cents(F.last("day_cents", ignorenulls=True).over(so_far)).alias("filled_amount"),
     )
 
 
@@ -143,7 +152,7 @@ def customer_sales_totals(spark: SparkSession, data_dir: str, *, salts: int = 20
     return salted_totals(sales, ["customer_id"], "sales_amount", "sales_date", salts=salts).select(
         "customer_id",
         F.col("row_count").alias("sale_count"),
-        cents("total").alias("total_amount"),
+        as_money("total").alias("total_amount"),
         F.col("mean").alias("avg_amount"),
         F.col("distinct_count").alias("active_days"),
     )

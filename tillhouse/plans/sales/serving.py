@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
-from tillhouse.functions.numbers import cents, exact_mean
+from tillhouse.functions.numbers import as_money, exact_mean
 from tillhouse.functions.quoting import quote_name, quote_text
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ordering import page_of
@@ -47,7 +47,7 @@ def sales_serving_table(
         .groupBy(F.month("sales_date").alias("sales_month"))
         .agg(
             F.count("*").alias("total_sales"),
-            cents(F.sum("sales_amount")).alias("total_revenue"),
+            as_money(F.sum("sales_amount")).alias("total_revenue"),
             exact_mean("sales_amount").alias("avg_sales_amount"),
         )
     )
@@ -134,7 +134,7 @@ def external_table_lifecycle(
     summary = (
         spark.table(table)
         .groupBy("sales_year")
-        .agg(F.count("*").alias("row_count"), cents(F.sum("sales_amount")).alias("total_amount"))
+        .agg(F.count("*").alias("row_count"), as_money(F.sum("sales_amount")).alias("total_amount"))
     )
 
     # A managed table, in contrast, takes its files with it.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     return greatest_per_key(known, ["emp_id"], ["record_id"]).drop("record_id")
 
 
-def merge_staff_batch(store: TableStore, records: DataFrame) -> None:
+def merge_staff_batch(store: TableStore, records: DataFrame, batch_no: int) -> None:
     """Upsert one batch of ``records`` into the store's table ``staff``, creating it on the first run."""
     batch = latest_records(records)
     merged = merge(
@@ -37,7 +38,7 @@ def merge_staff_batch(store: TableStore, records: DataFrame) -> None:
         source_only=[Assign(take(*STAFF_COLUMNS))],
         source_is_unique=True,
     )
-    with store.commit() as commit:
+    with store.commit(batch_no=batch_no) as commit:
         commit.overwrite("staff", merged)
 
 
@@ -45,11 +46,13 @@ def staff_merge_upsert(spark: SparkSession, data_dir: str, *, output: str | None
     """Merge the batches of the staff feed, in order, into a table with one row per employee.
 
     An employee's last record in a batch counts. It replaces everything but the hire date, even with nulls.
+    Batches that an earlier run merged are skipped.
     """
     store = Workspace(spark, output).store("staff")
     feed = read_table(spark, data_dir, "staff_feed")
     for batch_no in listed_values(feed, "batch_no"):
-        merge_staff_batch(store, feed.where(F.col("batch_no") == batch_no))
+        if batch_no > store.notes().get("batch_no", -math.inf):
+            merge_staff_batch(store, feed.where(F.col("batch_no") == batch_no), batch_no)
     return store.read_or_empty("staff", feed.select(*STAFF_COLUMNS).schema)
 
 

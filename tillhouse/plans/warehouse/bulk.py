@@ -55,12 +55,10 @@ def bulk_load(
     judged = new_loads.attach_to(records, "inner")
 
     accepted = judged.where("reason IS NULL AND is_committed").select(*columns)
-    if layout := [*partition_by, *cluster_by]:
-        accepted = accepted.hint("rebalance", *layout).sortWithinPartitions(*layout)
     with store.commit() as commit:
         together(
             store.spark,
-            lambda: commit.append("loaded", accepted, partition_by=partition_by),
+            lambda: commit.append("loaded", accepted, partition_by=partition_by, cluster_by=cluster_by),
             lambda: commit.append("rejects", judged.where("reason IS NOT NULL").select(*records.columns)),
             lambda: commit.append("loads", new_loads.table),
         )
@@ -143,6 +141,6 @@ def bulk_load_parquet(
         ],
         max_rejects=max_rejects,
         partition_by=["range_no"],
-        cluster_by=["customer_id"],
+        cluster_by=["range_no", "customer_id"],
     )
     return store.read("loaded").groupBy("range_no").agg(*_load_summary())

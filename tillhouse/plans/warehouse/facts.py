@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment, month_label, range_number
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.numbers import as_money
 from tillhouse.functions.text import match_key
 from tillhouse.operators.constraints import Rules, describe_faults
 from tillhouse.operators.joins import Lookup
@@ -117,11 +117,10 @@ class SalesFacts:
     def _replace(self, folders: PartitionFilter, rows: DataFrame, days_per_folder: int) -> None:
         layout = ["is_rejected", "range_no", "period"]
         placed = rows.withColumn("period", F.floor(F.zeroifnull(F.unix_date("sales_date")) / days_per_folder))
-        if days_per_folder < GATHER_BELOW_DAYS:
-            placed = placed.hint("rebalance", *layout)
+        gathered_by = layout if days_per_folder < GATHER_BELOW_DAYS else []
         with self._store.commit(days_per_folder=days_per_folder) as commit:
             commit.drop_partitions(self._TABLE, folders)
-            commit.append(self._TABLE, placed, partition_by=layout)
+            commit.append(self._TABLE, placed, partition_by=layout, cluster_by=gathered_by)
 
 
 def staged_fact_load(
@@ -149,7 +148,7 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         judge_sales(sales, products_by_name(read_table(spark, data_dir, "products")))
         .where(F.isnotnull("reason"))
         .groupBy(month_label("received_at").alias("received_month"), "reason")
-        .agg(F.count("*").alias("sale_count"), cents(F.sum("sales_amount")).alias("total_amount"))
+        .agg(F.count("*").alias("sale_count"), as_money(F.sum("sales_amount")).alias("total_amount"))
     )
 
 

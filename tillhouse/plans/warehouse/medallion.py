@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.functions.numbers import cents, exact_mean
+from tillhouse.functions.numbers import as_money, exact_mean
 from tillhouse.functions.text import full_name
 from tillhouse.operators.changes import replay
 from tillhouse.operators.mutations import delete_where
@@ -73,7 +73,7 @@ def _build_gold(workspace: Workspace) -> None:
         .groupBy("customer_id", "customer_name", "country")
         .agg(
             F.count("*").alias("total_orders"),
-            cents(F.sum("total_amount")).alias("total_revenue"),
+            as_money(F.sum("total_amount")).alias("total_revenue"),
             exact_mean("total_amount").alias("avg_order_value"),
             F.max("order_date").alias("last_order_date"),
         )

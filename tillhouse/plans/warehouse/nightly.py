@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.numbers import as_money
 from tillhouse.operators.aggregates import grand, greatest_per_key
 from tillhouse.operators.joins import attach
 from tillhouse.plans.warehouse.audit import record_audit
@@ -68,7 +68,7 @@ def _publish_report(store: TableStore, commit: Commit, data_dir: str) -> dict[st
     report = (
         attach(facts, store.read("dim_customer"), ["customer_id"])
         .groupBy(F.year("sales_date").alias("sales_year"), "category", "country", "customer_active")
-        .agg(F.count("*").alias("sale_count"), cents(F.sum("sales_amount")).alias("revenue"))
+        .agg(F.count("*").alias("sale_count"), as_money(F.sum("sales_amount")).alias("revenue"))
     )
     return {"revenue_report": commit.overwrite("revenue_report", report)}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
-from tillhouse.operators.profiling import measure_tables
+from tillhouse.operators.profiling import count_per_table
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS
 from tillhouse.sources import catalog
 from tillhouse.sources.layout import save_bucketed
@@ -61,8 +61,8 @@ def customer_warehouse_load(
         workspace.table(WAREHOUSE_SCHEMA, "customer_summary"),
         f"SELECT *, year(created_at) AS signup_year, month(created_at) AS signup_month FROM {hashed}",
     )
-    return measure_tables(
-        {name: spark.table(table) for name, table in tables.items()},
+    return count_per_table(
+        {name: spark.table(table).select(*CUSTOMER_COLUMNS) for name, table in tables.items()},
         F.count("*").alias("total_records"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_if(F.col("email").isNull()).alias("null_emails"),

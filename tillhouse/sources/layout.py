@@ -9,16 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
+from tillhouse.concurrency import side_by_side, together
 from tillhouse.functions.quoting import as_column
 from tillhouse.operators.cuts import Cuts
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.formats import read_files, write_files
 from tillhouse.sources.tables import no_rows
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-MAX_BLOOM_FILTER_BYTES = 64 * 1024 * 1024
-LEAST_CLUSTERS = 16
+MEGABYTE = 1024 * 1024
+SMALL_FILE_BYTES, LARGE_FILE_BYTES = 2 * MEGABYTE, 128 * MEGABYTE
+MAX_BLOOM_FILTER_BYTES = 64 * MEGABYTE
+
+# Even a modest table is kept in this many files, so that reads can be parallel and can skip some.
+LEAST_FILES = 16
 ROWS_PER_CLUSTER = 4_000_000
 STEPS_PER_CLUSTER = 16
 
@@ -69,35 +72,37 @@ class FolderSize:
     rows: int
 
 
-def measure_folder(spark: SparkSession, path: str) -> FolderSize:
-    """Size up a Parquet folder from its listing and the files' footers."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(path))
-    files, size = listing.agg(F.count("*"), F.sum("length")).first()
-    return FolderSize(files, size, read_files(spark, path).count()) if files else FolderSize(0, 0, 0)
+def _files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
+    return tuple(listing.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
 
 
 def compact_folder(
-    spark: SparkSession, source: str, target: str, *, file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, source: str, target: str, *, file_bytes: int | None = None
 ) -> tuple[FolderSize, FolderSize]:
     """Rewrite the Parquet folder ``source`` at ``target`` in files of about ``file_bytes``.
 
-    Small files are read together by one task, so nothing is shuffled, and there are never more files than
-    before. ``source`` is left as it is. Returns the sizes before and after.
+    By default that size grows with the folder, up to 128 MB. Small files are read together by one task, so
+    nothing is shuffled, and there are never more files than before. ``source`` is left as it is. Returns
+    the sizes before and after.
     """
-    files = FileSystem(spark, source)
-    old, new = f"{files.qualify(source)}/", f"{FileSystem(spark, target).qualify(target)}/"
+    old, new = (f"{FileSystem(spark, path).qualify(path)}/" for path in (source, target))
     if old.startswith(new) or new.startswith(old):
         raise ValueError("the compacted folder must lie apart from its source")
-    before = measure_folder(spark, source)
-    if before.files:
-        wanted = min(math.ceil(before.bytes / file_bytes), before.files)
-        write_files(read_files(spark, source).coalesce(wanted), target)
-    else:
+    files, size = _files_and_bytes(spark, source)
+    if not files:
         FileSystem(spark, target).make_folder(target)
-    after = measure_folder(spark, target)
-    if after.rows != before.rows:
-        raise RuntimeError(f"{source} has {before.rows} rows, but its compacted copy has {after.rows}")
-    return before, after
+        return FolderSize(0, 0, 0), FolderSize(0, 0, 0)
+
+    rows = read_files(spark, source)
+    file_bytes = file_bytes or min(max(math.ceil(size / LEAST_FILES), SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+    compacted = write_files(rows.coalesce(min(math.ceil(size / file_bytes), files)), target)
+    rows_before, rows_after, listing = together(
+        spark, rows.count, compacted.count, lambda: _files_and_bytes(spark, target)
+    )
+    if rows_after != rows_before:
+        raise RuntimeError(f"{source} has {rows_before} rows, but its compacted copy has {rows_after}")
+    return FolderSize(files, size, rows_before), FolderSize(*listing, rows_after)
 
 
 def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -111,7 +116,7 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None
     if not 2 <= len(columns) <= 3:
         raise ValueError("cluster on two or three columns; with more, no column keeps a narrow range")
     row_count = rows.count()
-    partitions = partitions or max(LEAST_CLUSTERS, math.ceil(row_count / ROWS_PER_CLUSTER))
+    partitions = partitions or max(LEAST_FILES, math.ceil(row_count / ROWS_PER_CLUSTER))
     # The path runs along the last column, where finer steps let a stretch end anywhere.
     steps = dict.fromkeys(columns, round(partitions ** (1 / len(columns))))
     steps[columns[-1]] *= STEPS_PER_CLUSTER

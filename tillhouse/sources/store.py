@@ -29,6 +29,8 @@ from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.tables import no_rows
 
+BEFORE_FIRST_COMMIT = -1
+
 # Picks partitions by their values, for example ``lambda partition: partition["range_no"] == 2``.
 PartitionFilter = Callable[[dict[str, int]], bool]
 
@@ -50,6 +52,15 @@ def _read(store: TableStore, tables: Mapping[str, Any], table: str, only: Partit
     return store.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*map(named, schema.names))
 
 
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> int:
+    # Rows are counted after the shuffle, since the tasks before it may run twice.
+    written = Observation()
+    gathered = rows.hint("rebalance", *cluster_by) if cluster_by else rows
+    counted = gathered.observe(written, F.count("*").alias("rows"))
+    (counted.sortWithinPartitions(*cluster_by) if cluster_by else counted).write.parquet(path, partitionBy=partition_by)
+    return written.get["rows"]
+
+
 class TableStore:
     """The tables under ``root``, as of the last commit made before or through this object."""
 
@@ -58,13 +69,15 @@ class TableStore:
         self.root = root
         self.files = FileSystem(spark, root)
         commits = self.files.find(f"{root}/_commits", "[0-9]*.json")
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=-1)
-        self._state = self._load(self.version) if commits else {"tables": {}, "notes": {}}
+        self.version = max((int(name.removesuffix(".json")) for name in commits), default=BEFORE_FIRST_COMMIT)
+        self._state = self._load(self.version)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:06d}.json"
 
     def _load(self, version: int) -> dict[str, Any]:
+        if version == BEFORE_FIRST_COMMIT:
+            return {"tables": {}, "notes": {}}
         if not 0 <= version <= self.version:
             raise LookupError(f"{self.root} has no version {version}")
         return json.loads(self.files.read_text(self._commit_file(version)))
@@ -76,9 +89,9 @@ class TableStore:
         """The progress notes. A note stays in force until a later commit sets it again."""
         return dict(self._state_at(version)["notes"])
 
-    def has(self, table: str) -> bool:
-        """Whether ``table`` has been committed."""
-        return table in self._state["tables"]
+    def has(self, table: str, version: int | None = None) -> bool:
+        """Whether ``table`` has been committed, or had been by ``version``."""
+        return table in self._state_at(version)["tables"]
 
     def read(self, table: str, *, version: int | None = None, only: PartitionFilter | None = None) -> DataFrame:
         """Read ``table``. Partitions that ``only`` turns down are not even listed."""
@@ -121,9 +134,20 @@ class Commit:
         """Read ``table`` as it stands with the writes of this commit so far."""
         return _read(self._store, self.tables, table, only)
 
-    def append(self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), evolve: bool = False) -> int:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        evolve: bool = False,
+    ) -> int:
         """Add ``rows`` to ``table``, matching columns by name, and return their number.
 
+        Each task writes a file for each ``partition_by`` value that it holds. ``cluster_by`` first gathers
+        and sorts the rows by those columns, which costs a shuffle; Spark still splits a very large group.
+
         A column that the table lacks is refused, unless ``evolve`` is set: then the table gains it, and
         the rows in older files, which are not rewritten, read as null there.
         """
@@ -132,16 +156,14 @@ class Commit:
 
         folder = f"_write_id={self._store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._store.root}/{table}/{folder}"
-        written = Observation()
-        counted = conform(rows, schema).observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(path)
+        written = _write(conform(rows, schema), path, partition_by, cluster_by)
 
         folders = [folder]
         if partition_by:
             pattern = "/".join(f"{column}=*" for column in partition_by)
             folders = [f"{folder}/{partition}" for partition in self._store.files.find(path, pattern)]
         self.tables[table] = {"schema": schema.jsonValue(), "folders": entry["folders"] + folders}
-        return written.get["rows"]
+        return written
 
     def overwrite(
         self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), replace_schema: bool = False

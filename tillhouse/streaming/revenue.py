@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import range_number
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.numbers import as_money
 from tillhouse.operators.changes import DELETE, latest_changes
 from tillhouse.sources.store import Commit, TableStore
 from tillhouse.sources.tables import SCHEMAS, read_table
@@ -30,7 +30,7 @@ def _take_changes(commit: Commit, changes: DataFrame) -> None:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_orders"),
-            cents(F.sum("total_amount")).alias("total_revenue"),
+            as_money(F.sum("total_amount")).alias("total_revenue"),
             F.max("order_date").alias("last_order_date"),
         )
     )

@@ -57,4 +57,4 @@ def upsert_shards(
 
         candidates = delivery.unionByName(commit.read(table, only=is_touched).drop(SHARD))
         commit.drop_partitions(table, is_touched)
-    commit.append(table, winners(candidates).withColumn(SHARD, shard).hint("rebalance", SHARD), partition_by=[SHARD])
+    commit.append(table, winners(candidates).withColumn(SHARD, shard), partition_by=[SHARD], cluster_by=[SHARD])
