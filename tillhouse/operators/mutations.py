@@ -110,6 +110,13 @@ class Delete:
     when: Column | None = None
 
 
+def _require_single_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
+    clash = repeated.join(target, list(keys), "semi").first()
+    if clash is not None:
+        raise AmbiguousMerge(f"several source rows match the target key {clash.asDict()}")
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
@@ -129,28 +136,30 @@ def merge(
     the source to one row per key sets ``source_is_unique`` to save that check.
     """
     if matched and not source_is_unique:
-        repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
-        clash = repeated.join(target, list(keys), "semi").first()
-        if clash is not None:
-            raise AmbiguousMerge(f"several source rows match the target key {clash.asDict()}")
+        _require_single_matches(target, source, keys)
 
     left = target.withColumn("_present", F.lit(True)).alias("target")
     right = source.withColumn("_present", F.lit(True)).alias("source")
     joined = left.join(right, [old(key) == new(key) for key in keys], "full" if source_only else "left")
     in_target, in_source = old("_present").isNotNull(), new("_present").isNotNull()
 
-    kinds = ((in_target & in_source, matched), (~in_target, [*source_only, Delete()]), (~in_source, target_only))
-    clauses = [(is_kind & holds(clause.when), clause) for is_kind, listed in kinds for clause in listed]
+    # Each row gets the number of its clause. The last two drop a source row and keep a target row.
+    clauses = [
+        *((in_target & in_source, clause) for clause in matched),
+        *((~in_target, clause) for clause in source_only),
+        *((~in_source, clause) for clause in target_only),
+        (~in_target, Delete()),
+        (in_target, Assign({})),
+    ]
+    numbers = [F.when(is_kind & holds(clause.when), number) for number, (is_kind, clause) in enumerate(clauses)]
+    decided, chosen = joined.withColumn("_clause", F.coalesce(*numbers)), F.col("_clause")
 
-    # Built from the last clause outwards, so that the first one that applies decides.
-    survives = F.lit(True)
     values = {name: old(name) for name in target.columns}
-    for applies, clause in reversed(clauses):
-        survives = F.when(applies, isinstance(clause, Assign)).otherwise(survives)
-        if isinstance(clause, Assign):
-            assigned = {name: value.cast(target.schema[name].dataType) for name, value in clause.values.items()}
-            values = {
-                name: F.when(applies, assigned.get(name, old(name))).otherwise(later)
-                for name, later in values.items()
-            }
-    return joined.where(survives).select(*[value.alias(name) for name, value in values.items()])
+    for number, (_, clause) in enumerate(clauses):
+        if isinstance(clause, Delete):
+            decided = decided.where(chosen != number)
+            continue
+        applies = chosen == number
+        for name, value in clause.values.items():
+            values[name] = F.when(applies, value.cast(target.schema[name].dataType)).otherwise(values[name])
+    return decided.select(*[value.alias(name) for name, value in values.items()])

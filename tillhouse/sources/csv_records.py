@@ -33,25 +33,23 @@ _WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe"}
 
 
 def _parsing_steps(schema: StructType, kept: Sequence[str]) -> list[list[str]]:
-    """The select lists that lead from raw_line to the ``kept`` columns, the typed columns and defect."""
-    kept = [quote_name(name) for name in kept]
-    texts = {f"_text_{place}": unquote_sql(f"get(_fields, {place})") for place in range(len(schema))}
-    columns = list(zip(texts, schema))
-    defects = [
-        f"IF(_width <> {len(schema)}, concat('expected {len(schema)} fields but found ', _width), NULL)",
-        *(
-            f"IF({text} IS NOT NULL AND {quote_name(field.name)} IS NULL, "
-            f"{quote_text(f'{field.name} is mistyped')}, NULL)"
-            for text, field in columns
-            if not isinstance(field.dataType, StringType)
-        ),
-    ]
+    """Four SQL select lists that split raw_line, unquote its fields, type them, and name the record's defect."""
+    kept, names = [quote_name(name) for name in kept], [quote_name(name) for name in schema.names]
+    texts, values = [], []
+    defects = [f"WHEN _width <> {len(schema)} THEN 'expected {len(schema)} fields but found ' || _width"]
+    for place, (field, name) in enumerate(zip(schema, names)):
+        text = f"_text_{place}"
+        texts.append(f"{unquote_sql(f'get(_fields, {place})')} AS {text}")
+        values.append(f"{typed_sql(text, field.dataType.simpleString())} AS {name}")
+        if not isinstance(field.dataType, StringType):
+            complaint = quote_text(f"{field.name} is mistyped")
+            defects.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN {complaint}")
     return [
         # The generator keeps later filters from splitting the line again for every field they test.
         [*kept, f"explode(array({split_line_sql(RAW_LINE)})) AS _fields"],
-        [*kept, "size(_fields) AS _width", *(f"{value} AS {text}" for text, value in texts.items())],
-        ["*", *(f"{typed_sql(text, f.dataType.simpleString())} AS {quote_name(f.name)}" for text, f in columns)],
-        [*kept, *map(quote_name, schema.names), f"coalesce({', '.join(defects)}) AS {DEFECT}"],
+        [*kept, "size(_fields) AS _width", *texts],
+        ["*", *values],
+        [*kept, *names, f"CASE {' '.join(defects)} END AS {DEFECT}"],
     ]
 
 

@@ -187,41 +187,41 @@ def request_report(answers: DataFrame) -> DataFrame:
     return answers.withColumns({"result": result, "record_count": records}).drop("document", "fault")
 
 
+def _is_final(attempt: Column) -> Column:
+    """Whether ``attempt`` got a status that trying again would not change."""
+    return (attempt["http_status"] < FIRST_SERVER_ERROR) & (attempt["http_status"] != TOO_MANY_REQUESTS)
+
+
+def _numbered_attempt(number: Column | int) -> Column:
+    return F.get(F.filter("attempts", lambda attempt: attempt["attempt"] == number), 0)
+
+
 def fetch_outcomes(source: ResponseSource, requests: DataFrame) -> DataFrame:
     """``requests`` with how each ended under the source's policy.
 
     Adds outcome ("ok", "refused" or "exhausted"), attempts, final_status, wait_seconds, and the body of a
     request that ended well. An attempt that the log lacks counts as a failed connection.
     """
-    policy = source.policy
-    numbers = range(1, policy.max_attempts + 1)
-
-    def logged(number: int) -> Column:
-        return F.get(F.filter("attempts", lambda attempt: attempt["attempt"] == number), 0)
-
-    def is_final(status: Column) -> Column:
-        return (status < FIRST_SERVER_ERROR) & (status != TOO_MANY_REQUESTS)
+    made, last = F.col("_made"), F.col("_last")
+    first_final = F.get(F.filter("attempts", _is_final), 0)["attempt"]
+    ended = (
+        source.send(requests)
+        .withColumn("_made", F.coalesce(first_final, F.lit(source.policy.max_attempts)))
+        .withColumn("_last", _numbered_attempt(made))
+    )
 
-    tries = [F.col("tries")[number - 1] for number in numbers]
-    made = F.coalesce(*[F.when(is_final(tries[n - 1]["http_status"]), n) for n in numbers], F.lit(policy.max_attempts))
     waited = F.lit(0).cast("bigint")
-    for number, wait in enumerate(policy.waits, start=1):
-        asked = F.when(tries[number - 1]["http_status"] == TOO_MANY_REQUESTS, tries[number - 1]["retry_after"])
-        waited += F.when(F.col("made") > number, F.coalesce(asked, F.lit(wait))).otherwise(0)
+    for number, wait in enumerate(source.policy.waits, start=1):
+        attempt = _numbered_attempt(number)
+        asked = F.when(attempt["http_status"] == TOO_MANY_REQUESTS, attempt["retry_after"])
+        waited += F.when(made > number, F.coalesce(asked, F.lit(wait))).otherwise(0)
 
-    last = F.element_at("tries", F.col("made"))
     succeeded = last["http_status"] < FIRST_CLIENT_ERROR
-    outcome = F.when(succeeded, "ok").when(is_final(last["http_status"]), "refused").otherwise("exhausted")
-    return (
-        source.send(requests)
-        .withColumn("tries", F.array(*map(logged, numbers)))
-        .withColumn("made", made)
-        .select(
-            *requests.columns,
-            outcome.alias("outcome"),
-            F.col("made").alias("attempts"),
-            last["http_status"].alias("final_status"),
-            waited.alias("wait_seconds"),
-            F.when(succeeded, last["body"]).alias("body"),
-        )
+    return ended.select(
+        *requests.columns,
+        F.when(succeeded, "ok").when(_is_final(last), "refused").otherwise("exhausted").alias("outcome"),
+        made.alias("attempts"),
+        last["http_status"].alias("final_status"),
+        waited.alias("wait_seconds"),
+        F.when(succeeded, last["body"]).alias("body"),
     )
