@@ -16,7 +16,7 @@ def database(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("kind", ["jdbc", "catalog"])
-def test_appends_create_the_table_and_add_up(spark, database, awkward_data, kind):
+def test_appends_add_up_and_a_reload_starts_over(spark, database, awkward_data, kind):
     target = database if kind == "jdbc" else CatalogDatabase(spark, Workspace(spark).schema("database"))
     customers = read_table(spark, awkward_data, "retail_customers")
     target.append(customers, "customers")
@@ -24,6 +24,8 @@ def test_appends_create_the_table_and_add_up(spark, database, awkward_data, kind
         target.append(failing(customers), "customers")
     target.append(customers, "customers")
     assert_same_rows(target.read("customers", split_by="customer_id"), customers.union(customers))
+    target.reload(customers, "customers")
+    assert_same_rows(target.read("customers"), customers)
 
 
 def test_a_table_is_read_in_parallel_without_losing_null_keys(spark, database):

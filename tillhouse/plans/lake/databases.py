@@ -117,7 +117,7 @@ def copy_table_to_json(
     database = _named_database(spark, database)
     if database is None:
         database = private_database(Workspace(spark))
-        database.append(read_table(spark, data_dir, table), table)
+        database.reload(read_table(spark, data_dir, table), table)
     return export_table(database, table, Workspace(spark, output).path(f"{table}_json"), split_by=split_by)
 
 

@@ -2,6 +2,7 @@
 
 from tillhouse.plans.staff.cleaning import dedupe_staff, department_reconciliation, impute_pay, staff_drop_and_fill
 from tillhouse.plans.staff.features import (
+    related_skills,
     staff_date_features,
     staff_skill_changes,
     staff_skill_rows,
@@ -28,4 +29,5 @@ JOBS = (
     staff_merge_upsert,
     staff_table_lifecycle,
     staff_python_rules,
+    related_skills,
 )

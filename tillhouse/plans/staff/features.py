@@ -93,3 +93,23 @@ def staff_skill_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_except("first", "latest").alias("lost"),
         F.size("latest").alias("skill_count"),
     )
+
+
+def related_skills(spark: SparkSession, data_dir: str, *, skill: str | None = None) -> DataFrame:
+    """The skills that are listed together with ``skill``, by default the commonest one, and on how many records.
+
+    Records that list nothing else count under a null related_skill. They are all picked before their lists
+    are exploded, which Spark would not arrange by itself.
+    """
+    records = read_table(spark, data_dir, "staff_feed")
+    skills = F.array_distinct(F.array_compact("skills"))
+    if skill is None:
+        counts = records.select(F.explode(skills).alias("skill")).groupBy("skill").count()
+        commonest = counts.orderBy(F.desc("count"), "skill").first()
+        skill = commonest.skill if commonest else ""
+    return (
+        records.where(F.array_contains("skills", skill))
+        .select(F.lit(skill).alias("skill"), F.explode_outer(F.array_remove(skills, skill)).alias("related_skill"))
+        .groupBy("skill", "related_skill")
+        .agg(F.count("*").alias("record_count"))
+    )

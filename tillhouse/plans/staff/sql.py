@@ -182,3 +182,11 @@ STAFF_PYTHON_RULES = """
            if(contains(name, ' '), substr(name, strpos(name, ' ') + 1), NULL) AS last_name,
            if(NOT isnan(salary), [salary, salary * 0.95, salary * 0.9025], []) AS salary_history
     FROM (SELECT *, trim(full_name, ' ') AS name FROM staff_feed)"""
+
+RELATED_SKILLS = """
+    WITH listed AS (
+        SELECT DISTINCT * FROM (SELECT record_id, unnest(skills) AS skill FROM staff_feed) WHERE skill IS NOT NULL)
+    SELECT own.skill, other.skill AS related_skill, count(*) AS record_count
+    FROM listed own LEFT JOIN listed other ON own.record_id = other.record_id AND own.skill <> other.skill
+    WHERE own.skill = (SELECT skill FROM listed GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 1)
+    GROUP BY ALL"""

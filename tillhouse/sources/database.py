@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.checkpoints import materialize_with
 from tillhouse.sources import catalog
 
-STAGING_ATTEMPTS = 3
+LOAD_ATTEMPTS = 3
 
 
 class Database(Protocol):
-    """A place whose tables the copy jobs can read and append to."""
+    """A place whose tables the copy jobs can read and write."""
 
     def read(self, table: str, *, split_by: str | None = None) -> DataFrame:
         """The committed rows of ``table``, read in parallel by ranges of the whole number ``split_by``."""
@@ -26,6 +26,9 @@ class Database(Protocol):
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all of ``rows`` to ``table``, once, creating the table from their columns if it is absent."""
 
+    def reload(self, rows: DataFrame, table: str) -> None:
+        """Empty ``table``, or create it, and fill it with ``rows``."""
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -58,19 +61,15 @@ class JdbcDatabase:
         quote = self.identifier_quote
         return quote + column.replace(quote, quote * 2) + quote
 
-    @contextmanager
-    def _statement(self) -> Iterator[Any]:
-        """A JDBC statement for the commands that Spark's reader and writer cannot send."""
+    def _execute(self, command: str) -> None:
+        """Send a command that Spark's reader and writer cannot."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             statement = connection.createStatement()
             statement.setQueryTimeout(self.timeout_seconds)
-            yield statement
-        finally:
-            connection.close()
+            statement.executeUpdate(command)
 
     def _write(self, rows: DataFrame, table: str) -> None:
         options = self._options(dbtable=table, numPartitions=self.connections)
@@ -92,29 +91,35 @@ class JdbcDatabase:
                 )
         return self.spark.read.format("jdbc").options(**options).load()
 
+    def reload(self, rows: DataFrame, table: str) -> None:
+        """Empty ``table``, or create it, and fill it with ``rows``. Readers may see it half full meanwhile.
+
+        Each task commits on its own, so a task that is lost after its commit and run again doubles its
+        rows. The count is therefore checked, and the table filled anew if it is wrong.
+        """
+        stored, expected = materialize_with(rows, F.count("*"))
+        self._write(rows.limit(0), table)
+        for _ in range(LOAD_ATTEMPTS):
+            self._execute(f"DELETE FROM {table}")
+            self._write(stored, table)
+            if self._ask(f"SELECT COUNT(*) AS loaded FROM {table}") == (expected,):
+                return
+        raise RuntimeError(f"could not load exactly {expected} rows into {table}")
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all of ``rows`` to ``table``, once, creating the table from their columns if it is absent.
 
-        Each task commits on its own, so a task that is lost after its commit and run again would double
-        its rows. The tasks therefore fill a staging table, which one statement moves into ``table`` if its
-        count is right. If not, it is emptied and filled again.
+        The tasks fill a staging table, which one statement then moves into ``table``.
         """
-        stored, expected = materialize_with(rows, F.count("*"))
         staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(map(self._quoted, rows.columns))
         for name in (table, staging):
             self._write(rows.limit(0), name)
-        with self._statement() as statement:
-            try:
-                for _ in range(STAGING_ATTEMPTS):
-                    self._write(stored, staging)
-                    if self._ask(f"SELECT COUNT(*) AS staged FROM {staging}") == (expected,):
-                        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                        return
-                    statement.executeUpdate(f"DELETE FROM {staging}")
-                raise RuntimeError(f"could not stage exactly {expected} rows; {table} is unchanged")
-            finally:
-                statement.executeUpdate(f"DROP TABLE {staging}")
+        try:
+            self.reload(rows, staging)
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
 
 @dataclass(frozen=True)
@@ -132,6 +137,10 @@ class CatalogDatabase:
         """Add ``rows`` to the managed table ``table``, creating it if it is absent."""
         catalog.save_table(rows, f"{self.schema}.{table}", mode="append")
 
+    def reload(self, rows: DataFrame, table: str) -> None:
+        """Overwrite the managed table ``table`` with ``rows``."""
+        catalog.save_table(rows, f"{self.schema}.{table}")
+
 
 def embedded_database(spark: SparkSession, folder: str) -> JdbcDatabase:
     """A Derby database in the local ``folder``, run inside the session's JVM without a server.

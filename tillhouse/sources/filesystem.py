@@ -25,6 +25,10 @@ class FileSystem:
         """The absolute form of ``path``, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute form of ``path`` with percent escapes, as Spark writes it in a row's file_path."""
+        return self._path(self.qualify(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
         return self._system.exists(self._path(path))
