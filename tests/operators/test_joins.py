@@ -42,6 +42,13 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, sales, names)
         assert largest_task(joined) < 10_000 < largest_task(sales.join(names, "key", "left"))
 
 
+def test_rows_without_a_hot_key_are_read_once(sales, names):
+    even = sales.where("key > 7")
+    joined = Lookup(names, ["key"], is_stored=True, broadcast_bytes=0).attach_to(even)
+    assert "Union" not in plan_of(joined)
+    assert_same_rows(joined, even.join(names, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_keeps_every_match_and_spreads_the_hot_key(spark, sales, names, how):
     repeated = names.union(names.where("key < 10"))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, failing, rows_of
 from tillhouse.operators.changes import replay
+from tillhouse.operators.mutations import Assign, merge, take
 from tillhouse.operators.schemas import SchemaMismatch
-from tillhouse.sources.history import ChangeHistory, VersionedTable, VersionExpired
+from tillhouse.sources.history import ChangeHistory, VersionExpired
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.versions import VersionedTable
 
 NOON = dt.datetime(2026, 6, 1, 12)
 
@@ -104,6 +106,20 @@ def test_every_operation_is_one_readable_version(store, table):
         staff.update(F.lit(True), {"id": F.lit(1)}, NOON)
 
 
+def test_a_versioned_table_widens_merges_and_is_read_by_time(store, table):
+    staff, hour = VersionedTable(store, ["id"]), dt.timedelta(hours=1)
+    staff.overwrite(table("id int, pay int", (1, 10)), NOON)
+    with pytest.raises(SchemaMismatch):
+        staff.upsert(table("id int, degree string", (2, "BSc")), NOON + hour)
+    staff.upsert(table("id int, degree string", (2, "BSc")), NOON + hour, evolve=True)
+    degrees, clauses = table("id int, degree string", (1, "MSc")), [Assign(take("degree"))]
+    staff.apply("MERGE", lambda rows: merge(rows, degrees, ["id"], matched=clauses), NOON + 2 * hour)
+
+    assert rows_of(staff.read()) == [(1, 10, "MSc"), (2, None, "BSc")]
+    assert [rows_of(staff.read_at(NOON + shift)) for shift in (-hour, hour / 2)] == [[], [(1, 10)]]
+    assert rows_of(staff.changes(since=1).select("commit_version", "id").distinct()) == [(1, 2), (2, 1)]
+
+
 @pytest.fixture
 def history(spark, store, awkward_data):
     history = ChangeHistory(store, ["order_id"])

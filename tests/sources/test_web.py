@@ -58,9 +58,13 @@ def test_failed_and_unreadable_requests_are_told_from_empty_answers(table):
 def test_credentials_go_to_the_service_alone(table):
     # The token is made up for the test.
     token = {"Authorization": "Bearer made-up"}
-    source = live_source(lambda path, _, sent: (200, str(sent.get("headers") == token), {}), headers=token)
+    guarded = {"headers": token, "params": {}, "allow_redirects": False}
+    source = live_source(lambda path, _, sent: (200, json.dumps(sent), {}), headers=token)
     answers = fetch(source, table("url string", ("/own",), ("https://elsewhere.example/a",)))
-    assert rows_of(answers.select("url", "body")) == [("/own", "True"), ("https://elsewhere.example/a", "False")]
+    assert {row.url: json.loads(row.body) for row in answers.collect()} == {
+        "/own": guarded,
+        "https://elsewhere.example/a": {},
+    }
     assert "made-up" not in repr(source)
 
 

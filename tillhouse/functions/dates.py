@@ -23,11 +23,14 @@ EXACT_TIME_FORMATS = {
 }
 
 
+def in_utc(time: dt.datetime) -> dt.datetime:
+    """``time`` in UTC, without a zone. One that has no zone is taken to be in UTC already."""
+    return time if time.tzinfo is None else time.astimezone(dt.UTC).replace(tzinfo=None)
+
+
 def moment(time: dt.datetime) -> Column:
     """``time`` as a UTC timestamp without zone, whatever zone the session or the machine is in."""
-    if time.tzinfo is not None:
-        time = time.astimezone(dt.UTC).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.lit(in_utc(time).isoformat()).cast("timestamp_ntz")
 
 
 def months_before(time: dt.datetime, months: int) -> Column:

@@ -76,6 +76,13 @@ def diff_snapshots(snapshots: DataFrame, keys: Sequence[str], label: str, labels
     return unpack_changes(pairs, change_images(F.col("before"), F.col("after")), keep=[label])
 
 
+def stamp(changes: DataFrame, version: int, time: Column, operation: str) -> DataFrame:
+    """Mark ``changes`` as those of one commit."""
+    return changes.withColumns(
+        {"commit_version": F.lit(version).cast("bigint"), "commit_ts": time, "commit_operation": F.lit(operation)}
+    )
+
+
 def change_order() -> list[Column]:
     """Sort keys for the changes of one key. Within a version, a delete outranks an update and that an insert."""
     kind = F.col("change_type")

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillhouse.checkpoints import materialize, materialize_with
+from tillhouse.checkpoints import materialize_with
 from tillhouse.functions.quoting import named
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-HOT_KEYS = 1_000
+MAX_HOT_KEYS = 1_000
+HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
 COPIES_PER_TASK = 100_000
 
@@ -47,36 +48,57 @@ def _row_bytes(schema: StructType) -> Column:
     return size
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The most frequent keys that seem to have ``HOT_KEY_ROWS`` rows or more, judging by a sample; None if none do."""
+    frequencies = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent = frequencies.where(F.col("_rows") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    hot_keys, count = materialize_with(frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS), F.count("*"))
+    return F.broadcast(hot_keys.drop("_rows")) if count else None
+
+
 class Lookup:
     """A ``table`` with one row per key, computed and measured once, for rows to be joined to.
 
     Up to ``broadcast_bytes`` it is broadcast, and the rows stay where they are. Beyond that, only its entries
-    for the ``HOT_KEYS`` most frequent keys are broadcast, and the remaining rows, now evenly spread, are
-    shuffled. Which keys count as frequent comes from a sample and has no effect on the result.
+    for at most ``MAX_HOT_KEYS`` hot keys are broadcast, and the remaining rows, now evenly spread, are
+    shuffled. Which keys count as hot has no effect on the result.
+
+    A table that ``is_stored`` already is only measured, and not checkpointed.
     """
 
     def __init__(
-        self, table: DataFrame, on: Sequence[str], *, null_safe: bool = False, broadcast_bytes: int = BROADCAST_BYTES
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        *,
+        null_safe: bool = False,
+        is_stored: bool = False,
+        broadcast_bytes: int = BROADCAST_BYTES,
     ):
-        self.table, size = materialize_with(table, F.sum(_row_bytes(table.schema)))
+        measure = F.sum(_row_bytes(table.schema))
+        self.table, size = (table, table.agg(measure).first()[0]) if is_stored else materialize_with(table, measure)
         self.is_empty = not size
         self._is_small = self.is_empty or size <= broadcast_bytes
         self._keys = list(on)
-        self._join = null_safe_join if null_safe else DataFrame.join
+        self._null_safe = null_safe
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is left, inner, semi or anti."""
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot make a {how} join")
         keys = self._keys
-        if self._is_small:
-            return self._join(rows, F.broadcast(self.table), keys, how)
 
-        frequencies = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-        hot_keys = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
+        def join(left: DataFrame, right: DataFrame) -> DataFrame:
+            return null_safe_join(left, right, keys, how) if self._null_safe else left.join(right, keys, how)
+
+        if self._is_small:
+            return join(rows, F.broadcast(self.table))
+        hot_keys = _hot_keys(rows, keys)
+        if hot_keys is None:
+            return join(rows, self.table)
         hot_entries = F.broadcast(null_safe_join(self.table, hot_keys, keys, "semi"))
         hot_rows, other_rows = (null_safe_join(rows, hot_keys, keys, kind) for kind in ("semi", "anti"))
-        return self._join(other_rows, self.table, keys, how).unionByName(self._join(hot_rows, hot_entries, keys, how))
+        return join(other_rows, self.table).unionByName(join(hot_rows, hot_entries))
 
 
 def attach(

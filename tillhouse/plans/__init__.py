@@ -3,6 +3,6 @@
 A job is a function ``(spark, data_dir, **options) -> DataFrame``. One that writes takes an ``output``
 folder; without it, the job works in a new folder under the session's shared checkpoint folder.
 
-Each package has a ``sql`` module that states its results a second time, in plain DuckDB SQL. The tests
-compare the jobs with it.
+Each package lists its jobs in ``JOBS``, and has a ``sql`` module that states their results a second time,
+in plain DuckDB SQL. The tests compare the jobs with it.
 """

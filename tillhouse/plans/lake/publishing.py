@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.functions.dates import DEFAULT_RUN_TIME
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc
 from tillhouse.functions.text import standard_name
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, CUSTOMER_FOLDER, SALES_FIELDS, SALES_FOLDER
 from tillhouse.sources import catalog
@@ -136,7 +136,7 @@ def customer_csv_to_parquet(
         for name in ("customer_csv_lines", "customer_csv", "customer_csv_dated", "customer_parquet")
     )
     declare_csv_table(spark, typed, lines, folder, CUSTOMER_FIELDS, on_malformed=on_malformed)
-    catalog.create_view(spark, dated, f"SELECT *, DATE '{run_time.date()}' AS loaded_date FROM {typed}")
+    catalog.create_view(spark, dated, f"SELECT *, DATE '{in_utc(run_time).date()}' AS loaded_date FROM {typed}")
     catalog.save_table(spark.table(dated), converted, path=workspace.path("customer_parquet"))
 
     table = spark.table(converted)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc, moment
 from tillhouse.functions.text import match_key
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.constraints import Rules, describe_faults
@@ -115,7 +115,7 @@ def _changed_rows(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _commit_maintenance(store: TableStore, data_dir: str, run_time: dt.datetime) -> int:
     """Run the maintenance of ``run_time`` unless it has run, and return the version that it committed."""
-    run = f"maintenance at {run_time.isoformat()}"
+    run = f"maintenance at {in_utc(run_time).isoformat()}"
     if run not in store.notes():
         after = maintain({table: _stored(store, data_dir, table) for table in [*MAINTAINED, "departments"]}, run_time)
         with store.commit(**{run: store.version + 1}) as commit:

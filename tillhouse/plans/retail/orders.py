@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment, month_label, months_before
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc, moment, month_label, months_before
 from tillhouse.functions.numbers import as_money, less_percent, rounded_ratio
 from tillhouse.functions.text import full_name
 from tillhouse.operators.windows import SlicedWindow
@@ -130,7 +130,7 @@ def status_by_month(
 
 def order_aging(spark: SparkSession, data_dir: str, *, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The orders of the last 90 days, with their age in calendar days and its band."""
-    age = F.datediff(F.lit(run_time.date()), "order_date")
+    age = F.datediff(F.lit(in_utc(run_time).date()), "order_date")
     band = F.coalesce(*[F.when(age <= oldest, name) for name, oldest in AGE_BANDS.items()])
     return (
         read_table(spark, data_dir, "retail_orders")

@@ -13,7 +13,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.numbers import as_money, from_whole_cents, rounded_percent, to_whole_cents
 from tillhouse.functions.text import decode, full_name, standard_name
 from tillhouse.operators.aggregates import salted_totals
-from tillhouse.operators.joins import Lookup, attach
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordering import value_ranks
 from tillhouse.operators.windows import SlicedWindow
 from tillhouse.sources.tables import place_in_file, read_table
@@ -138,7 +138,8 @@ def sales_customer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", full_name().alias("customer_name"), "country"
     )
     sales = read_table(spark, data_dir, "sales_feed").select("sales_id", "customer_id", "sales_amount")
-    return attach(sales, customers, ["customer_id"]).select(
+    enriched = Lookup(customers, ["customer_id"], is_stored=True).attach_to(sales)
+    return enriched.select(
         *sales.columns, "customer_name", "country", decode("country", COUNTRY_NAMES, "Unknown").alias("country_name")
     )
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc, moment
 from tillhouse.functions.numbers import as_money, exact_mean
 from tillhouse.functions.quoting import quote_name, quote_text
 from tillhouse.operators.joins import union_all
@@ -61,6 +61,7 @@ def recent_sales(
     The view names the feed's location itself, so each read also finds the files that were added since.
     """
     view = Workspace(spark, output).table("sales", "trailing_year")
+    run_time = in_utc(run_time)
     now = f"TIMESTAMP_NTZ {quote_text(run_time.isoformat())}"
     catalog.create_view(
         spark,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_RUN_TIME
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc
 from tillhouse.functions.fields import exact_day
 from tillhouse.functions.text import after_first_word, first_word, pad_left, title_case
 from tillhouse.sources.tables import read_table
@@ -36,7 +36,7 @@ def staff_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_date_features(spark: SparkSession, data_dir: str, *, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Calendar fields, tenure and review dates from each record's hire date; all null if it is no real day."""
-    hired, today = F.col("hire_day"), F.lit(run_time.date())
+    hired, today = F.col("hire_day"), F.lit(in_utc(run_time).date())
     return (
         read_table(spark, data_dir, "staff_feed")
         .select("record_id", exact_day("hire_date").alias("hire_day"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
 from tillhouse.operators.aggregates import greatest_per_key, listed_values
 from tillhouse.operators.mutations import Assign, merge, take
-from tillhouse.sources.history import VersionedTable
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.versions import VersionedTable
 from tillhouse.workspace import Workspace
 
 # What a later record may change. The hire date is fixed by an employee's first batch.

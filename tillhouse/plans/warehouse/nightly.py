@@ -16,7 +16,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
 from tillhouse.functions.numbers import as_money
 from tillhouse.operators.aggregates import grand, greatest_per_key
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import Lookup
 from tillhouse.plans.warehouse.audit import record_audit
 from tillhouse.plans.warehouse.facts import products_by_name, stage_sales
 from tillhouse.sources.store import Commit, TableStore
@@ -66,7 +66,8 @@ def _publish_report(store: TableStore, commit: Commit, data_dir: str) -> dict[st
         raise ReconciliationError(f"the feed has {delivered} sales, but facts and rejects add up to {stored}")
     facts = store.read("fact_sales", only=lambda folder: not folder["is_rejected"])
     report = (
-        attach(facts, store.read("dim_customer"), ["customer_id"])
+        Lookup(store.read("dim_customer"), ["customer_id"], is_stored=True)
+        .attach_to(facts)
         .groupBy(F.year("sales_date").alias("sales_year"), "category", "country", "customer_active")
         .agg(F.count("*").alias("sale_count"), as_money(F.sum("sales_amount")).alias("revenue"))
     )

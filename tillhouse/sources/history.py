@@ -1,24 +1,20 @@
-"""Keyed tables that remember how they changed.
+"""The history of a keyed table, from which any of its states can be rebuilt.
 
-History is plain data: the change feed of ``operators.changes``, stored with one folder per version. The
-table needs a unique, non-null key and a single writer.
+History is plain data: the change feed of ``operators.changes``, stored with one folder per version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.operators import changes
 from tillhouse.operators.aggregates import grand
-from tillhouse.operators.mutations import holds, update_where
-from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import literal_rows, no_rows
 
 DEFAULT_RETENTION = dt.timedelta(hours=168)
 
@@ -27,19 +23,13 @@ class VersionExpired(LookupError):
     """The version asked for is older than the retained history."""
 
 
-def _stamped(rows: DataFrame, version: int, time: Column, operation: str) -> DataFrame:
-    return rows.withColumns(
-        {"commit_version": F.lit(version).cast("bigint"), "commit_ts": time, "commit_operation": F.lit(operation)}
-    )
-
-
 def version_at(feed: DataFrame, time: dt.datetime) -> int | None:
     """The highest version in ``feed`` that was committed at or before ``time``."""
     return feed.where(F.col("commit_ts") <= moment(time)).agg(F.max("commit_version")).first()[0]
 
 
 class ChangeHistory:
-    """The stored change feed of a table that is kept elsewhere, from which any of its states can be rebuilt."""
+    """The stored change feed of a table that is kept elsewhere and has the unique ``keys``."""
 
     _TABLE = "changes"
 
@@ -95,7 +85,7 @@ class ChangeHistory:
         self._require_retained(version)
         restored = self.latest_version + 1
         difference = changes.changes_back_to(self.feed(), self._keys, version)
-        stamped = _stamped(difference, restored, moment(time), "RESTORE")
+        stamped = changes.stamp(difference, restored, moment(time), "RESTORE")
         with self._store.commit(latest_version=restored) as commit:
             commit.append(self._TABLE, stamped, partition_by=["commit_version"])
         return restored
@@ -109,90 +99,7 @@ class ChangeHistory:
         if base is None or base == self._store.notes().get("oldest_version"):
             return
         inserts = self.as_of_version(base).withColumn("change_type", F.lit(changes.INSERT))
-        folded = _stamped(inserts, base, grand(self._versions(base, base), F.max("commit_ts")), "WRITE")
+        folded = changes.stamp(inserts, base, grand(self._versions(base, base), F.max("commit_ts")), "WRITE")
         with self._store.commit(oldest_version=base) as commit:
             commit.drop_partitions(self._TABLE, lambda folder: folder["commit_version"] <= base)
             commit.append(self._TABLE, folded, partition_by=["commit_version"])
-
-
-class VersionedTable:
-    """A table on which every operation commits one version: its new rows and the changes that led to them.
-
-    An operation pairs each row with its successor, and one write turns these pairs into both the rows and
-    the changes. An update or delete therefore needs no shuffle, and the other operations one join.
-    Each returns the number of the version it committed.
-    """
-
-    _TABLE = "versions"
-
-    def __init__(self, store: TableStore, keys: Sequence[str]):
-        self._store = store
-        self._keys = list(keys)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        rows = self._store.read(self._TABLE, version=version, only=lambda folder: not folder["is_change"])
-        return rows.drop("is_change", *changes.FEED_COLUMNS)
-
-    def changes(self, since: int = 0) -> DataFrame:
-        """The change feed from version ``since`` onward."""
-
-        def is_wanted(folder: dict[str, int]) -> bool:
-            return folder["is_change"] == 1 and folder["commit_version"] >= since
-
-        return self._store.read(self._TABLE, only=is_wanted).drop("is_change")
-
-    def versions(self) -> DataFrame:
-        """One row per version, even one that changed nothing, with its operation and time."""
-        notes = [self._store.notes(version) for version in range(self._store.version + 1)]
-        rows = [(version, note["operation"], note["time"]) for version, note in enumerate(notes)]
-        columns = "commit_version bigint, commit_operation string, commit_ts timestamp_ntz"
-        return literal_rows(self._store.spark, rows, columns)
-
-    def overwrite(self, rows: DataFrame, time: dt.datetime) -> int:
-        """Replace all rows, or create the table. ``rows`` has one row per key."""
-        return self._commit(self._paired_with(rows), "WRITE", time)
-
-    def upsert(self, rows: DataFrame, time: dt.datetime) -> int:
-        """Replace the rows of known keys and insert the others. ``rows`` has one row per key."""
-        return self._commit(self._paired_with(rows).withColumn("after", F.coalesce("after", "before")), "MERGE", time)
-
-    def restore(self, version: int, time: dt.datetime) -> int:
-        """Make the rows of ``version`` current again, as a new version."""
-        return self._commit(self._paired_with(self.read(version)), "RESTORE", time)
-
-    def update(self, condition: Column, values: Mapping[str, Column], time: dt.datetime) -> int:
-        """Set columns other than the key where ``condition`` holds."""
-        if set(values) & set(self._keys):
-            raise ValueError("a key cannot be updated; delete the row and insert it anew")
-        current = self.read()
-        row = F.struct(*current.columns)
-        updated = update_where(current.withColumn("_before", row), condition, values)
-        return self._commit(updated.select(F.col("_before").alias("before"), row.alias("after")), "UPDATE", time)
-
-    def delete(self, condition: Column, time: dt.datetime) -> int:
-        """Remove the rows where ``condition`` holds."""
-        current = self.read()
-        row = F.struct(*current.columns)
-        pairs = current.select(row.alias("before"), F.when(~holds(condition), row).alias("after"))
-        return self._commit(pairs, "DELETE", time)
-
-    def _paired_with(self, rows: DataFrame) -> DataFrame:
-        current = self.read() if self._store.has(self._TABLE) else no_rows(self._store.spark, rows.schema.toNullable())
-        accept_columns(current.schema, rows.schema)
-        return changes.pair_rows(current, conform(rows, current.schema), self._keys)
-
-    def _commit(self, pairs: DataFrame, operation: str, time: dt.datetime) -> int:
-        before, after = F.col("before"), F.col("after")
-        no_change = F.lit(None).cast("string").alias("change_type")
-        surviving = F.when(after.isNotNull(), F.struct(no_change, after.alias("image")))
-        rows = changes.unpack_changes(pairs, [surviving, *changes.change_images(before, after)])
-        rows = _stamped(rows, self._store.version + 1, moment(time), operation)
-        with self._store.commit(operation=operation, time=time.isoformat()) as commit:
-            commit.drop_partitions(self._TABLE, lambda folder: not folder["is_change"])
-            commit.append(
-                self._TABLE,
-                rows.withColumn("is_change", F.col("change_type").isNotNull().cast("int")),
-                partition_by=["commit_version", "is_change"],
-            )
-        return self._store.version

@@ -99,7 +99,8 @@ class HttpSource:
 
     The requests are divided over ``max_in_flight`` tasks, each of which sends one at a time and rests
     ``pause_seconds`` between two. ``headers`` and ``parameters`` carry the credentials: they are sent only
-    to the host of ``base_url`` and reach no column. ``open_session`` replaces ``requests.Session``.
+    to the host of ``base_url`` and reach no column. A request with headers follows no redirect, which
+    would take them along. ``open_session`` replaces ``requests.Session``.
     """
 
     base_url: str
@@ -121,7 +122,11 @@ class HttpSource:
     def _sender(self, log_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """The function that tasks run. It closes over plain values, so executors need not import this package."""
         base_url, open_session, waits = self.base_url, self.open_session, self.policy.waits
-        credentials = {"headers": dict(self.headers), "params": dict(self.parameters)}
+        credentials = {
+            "headers": dict(self.headers),
+            "params": dict(self.parameters),
+            "allow_redirects": not self.headers,
+        }
         timeout, pause = self.timeout_seconds, self.pause_seconds
 
         def attempt_once(session: Any, url: str) -> dict[str, Any]:

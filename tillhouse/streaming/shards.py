@@ -1,8 +1,8 @@
 """Upsert deliveries into a large table while rewriting only the part of it that they touch.
 
-The table is divided by its whole-number id: blocks of consecutive ids are dealt in turn to at most
-``MAX_SHARDS`` folders. A delivery mostly holds recent ids, which lie in a few blocks, so its cost follows
-its own size and not that of the table.
+The table is divided by its whole-number id: blocks of consecutive ids are dealt in turn to a fixed
+number of folders, its shards. A delivery mostly holds recent ids, which lie in a few blocks, so its cost
+follows its own size and not that of the table.
 """
 
 from __future__ import annotations
@@ -16,17 +16,22 @@ from tillhouse.functions.numbers import whole_quotient
 from tillhouse.sources.store import Commit
 
 SHARD = "shard"
-MAX_SHARDS = 65_536
 ROWS_PER_BLOCK = 500_000
+MAX_SHARDS = 65_536
+# A table can grow to this many times its first delivery before two blocks have to share a shard.
+HEADROOM = 256
 
 _GREATEST_ID = 2**63 - 1
 
 
-def _block_width(rows: DataFrame, key: str, rows_per_block: int) -> int:
-    """How many consecutive ids hold about ``rows_per_block`` rows, if ids lie as far apart as in ``rows``."""
+def _fitted_sharding(rows: DataFrame, key: str, rows_per_block: int) -> dict[str, int]:
+    """The number of shards, and how many ids make a block if ids lie as far apart as they do in ``rows``."""
     ids, least, greatest = rows.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
-    spacing = (greatest - least) // ids if ids else 1
-    return min(max(spacing, 1) * rows_per_block, _GREATEST_ID)
+    spacing = max((greatest - least) // ids, 1) if ids else 1
+    return {
+        "shards": min((ids // rows_per_block + 1) * HEADROOM, MAX_SHARDS),
+        "block": min(spacing * rows_per_block, _GREATEST_ID),
+    }
 
 
 def upsert_shards(
@@ -40,13 +45,14 @@ def upsert_shards(
 ) -> None:
     """Merge ``delivery`` into ``table``. ``winners`` reduces stored and delivered rows to one per ``key``.
 
-    The table gains the column shard. Its blocks are sized from its first delivery and then stay fixed.
+    The table gains the column shard. Its blocks and shards are sized from its first delivery and then stay fixed.
     """
-    note = f"{table}_block_width"
+    note = f"sharding of {table}"
     is_first = note not in commit.notes
     if is_first:
-        commit.notes[note] = _block_width(delivery, key, rows_per_block)
-    shard = F.pmod(whole_quotient(key, commit.notes[note]), F.lit(MAX_SHARDS)).cast("int")
+        commit.notes[note] = _fitted_sharding(delivery, key, rows_per_block)
+    sharding = commit.notes[note]
+    shard = F.pmod(whole_quotient(key, sharding["block"]), F.lit(sharding["shards"])).cast("int")
 
     candidates = delivery
     if not is_first:
