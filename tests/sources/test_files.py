@@ -75,6 +75,13 @@ def test_a_long_file_is_written_in_parts_that_read_as_one(spark, table, tmp_path
     assert sizes == {"long.csv": len("\n".join(texts).encode()) + 1, "sparse.csv": 28}
 
 
+def test_an_attempt_that_was_cut_short_never_wins(table, tmp_path):
+    lines = table(SCHEMAS["landing_lines"], *file_lines("in/a.txt", ["one", "two"]))
+    for attempt in (lines.where("line_text = 'one'"), lines, lines.where("line_text = 'one'")):
+        unpack_files(attempt, str(tmp_path))
+    assert (tmp_path / "in/a.txt").read_text() == "one\ntwo\n"
+
+
 def test_no_name_hides_a_file_or_leads_out_of_the_folder(spark, table, tmp_path):
     paths = ["../../up.txt", "_in/.hidden", "in/a:b é%41.txt", "in/x.csv/@part-1"]
     lines = table(SCHEMAS["landing_lines"], *[line for path in paths for line in file_lines(path, ["x"])])

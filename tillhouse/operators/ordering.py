@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import whole_quotient
 from tillhouse.functions.quoting import named
 from tillhouse.operators.windows import SlicedWindow, highest_first
 
-SHALLOW_PAGE_ROWS = 10_000
+SHALLOW_PAGE_ROWS = 1_000
 
 
 def with_position(

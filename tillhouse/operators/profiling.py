@@ -12,7 +12,9 @@ from tillhouse.functions.fields import typed
 from tillhouse.functions.numbers import exact_mean, rounded_percent
 from tillhouse.functions.quoting import named
 from tillhouse.operators.aggregates import grand
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import attach, union_all
+
+SKETCHES_PER_CORE = 4
 
 # The types that a text column may have, from the narrowest, with the count of values that fit each.
 CANDIDATE_TYPES = {
@@ -53,12 +55,13 @@ def count_missing(rows: DataFrame) -> DataFrame:
 
 
 def count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are on several rows, with duplicate_count and how many distinct_rows those are."""
-    variants = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
-    counts = variants.groupBy(*keys).agg(
-        F.sum("_copies").alias("duplicate_count"), F.count("*").alias("distinct_rows")
-    )
-    return counts.where("duplicate_count > 1")
+    """The keys that are on several rows, with duplicate_count and how many distinct_rows those are.
+
+    Most keys occur once, so the keys alone are counted first, and only the rows of repeated ones compared.
+    """
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("duplicate_count")).where("duplicate_count > 1")
+    variants = attach(rows, repeated, keys, "inner", null_safe=True).distinct()
+    return variants.groupBy(*keys, "duplicate_count").agg(F.count("*").alias("distinct_rows"))
 
 
 def bucket_shares(rows: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -88,7 +91,9 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str], *, accuracy: int
             F.max(number).alias("max_value"),
         )
 
-    return rows.agg(F.array(*map(statistics, columns)).alias("columns")).select(F.inline("columns"))
+    # One task merges the sketches of all others, so their number is tied to the cluster and not to the data.
+    bundled = rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return bundled.agg(F.array(*map(statistics, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def infer_types(cells: DataFrame, keys: Sequence[str], text: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import as_money, rounded_ratio
 from tillhouse.functions.text import full_name
-from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.joins import attach
 from tillhouse.operators.links import expand_hierarchy
 from tillhouse.operators.ordering import top_per_group, with_position
@@ -183,7 +182,8 @@ def actuals_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_records(lines_of_files(lines), TARGET_FIELDS)
     complete = records.select("email", "sales_year", "target_amount", "line_no").dropna()
     targets = (
-        greatest_per_key(complete, ["email", "sales_year"], ["line_no"])
+        complete.groupBy("email", "sales_year")
+        .agg(F.max_by("target_amount", "line_no").alias("target_amount"))
         .join(read_table(spark, data_dir, "employees"), "email")
         .select("employee_id", F.col("sales_year").try_cast("int"), "target_amount")
     )

@@ -95,7 +95,10 @@ def _file_writer(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             with files.open_output_stream(draft, compression=None) as stream:
                 for _, content in contents:
                     stream.write(content)
-            files.move(draft, f"{root}/{path}")
+                size = stream.tell()
+            # The input of a cancelled attempt just ends, and its stump must not replace the finished file.
+            if size > (files.get_file_info(f"{root}/{path}").size or 0):
+                files.move(draft, f"{root}/{path}")
         return iter(())
 
     return write_files
