@@ -62,6 +62,15 @@ def test_a_load_is_refused_just_above_its_limit_and_never_taken_twice(store, tab
         assert rows_of(store.read("loads")) == [("a", 2, 1, True), ("b", 3, 2, False)]
 
 
+def test_a_refused_load_can_be_corrected_and_sent_again(store, table):
+    first = [("a", 1, "bad"), ("b", 2, "bad"), ("b", 3, "bad")]
+    for rows in (first, [("b", 2, None), ("b", 3, None)]):
+        bulk_load(store, table("file string, id int, reason string", *rows), "file", ["id"], max_rejects=1)
+    assert rows_of(store.read("loaded")) == [(2,), (3,)]
+    assert rows_of(store.read("rejects")) == [("a", 1, "bad")]
+    assert rows_of(store.read("loads")) == [("a", 1, 1, True), ("b", 2, 0, True)]
+
+
 def test_refused_files_load_nothing_and_rejects_keep_their_lines(spark, awkward_data, output):
     files = warehouse.bulk_load_csv(spark, awkward_data, output=output, max_rejects=20).collect()
     assert {file.is_committed for file in files} == {True, False}
@@ -101,6 +110,11 @@ def test_reloading_a_day_replaces_that_day_alone(spark, store, awkward_data, row
     assert table.facts().count() + table.rejects().where("reason IS NOT NULL").count() == sales.count()
     assert 0 < len(set(loaded.inputFiles()) - set(table.facts().inputFiles())) <= 2
 
+    that_day = table.facts_between(RELOAD_DAY, RELOAD_DAY)
+    assert_same_rows(that_day, table.facts().where(F.col("sales_date") == RELOAD_DAY))
+    period = (RELOAD_DAY - dt.date(1970, 1, 1)).days // days_per_folder
+    assert all("/is_rejected=0/" in path and f"/period={period}/" in path for path in that_day.inputFiles())
+
 
 def test_every_run_is_audited_and_none_appends_twice(spark, store, sample_data):
     sales = read_table(spark, sample_data, "sales_feed")

@@ -62,7 +62,8 @@ def staff_table_lifecycle(
     """Take a versioned staff table through a pay review that is then taken back, and return its change feed.
 
     The seven versions are the first load, raises in Engineering and in HR, the removal of inactive staff,
-    a merge of all later batches, a restore of the first load, and a flat raise in Marketing.
+    a merge of all later batches, a restore of the first load, and a flat raise in Marketing. The folder
+    staff_versions lists them with their operation and time, and each can still be read from the store.
     """
     feed = read_table(spark, data_dir, "staff_feed")
     first_load, later_loads = (
@@ -70,7 +71,8 @@ def staff_table_lifecycle(
     )
     department, salary = F.col("department"), F.col("salary")
 
-    table = VersionedTable(Workspace(spark, output).store("versioned_staff"), ["emp_id"])
+    workspace = Workspace(spark, output)
+    table = VersionedTable(workspace.store("versioned_staff"), ["emp_id"])
     loaded = table.overwrite(first_load, run_time)
     table.update(department == "Engineering", {"salary": salary * 1.10}, run_time)
     table.update(department == "HR", {"salary": salary * 1.05}, run_time)
@@ -78,4 +80,5 @@ def staff_table_lifecycle(
     table.upsert(later_loads, run_time)
     table.restore(loaded, run_time)
     table.update(department == "Marketing", {"salary": salary + 1000}, run_time)
+    workspace.write_reports(staff_versions=table.versions())
     return table.changes(since=loaded).select("commit_version", "emp_id", "change_type", *CHANGEABLE)

@@ -16,6 +16,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment, range_number
 from tillhouse.operators.constraints import Rules, describe_faults
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.mutations import upsert
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, CUSTOMER_FOLDER
 from tillhouse.sources.csv_records import DEFECT, RAW_LINE, read_csv_folder
 from tillhouse.sources.files import SOURCE_FILE, below, file_name_of, folder_of, list_files
@@ -43,24 +44,29 @@ def bulk_load(
     """Load ``records``, each value of ``load_key`` being one load, into three tables of ``store``.
 
     A record with a non-null ``reason`` goes to the table rejects. The ``columns`` of the others go to the
-    table loaded, unless their load has more than ``max_rejects`` rejects. The table loads gets each load's
-    counts and verdict; a load that is listed there already is skipped, so a rerun doubles nothing.
+    table loaded, unless their load has more than ``max_rejects`` rejects. The table loads has each load's
+    counts and verdict. A load that was committed before is skipped, so a rerun doubles nothing. One that was
+    refused is judged anew, so it can be corrected and sent again.
     """
     loads = records.groupBy(load_key).agg(
         F.count("*").alias("records_read"),
         F.count("reason").alias("records_rejected"),
         (F.count("reason") <= max_rejects).alias("is_committed"),
     )
-    new_loads = Lookup(loads.join(store.read_or_empty("loads", loads.schema), load_key, "anti"), [load_key])
-    judged = new_loads.attach_to(records, "inner")
+    earlier_loads = store.read_or_empty("loads", loads.schema)
+    pending = Lookup(loads.join(earlier_loads.where("is_committed"), load_key, "anti"), [load_key])
+    judged = pending.attach_to(records, "inner")
 
     accepted = judged.where("reason IS NULL AND is_committed").select(*columns)
+    rejects = judged.where("reason IS NOT NULL").select(*records.columns)
+    if store.has("rejects"):
+        rejects = rejects.unionByName(pending.attach_to(store.read("rejects"), "anti"))
     with store.commit() as commit:
         together(
             store.spark,
             lambda: commit.append("loaded", accepted, partition_by=partition_by, cluster_by=cluster_by),
-            lambda: commit.append("rejects", judged.where("reason IS NOT NULL").select(*records.columns)),
-            lambda: commit.append("loads", new_loads.table),
+            lambda: commit.overwrite("rejects", rejects),
+            lambda: commit.overwrite("loads", upsert(earlier_loads, pending.table, [load_key])),
         )
 
 

@@ -68,6 +68,11 @@ def stage_sales(sales: DataFrame, products: Lookup) -> DataFrame:
     )
 
 
+def _folders_of_days(first: dt.date, last: dt.date, days_per_folder: int) -> PartitionFilter:
+    first_period, last_period = ((day - _EPOCH).days // days_per_folder for day in (first, last))
+    return lambda folder: first_period <= folder["period"] <= last_period
+
+
 class SalesFacts:
     """A fact table and its quarantine, in which any span of days can be loaded again.
 
@@ -86,6 +91,12 @@ class SalesFacts:
         """The accepted sales."""
         return self._store.read(self._TABLE, only=lambda folder: not folder["is_rejected"]).select(*FACT_COLUMNS)
 
+    def facts_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The accepted sales from the day ``first`` through ``last``. Only their folders are read."""
+        folders = _folders_of_days(first, last, self._store.notes()["days_per_folder"])
+        rows = self._store.read(self._TABLE, only=lambda folder: folders(folder) and not folder["is_rejected"])
+        return rows.where(F.col("sales_date").between(first, last)).select(*FACT_COLUMNS)
+
     def rejects(self) -> DataFrame:
         """The quarantined sales, each with its reason."""
         rows = self._store.read(self._TABLE, only=lambda folder: folder["is_rejected"] == 1)
@@ -100,14 +111,10 @@ class SalesFacts:
         last = last or first
         in_span = F.col("sales_date").between(first, last)
         days_per_folder = self._store.notes().get("days_per_folder") or self._days_to_fill(sales.where(in_span))
-        first_period, last_period = ((day - _EPOCH).days // days_per_folder for day in (first, last))
-
-        def is_touched(folder: dict[str, int]) -> bool:
-            return first_period <= folder["period"] <= last_period
-
+        touched = _folders_of_days(first, last, days_per_folder)
         staged = stage_sales(sales.where(in_span), products).drop("category")
-        stored = self._store.read_or_empty(self._TABLE, staged.schema, only=is_touched).drop("period")
-        self._replace(is_touched, staged.unionByName(delete_where(stored, in_span)), days_per_folder)
+        stored = self._store.read_or_empty(self._TABLE, staged.schema, only=touched).drop("period")
+        self._replace(touched, staged.unionByName(delete_where(stored, in_span)), days_per_folder)
 
     def _days_to_fill(self, sales: DataFrame) -> int:
         """How many days of ``sales`` fill a folder, up to a year."""

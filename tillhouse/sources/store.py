@@ -158,7 +158,7 @@ class Commit:
         path = f"{self._store.root}/{table}/{folder}"
         written = _write(conform(rows, schema), path, partition_by, cluster_by)
 
-        folders = [folder]
+        folders = [folder] if written else []
         if partition_by:
             pattern = "/".join(f"{column}=*" for column in partition_by)
             folders = [f"{folder}/{partition}" for partition in self._store.files.find(path, pattern)]
