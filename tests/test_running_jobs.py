@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import json
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -50,6 +53,31 @@ def test_a_job_takes_options_and_saves_its_result(spark, sample_data, output, mo
     assert rows[0]["net_revenue"] >= rows[1]["net_revenue"]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        ("staff_drop_and_fill --rule all --columns a b", {"rule": "all", "columns": ["a", "b"]}),
+        ("staff_drop_and_fill --rule 2", {"rule": 2}),
+        ("copy_csv_to_json --no-subfolders", {"subfolders": False, "output": None}),
+        ("incremental_fact_load --run-days 2026-01-02", {"run_days": [dt.date(2026, 1, 2)]}),
+        ("order_aging --run-time 2026-01-02T03:00", {"run_time": dt.datetime(2026, 1, 2, 3)}),
+    ],
+)
+def test_options_reach_the_job_in_its_own_types(monkeypatch, arguments, expected):
+    name, *options = arguments.split()
+    received = {}
+
+    @functools.wraps(JOBS[name])
+    def recorder(spark, **given):
+        received.update(given)
+        return Mock()
+
+    monkeypatch.setitem(JOBS, name, recorder)
+    monkeypatch.setattr(cli, "build_session", Mock())
+    cli.main([name, "somewhere", *options])
+    assert received.items() >= expected.items()
+
+
 def cluster_session(folder):
     """A stand-in for a session on a cluster whose checkpoint folder is ``folder``."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Sequence
@@ -25,7 +26,10 @@ def _argument_settings(annotation: Any) -> dict[str, Any] | None:
     """How argparse reads a parameter of this type; None if it cannot be written on a command line."""
     origin, members = typing.get_origin(annotation), typing.get_args(annotation)
     if origin in (types.UnionType, typing.Union):
-        return _argument_settings(members[0])
+        settings = _argument_settings(members[0])
+        if typing.get_origin(members[1]) is Literal:
+            return {"type": lambda text: text if text in typing.get_args(members[1]) else settings["type"](text)}
+        return settings
     if origin is Sequence:
         element = _argument_settings(members[0])
         return element and {**element, "nargs": "+"}
@@ -45,10 +49,10 @@ def _job_parser(job: Job) -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="the folder that holds the source tables")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder, and do not print it")
     parser.add_argument("--save-as", choices=FORMATS, default="parquet", help="the file format for --save")
-    annotations = typing.get_type_hints(job)
-    for name, default in (job.__kwdefaults__ or {}).items():
-        if settings := _argument_settings(annotations[name]):
-            parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **settings)
+    for option in inspect.signature(job, eval_str=True).parameters.values():
+        if option.kind is option.KEYWORD_ONLY and (settings := _argument_settings(option.annotation)):
+            flag = f"--{option.name.replace('_', '-')}"
+            parser.add_argument(flag, default=option.default, help="default: %(default)s", **settings)
     return parser
 
 
@@ -74,6 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[command.job]
     options = vars(_job_parser(job).parse_args(command.job_arguments))
     folder, file_format = options.pop("save"), options.pop("save_as")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = job(build_session(f"tillhouse {command.job}"), **options)
     if folder:
         write_files(result, folder, file_format, mode="fail")

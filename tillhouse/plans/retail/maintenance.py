@@ -119,7 +119,8 @@ def _commit_maintenance(store: TableStore, data_dir: str, run_time: dt.datetime)
     if run not in store.notes():
         after = maintain({table: _stored(store, data_dir, table) for table in [*MAINTAINED, "departments"]}, run_time)
         with store.commit(**{run: store.version + 1}) as commit:
-            counts = side_by_side(store.spark, lambda table: (table, commit.overwrite(table, after[table])), after)
+            side_by_side(store.spark, lambda table: commit.overwrite(table, after[table]), after)
+            counts = sorted(commit.rows_written.items())
             commit.overwrite("closing_counts", literal_rows(store.spark, counts, "table_name string, row_count bigint"))
     return store.notes()[run]
 

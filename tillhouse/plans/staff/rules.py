@@ -7,6 +7,7 @@ added in Python through ``functions.python_rules``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ LOWEST_LEVEL = "Junior"
 HIGHER_RATE_FROM, KEPT_AT_HIGHER_RATE, KEPT_AT_LOWER_RATE = 90_000, 0.70, 0.78
 
 # A salary's factor for each year ahead and each year back.
-YEAR_AHEAD, YEAR_BACK = 1.05, 0.95
+YEAR_AHEAD, YEAR_BACK = Decimal("1.05"), Decimal("0.95")
 
 
 def _band_sql(salary: str) -> str:
@@ -52,9 +53,9 @@ def standard_rules() -> dict[str, Column]:
         "salary_band": F.expr(_band_sql("salary")),
         "pay_level": F.coalesce(*levels, F.lit(LOWEST_LEVEL)),
         "net_salary": pay * F.when(pay >= HIGHER_RATE_FROM, KEPT_AT_HIGHER_RATE).otherwise(KEPT_AT_LOWER_RATE),
-        "salary_in_3_years": F.round(pay * YEAR_AHEAD**3, 2),
-        "salary_1_year_ago": F.round(pay * YEAR_BACK, 2),
-        "salary_2_years_ago": F.round(pay * YEAR_BACK**2, 2),
+        "salary_in_3_years": F.round(pay * float(YEAR_AHEAD**3), 2),
+        "salary_1_year_ago": F.round(pay * float(YEAR_BACK), 2),
+        "salary_2_years_ago": F.round(pay * float(YEAR_BACK**2), 2),
         "profile": F.concat("full_name", F.lit(" ["), "department", F.lit("] $"), whole_pay),
     }
 
@@ -86,7 +87,7 @@ def staff_python_rules(spark: SparkSession, data_dir: str, *, years: int = 3) ->
         return names.str.strip(" ").str.extract(r"(?s)(?P<first_name>[^ ]*)(?: (?P<last_name>.*))?")
 
     def salary_history(salaries: pd.Series) -> pd.Series:
-        histories = np.outer(salaries, YEAR_BACK ** np.arange(years))
+        histories = np.outer(salaries, [float(YEAR_BACK**back) for back in range(years)])
         return pd.Series(list(histories)).where(salaries.notna(), None)
 
     rules = {

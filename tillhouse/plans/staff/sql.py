@@ -126,6 +126,12 @@ PAY_BY_HIRE_YEAR = f"""
            {", ".join(f"sum(pay) FILTER (year(hire_day) = {year}) AS pay_{year}" for year in range(2019, 2027))}
     FROM staff GROUP BY department"""
 
+
+def _to_cents(amount: str) -> str:
+    """A double rounded half up as it is written in decimal, and not as it is stored in binary."""
+    return f"CAST(round(CAST(CAST({amount} AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
+
+
 STAFF_PAY_RULES = f"""
     WITH {_STAFF}
     SELECT record_id,
@@ -133,8 +139,8 @@ STAFF_PAY_RULES = f"""
                 WHEN pay IS NOT NULL THEN 'Band A' ELSE 'Unknown' END AS salary_band,
            CASE WHEN pay >= 95000 THEN 'Senior' WHEN pay >= 75000 THEN 'Mid' ELSE 'Junior' END AS pay_level,
            CASE WHEN pay >= 90000 THEN pay * 0.70 ELSE pay * 0.78 END AS net_salary,
-           round(pay * 1.157625, 2) AS salary_in_3_years, round(pay * 0.95, 2) AS salary_1_year_ago,
-           round(pay * 0.9025, 2) AS salary_2_years_ago,
+           {_to_cents("pay * 1.157625")} AS salary_in_3_years, {_to_cents("pay * 0.95")} AS salary_1_year_ago,
+           {_to_cents("pay * 0.9025")} AS salary_2_years_ago,
            full_name || ' [' || department || '] $' || CAST(trunc(pay) AS HUGEINT) AS profile
     FROM staff"""
 

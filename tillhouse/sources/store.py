@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -29,6 +31,8 @@ from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 BEFORE_FIRST_COMMIT = -1
 
 # Picks partitions by their values, for example ``lambda partition: partition["range_no"] == 2``.
@@ -120,15 +124,20 @@ class TableStore:
         self.files.create_text(self._commit_file(self.version + 1), json.dumps(state))
         self.version += 1
         self._state = state
+        log.info("Committed version %d of %s; rows written: %s", self.version, self.root, dict(commit.rows_written))
 
 
 class Commit:
-    """The writes of one commit. Partition columns must be whole numbers without nulls."""
+    """The writes of one commit. Different tables may be written from different threads.
+
+    Partition columns must be whole numbers without nulls.
+    """
 
     def __init__(self, store: TableStore, tables: dict[str, Any], notes: dict[str, Any]):
         self._store = store
         self.tables = tables
         self.notes = notes
+        self.rows_written: Counter[str] = Counter()
 
     def read(self, table: str, *, only: PartitionFilter | None = None) -> DataFrame:
         """Read ``table`` as it stands with the writes of this commit so far."""
@@ -163,6 +172,7 @@ class Commit:
             pattern = "/".join(f"{column}=*" for column in partition_by)
             folders = [f"{folder}/{partition}" for partition in self._store.files.find(path, pattern)]
         self.tables[table] = {"schema": schema.jsonValue(), "folders": entry["folders"] + folders}
+        self.rows_written[table] += written
         return written
 
     def overwrite(
