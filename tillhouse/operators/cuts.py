@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.dates import EXACT_TIME_FORMATS
 from tillhouse.operators.nested import with_computed_once
@@ -49,16 +49,23 @@ class Cuts:
         offsets = (0, *margins)
         texts = [F.to_json(picked(offset), EXACT_TIME_FORMATS) for offset in offsets]
         self.count, *texts = gathered.select(F.size(picked(0)), *texts).first()
-        key_type = sample.schema.toNullable()["key"].dataType
-        self.key = F.struct(*columns).cast(key_type)
-        self._points = {
-            offset: F.from_json(F.lit(text), ArrayType(key_type), EXACT_TIME_FORMATS)
-            for offset, text in zip(offsets, texts)
-        }
+        self._texts = dict(zip(offsets, texts))
+        self._key_type = sample.schema.toNullable()["key"].dataType
+        self.key = F.struct(*columns).cast(self._key_type)
+
+    def _points(self, point_type: StructType, margin: int = 0) -> Column:
+        return F.from_json(F.lit(self._texts[margin]), ArrayType(point_type), EXACT_TIME_FORMATS)
 
     def point(self, number: Column, margin: int = 0) -> Column:
         """The key of the cut ``number``, counted from 0, or of one of its margins; null if there is none."""
-        return F.get(self._points[margin], number)
+        return F.get(self._points(self._key_type, margin), number)
+
+    def agrees_with(self, number: Column, columns: Sequence[str]) -> Column:
+        """Whether the row equals the cut ``number`` in ``columns``, null equal to null."""
+        if not columns:
+            return F.lit(True)
+        part = StructType([self._key_type[name] for name in columns])
+        return F.get(self._points(part), number) == F.struct(*columns).cast(part)
 
     def locate(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of the row's range, which is how many cuts lie at or below it.

@@ -10,9 +10,7 @@ are shuffled once. Two things repair the seams:
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -149,12 +147,8 @@ class SlicedWindow:
         Pieces 0 and 1 of a slice are the ties of its lower and upper cut, and pieces 2 and 3 the rest of
         those two cuts' groups. All other groups lie wholly inside the slice.
         """
-        lower, upper = (self._cuts.point(F.col("_slice") + step) for step in (-1, 0))
-
-        def agrees(cut: Column, columns: Sequence[str]) -> Column:
-            return functools.reduce(operator.and_, (cut[c].eqNullSafe(F.col(c)) for c in columns), cut.isNotNull())
-
-        tests = [agrees(cut, names) for names in (self._groups + self._order, self._groups) for cut in (lower, upper)]
+        cuts, ties = (F.col("_slice") - 1, F.col("_slice")), [*self._groups, *self._order]
+        tests = [self._cuts.agrees_with(cut, columns) for columns in (ties, self._groups) for cut in cuts]
         return F.col("_slice") * 4 + F.coalesce(*[F.when(test, piece) for piece, test in enumerate(tests)])
 
     def _pieces(self, totals: Mapping[str, Column]) -> DataFrame:
