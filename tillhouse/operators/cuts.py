@@ -18,6 +18,11 @@ from tillhouse.operators.nested import with_computed_once
 SAMPLES_PER_RANGE = 100
 
 
+def _array_literal(points: Sequence[str], point_type: StructType) -> Column:
+    """Points in JSON as one constant array, whatever their types and however many they are."""
+    return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type), EXACT_TIME_FORMATS)
+
+
 class Cuts:
     """Ascending points on ``columns`` that divide ``row_count`` ``rows`` into at most ``ranges`` ranges.
 
@@ -43,38 +48,34 @@ class Cuts:
 
         def picked(offset: int) -> Column:
             spaced = F.filter("keys", lambda _, place: (place > offset) & ((place - offset) % stride == 0))
-            return F.slice(spaced, 1, ranges - 1)
+            return F.transform(F.slice(spaced, 1, ranges - 1), lambda key: F.to_json(key, EXACT_TIME_FORMATS))
 
-        # As JSON, the points come back as one literal, whatever their types and however many they are.
         offsets = (0, *margins)
-        texts = [F.to_json(picked(offset), EXACT_TIME_FORMATS) for offset in offsets]
-        self.count, *texts = gathered.select(F.size(picked(0)), *texts).first()
-        self._texts = dict(zip(offsets, texts))
+        self._points = dict(zip(offsets, gathered.select(*map(picked, offsets)).first()))
         self._key_type = sample.schema.toNullable()["key"].dataType
         self.key = F.struct(*columns).cast(self._key_type)
+        self.count = len(self._points[0])
 
-    def _points(self, point_type: StructType, margin: int = 0) -> Column:
-        return F.from_json(F.lit(self._texts[margin]), ArrayType(point_type), EXACT_TIME_FORMATS)
-
-    def point(self, number: Column, margin: int = 0) -> Column:
-        """The key of the cut ``number``, counted from 0, or of one of its margins; null if there is none."""
-        return F.get(self._points(self._key_type, margin), number)
+    def margin(self, number: Column, places: int) -> Column:
+        """The key ``places`` from the cut ``number``, which counts from 0; null if there is none."""
+        return F.get(_array_literal(self._points[places], self._key_type), number)
 
     def agrees_with(self, number: Column, columns: Sequence[str]) -> Column:
         """Whether the row equals the cut ``number`` in ``columns``, null equal to null."""
         if not columns:
             return F.lit(True)
         part = StructType([self._key_type[name] for name in columns])
-        return F.get(self._points(part), number) == F.struct(*columns).cast(part)
+        return F.get(_array_literal(self._points[0], part), number) == F.struct(*columns).cast(part)
 
     def locate(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of the row's range, which is how many cuts lie at or below it.
 
-        The binary search is unrolled into one projection per step, which Spark compiles into a single loop.
+        This is a binary search with one projection per step, each of which finds the next bit of that number.
+        A step holds only the cuts that it can probe, so tasks are sent each cut once.
         """
         found = F.col("_found")
         rows = rows.withColumns({"_key": self.key, "_found": F.lit(0)})
         for power in reversed(range(self.count.bit_length())):
-            is_beyond = self.point(found + (2**power - 1)) <= F.col("_key")
-            rows = rows.withColumn("_found", found + F.when(is_beyond, 2**power).otherwise(0))
+            probes = _array_literal(self._points[0][2**power - 1 :: 2 ** (power + 1)], self._key_type)
+            rows = rows.withColumn("_found", 2 * found + F.when(F.get(probes, found) <= F.col("_key"), 1).otherwise(0))
         return with_computed_once(rows, name, found).drop("_key", "_found")

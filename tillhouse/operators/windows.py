@@ -132,11 +132,10 @@ class SlicedWindow:
         host = home = F.col("_slice")
         if with_copies:
             cuts, (below, above) = self._cuts, self._margins
-            near_upper_cut = (home < cuts.count) & (cuts.key >= cuts.point(home, below))
-            near_lower_cut = (home > 0) & F.coalesce(cuts.key < cuts.point(home - 1, above), F.lit(True))
-            host = F.explode(F.array(home, F.when(near_upper_cut, home + 1), F.when(near_lower_cut, home - 1)))
-        hosted = self._rows.withColumn("_host", host).where(F.isnotnull("_host"))
-        return hosted.repartitionById(self._cuts.count + 1, "_host")
+            near_upper_cut = (home < cuts.count) & (cuts.key >= cuts.margin(home, below))
+            near_lower_cut = (home > 0) & F.coalesce(cuts.key < cuts.margin(home - 1, above), F.lit(True))
+            host = F.explode(F.sequence(home - near_lower_cut.cast("int"), home + near_upper_cut.cast("int")))
+        return self._rows.withColumn("_host", host).repartitionById(self._cuts.count + 1, "_host")
 
     def _in_slice(self, order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*self._groups, "_host").orderBy(*order)
