@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,15 @@ def test_compaction_reports_fewer_files_and_leaves_the_old_ones(spark, sample_da
     assert 1 < after.files == len(data_files(f"{output}/sales_compacted")) < before.files
 
 
+def test_compaction_can_keep_partitions_and_splits_a_hot_one(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 20).selectExpr("xxhash64(id) AS id", "int(IF(id % 2 = 0, 0, id % 5)) AS day")
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/old")
+    before, after = compact_folder(spark, f"{tmp_path}/old", f"{tmp_path}/new", file_bytes=60_000, partition_by=["day"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/new"), rows)
+    assert after.files <= before.files / 10
+    assert len(data_files(f"{tmp_path}/new/day=0")) > 1
+
+
 def test_compaction_never_writes_over_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         compact_folder(spark, str(tmp_path / "sales" / "small"), str(tmp_path / "sales"))
@@ -78,6 +88,16 @@ def test_a_filter_on_any_clustered_column_skips_many_files(spark, columns):
         assert np.mean(covering) < 0.7
 
 
+def test_file_ranges_are_those_of_the_files(spark, awkward_data, output):
+    ranges = layout.clustered_file_ranges(spark, awkward_data, output=output)
+    expected = []
+    for path in data_files(output):
+        customers, dates = pq.read_table(path, columns=["customer_id", "order_date"]).to_pydict().values()
+        extremes = (min(customers), max(customers), min(dates), max(dates))
+        expected.append((path.name, path.stat().st_size, len(dates), *extremes))
+    assert rows_of(ranges) == sorted(expected)
+
+
 def test_a_lookup_reaches_the_scan(spark, awkward_data):
     found = layout.point_lookup_layout(spark, awkward_data, sales_ids=[150, 777])
     assert "In(sales_id, [150,777])" in plan_of(found)

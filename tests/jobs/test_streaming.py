@@ -49,6 +49,18 @@ def test_a_stop_at_a_commit_loses_and_doubles_nothing(spark, store, awkward_data
     assert_same_rows(restarted.read("quarantine"), feed.where("sales_id IS NULL"))
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, store, awkward_data, tmp_path):
+    feed, inbox = read_table(spark, awkward_data, "sales_feed"), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = follow_sales(store, str(inbox), every="100 milliseconds")
+    try:
+        for _ in deliver(feed, F.year("received_at") % 2, str(tmp_path / "staging"), str(inbox)):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(store.read("sales").drop(SHARD), run_sql(sql.STREAM_SALES_UPSERT, awkward_data))
+
+
 def test_a_second_replay_delivers_nothing_again(spark, awkward_data, output):
     first = stream_sales_upsert(spark, awkward_data, output=output).toArrow()
     assert_same_rows(stream_sales_upsert(spark, awkward_data, output=output), first)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
@@ -21,12 +21,19 @@ from tillhouse.workspace import Workspace
 LAKE_SCHEMA = "lake"
 
 
-def _verify_count(written: DataFrame, source: DataFrame, description: str) -> None:
-    found, expected = together(written.sparkSession, written.count, source.count)
+def _verify_count(written: DataFrame, expected: int, description: str) -> None:
+    found = written.count()
     if found != expected:
         raise RuntimeError(f"{description} holds {found} rows instead of {expected}")
 
 
+def _save_and_count(rows: DataFrame, table: str, path: str) -> int:
+    """Overwrite an external table, and count the rows on their way in, so that they are parsed only once."""
+    tally = Observation()
+    catalog.save_table(rows.observe(tally, F.count("*").alias("rows")), table, path=path)
+    return tally.get["rows"]
+
+
 def _published_names(workspace: Workspace, name: str) -> tuple[str, str, str]:
     return workspace.table(LAKE_SCHEMA, f"{name}_external"), workspace.table(LAKE_SCHEMA, name), f"{name}_cleaned"
 
@@ -40,7 +47,7 @@ def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str)
     """
     spark = workspace.spark
     external, managed, view = _published_names(workspace, name)
-    catalog.save_table(rows, external, path=workspace.path(f"{name}_external"))
+    row_count = _save_and_count(rows, external, workspace.path(f"{name}_external"))
     cleaned = spark.table(external)
     cleaned.createOrReplaceTempView(view)
     published, _ = together(
@@ -48,7 +55,7 @@ def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str)
         lambda: write_files(cleaned, workspace.path(name), partition_by=[partition_by]),
         lambda: catalog.save_table(cleaned, managed),
     )
-    _verify_count(published, cleaned, workspace.path(name))
+    _verify_count(published, row_count, workspace.path(name))
     return published
 
 
@@ -137,10 +144,10 @@ def customer_csv_to_parquet(
     )
     declare_csv_table(spark, typed, lines, folder, CUSTOMER_FIELDS, on_malformed=on_malformed)
     catalog.create_view(spark, dated, f"SELECT *, DATE '{in_utc(run_time).date()}' AS loaded_date FROM {typed}")
-    catalog.save_table(spark.table(dated), converted, path=workspace.path("customer_parquet"))
+    row_count = _save_and_count(spark.table(dated), converted, workspace.path("customer_parquet"))
 
     table = spark.table(converted)
-    _verify_count(table, spark.table(typed), converted)
+    _verify_count(table, row_count, converted)
     if table.schema.simpleString() != as_struct(f"{CUSTOMER_FIELDS}, loaded_date date").simpleString():
         raise RuntimeError(f"{converted} has the unexpected columns {table.dtypes}")
     return table

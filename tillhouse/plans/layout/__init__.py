@@ -2,6 +2,7 @@
 
 from tillhouse.plans.layout.rewrites import (
     cluster_two_columns,
+    clustered_file_ranges,
     colocated_order_tables,
     compact_files,
     format_roundtrip,
@@ -16,6 +17,7 @@ JOBS = (
     colocated_order_tables,
     compact_files,
     cluster_two_columns,
+    clustered_file_ranges,
     point_lookup_layout,
     file_statistics,
     column_statistics,

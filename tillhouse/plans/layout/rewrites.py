@@ -19,6 +19,7 @@ from tillhouse.sources.tables import SCHEMAS, literal_rows, read_table
 from tillhouse.workspace import Workspace
 
 STAFF_COLUMNS = ("record_id", "emp_id", "full_name", "department", "salary", "hire_date")
+CLUSTER_COLUMNS = ("customer_id", "order_date")
 
 
 def format_roundtrip(
@@ -93,24 +94,45 @@ def compact_files(
     return read_files(spark, compacted, schema=sales.schema)
 
 
+def _clustered_orders(
+    spark: SparkSession, data_dir: str, output: str | None, columns: Sequence[str], files: int | None
+) -> DataFrame:
+    clustered = layout.cluster_rows(read_table(spark, data_dir, "retail_orders"), columns, files)
+    return write_files(clustered, Workspace(spark, output).path("orders_clustered"))
+
+
 def cluster_two_columns(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
-    columns: Sequence[str] = ("customer_id", "order_date"),
+    columns: Sequence[str] = CLUSTER_COLUMNS,
     files: int | None = None,
 ) -> DataFrame:
     """Rewrite the orders so that a filter on any of ``columns`` can skip most files; file_no labels each file.
 
     Unless ``files`` is given, their number grows with the table.
     """
-    clustered = layout.cluster_rows(read_table(spark, data_dir, "retail_orders"), columns, files)
-    stored = write_files(clustered, Workspace(spark, output).path("orders_clustered"))
+    stored = _clustered_orders(spark, data_dir, output, columns, files)
     file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
     return stored.select("order_id", "customer_id", "order_date", "order_status", "discount", file_no.alias("file_no"))
 
 
+def clustered_file_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    columns: Sequence[str] = CLUSTER_COLUMNS,
+    files: int | None = None,
+) -> DataFrame:
+    """Cluster the orders on ``columns``, and list each file's size, rows and range of values in them.
+
+    A filter skips every file whose range it misses, so this shows what a choice of columns would gain.
+    """
+    return layout.file_ranges(_clustered_orders(spark, data_dir, output, columns, files), columns)
+
+
 def point_lookup_layout(
     spark: SparkSession,
     data_dir: str,

@@ -78,13 +78,13 @@ def _files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 
 def compact_folder(
-    spark: SparkSession, source: str, target: str, *, file_bytes: int | None = None
+    spark: SparkSession, source: str, target: str, *, file_bytes: int | None = None, partition_by: Sequence[str] = ()
 ) -> tuple[FolderSize, FolderSize]:
     """Rewrite the Parquet folder ``source`` at ``target`` in files of about ``file_bytes``.
 
     By default that size grows with the folder, up to 128 MB. Small files are read together by one task, so
-    nothing is shuffled, and there are never more files than before. ``source`` is left as it is. Returns
-    the sizes before and after.
+    nothing is shuffled, and there are never more files than before. Keeping the result split by
+    ``partition_by`` does take a shuffle. ``source`` is left as it is. Returns the sizes before and after.
     """
     old, new = (f"{FileSystem(spark, path).qualify(path)}/" for path in (source, target))
     if old.startswith(new) or new.startswith(old):
@@ -96,7 +96,13 @@ def compact_folder(
 
     rows = read_files(spark, source)
     file_bytes = file_bytes or min(max(math.ceil(size / LEAST_FILES), SMALL_FILE_BYTES), LARGE_FILE_BYTES)
-    compacted = write_files(rows.coalesce(min(math.ceil(size / file_bytes), files)), target)
+    tasks = min(math.ceil(size / file_bytes), files)
+    if partition_by:
+        # Ranges keep a small partition in one task, and the hash lets a large one run over several.
+        gathered = rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
+    else:
+        gathered = rows.coalesce(tasks)
+    compacted = write_files(gathered, target, partition_by=partition_by)
     rows_before, rows_after, listing = together(
         spark, rows.count, compacted.count, lambda: _files_and_bytes(spark, target)
     )
@@ -130,6 +136,14 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], partitions: int | None
     return spread.sortWithinPartitions(path).drop("_path")
 
 
+def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per file of a ``stored`` table: its name, size and rows, and the extremes of each of ``columns``."""
+    extremes = [extreme(name).alias(f"{extreme.__name__}_{name}") for name in columns for extreme in (F.min, F.max)]
+    files = stored.select(*columns, "_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
+    ranges = files.groupBy("file_path", "file_name", "file_size").agg(F.count("*").alias("row_count"), *extremes)
+    return ranges.drop("file_path")
+
+
 def write_with_bloom_filter(
     rows: DataFrame, path: str, column: str, *, false_positive_rate: float = 0.1, expected_values: int = 1_000_000
 ) -> DataFrame:
