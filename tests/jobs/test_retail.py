@@ -61,7 +61,7 @@ def test_signups_join_the_old_customers_once(spark, awkward_data, output):
     line = ["file_name", "line_no"]
     assert_same_rows(store.read("signup_rejects").select(*line), outcome.where("NOT is_valid").select(*line))
 
-    assert retail.validated_signup_append(spark, awkward_data, output=output).where("inserted").isEmpty()
+    assert_same_rows(retail.validated_signup_append(spark, awkward_data, output=output), outcome.where("NOT inserted"))
     assert_same_rows(TableStore(spark, store.root).read("retail_customers"), old.union(added))
 
 

@@ -147,6 +147,15 @@ def test_a_restore_adds_a_version_and_keeps_the_others(history):
     assert rows_of(history.since(31).select("commit_operation").distinct()) == [("RESTORE",)]
 
 
+def test_a_version_that_a_restore_has_taken_is_not_skipped_silently(spark, history, awkward_data):
+    feed = read_table(spark, awkward_data, "order_changes")
+    history.restore(9, NOON)
+    history.record(feed)
+    assert history.latest_version == 31
+    with pytest.raises(ValueError, match="version 31"):
+        history.record(feed.withColumn("commit_version", F.col("commit_version") + 1))
+
+
 def test_expiry_keeps_retained_states_and_refuses_older_ones(history):
     retained = {version: history.as_of_version(version).toArrow() for version in (24, 25, 30)}
     history.expire(dt.datetime(2026, 6, 29))

@@ -7,18 +7,33 @@ Values cross to Python in Arrow batches either way. The result type is DDL text:
 
 from __future__ import annotations
 
+import inspect
 import sys
+import threading
+import typing
 from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PICKLE_REGISTRY_LOCK = threading.Lock()
+
 
 def portable(function: Callable) -> Callable:
-    """Have ``function`` sent to executors as code, so that they need not be able to import its module."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+    """A copy of ``function`` that is sent to executors as code, so that they need not have its module."""
+    with _PICKLE_REGISTRY_LOCK:
+        if not inspect.isfunction(function) or function.__module__ in cloudpickle.list_registry_pickle_by_value():
+            return function
+        module = sys.modules[function.__module__]
+        cloudpickle.register_pickle_by_value(module)
+        try:
+            copy = cloudpickle.loads(cloudpickle.dumps(function))
+        finally:
+            cloudpickle.unregister_pickle_by_value(module)
+    # The copy lacks the names that only its type hints use, and Spark reads those hints.
+    copy.__annotations__ = typing.get_type_hints(function)
+    return copy
 
 
 def row_rule(function: Callable, result_type: str) -> Callable[..., Column]:

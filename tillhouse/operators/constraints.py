@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ BROKEN_RULES = "broken_rules"
 
 # A table and one of its columns.
 Key = tuple[str, str]
+Irregularity = Literal["repeated", "missing"]
 
 
 @dataclass(frozen=True)
@@ -63,17 +65,17 @@ def orphan_values(
     return counts.join(parent.select(F.col(parent_column).alias(column)), column, "anti")
 
 
-def _irregular_values(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules], keys: Sequence[Key]) -> DataFrame:
-    """The values of the ``keys`` that are not held by exactly one row, as key number, _value and ``holders``.
+def _key_mentions(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules], keys: Sequence[Key]) -> DataFrame:
+    """Every use of a value of one of ``keys``, and whether its row ``holds`` the value or only refers to it.
 
-    Each table is read once. It lists the values that it holds and those that it refers to, and one
-    aggregation of all these lists finds both the repeated values and the missing ones.
+    Each table is read once. A whole number stays in the column number, since text is much slower to group by.
     """
 
     def mention(table: str, column: str, key: Key) -> Column:
-        is_whole = isinstance(tables[key[0]].schema[key[1]].dataType, IntegralType)
+        key_table, key_column = key
+        is_whole = isinstance(tables[key_table].schema[key_column].dataType, IntegralType)
         return F.struct(
-            F.lit(keys.index(key)).alias("key"),
+            F.lit(keys.index(key)).alias("key_no"),
             (F.col(column) if is_whole else F.lit(None)).cast("bigint").alias("number"),
             (F.lit(None) if is_whole else F.col(column)).cast("string").alias("text"),
             F.lit(key == (table, column)).alias("holds"),
@@ -81,18 +83,41 @@ def _irregular_values(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules
 
     lists = []
     for table, rows in tables.items():
-        mentions = [mention(table, key[1], key) for key in keys if key[0] == table]
-        mentions += [mention(table, column, key) for column, key in rules.get(table, Rules()).parents.items()]
-        if mentions:
-            lists.append(rows.select(F.inline(F.array(*mentions))))
-    return (
-        union_all(lists)
-        .where(F.isnotnull("number") | F.isnotnull("text"))
-        .groupBy("key", "number", "text")
+        held = [mention(table, column, (table, column)) for key_table, column in keys if key_table == table]
+        referred = [mention(table, column, key) for column, key in rules.get(table, Rules()).parents.items()]
+        if held or referred:
+            lists.append(rows.select(F.inline(F.array(*held, *referred))))
+    return union_all(lists).where(F.isnotnull("number") | F.isnotnull("text"))
+
+
+def _irregular_values(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]
+) -> dict[tuple[Key, Irregularity], DataFrame]:
+    """For each key that has any, its "repeated" and its "missing" values, as text in the column _value.
+
+    One aggregation over all keys finds both kinds: they are the values that not exactly one row holds.
+    """
+    unique_keys = {(table, column) for table, own in rules.items() for column in own.unique}
+    parent_keys = {key for own in rules.values() for key in own.parents.values()}
+    keys = sorted(unique_keys | parent_keys)
+    if not keys:
+        return {}
+    values = (
+        _key_mentions(tables, rules, keys)
+        .groupBy("key_no", "number", "text")
         .agg(F.count_if("holds").alias("holders"))
         .where("holders <> 1")
-        .select("key", F.coalesce("text", F.col("number").cast("string")).alias("_value"), "holders")
+        .select(
+            "key_no",
+            F.when(F.col("holders") > 1, "repeated").otherwise("missing").alias("kind"),
+            F.coalesce("text", F.col("number").cast("string")).alias("_value"),
+        )
     )
+    values, findings = materialize_with(values, F.collect_set(F.struct("key_no", "kind")))
+    return {
+        (keys[key_no], kind): values.where((F.col("key_no") == key_no) & (F.col("kind") == kind))
+        for key_no, kind in findings
+    }
 
 
 def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> dict[str, DataFrame]:
@@ -101,26 +126,17 @@ def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) ->
     Uniqueness and parents are checked on the key columns alone, for all tables in one job. Whole rows are
     joined only against the keys that turned out to be irregular, so valid tables are never shuffled.
     """
-    unique_keys = {(table, column) for table, own in rules.items() for column in own.unique}
-    keys = sorted(unique_keys.union(*(own.parents.values() for own in rules.values())))
-    repeated, missing = {}, {}
-    if keys:
-        is_repeated = F.col("holders") > 1
-        irregular = _irregular_values(tables, rules, keys)
-        irregular, findings = materialize_with(irregular, F.collect_set(F.struct("key", is_repeated)))
-        for number, repeats in findings:
-            values = irregular.where((F.col("key") == number) & (is_repeated == repeats))
-            (repeated if repeats else missing)[keys[number]] = values
+    irregular = _irregular_values(tables, rules)
 
     def judged(table: str, own: Rules) -> DataFrame:
         rows, faults = tables[table], own.row_faults(tables[table])
-        checks = [(column, "is not unique", repeated.get((table, column))) for column in own.unique]
-        checks += [(column, f"is not in {key[0]}", missing.get(key)) for column, key in own.parents.items()]
-        for column, complaint, offenders in checks:
-            if offenders is not None:
+        checks = [(column, "is not unique", ((table, column), "repeated")) for column in own.unique]
+        checks += [(column, f"is not in {key[0]}", (key, "missing")) for column, key in own.parents.items()]
+        for column, complaint, finding in checks:
+            if finding in irregular:
                 flag = f"_breaks_{len(faults)}"
                 keyed = rows.withColumn("_value", F.col(column).cast("string"))
-                rows = flag_matches(keyed, offenders, ["_value"], flag)
+                rows = flag_matches(keyed, irregular[finding], ["_value"], flag)
                 faults[f"{column} {complaint}"] = F.col(flag)
         return rows.select(*tables[table].columns, describe_faults(faults).alias(BROKEN_RULES))
 

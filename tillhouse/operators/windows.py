@@ -90,7 +90,8 @@ class SlicedWindow:
         so_far = lined_up.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         at_home = F.col("_host") == F.col("_slice")
         # The finer order comes first, so that one sort serves both windows.
-        inside, totals, outside = dict(nearby(lined_up)) if nearby else {}, {}, {}
+        inside = dict(nearby(lined_up)) if nearby else {}
+        totals, outside = {}, {}
         for name, value in (running or {}).items():
             inside[name] = F.sum(F.when(at_home, value)).over(so_far)
             totals[name] = F.sum(value)

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize
-from tillhouse.concurrency import side_by_side
+from tillhouse.concurrency import side_by_side, together
 from tillhouse.functions.dates import DEFAULT_RUN_TIME, moment
 from tillhouse.functions.text import match_key
 from tillhouse.operators.constraints import BROKEN_RULES, Rules, check_tables, describe_faults
-from tillhouse.operators.joins import flag_matches, union_all
+from tillhouse.operators.joins import attach, flag_matches, union_all
 from tillhouse.operators.mutations import assign_ids
 from tillhouse.operators.schemas import conform
 from tillhouse.plans.retail.revenue import ORDER_STATUSES
@@ -145,16 +145,24 @@ def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
 def append_signups(store: TableStore, signups: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Append the wholly valid files of ``signups`` to the store's retail_customers, under consecutive ids.
 
-    The failing lines of the other files go to the table signup_rejects. Returns every signup with its
-    broken_rules, whether it was inserted, and its new customer_id.
+    Their names go to the table signup_files, and a later run skips them. The failing lines of the other files
+    go to signup_rejects. Returns every signup that was judged, with its broken_rules, whether it was inserted,
+    and its new customer_id.
     """
     customers = store.read("retail_customers")
+    if store.has("signup_files"):
+        signups = attach(signups, store.read("signup_files"), ["file_name"], "anti")
     judged = judge_signups(signups, customers)
     numbered = materialize(assign_ids(judged, customers, "customer_id", ["file_name", "line_no"], F.col("inserted")))
+    inserted = numbered.where("inserted")
     defaults = {"created_at": moment(run_time), "is_active": F.lit(True)}
     with store.commit() as commit:
-        commit.append("retail_customers", conform(numbered.where("inserted"), customers.schema, defaults))
-        commit.overwrite("signup_rejects", numbered.select("file_name", "line_no", BROKEN_RULES).dropna())
+        together(
+            store.spark,
+            lambda: commit.append("retail_customers", conform(inserted, customers.schema, defaults)),
+            lambda: commit.append("signup_files", inserted.select("file_name").distinct()),
+            lambda: commit.overwrite("signup_rejects", numbered.select("file_name", "line_no", BROKEN_RULES).dropna()),
+        )
     return numbered
 
 

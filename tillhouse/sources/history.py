@@ -51,13 +51,21 @@ class ChangeHistory:
         return self._store.read(self._TABLE, only=lambda folder: first <= folder["commit_version"] <= last)
 
     def record(self, feed: DataFrame) -> None:
-        """Store the versions of ``feed`` that are newer than the stored ones."""
-        if self._store.has(self._TABLE):
-            feed = feed.where(F.col("commit_version") > self.latest_version)
+        """Store the versions of ``feed`` that are newer than those recorded from it before.
+
+        Fails, and stores nothing, if a restore has meanwhile taken the number of one of them.
+        """
+        recorded, stored_folders = self._store.notes().get("recorded_version", -1), 0
         with self._store.commit() as commit:
+            if self._store.has(self._TABLE):
+                feed = feed.where(F.col("commit_version") > recorded)
+                stored_folders = len(commit.partitions(self._TABLE))
             commit.append(self._TABLE, feed, partition_by=["commit_version"])
-            stored = [folder["commit_version"] for folder in commit.partitions(self._TABLE)]
-            commit.notes["latest_version"] = max([self.latest_version, *stored])
+            added = [folder["commit_version"] for folder in commit.partitions(self._TABLE)[stored_folders:]]
+            if stored_folders and added and min(added) <= self.latest_version:
+                raise ValueError(f"version {min(added)} of the feed clashes with a restore of that number")
+            commit.notes["recorded_version"] = max(added, default=recorded)
+            commit.notes["latest_version"] = max(added, default=self.latest_version)
 
     def feed(self) -> DataFrame:
         """The whole retained history."""
