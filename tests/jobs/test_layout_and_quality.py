@@ -147,10 +147,12 @@ def test_summary_statistics_agree_with_numpy(request, spark, data):
             assert np.abs(places - share * count).min() <= count / 1000 + 1
 
 
-def test_a_sample_is_repeatable_and_fair_to_every_status_and_year(spark, sample_data):
-    sample = quality.order_sample(spark, sample_data)
-    orders = read_table(spark, sample_data, "retail_orders").select(*sample.columns)
-    assert_same_rows(quality.order_sample(spark, sample_data), sample)
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
+def test_a_sample_is_repeatable_and_fair_to_every_status_and_year(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    sample = quality.order_sample(spark, data_dir)
+    orders = read_table(spark, data_dir, "retail_orders").select(*sample.columns)
+    assert_same_rows(quality.order_sample(spark, data_dir), sample)
     assert sample.exceptAll(orders).isEmpty()
     for group in (F.lit("all"), F.col("order_status"), F.year("order_date")):
         kept = dict(rows_of(sample.groupBy(group).count()))

@@ -129,7 +129,8 @@ def salted_join(
         raise ValueError("salts must be at least 1")
     salted = skewed.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimate does not count the copies, so it must not decide to broadcast them.
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, *, chunk: int = COPIES_PER_TASK) -> DataFrame:

@@ -104,7 +104,7 @@ def _changed_rows(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key, column = MAINTAINED[table]
     old, new = (rows.select(key, F.col(column).alias(name)) for rows, name in ((before, "old"), (after, "new")))
     # The column is never null, so a null new value means that the row is gone.
-    changed = old.join(new, key, "left").where("NOT old <=> new")
+    changed = old.join(new.hint("merge"), key, "left").where("NOT old <=> new")
     return changed.select(
         F.lit(table).alias("table_name"),
         F.col(key).alias("row_id"),

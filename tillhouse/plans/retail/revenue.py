@@ -29,10 +29,11 @@ def named_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def priced_orders(spark: SparkSession, data_dir: str, *, cancelled: bool = False) -> DataFrame:
     """The orders that have items, with their ``gross`` and ``net``; without cancelled ones unless asked.
 
-    Items are summed before the join, so an order brings one row to it however many items it has.
+    Items are summed before the join, so an order brings one row to it however many items it has. Both
+    sides grow with the orders, so neither is broadcast, however small its compressed columns look.
     """
     orders = read_table(spark, data_dir, "retail_orders")
     if not cancelled:
         orders = orders.where(F.col("order_status") != "Cancelled")
     totals = read_table(spark, data_dir, "order_items").groupBy("order_id").agg(F.sum(line_total()).alias("gross"))
-    return orders.join(totals, "order_id").withColumn("net", less_percent("gross", "discount"))
+    return orders.join(totals.hint("merge"), "order_id").withColumn("net", less_percent("gross", "discount"))
