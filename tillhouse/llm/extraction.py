@@ -45,9 +45,12 @@ IN_ARTICLE = Repeats(pages=5, share=0.8)
 
 
 class _RepeatedRuns:
-    """For every run of ``length`` tokens in the ``blocks`` of some pages, on how many distinct pages it stands."""
+    """For every run of ``length`` tokens in the ``blocks`` of some pages, on how many distinct pages it stands.
 
-    def __init__(self, blocks: pa.Array, versions: np.ndarray, length: int):
+    ``pages`` numbers each block's page, and ``versions`` each page's text.
+    """
+
+    def __init__(self, blocks: pa.Array, pages: np.ndarray, versions: np.ndarray, length: int):
         words = Words(blocks)
         # Each block lies between boundary tokens, and a short one is padded so that it is a run by itself.
         offsets = offsets_of(np.maximum(words.counts + 2, length))
@@ -56,11 +59,12 @@ class _RepeatedRuns:
         stream[self._places.values] = words.spellings().dictionary_encode().indices.to_numpy() + 2
 
         order, ranks = suffix_array(stream, length)
-        width = int(versions.max(initial=0)) + 1
-        sightings = np.sort(ranks[order] * width + np.repeat(versions, np.diff(offsets))[order])
+        page_at = np.append(np.repeat(pages, np.diff(offsets)), [-1] * length)
+        within_page = order[(page_at[: len(stream)] == page_at[length - 1 : -1])[order]]
+        sightings = np.sort(ranks[within_page] * len(versions) + versions[page_at[within_page]])
         distinct = sightings[np.diff(sightings, prepend=-1) != 0]
-        self._pages_of_run = np.bincount(distinct // width)[ranks]
-        self._pages, self._length = len(np.unique(versions)), length
+        self._pages_of_run = np.bincount(distinct // len(versions), minlength=len(stream) + 1)[ranks]
+        self._pages, self._length = len(np.unique(versions[pages])), length
         self.words = words.counts
 
     def covered_blocks(self, repeats: Repeats) -> np.ndarray:
@@ -77,7 +81,7 @@ def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: R
     blocks, page = lists.flatten(), distances.owners()
     # Pages with the same text are one page under several addresses, and no evidence of boilerplate.
     versions = pc.binary_join(lists, "\n").dictionary_encode().indices.to_numpy()
-    runs = _RepeatedRuns(blocks, versions[page], run_words)
+    runs = _RepeatedRuns(blocks, page, versions, run_words)
     is_common, is_everywhere = runs.covered_blocks(on_page), runs.covered_blocks(in_article)
 
     # An undeclared article is the nearest container of the headline that holds half of the unique words.
