@@ -14,7 +14,6 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.quoting import named
 from tillhouse.llm.frames import row_key, store, store_with, text_of, unused_name, with_findings
 from tillhouse.operators.joins import Lookup, union_all
 
@@ -61,9 +60,10 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as written, and in lower case, in which a copy all in one case has no names."""
-    text = text_of("text")
-    spellings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text))).alias("text")).distinct()
+    """The windows of each item in three spellings, since a copy may also have no capitalised word, or only such."""
+    text = F.array_join(_tokens(text_of("text")), " ")
+    variants = F.array(text, F.lower(text), F.initcap(text))
+    spellings = benchmark.select("item_id", F.explode(variants).alias("text")).distinct()
     first = F.col("start") + 1
     return _windows(spellings.withColumn("spelling", F.xxhash64("text")), window).select(
         "hash",
