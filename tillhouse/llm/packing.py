@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.byte_bpe import ByteBpe

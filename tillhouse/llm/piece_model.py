@@ -116,7 +116,8 @@ class PieceModel:
         if model_type not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("only BPE and unigram models without user-defined or unused pieces are supported")
         self._adds_prefix = bool(settings.get(_ADDS_PREFIX, True))
-        self._normalizer = processor if settings.get(_CHARACTER_MAP) or settings.get(_TRIMS_SPACES, True) else None
+        self._trims_spaces = bool(settings.get(_TRIMS_SPACES, True))
+        self._normalizer = processor if settings.get(_CHARACTER_MAP) or self._trims_spaces else None
 
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in processor.id_to_piece(list(range(len(kinds))))]
         ids = {piece: number for number, piece in enumerate(pieces) if kinds[number] == _NORMAL}
@@ -179,8 +180,11 @@ class PieceModel:
         """The text of each list of ids. An id outside the vocabulary is unknown, and broken UTF-8 gives U+FFFD."""
         known = np.where((ids.values >= 0) & (ids.values < len(self._scores)), ids.values, self._unknown)
         ids = Ragged(known, ids.offsets).where((self._surfaces.lengths > 0)[known])
+        if self._trims_spaces:
+            visible = offsets_of(self._surfaces.lengths[ids.values] - self._opens_word[ids.values])
+            ids = ids.where(visible[1:] > visible[ids.offsets[ids.owners()]])
         data, starts = ids.substitute(self._surfaces), np.zeros(len(ids), int)
-        if self._adds_prefix:
+        if self._adds_prefix or self._trims_spaces:
             starts[ids.lengths > 0] = self._opens_word[ids.values[ids.offsets[:-1][ids.lengths > 0]]]
         raw, bounds = data.values.tobytes(), zip((data.offsets[:-1] + starts).tolist(), data.offsets[1:].tolist())
         return pa.array([raw[start:stop].decode(errors="replace") for start, stop in bounds], pa.string())
