@@ -74,7 +74,7 @@ class Region:
         self._similarity = similarity
         self._radius = float(1 - similarity)
         # Rows beyond this distance from all pivots form an outer cell, so that no window reaches disjoint sets.
-        self._reach = max(1 - 1.5 * self._radius, self._radius)
+        self._reach = max(0.9 - self._radius, self._radius)
 
     def distances(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The matrix of Jaccard distances."""
