@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import text_function, with_fields
 from tillhouse.llm.ragged import Ragged
@@ -69,8 +70,8 @@ def fit_quality(examples: DataFrame, *, dimensions: int = 2**16, ridge: float =
         return {"features": features.to_arrow(), "amounts": Ragged(amounts, features.offsets).to_arrow()}
 
     described = text_function(describe, "features array<int>, amounts array<float>", max_bytes=_SLICE_BYTES)
-    table = with_fields(examples, described("text")).drop("text").toArrow().sort_by("draw")
-    table = table.filter(Ragged.from_arrow(table["features"]).lengths > 0)
+    worded = examples.where(F.col("text").rlike(r"\S")).orderBy("draw")
+    table = with_fields(worded, described("text")).drop("text").toArrow()
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     features, amounts = Ragged.from_arrow(table["features"]), Ragged.from_arrow(table["amounts"])
     weights, thresholds = fit_cumulative_link(features, amounts.values, ranks, ridge)

@@ -7,8 +7,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tillhouse.llm.ragged import Ragged
+from tillhouse.llm.ragged import Ragged, offsets_of, spans
 
+_BLOCK_FEATURES = 200_000
 _MAX_STEPS = 100
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-4
@@ -54,21 +55,28 @@ def fit_cumulative_link(
     examples' grades from 0, and every rank occurs. The thresholds stay in order, since what is fitted is the first
     of them and the logarithms of their gaps.
     """
-    width, cuts, owners = int(features.values.max(initial=-1)) + 1, int(ranks.max(initial=0)), features.owners()
+    width, cuts = int(features.values.max(initial=-1)) + 1, int(ranks.max(initial=0))
+    # The examples are read in blocks, so that no step copies them all.
+    blocks = []
+    for rows in spans(features.lengths, _BLOCK_FEATURES):
+        cells = slice(features.offsets[rows.start], features.offsets[rows.stop])
+        blocks.append((rows, Ragged(features.values[cells], offsets_of(features.lengths[rows])), amounts[cells]))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:width], np.cumsum(np.append(point[width : width + 1], np.exp(point[width + 1 :])))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        scores = np.bincount(owners, weights[features.values] * amounts, len(ranks))
+        scores = np.concatenate([block.sums(weights[block.values] * own) for _, block, own in blocks])
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         above, below = bounds[ranks + 1] - scores, scores - bounds[ranks]
         inside = -np.expm1(-(above + below))
         loss = np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(inside)
         by_above, by_below = sigmoid(above) - 1 / inside, sigmoid(below) - 1 / inside
 
-        by_weight = np.bincount(features.values, (by_below - by_above)[owners] * amounts, width) + ridge * weights
+        by_score, by_weight = by_below - by_above, ridge * weights
+        for rows, block, own in blocks:
+            by_weight += np.bincount(block.values, np.repeat(by_score[rows], block.lengths) * own, width)
         by_threshold = np.bincount(ranks, by_above, cuts + 1)[:-1] - np.bincount(ranks, by_below, cuts + 1)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
         by_gap[1:] *= np.diff(thresholds)
