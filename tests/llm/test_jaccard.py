@@ -65,6 +65,7 @@ def test_groups_match_a_comparison_of_all_pairs(table, percent, task_load):
     texts += [f"{passage} {prose(100 + length, length)}" for length in range(0, 90, 3)]
     texts += [" ".join(words[start : start + 60]) for start in range(0, 300, 6)]
     texts += [" ".join(words[:length]) for length in range(16)] + ["Two  WORDS", "two\nwords", "É", "é"]
+    texts += [f"{prose(2, half)} no{half}-{serial} {prose(3, half)}" for half in (20, 40, 41) for serial in range(6)]
     random.Random(0).shuffle(texts)
     sets = [set(shingles(text)) for text in texts]
     links = all_links(sets, Fraction(percent, 100))

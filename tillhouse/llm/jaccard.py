@@ -7,7 +7,8 @@ all of those lie at distance 1 from every pivot. So two exact filters first give
 2. Linked documents share one of their rarest shingles (the prefix filter of Chaudhuri et al., 2006). Documents
    that such shingles connect form a neighbourhood, and no link leaves a neighbourhood.
 
-Documents with equal shingle sets are folded into one weighted set between the two, so copies cost no pairs.
+Documents with equal shingle sets are folded into one weighted set, and so are those that differ only in
+shingles of their own. So neither copies nor form letters cost any pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
@@ -90,11 +91,27 @@ def _shared_shingles(texts: DataFrame, classes: DataFrame, shingle_words: int) -
     return postings.join(shared.hint("merge"), "shingle").groupBy("node").agg(rarest_first.alias("elements"))
 
 
+def _least_overlap(similarity: Fraction) -> Column:
+    return F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
+
+
+def _twins(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each set's ``node`` with its ``proxy`` in the join, and the ``proxy_weight`` of all sets that it stands for.
+
+    Sets of one size that differ only in shingles of their own, like a form letter with different numbers, are
+    equally far from every other set. If they are linked with each other, one of them can stand for all.
+    """
+    above, below = similarity.as_integer_ratio()
+    links_twins = F.size("elements").cast("bigint") * (above + below) >= 2 * above * F.col("size")
+    likeness = F.when(links_twins, F.array("size", F.xxhash64("elements"), F.xxhash64(F.reverse("elements"))))
+    kinds = sets.select("node", "weight", likeness.otherwise(F.array("node")).alias("kind"))
+    proxies = store(kinds.groupBy("kind").agg(F.min("node").alias("proxy"), F.sum("weight").alias("proxy_weight")))
+    return store(kinds.join(proxies.hint("merge"), "kind").select("node", "proxy", "proxy_weight"))
+
+
 def _in_neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The sets that share a rarest shingle with another, with the ``region`` that such shingles connect."""
-    least_overlap = F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
-    sets = store(sets.where(F.size("elements") >= least_overlap))
-    prefix = F.slice("elements", 1, (F.size("elements") - least_overlap + 1).cast("int"))
+    prefix = F.slice("elements", 1, (F.size("elements") - _least_overlap(similarity) + 1).cast("int"))
     postings = sets.select("node", F.explode(prefix).alias("shingle"))
     leaders = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
     links = postings.join(store(leaders.where("holders > 1")).hint("merge"), "shingle").select("node", "leader")
@@ -119,11 +136,17 @@ def _link(texts: DataFrame, threshold: float, shingle_words: int, task_load: int
     )
     sizes = classes.select("node", "size", "weight")
     sets = _shared_shingles(texts, classes, shingle_words).join(sizes.hint("merge"), "node")
-    found = store(voronoi_join(_in_neighbourhoods(sets, similarity), similarity, task_load=task_load))
-
-    counted = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
-    groups = with_group_minima(counted, found.select("node", "partner"), first_id=F.col("id"), first_key=F.col("key"))
-    n_links = F.zeroifnull("links") + F.col("weight") - 1
+    sets = store(sets.where(F.size("elements") >= _least_overlap(similarity)))
+    twins = _twins(sets, similarity)
+    proxies = twins.where("node = proxy").select("node", F.col("proxy_weight").alias("weight"))
+    members = _in_neighbourhoods(sets.drop("weight"), similarity).join(proxies.hint("merge"), "node")
+    found = store(voronoi_join(members, similarity, task_load=task_load))
+
+    outside = found.groupBy(F.col("node").alias("proxy")).agg(F.sum("links").alias("links"))
+    counted = classes.join(attach(twins, outside, ["proxy"]).hint("merge"), "node", "left")
+    links = found.select("node", "partner").union(twins.select("node", "proxy"))
+    groups = with_group_minima(counted, links, first_id=F.col("id"), first_key=F.col("key"))
+    n_links = F.zeroifnull("links") + F.coalesce("proxy_weight", "weight") - 1
     return attach(rows, groups.select("digest", "first_id", "first_key", n_links.alias("n_links")), ["digest"])
 
 
