@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
-from tillhouse.operators.joins import Lookup, flag_matches, null_safe_join, repeat_rows, salted_join
+from tillhouse.operators.joins import Lookup, flag_matches, many_to_many_join, null_safe_join, repeat_rows, salted_join
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -45,7 +45,7 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, sales, names)
 def test_rows_without_a_hot_key_are_read_once(sales, names):
     even = sales.where("key > 7")
     joined = Lookup(names, ["key"], is_stored=True, broadcast_bytes=0).attach_to(even)
-    assert "Union" not in plan_of(joined)
+    assert "_salt" not in plan_of(joined)
     assert_same_rows(joined, even.join(names, "key", "left"))
 
 
@@ -79,3 +79,12 @@ def test_rows_are_repeated_in_chunks_over_several_tasks(table):
     copies = repeat_rows(table("name string, n int", ("a", 0), ("b", 1), ("c", 1001)), "n", chunk=10)
     assert rows_of(copies.groupBy("name").count()) == [("b", 1), ("c", 1001)]
     assert largest_task(copies) < 500
+
+
+def test_a_key_with_many_pairs_is_joined_by_many_tasks(spark):
+    left = spark.range(330).selectExpr("IF(id < 300, NULL, id) AS key", "id")
+    right = left.withColumnRenamed("id", "name")
+    joined = many_to_many_join(left, right, ["key"], pairs_per_task=1_000)
+    assert_same_rows(joined.groupBy("key").count(), null_safe_join(left, right, ["key"]).groupBy("key").count())
+    assert joined.distinct().count() == 300 * 300 + 30
+    assert largest_task(joined) < 300 * 300 / 4

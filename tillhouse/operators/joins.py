@@ -12,15 +12,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from tillhouse.checkpoints import materialize_with
+from tillhouse.checkpoints import materialize, materialize_with
 from tillhouse.functions.quoting import named
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 1_000
 HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
+ROWS_PER_SALT = 500
+MAX_SALTS = 10_000
 COPIES_PER_TASK = 100_000
 
 
@@ -39,6 +41,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About how many bytes a row takes in a hash table."""
     size = F.lit(16 + 16 * len(schema)).cast("bigint")
@@ -48,20 +58,21 @@ def _row_bytes(schema: StructType) -> Column:
     return size
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The most frequent keys that seem to have ``HOT_KEY_ROWS`` rows or more, judging by a sample; None if none do."""
-    frequencies = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    frequent = frequencies.where(F.col("_rows") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    hot_keys, count = materialize_with(frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS), F.count("*"))
-    return F.broadcast(hot_keys.drop("_rows")) if count else None
+def _hot_keys(frequencies: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame | None:
+    """The most frequent keys that have ``HOT_KEY_ROWS`` or more ``rows``, with their _salts; None if none has."""
+    frequent = frequencies.where(rows >= HOT_KEY_ROWS).orderBy(rows.desc()).limit(MAX_HOT_KEYS)
+    salts = F.least(F.ceil(rows / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    hot_keys, count = materialize_with(frequent.select(*keys, salts), F.count("*"))
+    return F.broadcast(hot_keys) if count else None
 
 
 class Lookup:
     """A ``table`` with one row per key, computed and measured once, for rows to be joined to.
 
-    Up to ``broadcast_bytes`` it is broadcast, and the rows stay where they are. Beyond that, only its entries
-    for at most ``MAX_HOT_KEYS`` hot keys are broadcast, and the remaining rows, now evenly spread, are
-    shuffled. Which keys count as hot has no effect on the result.
+    Up to ``broadcast_bytes`` it is broadcast, and the rows stay where they are. Beyond that both sides are
+    shuffled, and the rows of each hot key are salted over many tasks that all get a copy of its entry. Which keys
+    count as hot has no effect on the result. They are found in a sample of the rows, unless the table's column
+    ``rows_per_key`` tells them; name it where the rows are costly, and those are computed only once.
 
     A table that ``is_stored`` already is only measured, and not checkpointed.
     """
@@ -73,14 +84,16 @@ class Lookup:
         *,
         null_safe: bool = False,
         is_stored: bool = False,
-        broadcast_bytes: int = BROADCAST_BYTES,
+        rows_per_key: str | None = None,
+        broadcast_bytes: int | None = None,
     ):
         measure = F.sum(_row_bytes(table.schema))
         self.table, size = (table, table.agg(measure).first()[0]) if is_stored else materialize_with(table, measure)
         self.is_empty = not size
-        self._is_small = self.is_empty or size <= broadcast_bytes
+        self._is_small = self.is_empty or size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
         self._keys = list(on)
         self._null_safe = null_safe
+        self._rows_per_key = rows_per_key
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is left, inner, semi or anti."""
@@ -88,17 +101,26 @@ class Lookup:
             raise ValueError(f"a lookup cannot make a {how} join")
         keys = self._keys
 
-        def join(left: DataFrame, right: DataFrame) -> DataFrame:
-            return null_safe_join(left, right, keys, how) if self._null_safe else left.join(right, keys, how)
+        def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+            return null_safe_join(left, right, on, how) if self._null_safe else left.join(right, on, how)
 
         if self._is_small:
-            return join(rows, F.broadcast(self.table))
-        hot_keys = _hot_keys(rows, keys)
+            return join(rows, F.broadcast(self.table), keys)
+        if self._rows_per_key:
+            hot_keys = _hot_keys(self.table, keys, F.col(self._rows_per_key))
+        else:
+            sampled = rows.sample(fraction=HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+            hot_keys = _hot_keys(sampled, keys, F.col("_rows") / HOT_KEY_SAMPLE)
         if hot_keys is None:
-            return join(rows, self.table)
-        hot_entries = F.broadcast(null_safe_join(self.table, hot_keys, keys, "semi"))
-        hot_rows, other_rows = (null_safe_join(rows, hot_keys, keys, kind) for kind in ("semi", "anti"))
-        return join(other_rows, self.table).unionByName(join(hot_rows, hot_entries))
+            return join(rows, self.table, keys)
+
+        # A row's salt comes from its input partition and its numbers, so a task that is run again picks the same.
+        numbers = [named(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
+        salts = F.coalesce("_salts", F.lit(1))
+        hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *numbers))
+        salted = null_safe_join(hashed, hot_keys, keys, "left").withColumn("_salt", F.pmod("_salt", salts))
+        copied = null_safe_join(self.table, hot_keys, keys, "left").withColumn("_salt", _each_below(salts))
+        return join(salted.drop("_salts"), copied.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def attach(
@@ -128,11 +150,39 @@ def salted_join(
     if salts < 1:
         raise ValueError("salts must be at least 1")
     salted = skewed.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copied = other.withColumn("_salt", _each_below(F.lit(salts)))
     # Spark's size estimate does not count the copies, so it must not decide to broadcast them.
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, pairs_per_task: int = COPIES_PER_TASK
+) -> DataFrame:
+    """An inner join of distinct rows, null matching null, that spreads a key with many pairs over many tasks.
+
+    Adaptive execution splits a join by the size of its input, and cannot see that N rows and M rows make N times M.
+    Here both sides of such a key are cut into chunks, and each two chunks meet under a salt of their own.
+    """
+    key = F.struct(*on).cast(left.select(*on).schema.toNullable())
+    left, right = materialize(left.withColumn("_key", key)), materialize(right.withColumn("_key", key).drop(*on))
+    sides = union_all(rows.select("_key", F.lit(rows is left).alias("_is_left")) for rows in (left, right))
+    pairs = F.count_if("_is_left").cast("double") * F.count_if(~F.col("_is_left"))
+    sizes = sides.groupBy("_key").agg(F.ceil(F.sqrt(pairs / pairs_per_task)).alias("_chunks"))
+    large = Lookup(sizes.where("_chunks > 1"), ["_key"])
+    if large.is_empty:
+        return left.join(right, "_key").drop("_key")
+
+    def tiled(rows: DataFrame, own: str, facing: str) -> DataFrame:
+        chunks = F.coalesce("_chunks", F.lit(1))
+        placed = large.attach_to(rows).withColumn(own, F.pmod(F.xxhash64(*map(named, rows.columns)), chunks))
+        copied = placed.withColumn(facing, _each_below(chunks)).drop("_chunks")
+        # A fixed number of partitions keeps adaptive execution from merging tiles whose input is small.
+        return copied.repartition(_shuffle_partitions(rows), *tile)
+
+    tile = ["_key", "_row", "_column"]
+    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), tile).drop(*tile)
+
+
 def repeat_rows(rows: DataFrame, copies: str, *, chunk: int = COPIES_PER_TASK) -> DataFrame:
     """Replace each row by as many copies as its column ``copies`` says, and drop that column.
 
@@ -142,9 +192,8 @@ def repeat_rows(rows: DataFrame, copies: str, *, chunk: int = COPIES_PER_TASK) -
     starts = F.sequence(F.lit(0), total - 1, F.lit(chunk))
     chunks = rows.where(total > 0).withColumn("_start", F.explode(starts))
     in_chunk = F.least(total - F.col("_start"), F.lit(chunk)).cast("int")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(partitions, *map(named, chunks.columns))
+        chunks.repartition(_shuffle_partitions(rows), *map(named, chunks.columns))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
         .drop(copies, "_start", "_copy")
     )
