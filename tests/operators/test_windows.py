@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 from tillhouse.operators.windows import SlicedWindow, highest_first
 
 # Expressions for the group and the sort value of row number ``id``.
@@ -83,3 +83,14 @@ def test_rows_are_shuffled_once_and_a_scan_is_not_checkpointed(spark):
 def test_highest_first_puts_nulls_last(spark):
     values = spark.createDataFrame([(1,), (None,), (3,), (-2,)], "value int")
     assert [row.value for row in values.orderBy(*highest_first("value")).collect()] == [3, 1, -2, None]
+
+
+def test_very_many_slices_need_neither_one_sorter_nor_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.cuts.SAMPLES_PER_TASK", 400)
+    monkeypatch.setattr("tillhouse.operators.windows.BROADCAST_SLICES", 2)
+    window = SlicedWindow(spark.range(3_000), ["id"], slices=12)
+    result = window.with_columns(running={"sum": F.col("id")}, nearby=lambda order: {"next": F.lead("id").over(order)})
+    assert rows_of(result) == [(n, n + 1 if n < 2_999 else None, n * (n + 1) // 2) for n in range(3_000)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("sum").alias("rows"))
+        assert tasks.agg(F.max("rows")).first()[0] < 3_000 / 2

@@ -6,6 +6,7 @@ points are picked once, so several passes over the same rows agree on the ranges
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tillhouse.functions.dates import EXACT_TIME_FORMATS
 from tillhouse.operators.nested import with_computed_once
 
 SAMPLES_PER_RANGE = 100
+SAMPLES_PER_TASK = 200_000
 
 
 def _array_literal(points: Sequence[str], point_type: StructType) -> Column:
@@ -28,7 +30,8 @@ class Cuts:
 
     The points are keys of actual rows, from a sample of about ``SAMPLES_PER_RANGE`` rows per range. The
     sample affects only how even the ranges are. With ``distinct``, equal keys count once in it. For each
-    of ``margins``, the sampled key that many places from every cut is kept as well.
+    of ``margins``, the sampled key that many places from every cut is kept as well. A large sample is
+    sorted by several tasks, each of which picks the points of its own share.
     """
 
     def __init__(
@@ -44,14 +47,27 @@ class Cuts:
         stride = max(1, min(SAMPLES_PER_RANGE, row_count // ranges), *map(abs, margins))
         fraction = min(1.0, ranges * stride / max(row_count, 1))
         sample = rows.select(F.struct(*columns).alias("key")).sample(fraction=fraction, seed=0)
-        gathered = sample.agg(F.sort_array(F.collect_set("key") if distinct else F.collect_list("key")).alias("keys"))
+        shares = math.ceil(ranges * stride / SAMPLES_PER_TASK)
+        keys = F.sort_array(F.collect_set("key") if distinct else F.collect_list("key")).alias("keys")
+        if shares > 1:
+            gathered = sample.repartitionByRange(shares, "key").groupBy(F.spark_partition_id()).agg(keys)
+        else:
+            gathered = sample.agg(keys)
 
         def picked(offset: int) -> Column:
-            spaced = F.filter("keys", lambda _, place: (place > offset) & ((place - offset) % stride == 0))
-            return F.transform(F.slice(spaced, 1, ranges - 1), lambda key: F.to_json(key, EXACT_TIME_FORMATS))
+            def is_picked(_: Column, place: Column) -> Column:
+                cut = place - offset
+                return (cut > 0) & (cut % stride == 0) & (cut + max(offsets) < F.size("keys"))
+
+            return F.transform(F.filter("keys", is_picked), lambda key: F.to_json(key, EXACT_TIME_FORMATS))
 
         offsets = (0, *margins)
-        self._points = dict(zip(offsets, gathered.select(*map(picked, offsets)).first()))
+        picks = gathered.select(F.get("keys", 0).alias("least"), F.array(*map(picked, offsets)).alias("points"))
+        found = [share.points for share in picks.orderBy("least").limit(shares).collect()]
+        self._points = {
+            offset: [point for points in found for point in points[place]][: ranges - 1]
+            for place, offset in enumerate(offsets)
+        }
         self._key_type = sample.schema.toNullable()["key"].dataType
         self.key = F.struct(*columns).cast(self._key_type)
         self.count = len(self._points[0])

@@ -22,7 +22,7 @@ from tillhouse.functions.quoting import as_column, named
 from tillhouse.operators.cuts import Cuts
 
 ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 20_000
+BROADCAST_SLICES = 20_000
 
 
 def highest_first(value: Column | str) -> list[Column]:
@@ -61,7 +61,7 @@ class SlicedWindow:
             identified, self.row_count = rows.withColumn("_row", row_id), rows.count()
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = slices or min(max(cores, math.ceil(self.row_count / ROWS_PER_SLICE)), MAX_SLICES)
+        slices = slices or max(cores, math.ceil(self.row_count / ROWS_PER_SLICE))
         self._groups = list(partition_by)
         self._order = [f"_order_{place}" for place in range(len(order_by))]
         self._line_up = [*self._order, *tie_break, "_row"]
@@ -170,7 +170,9 @@ class SlicedWindow:
 
     def _add_outside(self, rows: DataFrame, pieces: DataFrame, outside: Mapping[str, Column]) -> DataFrame:
         """Add to each of the columns in ``outside`` what lies outside the row's slice."""
-        additions = pieces.select("_piece", *[value.alias(f"_outside_{name}") for name, value in outside.items()])
-        # There are at most four pieces for each of at most MAX_SLICES slices.
-        joined = rows.withColumn("_piece", self._piece()).join(F.broadcast(additions), "_piece", "left")
+        amounts = [value.alias(f"_outside_{name}") for name, value in outside.items()]
+        additions = pieces.select(F.col("_slice").alias("_host"), "_piece", *amounts)
+        # A slice has at most four pieces. With very many slices, each is sent only its own.
+        additions = F.broadcast(additions) if self._cuts.count < BROADCAST_SLICES else additions.hint("shuffle_hash")
+        joined = rows.withColumn("_piece", self._piece()).join(additions, ["_host", "_piece"], "left")
         return joined.withColumns({name: add_known(name, f"_outside_{name}") for name in outside})
