@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from tillhouse.checkpoints import materialize
 from tillhouse.functions.fields import typed
-from tillhouse.functions.numbers import exact_mean, rounded_percent
+from tillhouse.functions.numbers import rounded_percent
 from tillhouse.functions.quoting import named
 from tillhouse.operators.aggregates import grand
 from tillhouse.operators.joins import attach, union_all
 
-SKETCHES_PER_CORE = 4
+BUNDLES = 256
 
 # The types that a text column may have, from the narrowest, with the count of values that fit each.
 CANDIDATE_TYPES = {
@@ -72,28 +73,48 @@ def bucket_shares(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return counts.withColumn("percent_of_total", share.cast("decimal(10,2)"))
 
 
-def summarize_numbers(rows: DataFrame, columns: Sequence[str], *, accuracy: int = 10_000) -> DataFrame:
+def summarize_numbers(rows: DataFrame, columns: Sequence[str], *, accuracy: int = 2_500) -> DataFrame:
     """One row per column, from a single pass: count, mean, sample deviation, extremes and quartiles.
 
-    The quartiles come from a sketch of bounded size, and their rank is off by at most n / ``accuracy``.
+    The quartiles come from sketches of bounded size, and their rank is off by at most 2n / ``accuracy``. The scan's
+    tasks are merged in ``BUNDLES`` groups first, each of which hands on ``accuracy`` evenly spaced quantiles.
     """
+    grid = F.split(F.lit(" ".join(str((step + 0.5) / accuracy) for step in range(accuracy))), " ").cast("array<double>")
 
-    def statistics(name: str) -> Column:
+    def summary(name: str) -> Column:
         number = named(name).cast("double")
-        quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], accuracy)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("value_count"),
-            exact_mean(named(name)).alias("mean_value"),
-            F.stddev_samp(number).alias("stddev_value"),
-            F.min(number).alias("min_value"),
-            *[quartiles[place].alias(label) for place, label in enumerate(("p25", "p50", "p75"))],
-            F.max(number).alias("max_value"),
+            F.count(number).alias("n"),
+            F.sum(named(name)).cast("double").alias("total"),
+            F.var_pop(number).alias("variance"),
+            F.min(number).alias("least"),
+            F.max(number).alias("greatest"),
+            F.percentile_approx(number, grid, accuracy).alias("quantiles"),
         )
 
-    # One task merges the sketches of all others, so their number is tied to the cluster and not to the data.
-    bundled = rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    return bundled.agg(F.array(*map(statistics, columns)).alias("columns")).select(F.inline("columns"))
+    bundles = rows.groupBy(F.spark_partition_id() % BUNDLES).agg(F.array(*map(summary, columns)).alias("columns"))
+    summaries = materialize(bundles.select(F.inline("columns")).where("n > 0"))
+    column, n = Window.partitionBy("column_name"), F.col("n")
+    shift = F.col("total") / n - F.sum("total").over(column) / F.sum(n).over(column)
+    moments = (
+        summaries.withColumn("squares", n * (F.col("variance") + shift * shift))
+        .groupBy("column_name")
+        .agg(
+            F.sum(n).alias("value_count"),
+            (F.sum("total") / F.sum(n)).alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1)).alias("stddev_value"),
+            F.min("least").alias("min_value"),
+            F.max("greatest").alias("max_value"),
+        )
+    )
+    points = summaries.select("column_name", n, F.explode("quantiles").alias("value"))
+    ranked = points.withColumn("share", F.sum(n).over(column.orderBy("value")) / F.sum(n).over(column))
+    quartiles = [F.min(F.when(F.col("share") >= p / 100, F.col("value"))).alias(f"p{p}") for p in (25, 50, 75)]
+    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    measured = moments.join(ranked.groupBy("column_name").agg(*quartiles), "column_name")
+    figures = names.join(measured, "column_name", "left")
+    return figures.select(*figures.drop("max_value").columns, "max_value").fillna({"value_count": 0})
 
 
 def infer_types(cells: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
