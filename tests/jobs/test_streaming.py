@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,12 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, run_sql
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import SCHEMAS, read_table
 from tillhouse.streaming import sql, stream_sales_upsert
 from tillhouse.streaming.inbox import deliver
-from tillhouse.streaming.revenue import follow_order_changes
-from tillhouse.streaming.sales import follow_sales
-from tillhouse.streaming.shards import SHARD, upsert_shards
+from tillhouse.streaming.revenue import current_revenue, follow_order_changes
+from tillhouse.streaming.sales import current_sales, follow_sales
+from tillhouse.streaming.upserts import UpsertTable
 
 
 def test_changes_may_come_out_of_order_and_twice(spark, store, awkward_data, tmp_path):
@@ -23,7 +26,7 @@ def test_changes_may_come_out_of_order_and_twice(spark, store, awkward_data, tmp
         feed.where(versions).write.mode("append").parquet(inbox)
     follow_order_changes(store, inbox, files_per_batch=1).awaitTermination()
     assert store.notes()["batch_id"] == 2
-    assert_same_rows(store.read("summary"), run_sql(sql.STREAM_REVENUE_FROM_CHANGES, awkward_data))
+    assert_same_rows(current_revenue(store), run_sql(sql.STREAM_REVENUE_FROM_CHANGES, awkward_data))
 
 
 @pytest.mark.parametrize("is_committed", [True, False])
@@ -45,7 +48,7 @@ def test_a_stop_at_a_commit_loses_and_doubles_nothing(spark, store, awkward_data
     next(deliveries)
     restarted = TableStore(spark, store.root)
     follow_sales(restarted, inbox).awaitTermination()
-    assert_same_rows(restarted.read("sales").drop(SHARD), run_sql(sql.STREAM_SALES_UPSERT, awkward_data))
+    assert_same_rows(current_sales(restarted), run_sql(sql.STREAM_SALES_UPSERT, awkward_data))
     assert_same_rows(restarted.read("quarantine"), feed.where("sales_id IS NULL"))
 
 
@@ -58,7 +61,7 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, store, awkward_data,
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_same_rows(store.read("sales").drop(SHARD), run_sql(sql.STREAM_SALES_UPSERT, awkward_data))
+    assert_same_rows(current_sales(store), run_sql(sql.STREAM_SALES_UPSERT, awkward_data))
 
 
 def test_a_second_replay_delivers_nothing_again(spark, awkward_data, output):
@@ -67,17 +70,41 @@ def test_a_second_replay_delivers_nothing_again(spark, awkward_data, output):
     assert TableStore(spark, f"{output}/current_sales").version == 2
 
 
-def test_a_delivery_rewrites_only_the_shards_it_touches(spark, store):
-    def latest(rows):
-        return greatest_per_key(rows, ["id"], ["version"])
+def test_a_small_delivery_writes_only_itself_whatever_its_ids(spark, store, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.upserts.MAX_PENDING_FOLDERS", 2)
+    table = UpsertTable("a", "id", lambda rows: greatest_per_key(rows, ["id"], ["version"]))
 
     def upsert(ids, version):
-        delivery = ids.selectExpr("id * 1000000007 AS id", f"{version} AS version")
         with store.commit() as commit:
-            upsert_shards(commit, "a", delivery, "id", latest, rows_per_block=100)
-        return set(store.read("a").inputFiles())
-
-    before, after = upsert(spark.range(1_000), 1), upsert(spark.range(3), 2)
-    assert 8 <= len(before) == len(after) <= 12
-    assert len(before - after) == 1
-    assert rows_of(store.read("a").groupBy("version").count()) == [(1, 997), (2, 3)]
+            table.upsert(commit, ids.withColumn("version", F.lit(version)))
+        return commit.rows_written["a"]
+
+    assert upsert(spark.range(1_000).union(spark.range(2**62, 2**62 + 1)), 1) == 1_001
+    assert upsert(spark.range(0, 1_000, 100), 3) == 10
+    assert upsert(spark.range(0, 1_050, 50), 2) == 21
+    assert upsert(spark.range(1, 2), 0) == 22
+    assert rows_of(table.read(store).groupBy("version").count()) == [(1, 981), (2, 11), (3, 10)]
+    assert upsert(spark.range(300), 4) == 1_002
+    assert rows_of(table.versions(store).groupBy("version").count()) == [(1, 687), (2, 8), (3, 7), (4, 300)]
+
+
+def test_a_small_batch_sums_up_only_the_customers_it_touches(spark, store, table, tmp_path):
+    def send(version, *changes):
+        rows = [
+            (order, customer, dt.date(2026, 1, 1 + order % 2), None, None, None, Decimal(5), "COMPLETED", kind, version)
+            for order, customer, kind in changes
+        ]
+        table(SCHEMAS["order_changes"], *[(*row, None, None) for row in rows]).write.parquet(f"{inbox}/{version}")
+        follow_order_changes(store, inbox).awaitTermination()
+
+    inbox = str(tmp_path / "inbox")
+    send(0, *[(order, order // 2, "insert") for order in range(200)])
+    settled = set(store.read("orders").inputFiles())
+    send(1, (0, 0, "delete"), (1, 0, "delete"), (3, 99, "update_postimage"))
+    assert settled < set(store.read("orders").inputFiles())
+    assert rows_of(store.read("summary").where("batch_id = 1").select("customer_id")) == [(0,), (1,), (99,)]
+    assert rows_of(current_revenue(store).where("customer_id IN (0, 1, 2, 99)")) == [
+        (1, 1, 5, dt.date(2026, 1, 1)),
+        (2, 2, 10, dt.date(2026, 1, 2)),
+        (99, 3, 15, dt.date(2026, 1, 2)),
+    ]

@@ -8,33 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.checkpoints import materialize
 from tillhouse.functions.dates import range_number
 from tillhouse.functions.numbers import as_money
+from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.changes import DELETE, latest_changes
+from tillhouse.operators.joins import attach
 from tillhouse.sources.store import Commit, TableStore
-from tillhouse.sources.tables import SCHEMAS, read_table
+from tillhouse.sources.tables import SCHEMAS, no_rows, read_table
 from tillhouse.streaming.inbox import deliver, follow_inbox
-from tillhouse.streaming.shards import upsert_shards
+from tillhouse.streaming.upserts import UpsertTable
 from tillhouse.workspace import Workspace
 
 ORDER_STATE = ("order_id", "customer_id", "order_date", "total_amount", "order_status", "change_type", "commit_version")
 SUMMARY = "customer_id bigint, total_orders bigint, total_revenue decimal(38,2), last_order_date date"
 
+ORDERS = UpsertTable("orders", "order_id", lambda rows: latest_changes(rows, ["order_id"]))
+# A customer who is left without completed orders gets a row with none, which supersedes the earlier one.
+TOTALS = UpsertTable("summary", "customer_id", lambda rows: greatest_per_key(rows, ["customer_id"], ["batch_id"]))
 
-def _take_changes(commit: Commit, changes: DataFrame) -> None:
-    arrived = changes.select(*ORDER_STATE)
-    upsert_shards(commit, "orders", arrived, "order_id", lambda rows: latest_changes(rows, ["order_id"]))
-    summary = (
-        commit.read("orders")
-        .where((F.col("change_type") != DELETE) & (F.col("order_status") == "COMPLETED"))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            as_money(F.sum("total_amount")).alias("total_revenue"),
-            F.max("order_date").alias("last_order_date"),
-        )
+
+def _totals(orders: DataFrame) -> DataFrame:
+    completed = orders.where((F.col("change_type") != DELETE) & (F.col("order_status") == "COMPLETED"))
+    return completed.groupBy("customer_id").agg(
+        F.count("*").alias("total_orders"),
+        as_money(F.sum("total_amount")).alias("total_revenue"),
+        F.max("order_date").alias("last_order_date"),
     )
-    commit.overwrite("summary", summary)
+
+
+def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    return attach(rows, others.select(column).distinct(), [column], "semi")
+
+
+def _take_changes(commit: Commit, changes: DataFrame) -> None:
+    batch_id = F.lit(commit.notes["batch_id"]).cast("bigint")
+    is_rewritten = ORDERS.upsert(commit, changes.select(*ORDER_STATE))
+    versions = ORDERS.versions(commit)
+    if is_rewritten:
+        TOTALS.replace(commit, _totals(versions).withColumn("batch_id", batch_id))
+        return
+    # The stored versions name an order's former customer even if the change's old image has not arrived.
+    customers = materialize(_sharing(versions, changes, "order_id").select("customer_id").distinct())
+    their_orders = ORDERS.winners(_sharing(versions, _sharing(versions, customers, "customer_id"), "order_id"))
+    totals = customers.join(_totals(their_orders), "customer_id", "left").fillna({"total_orders": 0})
+    TOTALS.upsert(commit, materialize(totals.withColumn("batch_id", batch_id)))
+
+
+def current_revenue(store: TableStore) -> DataFrame:
+    """The summary of each customer who has a completed order, as of the stream's last batch."""
+    if not store.has(TOTALS.name):
+        return no_rows(store.spark, SUMMARY)
+    return TOTALS.read(store).where("total_orders > 0").drop("batch_id")
 
 
 def follow_order_changes(
@@ -43,8 +68,9 @@ def follow_order_changes(
     """Start applying the change files in ``inbox`` to the store's tables ``orders`` and ``summary``.
 
     ``orders`` has each order's latest change, deletes included, so a change that comes late or twice has no
-    effect. A batch rewrites only the shards of it that it touches. The summary is then summed up from that
-    narrow table anew, because a last order date, unlike a sum, cannot be taken back when an order goes.
+    effect. A small batch is appended, and only the customers that it touches are summed up anew: a last order
+    date, unlike a sum, cannot be taken back when an order goes. Finding their orders scans the narrow table, but
+    shuffles and writes no other row. ``current_revenue`` reads the summary.
     """
     schema = SCHEMAS["order_changes"]
     return follow_inbox(store, inbox, schema, _take_changes, every=every, files_per_batch=files_per_batch)
@@ -63,4 +89,4 @@ def stream_revenue_from_changes(
     feed = read_table(spark, data_dir, "order_changes")
     for _ in deliver(feed, range_number("commit_version", delivery_versions), workspace.new_path("outbox"), inbox):
         follow_order_changes(store, inbox).awaitTermination()
-    return store.read_or_empty("summary", SUMMARY)
+    return current_revenue(store)

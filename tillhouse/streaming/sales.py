@@ -13,9 +13,9 @@ from tillhouse.concurrency import together
 from tillhouse.functions.dates import range_number
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.sources.store import Commit, TableStore
-from tillhouse.sources.tables import SCHEMAS, read_table
+from tillhouse.sources.tables import SCHEMAS, no_rows, read_table
 from tillhouse.streaming.inbox import deliver, follow_inbox
-from tillhouse.streaming.shards import SHARD, upsert_shards
+from tillhouse.streaming.upserts import UpsertTable
 from tillhouse.workspace import Workspace
 
 # Of two rows for one sale the later arrival wins. The other columns only make a tie end the same way
@@ -24,16 +24,14 @@ RECENCY = ("received_at", "sales_amount", "sales_date", "customer_id", "product_
 
 DELIVERY_DAYS = (dt.date(2024, 6, 30), dt.date(2025, 12, 31))
 
-
-def _latest_sales(sales: DataFrame) -> DataFrame:
-    return greatest_per_key(sales, ["sales_id"], RECENCY)
+SALES = UpsertTable("sales", "sales_id", lambda sales: greatest_per_key(sales, ["sales_id"], RECENCY))
 
 
 def _take_delivery(commit: Commit, delivery: DataFrame) -> None:
     has_id = F.isnotnull("sales_id")
     together(
         delivery.sparkSession,
-        lambda: upsert_shards(commit, "sales", delivery.where(has_id), "sales_id", _latest_sales),
+        lambda: SALES.upsert(commit, delivery.where(has_id)),
         lambda: commit.append("quarantine", delivery.where(~has_id)),
     )
 
@@ -41,7 +39,7 @@ def _take_delivery(commit: Commit, delivery: DataFrame) -> None:
 def follow_sales(
     store: TableStore, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Start upserting the files in ``inbox`` by sales_id into the store's table ``sales``.
+    """Start upserting the files in ``inbox`` by sales_id into the table that ``current_sales`` reads.
 
     Rows without an id go to the table quarantine. The stored table is the stream's only state, so no
     watermark is needed and no row is ever too late.
@@ -50,6 +48,11 @@ def follow_sales(
     return follow_inbox(store, inbox, schema, _take_delivery, every=every, files_per_batch=files_per_batch)
 
 
+def current_sales(store: TableStore) -> DataFrame:
+    """The last row that the stream has received for each sale."""
+    return SALES.read(store) if store.has(SALES.name) else no_rows(store.spark, SCHEMAS["sales_feed"])
+
+
 def stream_sales_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, delivery_days: Sequence[dt.date] = DELIVERY_DAYS
 ) -> DataFrame:
@@ -63,4 +66,4 @@ def stream_sales_upsert(
     feed = read_table(spark, data_dir, "sales_feed")
     for _ in deliver(feed, range_number(F.to_date("received_at"), delivery_days), workspace.new_path("outbox"), inbox):
         follow_sales(store, inbox).awaitTermination()
-    return store.read_or_empty("sales", feed.schema).drop(SHARD)
+    return current_sales(store)
