@@ -167,3 +167,20 @@ def test_expiry_keeps_retained_states_and_refuses_older_ones(history):
         history.as_of_time(NOON)
     with pytest.raises(VersionExpired):
         history.since(24)
+
+
+def test_superseded_folders_are_just_those_that_no_kept_version_reads(spark, store):
+    rows = spark.range(4).selectExpr("id", "int(id % 2) AS part")
+    store.seed({"whole": rows})
+    with store.commit() as commit:
+        commit.append("split", rows, partition_by=["part"])
+    with store.commit() as commit:
+        commit.overwrite("whole", rows)
+        commit.drop_partitions("split", lambda partition: partition["part"] == 0)
+        assert store.superseded_folders() == []
+
+    superseded = {file for folder in store.superseded_folders() for file in data_files(folder)}
+    current = {file.removeprefix("file://") for table in ("whole", "split") for file in store.read(table).inputFiles()}
+    assert set(map(str, data_files(store.root) - superseded)) == current
+    assert len(store.superseded_folders()) == 2
+    assert store.superseded_folders(keep_versions=2) == []

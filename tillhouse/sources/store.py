@@ -16,10 +16,12 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,6 +109,29 @@ class TableStore:
         """Read ``table``, or give no rows of ``schema`` before its first commit."""
         return self.read(table, only=only) if self.has(table) else no_rows(self.spark, schema)
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The paths of the folders that none of the last ``keep_versions`` commits needs, for their owner to remove.
+
+        The folders of a commit that may still be under way are never listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        states = map(self._load, range(max(self.version - keep_versions + 1, 0), self.version + 1))
+        tables = (entry for state in states for entry in state["tables"].items())
+        needed = {PurePosixPath(table, folder) for table, entry in tables for folder in entry["folders"]}
+        partly_needed = {parent for folder in needed for parent in folder.parents}
+
+        def unneeded(folder: PurePosixPath) -> Iterator[str]:
+            if folder in partly_needed:
+                for partition in self.files.find(f"{self.root}/{folder}", "*=*"):
+                    yield from unneeded(folder / partition)
+            elif folder not in needed:
+                yield f"{self.root}/{folder}"
+
+        writes = map(PurePosixPath, self.files.find(self.root, "*/_write_id=*"))
+        past = (write for write in writes if int(re.split("[=-]", write.name)[1]) <= self.version)
+        return [path for write in past for path in unneeded(write)]
+
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Give those of ``tables`` that the store lacks their first rows."""
         absent = [table for table in tables if not self.has(table)]
