@@ -12,6 +12,7 @@ from tillhouse.checkpoints import CHECKPOINT_SETTING
 from tillhouse.session import build_session
 from tillhouse.sources import catalog
 from tillhouse.sources.store import TableStore
+from tillhouse.sources.tables import SCHEMAS, as_struct
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +63,27 @@ def table(spark):
     return make
 
 
+@pytest.fixture(scope="session")
+def data_folder(spark, tmp_path_factory):
+    """Make a data folder from a few rows of some tables, each a dict, and landing ``files`` by their paths.
+
+    Columns that a row omits are null, and the other tables are empty.
+    """
+
+    def make(files=None, **tables):
+        tables["landing_lines"] = [
+            dict(zip(("folder", "file_name"), path.rsplit("/", 1)), line_no=10 * number, line_text=line)
+            for path, lines in (files or {}).items()
+            for number, line in enumerate(lines)
+        ]
+        filled = {
+            name: [tuple(map(row.get, as_struct(SCHEMAS[name]).names)) for row in rows] for name, rows in tables.items()
+        }
+        return write_tables(tmp_path_factory.mktemp("data"), filled)
+
+    return make
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     """A lasting output folder. The schemas that a job creates for it are dropped after the test."""

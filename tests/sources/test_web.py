@@ -10,8 +10,10 @@ from types import SimpleNamespace
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from tillhouse.sources.paging import WAVES_PER_MERGE, read_linked_pages, read_numbered_pages
+from tests.support import assert_same_rows, plan_of, rows_of
+from tillhouse.plans.api import api_cursor_ingest
+from tillhouse.plans.api.recording import recorded_source
+from tillhouse.sources.paging import read_linked_pages, read_numbered_pages
 from tillhouse.sources.web import HttpSource, RetryPolicy, fetch, fetch_json, fetch_outcomes, request_report
 
 BASE_URL = "https://service.example"
@@ -95,15 +97,35 @@ def test_numbered_pages_are_read_until_one_is_empty(table):
     assert rows_of(listings.failures) == [(4, 5, "failed")]
 
 
-def test_links_are_followed_to_the_end_of_a_long_chain(table):
-    length = WAVES_PER_MERGE + 2
+def test_links_are_followed_in_as_many_jobs_however_long_the_chain(spark, table):
+    def count_jobs(length):
+        def answer(path, *_):
+            chain, page = path[1], int(path[2:])
+            link = f"/{chain}{page % length + 1}"
+            return (500 if path == "/b3" else 200), json.dumps({"results": [page], "next": link}), {}
 
+        spark.sparkContext.setJobGroup(f"chains of {length}", "")
+        listings = read_linked_pages(live_source(answer), table("url string", ("/a1",), ("/b1",)), "int")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(listings.records) == [("/a1", page, 0, page) for page in range(1, length + 1)]
+        assert rows_of(listings.failures) == [("/b1", "/b3", "failed")]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chains of {length}"))
+
+    assert count_jobs(4) == count_jobs(250)
+
+
+def test_a_live_crawl_requests_no_page_that_nothing_links_to(spark, data_folder):
     def answer(path, *_):
-        chain, page = path[1], int(path[2:])
-        link = f"/{chain}{page % length + 1}"
-        return (500 if path == "/b3" else 200), json.dumps({"results": [page], "next": link}), {}
-
-    source = live_source(answer, max_in_flight=1)
-    listings = read_linked_pages(source, table("url string", ("/a1",), ("/b1",)), "int")
-    assert rows_of(listings.records) == [("/a1", page, 0, page) for page in range(1, length + 1)]
-    assert rows_of(listings.failures) == [("/b1", "/b3", "failed")]
+        assert path != "/orphan"
+        return 200, json.dumps({"results": [{"id": len(path)}], "next": "/second" if path == "/first" else None}), {}
+
+    recorded = [{"url": url, "endpoint": "todos", "page_no": page} for url, page in (("/first", 1), ("/orphan", None))]
+    items = api_cursor_ingest(spark, data_folder(api_responses=recorded), source=live_source(answer))
+    assert rows_of(items.select("start_url", "hop", "todo_id")) == [("/first", 1, 6), ("/first", 2, 7)]
+
+
+def test_a_recording_answers_its_own_requests_without_a_join(spark, sample_data):
+    recording = recorded_source(spark, sample_data, "users")
+    direct, joined = fetch(recording, recording.requests("url")), fetch(recording, recording.requests("url").distinct())
+    assert "Join" not in plan_of(direct)
+    assert_same_rows(direct, joined)

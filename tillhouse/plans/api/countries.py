@@ -32,7 +32,7 @@ COUNTRY_DEFAULTS = {
 
 def _fetch_countries(spark: SparkSession, data_dir: str, source: ResponseSource | None) -> DataFrame:
     recording = recorded_source(spark, data_dir, "countries")
-    return fetch_json(source or recording, recording.requests().select("url"), f"array<{COUNTRY}>")
+    return fetch_json(source or recording, recording.requests("url"), f"array<{COUNTRY}>")
 
 
 def _records(answers: DataFrame) -> DataFrame:

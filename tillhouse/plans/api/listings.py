@@ -28,7 +28,7 @@ def api_users_flatten(
     is just empty.
     """
     recording = recorded_source(spark, data_dir, "users")
-    answers = materialize(fetch_json(source or recording, recording.requests().select("url"), f"array<{USER}>"))
+    answers = materialize(fetch_json(source or recording, recording.requests("url"), f"array<{USER}>"))
     Workspace(spark, output).write_reports(user_requests=request_report(answers))
     users = flatten_structs(answers.select("url", F.posexplode("document").alias("record_pos", "user")))
     return users.select(
@@ -75,7 +75,7 @@ def api_paged_ingest(
 
 
 def api_cursor_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, source: ResponseSource | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, source: HttpSource | None = None
 ) -> DataFrame:
     """The to-do items of every chain of next links that can be followed to its end. The others go to failed_chains.
 
@@ -84,7 +84,7 @@ def api_cursor_ingest(
     """
     recorded = recorded_attempts(spark, data_dir, "todos")
     source = source or replay_attempts(recorded)
-    listings = read_linked_pages(source, recorded.where(F.col("page_no") == 1), TODO_ITEM, expected=recorded)
+    listings = read_linked_pages(source, recorded.where(F.col("page_no") == 1), TODO_ITEM)
     Workspace(spark, output).write_reports(failed_chains=listings.failures)
     items = listings.records.select("start_url", "hop", "record_pos", "record.*")
     return items.withColumnsRenamed({"id": "todo_id", "userId": "user_id"})
@@ -108,5 +108,5 @@ def api_fetch_retry(
     policy = RetryPolicy(max_attempts, wait_base)
     recording = replay_attempts(recorded_attempts(spark, data_dir), policy)
     source = HttpSource(base_url, headers or {}, policy=policy) if base_url else recording
-    outcomes = fetch_outcomes(source, recording.requests().select("url"))
+    outcomes = fetch_outcomes(source, recording.requests("url"))
     return write_files(outcomes, Workspace(spark, output).path("responses")).drop("body")

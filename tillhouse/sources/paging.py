@@ -1,6 +1,6 @@
 """Read listings that a web service hands out in pages, for many listings at once.
 
-The number of pages is not known beforehand, so pages are fetched in waves. Each wave is one Spark job
+The number of pages is not known beforehand, so numbered pages are fetched in waves. Each wave is one Spark job
 over all listings that are still open, and is checkpointed before the next one is planned.
 """
 
@@ -16,10 +16,9 @@ from tillhouse.checkpoints import materialize, materialize_with
 from tillhouse.functions.quoting import quote_name
 from tillhouse.operators.joins import Lookup, union_all
 from tillhouse.operators.links import walk_chains
-from tillhouse.sources.web import ResponseSource, fetch_json
+from tillhouse.sources.web import HttpSource, RecordedSource, ResponseSource, fetch_json, json_answers
 
 MAX_WAVE_PAGES = 1_000_000
-WAVES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -74,45 +73,36 @@ def read_numbered_pages(
     )
 
 
-def _crawl(source: ResponseSource, urls: DataFrame, record_schema: str, results_key: str, next_key: str) -> DataFrame:
-    """Fetch ``urls`` and all that their links lead to, each once, as url, results, next_url and fault."""
-    schema = f"struct<{quote_name(results_key)}: array<{record_schema}>, {quote_name(next_key)}: string>"
-    page = F.col("document")
-    waves = []
-    while True:
-        wave = fetch_json(source, urls, schema).select(
-            "url", page[results_key].alias("results"), F.nullif(page[next_key], F.lit("")).alias("next_url"), "fault"
-        )
-        waves.append(materialize(wave))
-        linked = waves[-1].select(F.col("next_url").alias("url")).where("url IS NOT NULL").distinct()
-        if len(waves) == WAVES_PER_MERGE:
-            waves = [materialize(union_all(waves).hint("rebalance"))]
-        urls, unfetched = materialize_with(linked.join(union_all(waves), "url", "anti"), F.count("*"))
-        if not unfetched:
-            return union_all(waves)
-
-
 def read_linked_pages(
-    source: ResponseSource,
+    source: HttpSource | RecordedSource,
     starts: DataFrame,
     record_schema: str,
     *,
     results_key: str = "results",
     next_key: str = "next",
-    expected: DataFrame | None = None,
 ) -> Listings:
     """Follow the next links from every ``url`` in ``starts`` until there is none or one leads back.
 
-    A link is known only once its page is, so a wave advances each chain by one page. Urls that are
-    ``expected`` on the chains, say from an earlier crawl, are fetched in the first wave instead; those
-    that no chain reaches are then ignored.
+    A live source knows a link only once it has the page, so it follows each chain within a task. A recording has
+    all pages at hand, and its chains are walked by doubling the reach of their links.
 
     Records have start_url, hop, record_pos and ``record``; failures have start_url, url and fault.
     """
-    starts = starts.select("url").distinct()
-    seeds = starts if expected is None else starts.union(expected.select("url")).distinct()
-    pages = _crawl(source, seeds, record_schema, results_key, next_key)
-    visited = walk_chains(starts, pages, "url", "next_url").withColumnRenamed("start", "start_url").join(pages, "url")
-    failures = Lookup(visited.where("fault IS NOT NULL").select("start_url", "url", "fault"), ["start_url"])
+    schema = f"struct<{quote_name(results_key)}: array<{record_schema}>, {quote_name(next_key)}: string>"
+    starts, page = starts.select("url").distinct(), F.col("document")
+    parts = {"results": page[results_key], "next_url": F.nullif(page[next_key], F.lit(""))}
+
+    def read_pages(logs: DataFrame) -> DataFrame:
+        return materialize(json_answers(logs, schema).withColumns(parts).drop("document"))
+
+    if isinstance(source, RecordedSource):
+        pages = read_pages(source.logs.select("url", "attempts"))
+        chains = walk_chains(starts, pages, "url", "next_url").withColumnRenamed("start", "start_url")
+        visited = chains.join(pages.withColumn("is_recorded", F.lit(True)), "url", "left")
+        visited = visited.withColumn("fault", F.when(F.col("is_recorded"), F.col("fault")).otherwise("failed"))
+    else:
+        visited = read_pages(source.follow(starts, next_key))
+    first_fault = [F.min_by(name, "hop").alias(name) for name in ("url", "fault")]
+    failures = Lookup(visited.where("fault IS NOT NULL").groupBy("start_url").agg(*first_fault), ["start_url"])
     records = F.posexplode("results").alias("record_pos", "record")
     return Listings(failures.attach_to(visited, "anti").select("start_url", "hop", records), failures.table)

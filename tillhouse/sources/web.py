@@ -7,8 +7,11 @@ attempts it made, and everything after that is an ordinary Spark query on that l
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 from urllib.parse import urljoin, urlsplit
@@ -16,7 +19,7 @@ from urllib.parse import urljoin, urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.checkpoints import materialize
@@ -26,6 +29,9 @@ ATTEMPT = "struct<attempt: int, fetched_at: timestamp_ntz, http_status: int, ret
 
 OK, FIRST_CLIENT_ERROR, TOO_MANY_REQUESTS, FIRST_SERVER_ERROR = 200, 400, 429, 500
 
+# Requests are tiny and answers are not, so a task holds few at a time.
+ANSWERS_PER_BATCH = 100
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -85,12 +91,15 @@ class RecordedSource:
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Join ``requests`` to their recorded attempts. An unknown url has none."""
+        names = requests.columns
+        if set(names) <= set(self.logs.columns) and requests.sameSemantics(self.requests(*names)):
+            return self.logs.select(*names, "attempts")
         answered = requests.join(self.logs.select("url", "attempts"), "url", "left")
         return answered.withColumn("attempts", F.coalesce("attempts", F.array()))
 
-    def requests(self) -> DataFrame:
-        """The recorded requests: each url with its details."""
-        return self.logs.drop("attempts")
+    def requests(self, *columns: str) -> DataFrame:
+        """The recorded requests: these ``columns``, or each url with all its details. Sending them needs no join."""
+        return self.logs.select(*(columns or self.logs.drop("attempts").columns))
 
 
 @dataclass(frozen=True)
@@ -116,11 +125,56 @@ class HttpSource:
         """Send ``requests`` now. The log is checkpointed, so no later step sends one of them again."""
         log_type = DataType.fromDDL(f"array<{ATTEMPT}>")
         schema = StructType([*requests.schema.fields, StructField("attempts", log_type)])
-        spread = requests.repartition(self.max_in_flight, "url")
-        return materialize(spread.mapInArrow(self._sender(to_arrow_type(log_type)), schema))
+        connect, logs_type = self._connector(), to_arrow_type(log_type)
+
+        def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with connect() as request:
+                for batch in batches:
+                    for start in range(0, len(batch), ANSWERS_PER_BATCH):
+                        chunk = batch.slice(start, ANSWERS_PER_BATCH)
+                        logs = [request(url) if url else [] for url in chunk["url"].to_pylist()]
+                        yield chunk.append_column("attempts", pa.array(logs, logs_type))
+
+        return materialize(requests.repartition(self.max_in_flight, "url").mapInArrow(send_batches, schema))
 
-    def _sender(self, log_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """The function that tasks run. It closes over plain values, so executors need not import this package."""
+    def follow(self, starts: DataFrame, next_key: str) -> DataFrame:
+        """Request each ``url`` of ``starts`` and the pages that its links lead to: start_url, hop, url and attempts.
+
+        One task follows a chain to its end, so this is one Spark job however long the chains are, and no page is
+        asked for that no link leads to. A chain ends at a page without a link under ``next_key``, or linking back.
+        """
+        schema = StructType.fromDDL(f"start_url string, hop int, url string, attempts array<{ATTEMPT}>")
+        connect, columns = self._connector(), to_arrow_schema(schema)
+
+        def link_in(attempt: dict[str, Any]) -> str | None:
+            try:
+                link = json.loads(attempt["body"])[next_key] if attempt["http_status"] == OK else None
+            except (ValueError, LookupError, TypeError):
+                return None
+            return link if isinstance(link, str) else None
+
+        def pages(request: Callable[[str], list], start: str | None) -> Iterator[dict[str, Any]]:
+            url, seen = start, set()
+            while url and url not in seen:
+                seen.add(url)
+                log = request(url)
+                yield {"start_url": start, "hop": len(seen), "url": url, "attempts": log}
+                url = link_in(log[-1])
+
+        def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with connect() as request:
+                urls = (url for batch in batches for url in batch["url"].to_pylist())
+                fetched = (page for url in urls for page in pages(request, url))
+                while rows := list(itertools.islice(fetched, ANSWERS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(rows, columns)
+
+        return materialize(starts.repartition(self.max_in_flight, "url").mapInArrow(follow_chains, schema))
+
+    def _connector(self) -> Callable[[], AbstractContextManager[Callable[[str], list]]]:
+        """What tasks call to get a function from a url to its log of attempts.
+
+        It closes over plain values, so executors need not import this package.
+        """
         base_url, open_session, waits = self.base_url, self.open_session, self.policy.waits
         credentials = {
             "headers": dict(self.headers),
@@ -153,38 +207,42 @@ class HttpSource:
             time.sleep(pause)
             return log
 
-        def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @contextmanager
+        def connect() -> Iterator[Callable[[str], list]]:
             import requests as http
 
             with (open_session or http.Session)() as session:
-                for batch in batches:
-                    # Requests are tiny and answers are not, so few are held at a time.
-                    for start in range(0, len(batch), 100):
-                        chunk = batch.slice(start, 100)
-                        logs = [attempt_all(session, url) if url else [] for url in chunk["url"].to_pylist()]
-                        yield chunk.append_column("attempts", pa.array(logs, log_type))
+                yield lambda url: attempt_all(session, url)
+
+        return connect
 
-        return send_batches
+
+def _answers(logs: DataFrame) -> DataFrame:
+    answer = F.get(F.filter("attempts", lambda attempt: attempt["http_status"] == OK), 0)
+    return logs.withColumn("answer", answer).select(*logs.drop("attempts").columns, "answer.fetched_at", "answer.body")
 
 
 def fetch(source: ResponseSource, requests: DataFrame) -> DataFrame:
     """``requests`` with the ``body`` and ``fetched_at`` of their first attempt with status 200, else nulls."""
-    answer = F.get(F.filter("attempts", lambda attempt: attempt["http_status"] == OK), 0)
-    answered = source.send(requests).withColumn("answer", answer)
-    return answered.select(*requests.columns, "answer.fetched_at", "answer.body")
+    return _answers(source.send(requests))
 
 
-def fetch_json(source: ResponseSource, requests: DataFrame, schema: str) -> DataFrame:
-    """``requests`` with ``fetched_at``, the answer read as ``document``, and a ``fault`` where that is null.
+def json_answers(logs: DataFrame, schema: str) -> DataFrame:
+    """Replace ``attempts`` by ``fetched_at``, the answer read as ``document``, and a ``fault`` where that is null.
 
     The fault is "failed" for a request without an answer and "unreadable" for an answer that is not JSON
     of the ``schema``. An empty answer is no fault.
     """
-    parsed = parse_json(fetch(source, requests), "body", schema)
+    parsed = parse_json(_answers(logs), "body", schema)
     fault = F.when(F.col("body").isNull(), "failed").when(F.col("document").isNull(), "unreadable")
     return parsed.withColumn("fault", fault).drop("body")
 
 
+def fetch_json(source: ResponseSource, requests: DataFrame, schema: str) -> DataFrame:
+    """``requests`` with their ``json_answers``."""
+    return json_answers(source.send(requests), schema)
+
+
 def request_report(answers: DataFrame) -> DataFrame:
     """How each request of ``fetch_json`` for an array went: "failed", "unreadable", "empty" or "ok"."""
     records = F.array_size("document")
