@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, rows_of, run_sql
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, run_sql
 from tillhouse.plans import lake
-from tillhouse.plans.lake.databases import load_csv_folder, table_for
+from tillhouse.plans.lake.databases import load_csv_folder
 from tillhouse.plans.lake.publishing import publish, withdraw
 from tillhouse.sources import catalog
 from tillhouse.sources.database import CatalogDatabase, embedded_database
@@ -33,7 +33,8 @@ def test_withdrawing_removes_only_what_the_job_owns(spark, output, is_lasting):
     publish(spark.range(3).selectExpr("id", "2024 AS year"), workspace, "ours", "year")
     catalog.save_table(spark.range(2), workspace.table("lake", "theirs"), path=workspace.path("theirs"))
 
-    withdraw(workspace, "ours")
+    left_over = withdraw(workspace, "ours")
+    assert left_over == [workspace.path("ours"), workspace.path("ours_external")] * is_lasting
     assert rows_of(catalog.list_columns(spark, workspace.schema("lake")).select("table_name")) == [("theirs",)]
     assert not spark.catalog.tableExists("ours_cleaned")
     assert data_files(workspace.path("theirs"))
@@ -90,6 +91,7 @@ class FlakyDatabase:
 
     def __init__(self, database, refusals):
         self.database, self.refusals = database, refusals
+        self.table_names, self.read = database.table_names, database.read
 
     def append(self, rows, table):
         self.refusals -= 1
@@ -107,8 +109,22 @@ def test_a_file_gets_two_more_tries_and_is_loaded_once(spark, tmp_path):
     assert rows_of(database.read("stores")) == [("1", "Ulm")]
 
 
-def test_file_names_become_distinct_plain_table_names():
-    tables = [table_for(name) for name in ("stock_2024", "Stock_2024", "stock 2024", "x; DROP TABLE y")]
-    assert tables[0] == "stock_2024"
-    assert len(set(tables)) == 4
-    assert all(table.isidentifier() and table.islower() for table in tables)
+def test_a_table_is_renamed_only_if_its_name_is_refused_or_taken(spark, data_folder, output):
+    names = ["Regions", "2024", "Stock", "stock", "x; DROP TABLE y"]
+    data_dir = data_folder({f"datasets/{name}.csv": ["a", name] for name in names})
+    report = lake.copy_folder_to_tables(spark, data_dir, output=output)
+    assert rows_of(report) == [(name, 1, "a", 1, 0) for name in sorted(names)]
+    assert "Union" not in plan_of(report)
+
+    renamed = dict(rows_of(spark.read.parquet(f"{output}/renamed_tables")))
+    assert set(renamed) == {"stock", "x; DROP TABLE y"}
+    for name in names:
+        assert rows_of(spark.table(f"datasets.`{renamed.get(name, name)}`")) == [(name,)]
+
+
+def test_a_rerun_adds_no_copy_of_the_landing_files(spark, awkward_data, output):
+    lake.customer_lake_publish(spark, awkward_data, output=output)
+    assert not Path(output, "landing").exists()
+    for _ in range(2):
+        lake.customer_csv_to_parquet(spark, awkward_data, output=output)
+    assert len(list(Path(output, "landing").iterdir())) == 1

@@ -68,7 +68,7 @@ def test_signups_join_the_old_customers_once(spark, awkward_data, output):
 def test_maintenance_touches_only_the_listed_rows_and_leaves_no_orphans(spark, awkward_data, output):
     changes = retail.retail_maintenance_run(spark, awkward_data, output=output).collect()
     store = TableStore(spark, f"{output}/retail")
-    for name, (key, _) in MAINTAINED.items():
+    for name, key in MAINTAINED.items():
         is_listed = F.col(key).isin([change.row_id for change in changes if change.table_name == name])
         assert_same_rows(store.read(name).where(~is_listed), read_table(spark, awkward_data, name).where(~is_listed))
     for parent, key in (("retail_orders", "order_id"), ("products", "product_id")):
@@ -97,7 +97,7 @@ def test_orders_are_exported_with_nested_items_with_or_without_a_root(spark, awk
     plain = retail.delivered_orders_json(spark, awkward_data)
     assert_same_rows(retail.delivered_orders_json(spark, awkward_data, output=output, under_root=True), plain)
 
-    (root,) = [json.loads(line) for path in data_files(output) for line in path.read_bytes().splitlines()]
+    root = json.loads(b"".join(path.read_bytes() for path in sorted(data_files(output))))
     keys = ("OrderID", "OrderDate", "Status", "CustomerName")
     assert {tuple(order) for order in root["DeliveredOrders"]} == {keys, (*keys, "ItemsJSON")}
     assert all(isinstance(order.get("ItemsJSON", []), list) for order in root["DeliveredOrders"])

@@ -90,3 +90,13 @@ def test_a_caller_adds_rules_and_uses_the_band_from_sql(spark, awkward_data):
     spark.udf.register("doubled", batch_rule(doubled, "bigint"))
     bands = spark.sql("SELECT salary_band(100000), salary_band(69999.99), salary_band(NULL), doubled(4)")
     assert rows_of(bands) == [("Band A", "Band D", "Unknown", 8)]
+
+
+def test_running_ranks_compute_their_window_once_without_a_broadcast(spark, sample_data, monkeypatch):
+    expected = sales.sales_running_rank(spark, sample_data)
+    for setting, value in (("BROADCAST_BYTES", 0), ("HOT_KEY_ROWS", 2), ("ROWS_PER_SALT", 1)):
+        monkeypatch.setattr(f"tillhouse.operators.joins.{setting}", value)
+    salted = sales.sales_running_rank(spark, sample_data)
+    assert "_salt" in plan_of(salted)
+    assert plan_of(salted).count(") Window") == plan_of(expected).count(") Window")
+    assert_same_rows(salted, expected)

@@ -9,9 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of
-from tillhouse.operators.aggregates import exact_medians, greatest_per_key, listed_values
+from tillhouse.operators.aggregates import each_value, exact_medians, greatest_per_key, value_pages
 from tillhouse.operators.cleaning import drop_incomplete, imputed
-from tillhouse.operators.ordering import SHALLOW_PAGE_ROWS, page_of, top_per_group, value_ranks, with_standing
+from tillhouse.operators.ordering import (
+    SHALLOW_PAGE_ROWS,
+    page_of,
+    top_per_group,
+    value_ranks,
+    with_place_among,
+    with_standing,
+)
 from tillhouse.operators.sampling import sample_by_key
 
 
@@ -29,7 +36,8 @@ def test_standing_matches_the_sql_functions(spark, size):
 
 def test_value_ranks_leave_gaps_and_put_nulls_last(table):
     amounts = table("amount int", (5,), (5,), (None,), (-1,), (9,))
-    assert rows_of(value_ranks(amounts, "rank", "amount", descending=True)) == [(None, 5), (-1, 4), (5, 2), (9, 1)]
+    ranks = value_ranks(amounts, "rank", "amount", descending=True)
+    assert rows_of(ranks) == [(None, 5, 1), (-1, 4, 1), (5, 2, 2), (9, 1, 1)]
 
 
 @pytest.mark.parametrize("skip", [0, 20, SHALLOW_PAGE_ROWS + 5, SHALLOW_PAGE_ROWS + 98])
@@ -60,10 +68,17 @@ def test_medians_are_exact(table, size):
     assert exact_medians(rows, ["a", "b"]) == {"a": statistics.median(values), "b": None}
 
 
-def test_too_many_values_are_not_brought_to_one_machine(spark):
-    assert listed_values(spark.range(6), F.col("id") % 3, at_most=3) == [0, 1, 2]
-    with pytest.raises(ValueError, match="at most 3"):
-        listed_values(spark.range(6), "id", at_most=3)
+def test_any_number_of_values_comes_in_bounded_pages(spark):
+    pages = value_pages(spark.range(12), F.nullif(F.col("id") % 7, F.lit(0)), page_size=3)
+    assert list(pages) == [[1, 2, 3], [4, 5, 6]]
+    assert list(each_value(spark.range(10_001), "id")) == list(range(10_001))
+
+
+@pytest.mark.parametrize("step", [700, 1])
+def test_chosen_rows_get_their_places_among_all(spark, step):
+    rows = spark.range(1_500)
+    placed = with_place_among(rows.where(F.col("id") % step == 0), rows, "place", [-F.col("id")])
+    assert rows_of(placed) == [(number, 1_500 - number) for number in range(0, 1_500, step)]
 
 
 @pytest.mark.parametrize(("rule", "kept"), [("any", [1]), ("all", [1, 2, 3]), (2, [1, 2])])

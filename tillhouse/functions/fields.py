@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.quoting import quote_pattern, quote_text
+
 WHOLE_NUMBER = r"-?[0-9]+"
 NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -31,8 +33,8 @@ FORMS = {
     "boolean": TRUTH_VALUE,
 }
 
-# A comma, then a field: an optional quoted stretch, in which commas are text, and the rest up to a comma.
-_FIELD = r'(?s),((?:"(?:[^"\\]++|\\.)*+)?[^,]*+)'
+# A delimiter, then a field: an optional quoted stretch, in which delimiters are text, and the rest up to the next.
+_FIELD = r'(?s){0}((?:"(?:[^"\\]++|\\.)*+)?[^{0}]*+)'
 # The quotes around a field, or an escape inside it; only the escaped character is kept.
 _QUOTING = r'\A"|"\z|\\(["\\])'
 
@@ -61,12 +63,15 @@ def exact_day(text: str) -> Column:
     return typed(text, "date", padded=False)
 
 
-def split_line_sql(line: str) -> str:
+def split_line_sql(line: str, delimiter: str = ",") -> str:
     """The fields of a CSV line as an array, still in their quotes. An unclosed quote runs to the line's end."""
-    return (
-        f"CASE WHEN contains({line}, '\"') THEN regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1) "
-        f"ELSE split({line}, ',') END"
-    )
+    if len(delimiter) != 1 or delimiter in '"\\':
+        raise ValueError("the delimiter must be one character, and neither a quote nor a backslash")
+    pattern = quote_pattern(delimiter)
+    quoted = f"regexp_extract_all(concat({quote_text(delimiter)}, {line}), r'{_FIELD.format(pattern)}', 1)"
+    # Spark splits fastest at a pattern that is one plain character.
+    plain = f"split({line}, r'{delimiter if delimiter in ',;' else pattern}')"
+    return f"CASE WHEN contains({line}, '\"') THEN {quoted} ELSE {plain} END"
 
 
 def unquote_sql(field: str) -> str:

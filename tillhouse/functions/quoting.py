@@ -16,6 +16,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quote_pattern(text: str) -> str:
+    """A regular expression that matches just ``text``, and holds no character that SQL would have to escape."""
+    return "".join(f"\\x{{{ord(character):x}}}" for character in text)
+
+
 def named(name: str) -> Column:
     """The column called exactly ``name``; a dot in it does not reach into a struct."""
     return F.col(quote_name(name))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.checkpoints import materialize
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.quoting import as_column, named
 from tillhouse.operators.windows import SlicedWindow
 
-MAX_LISTED_VALUES = 10_000
+VALUES_PER_PAGE = 10_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -32,13 +34,31 @@ def grand(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def listed_values(rows: DataFrame, value: Column | str, *, at_most: int = MAX_LISTED_VALUES) -> list[Any]:
-    """The distinct non-null values of a column that has few, such as run days, in ascending order."""
+def with_subtotals(cells: DataFrame, levels: Sequence[Sequence[str]], *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` for each of ``levels``, the finest first, and a grand total even if there are no cells.
+
+    Each key has a flag all_KEY, which is true in the rows that are over all its values.
+    """
+    keys = levels[0]
+    flags = [(F.grouping(key) == 1).alias(f"all_{key}") for key in keys]
+    subtotals = cells.groupingSets(levels, *keys).agg(*flags, *aggregates)
+    total = cells.agg(*[F.lit(True).alias(f"all_{key}") for key in keys], *aggregates)
+    return subtotals.unionByName(total, allowMissingColumns=True)
+
+
+def value_pages(rows: DataFrame, value: Column | str, *, page_size: int = VALUES_PER_PAGE) -> Iterator[list[Any]]:
+    """The distinct non-null values of a column, such as run days or file names, ascending and a page at a time."""
     values = rows.select(as_column(value).alias("value")).where("value IS NOT NULL").distinct()
-    found = values.orderBy("value").limit(at_most + 1).collect()
-    if len(found) > at_most:
-        raise ValueError(f"expected at most {at_most} distinct values")
-    return [row.value for row in found]
+    while page := [row.value for row in values.orderBy("value").limit(page_size).collect()]:
+        yield page
+        if len(page) < page_size:
+            return
+        values = materialize(values.where(F.col("value") > F.lit(page[-1]).cast(values.schema[0].dataType)))
+
+
+def each_value(rows: DataFrame, value: Column | str) -> Iterator[Any]:
+    """The values of ``value_pages``, one by one."""
+    return itertools.chain.from_iterable(value_pages(rows, value))
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -15,6 +15,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_END_OF_TEXT = "end of the enclosed text"
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,13 +31,15 @@ def parse_json(rows: DataFrame, text: str, schema: str, name: str = "document")
     """Add the column ``name``: the JSON in ``text`` read as ``schema``, or null unless all of it is valid.
 
     On its own, ``from_json`` keeps the readable start of a cut-off document and ignores whatever follows a
-    complete one. Reading the text as one member of an envelope exposes both.
+    complete one. So the text is read as the first of exactly two entries of a map: a cut-off text swallows the
+    second, and anything after a complete one either breaks the map or adds an entry.
     """
-    envelope = F.concat(F.lit('{"content":'), F.col(text), F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"content {schema}, closed boolean, damage string", _STRICT_JSON)
-    intact = F.col("_envelope.closed") & F.col("_envelope.damage").isNull()
+    envelope = F.concat(F.lit('{"entries":{"content":'), F.col(text), F.lit(f',"{_END_OF_TEXT}":null}}}}'))
+    parsed = F.from_json(envelope, f"entries map<string, {schema}>, damage string", _STRICT_JSON)
+    entries = F.col("_envelope.entries")
+    intact = (F.map_keys(entries) == F.lit(["content", _END_OF_TEXT])) & F.col("_envelope.damage").isNull()
     opened = with_computed_once(rows, "_envelope", parsed)
-    return opened.withColumn(name, F.when(intact, F.col("_envelope.content"))).drop("_envelope")
+    return opened.withColumn(name, F.when(intact, F.get(F.map_values(entries), 0))).drop("_envelope")
 
 
 def flatten_structs(rows: DataFrame, separator: str = "_") -> DataFrame:

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.checkpoints import materialize_with
 from tillhouse.functions.numbers import whole_quotient
-from tillhouse.functions.quoting import named
+from tillhouse.functions.quoting import as_column, named
+from tillhouse.operators.aggregates import grand
 from tillhouse.operators.windows import SlicedWindow, highest_first
 
 SHALLOW_PAGE_ROWS = 1_000
@@ -21,18 +23,35 @@ def with_position(
     return SlicedWindow(rows, order_by, partition_by).with_columns(running={name: F.lit(1)})
 
 
+def with_place_among(chosen: DataFrame, rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Give a few ``chosen`` rows their place from 1 among all ``rows``, in an order that has no ties.
+
+    The rows are not sorted, only counted in the gaps between the chosen ones. If more than ``SHALLOW_PAGE_ROWS`` are
+    chosen, numbering all rows is the cheaper way to the same places.
+    """
+    key = F.struct(*[as_column(by).alias(f"_order_{place}") for place, by in enumerate(order_by)]).alias("_by")
+    chosen, count = materialize_with(chosen.select("*", key), F.count("*"))
+    if count > SHALLOW_PAGE_ROWS:
+        return chosen.join(with_position(rows.select(key), name, ["_by"]), "_by").drop("_by")
+    marks = rows.select(key, grand(chosen, F.sort_array(F.collect_list("_by"))).alias("_marks"))
+    ahead = marks.where(F.col("_by") <= F.try_element_at("_marks", F.lit(-1)))
+    gaps = ahead.select(F.get(F.filter("_marks", lambda mark: mark >= F.col("_by")), 0).alias("_by"))
+    places = gaps.groupBy("_by").count().select("_by", F.sum("count").over(Window.orderBy("_by")).alias(name))
+    return chosen.join(F.broadcast(places), "_by").drop("_by")
+
+
 def value_ranks(
     rows: DataFrame, name: str, value: str, partition_by: Sequence[str] = (), *, descending: bool = False
 ) -> DataFrame:
-    """One row per group and distinct ``value``, with the ``rank`` of its rows in the bigint column ``name``.
+    """One row per group and distinct ``value``, with the ``rank`` of its rows as ``name``, and their number as ties.
 
     Where values repeat a lot, as prices do, this table is small and the rows can look their rank up in it
     without being sorted or shuffled.
     """
-    counts = rows.groupBy(*partition_by, value).agg(F.count("*").alias("_ties"))
+    counts = rows.groupBy(*partition_by, value).agg(F.count("*").alias("ties"))
     window = SlicedWindow(counts, highest_first(value) if descending else [value], partition_by)
-    levels = window.with_columns(running={"_through": F.col("_ties")})
-    return levels.select(*partition_by, value, (F.col("_through") - F.col("_ties") + 1).alias(name))
+    levels = window.with_columns(running={"_through": F.col("ties")})
+    return levels.select(*partition_by, value, (F.col("_through") - F.col("ties") + 1).alias(name), "ties")
 
 
 def with_standing(rows: DataFrame, value: str, *, tie_break: Sequence[str], tiles: int) -> DataFrame:

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.aggregates import listed_values
+from tillhouse.operators.aggregates import each_value
 from tillhouse.operators.changes import diff_snapshots
-from tillhouse.operators.joins import null_safe_join, repeat_rows
+from tillhouse.operators.joins import many_to_many_join, repeat_rows
 from tillhouse.sources.tables import read_table
 
 COMPARED = ("customer_name", "email", "phone", "country")
@@ -24,7 +24,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts = read_table(spark, data_dir, "customer_extracts")
     snapshots = extracts.where(F.isnotnull("customer_id")).select("load_date", "customer_id", *COMPARED)
-    changes = diff_snapshots(snapshots, ["customer_id"], "load_date", listed_values(extracts, "load_date"))
+    changes = diff_snapshots(snapshots, ["customer_id"], "load_date", list(each_value(extracts, "load_date")))
     return changes.select("load_date", "customer_id", "change_type", *COMPARED)
 
 
@@ -32,7 +32,7 @@ def contact_match_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the rows of the oldest and newest extract that agree in id, email and phone, null matching null.
 
     Copies multiply. They are counted before the join and expanded after it, over many tasks, so that a
-    large group of copies does not have to be paired up inside one.
+    large group of copies does not have to be paired up inside one. Nor has a contact with many different names.
     """
     extracts = read_table(spark, data_dir, "customer_extracts")
     oldest, newest = extracts.agg(F.min("load_date"), F.max("load_date")).first()
@@ -42,6 +42,6 @@ def contact_match_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
         name = F.col("customer_name").alias(f"{side}_name")
         return rows.groupBy(*CONTACT, name).agg(F.count("*").alias(f"{side}_copies"))
 
-    matches = null_safe_join(counted(oldest, "old"), counted(newest, "new"), CONTACT)
+    matches = many_to_many_join(counted(oldest, "old"), counted(newest, "new"), CONTACT)
     pairs = (F.col("old_copies") * F.col("new_copies")).alias("pairs")
     return repeat_rows(matches.select(*CONTACT, "old_name", "new_name", pairs), "pairs")

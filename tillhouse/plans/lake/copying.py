@@ -49,7 +49,7 @@ def copy_csv_to_json(
     All fields stay text, so a bad id or date passes unchanged. The copy is the folder customer_json.
     """
     workspace = Workspace(spark, output)
-    source = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=subfolders)
+    source = unpack_folder(spark, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=subfolders)
     origin = below(CUSTOMER_FOLDER, archived_name(SOURCE_FILE))
     target = workspace.path("customer_json")
     return copy_csv_files(spark, source, target, CUSTOMER_COLUMNS, subfolders=subfolders, origin=origin)
@@ -68,7 +68,7 @@ class CopyReport:
 
 def copy_web_csv(source: ResponseSource, requests: DataFrame, target: str, columns: Sequence[str]) -> CopyReport:
     """Fetch CSV text from each url and write it to ``target`` as JSON Lines, without records of the wrong width."""
-    answers = materialize(fetch(source, requests.select("url")).select("url", "body"))
+    answers = materialize(fetch(source, requests).select("url", "body"))
     tally = Observation()
     records = parse_records(lines_of_texts(answers, "body"), text_fields(columns))
     counted = records.observe(tally, F.count("*").alias("read"), F.count(DEFECT).alias("skipped"))
@@ -89,7 +89,7 @@ def copy_skip_bad_rows(
     workspace = Workspace(spark, output)
     recording = recorded_source(spark, data_dir, "customers_csv")
     target = workspace.path("customer_exports")
-    report = copy_web_csv(source or recording, recording.requests(), target, CUSTOMER_COLUMNS)
+    report = copy_web_csv(source or recording, recording.requests("url"), target, CUSTOMER_COLUMNS)
     counts = [(report.rows_read, report.rows_copied, report.rows_skipped)]
     workspace.write_reports(
         copy_report=literal_rows(spark, counts, "rows_read bigint, rows_copied bigint, rows_skipped bigint"),

@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 import logging
-import re
-import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.fields import typed
 from tillhouse.functions.quoting import quote_name
-from tillhouse.operators.aggregates import listed_values
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.aggregates import value_pages
 from tillhouse.operators.profiling import count_missing
 from tillhouse.operators.schemas import conform
 from tillhouse.plans.lake.layouts import DATASETS_FOLDER, PRODUCT_FIELDS, PRODUCTS_FILE
@@ -28,8 +24,8 @@ from tillhouse.sources.csv_records import read_csv_file, read_header, text_field
 from tillhouse.sources.database import CatalogDatabase, Database, JdbcDatabase, embedded_database
 from tillhouse.sources.files import SOURCE_FILE, list_files
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.formats import write_files
-from tillhouse.sources.landing import unpack_folder
+from tillhouse.sources.formats import read_files, write_files
+from tillhouse.sources.landing import archived_name, unpack_folder
 from tillhouse.sources.tables import as_struct, no_rows, read_table
 from tillhouse.workspace import Workspace
 
@@ -38,7 +34,8 @@ log = logging.getLogger(__name__)
 PRODUCT_WIDTHS = {"product_name": 200, "category": 100}
 FILES_AT_A_TIME = 10
 FILE_RETRIES = 2
-LOAD_REPORT = "table_name string, column_position int, column_name string, row_count bigint, null_count bigint"
+LOAD_REPORT = """
+    table_name string, stored_as string, column_position int, column_name string, row_count bigint, null_count bigint"""
 
 
 def private_database(workspace: Workspace) -> Database:
@@ -86,7 +83,7 @@ def copy_csv_to_table(
     """
     workspace = Workspace(spark, output)
     database = _named_database(spark, database) or private_database(workspace)
-    path = f"{unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=PRODUCTS_FILE)}/{PRODUCTS_FILE}"
+    path = f"{unpack_folder(spark, data_dir, DATASETS_FOLDER, ending=PRODUCTS_FILE)}/{PRODUCTS_FILE}"
     if FileSystem(spark, path).exists(path):
         products = convert_texts(read_csv_file(spark, path), PRODUCT_FIELDS, PRODUCT_WIDTHS)
     else:
@@ -122,47 +119,79 @@ def copy_table_to_json(
 
 
 @dataclass(frozen=True)
-class LoadedFile:
-    """A CSV file's ``name`` without its ending, its ``header``, and the ``table`` that took its records."""
+class CsvFile:
+    """A CSV file's ``path``, its ``name`` without the ending, and the ``table`` that takes its records."""
 
+    path: str
     name: str
-    header: list[str | None]
     table: str
 
 
-def table_for(name: str) -> str:
-    """``name`` if any database takes it as a table name. Others are made plain, and kept apart by a checksum."""
-    if re.fullmatch(r"[a-z][a-z0-9_]*", name):
-        return name
-    return f"t_{re.sub(r'[^a-z0-9]+', '_', name.lower())}_{zlib.crc32(name.encode()):08x}"
+def csv_files(spark: SparkSession, folder: str, database: Database) -> Iterator[list[CsvFile]]:
+    """The .csv files directly in ``folder``, a page at a time.
+
+    A table is named as its file. Only if the database refuses that name, or an earlier file has it but for case,
+    is it made plain and kept apart by a checksum.
+    """
+    name = F.regexp_replace(SOURCE_FILE, r"\.csv\z", "")
+    is_first = name == F.min(name).over(Window.partitionBy(F.lower(name)))
+    plain = F.format_string("t_%.40s_%08x", F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_"), F.crc32(name))
+    table = F.when(name.rlike(rf"\A{database.table_names}\z") & is_first, name).otherwise(plain)
+    for page in value_pages(list_files(spark, folder, ending=".csv"), F.concat_ws("/", name, table)):
+        yield [CsvFile(f"{folder}/{stem}.csv", stem, table) for stem, table in (entry.split("/") for entry in page)]
 
 
-def _load_file(spark: SparkSession, folder: str, name: str, database: Database, retries: int) -> LoadedFile:
-    """Append one file to its table. An append that fails adds nothing, so the next attempt cannot double rows."""
-    path = f"{folder}/{name}.csv"
+def _load_file(spark: SparkSession, file: CsvFile, database: Database, retries: int) -> list[str | None]:
+    """Append one file to its table, and return its header. A failed append adds nothing, so a retry doubles nothing."""
     try:
-        loaded = LoadedFile(name, read_header(spark, path), table_for(name))
-        database.append(read_csv_file(spark, path, loaded.header), loaded.table)
+        header = read_header(spark, file.path)
+        database.append(read_csv_file(spark, file.path, header), file.table)
     except (Py4JJavaError, PySparkException, OSError, RuntimeError):
         if not retries:
             raise
-        log.warning("Loading %s failed; trying again", path, exc_info=True)
-        return _load_file(spark, folder, name, database, retries - 1)
-    return loaded
+        log.warning("Loading %s failed; trying again", file.path, exc_info=True)
+        return _load_file(spark, file, database, retries - 1)
+    return header
 
 
-def load_csv_folder(spark: SparkSession, folder: str, database: Database) -> list[LoadedFile]:
-    """Append each .csv file directly in ``folder`` to a table named after it.
+def for_each_file(
+    spark: SparkSession, folder: str, database: Database, load: Callable[[CsvFile], DataFrame], schema: str
+) -> DataFrame:
+    """Call ``load`` for each of the ``csv_files``, and return all its reports, which have the ``schema``, as one.
 
-    A table is made from its file's header, with text columns. Each file has columns of its own and so is a
-    Spark job of its own; ``FILES_AT_A_TIME`` run at once, and one that fails gets ``FILE_RETRIES`` more tries.
+    Each file has columns of its own and so is a Spark job of its own; ``FILES_AT_A_TIME`` run at once. The reports
+    are written to one scratch folder and read from there, so the plan does not grow with the number of files.
     """
-    files = listed_values(list_files(spark, folder, ending=".csv"), SOURCE_FILE)
+    scratch = Workspace(spark)
+    FileSystem(spark, scratch.root).make_folder(scratch.path("reports"))
 
-    def load(file_name: str) -> LoadedFile:
-        return _load_file(spark, folder, file_name.removesuffix(".csv"), database, FILE_RETRIES)
+    def load_and_report(file: CsvFile) -> None:
+        load(file).write.parquet(scratch.new_path("reports"))
 
-    return side_by_side(spark, load, files, at_most=FILES_AT_A_TIME)
+    for page in csv_files(spark, folder, database):
+        side_by_side(spark, load_and_report, page, at_most=FILES_AT_A_TIME)
+    return read_files(spark, scratch.path("reports"), schema=schema, recursiveFileLookup=True)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, database: Database) -> DataFrame:
+    """Append each .csv file directly in ``folder`` to its table, and count each column's rows and nulls.
+
+    A table is made from its file's header, with text columns. A file that fails gets ``FILE_RETRIES`` more tries.
+    ``stored_as`` differs from ``table_name`` where the table could not be named as its file.
+    """
+
+    def load(file: CsvFile) -> DataFrame:
+        header = F.lit(_load_file(spark, file, database, FILE_RETRIES)).cast("array<string>")
+        return count_missing(database.read(file.table)).select(
+            F.lit(file.name).alias("table_name"),
+            F.lit(file.table).alias("stored_as"),
+            "column_position",
+            F.element_at(header, F.col("column_position")).alias("column_name"),
+            "row_count",
+            "null_count",
+        )
+
+    return for_each_file(spark, folder, database, load, LOAD_REPORT)
 
 
 def copy_folder_to_tables(
@@ -170,19 +199,13 @@ def copy_folder_to_tables(
 ) -> DataFrame:
     """Load every CSV file of the datasets folder into its own table, and count rows and nulls per column.
 
-    The tables go to ``database``, or else to the catalog schema datasets.
+    The tables go to ``database``, or else to the catalog schema datasets. The folder renamed_tables lists any that
+    could not be named as its file.
     """
     workspace = Workspace(spark, output)
     database = _named_database(spark, database) or CatalogDatabase(spark, workspace.schema("datasets"))
-    folder = unpack_folder(workspace, data_dir, DATASETS_FOLDER, ending=".csv")
-    reports = [
-        count_missing(database.read(loaded.table)).select(
-            F.lit(unquote(loaded.name)).alias("table_name"),
-            "column_position",
-            F.element_at(F.lit(loaded.header), F.col("column_position")).alias("column_name"),
-            "row_count",
-            "null_count",
-        )
-        for loaded in load_csv_folder(spark, folder, database)
-    ]
-    return union_all([no_rows(spark, LOAD_REPORT), *reports])
+    report = load_csv_folder(spark, unpack_folder(spark, data_dir, DATASETS_FOLDER, ending=".csv"), database)
+    report = report.withColumn("table_name", archived_name("table_name"))
+    renamed = report.where("stored_as <> table_name AND column_position = 1").select("table_name", "stored_as")
+    workspace.write_reports(renamed_tables=renamed)
+    return report.drop("stored_as")

@@ -20,7 +20,8 @@ ORDER_DOCUMENT = """struct<
     total: double>"""
 
 SALES_DOCUMENTS_FOLDER = "raw/sales_json"
-# The amount and the date are read as text, so that one bad value does not condemn its whole file.
+# The amount and the date are typed later, so that one bad value does not condemn its whole file. A variant keeps
+# all the digits of a number, where reading it as text would pass it through a double.
 SALES_DOCUMENT_RECORD = (
-    "struct<SalesID: bigint, CustomerID: bigint, ProductName: string, SalesAmount: string, SalesDate: string>"
+    "struct<SalesID: bigint, CustomerID: bigint, ProductName: string, SalesAmount: variant, SalesDate: string>"
 )

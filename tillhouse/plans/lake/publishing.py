@@ -13,6 +13,7 @@ from tillhouse.functions.text import standard_name
 from tillhouse.plans.lake.layouts import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, CUSTOMER_FOLDER, SALES_FIELDS, SALES_FOLDER
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_records import OnMalformed, declare_csv_table, read_csv_folder
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.formats import write_files
 from tillhouse.sources.landing import unpack_folder
 from tillhouse.sources.tables import as_struct
@@ -59,16 +60,19 @@ def publish(rows: DataFrame, workspace: Workspace, name: str, partition_by: str)
     return published
 
 
-def withdraw(workspace: Workspace, name: str) -> None:
+def withdraw(workspace: Workspace, name: str) -> list[str]:
     """Drop the tables and the view that ``publish`` made for ``name``, and nothing else.
 
-    Their two folders go too if they lie in a scratch workspace. In a caller's output folder they stay.
+    Their two folders go too if they lie in a scratch workspace. In a caller's output folder they stay, and
+    are returned for the caller to remove.
     """
     for table in _published_names(workspace, name):
         catalog.drop(workspace.spark, table)
+    folders = [name, f"{name}_external"]
     if workspace.is_scratch:
-        workspace.remove(name)
-        workspace.remove(f"{name}_external")
+        for folder in folders:
+            workspace.remove(folder)
+    return list(filter(FileSystem(workspace.spark, workspace.root).exists, map(workspace.path, folders)))
 
 
 def publish_sales(folder: str, workspace: Workspace) -> DataFrame:
@@ -110,7 +114,7 @@ def sales_lake_publish(spark: SparkSession, data_dir: str, *, output: str | None
     field becomes null. A rerun replaces lake.sales, lake.sales_external and the folder sales.
     """
     workspace = Workspace(spark, output)
-    return publish_sales(unpack_folder(workspace, data_dir, SALES_FOLDER, ending=".csv"), workspace)
+    return publish_sales(unpack_folder(spark, data_dir, SALES_FOLDER, ending=".csv"), workspace)
 
 
 def customer_lake_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -120,7 +124,7 @@ def customer_lake_publish(spark: SparkSession, data_dir: str, *, output: str | N
     lake.customers, lake.customers_external and the folder customers; ``withdraw`` removes them.
     """
     workspace = Workspace(spark, output)
-    folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
+    folder = unpack_folder(spark, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
     return publish_customers(folder, workspace)
 
 
@@ -137,7 +141,7 @@ def customer_csv_to_parquet(
     The view lake.customer_csv_dated adds the load date; the external table lake.customer_parquet is its copy.
     """
     workspace = Workspace(spark, output)
-    folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
+    folder = unpack_folder(spark, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True, keep_in=workspace)
     lines, typed, dated, converted = (
         workspace.table(LAKE_SCHEMA, name)
         for name in ("customer_csv_lines", "customer_csv", "customer_csv_dated", "customer_parquet")

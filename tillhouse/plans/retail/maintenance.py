@@ -31,13 +31,19 @@ DELIVERIES_FOR_GOLD = 3
 REORDER_LEVEL_STEP = 5
 SHIP_AFTER = dt.timedelta(days=3)
 
-# The tables that maintenance changes: each one's key, and the column in which an update shows.
+# The keys of the tables that maintenance changes, and the columns in which its updates show.
 MAINTAINED = {
-    "employees": ("employee_id", "salary"),
-    "retail_customers": ("customer_id", "loyalty_tier"),
-    "products": ("product_id", "reorder_level"),
-    "retail_orders": ("order_id", "order_status"),
-    "order_items": ("order_item_id", "quantity"),
+    "employees": "employee_id",
+    "retail_customers": "customer_id",
+    "products": "product_id",
+    "retail_orders": "order_id",
+    "order_items": "order_item_id",
+}
+UPDATED = {
+    "employees": "salary",
+    "retail_customers": "loyalty_tier",
+    "products": "reorder_level",
+    "retail_orders": "order_status",
 }
 
 STOCK_FILE = "stock_updates.csv"
@@ -45,20 +51,23 @@ STOCK_FIELDS = "product_name string, new_stock_qty int"
 STOCK_RULES = Rules(not_null=["product_name", "new_stock_qty"], checks=["new_stock_qty >= 0"])
 
 
-def _stored(store: TableStore, data_dir: str, table: str, version: int | None = None) -> DataFrame:
-    return store.read(table, version=version) if store.has(table, version) else read_table(store.spark, data_dir, table)
+def current_table(store: TableStore, data_dir: str, table: str) -> DataFrame:
+    """A table as the store has it, or else as the source data has it."""
+    return store.read(table) if store.has(table) else read_table(store.spark, data_dir, table)
 
 
 def _is_dead_product() -> Column:
     return F.col("is_discontinued") & (F.col("stock_qty") == 0)
 
 
-def maintain(tables: Mapping[str, DataFrame], run_time: dt.datetime) -> dict[str, DataFrame]:
+def maintain(tables: Mapping[str, DataFrame], run_time: dt.datetime) -> tuple[dict[str, DataFrame], DataFrame]:
     """The next state of the maintained tables: raises, upgrades, reorder levels, shipments and purges.
 
     Cancelled orders take their items with them, and a dead product stays while an item refers to it, so
-    no item is left without its order or product.
+    no item is left without its order or product. The changed rows are returned too. They follow from the
+    conditions themselves, so no table is compared with its earlier state.
     """
+    tables = {**tables, **{table: tables[table].withColumn("_old", F.col(column)) for table, column in UPDATED.items()}}
     employees = update_matching(
         tables["employees"],
         tables["departments"].where(F.col("department_name") == RAISE_DEPARTMENT),
@@ -88,28 +97,34 @@ def maintain(tables: Mapping[str, DataFrame], run_time: dt.datetime) -> dict[str
         {"order_status": F.lit("Shipped"), "ship_date": moment(run_time)},
     )
 
-    orders, items = delete_cascade(orders, tables["order_items"], "order_id", status == "Cancelled")
+    is_cancelled, is_unused = status == "Cancelled", _is_dead_product() & ~F.col("is_ordered")
+    cancelled = orders.where(is_cancelled).select("order_id")
+    orders, items = delete_cascade(orders, tables["order_items"], "order_id", is_cancelled)
     products = flag_matches(products, items, ["product_id"], "is_ordered")
-    products = delete_where(products, _is_dead_product() & ~F.col("is_ordered")).drop("is_ordered")
-    return {
+    deleted = {
+        "products": products.where(is_unused),
+        "retail_orders": cancelled,
+        "order_items": tables["order_items"].join(cancelled, "order_id", "semi"),
+    }
+    kept = {
         "employees": employees,
         "retail_customers": customers,
-        "products": products,
+        "products": delete_where(products, is_unused).drop("is_ordered"),
         "retail_orders": orders,
         "order_items": items,
     }
+    changes = [_change_rows(table, rows, "delete", F.lit(None)) for table, rows in deleted.items()]
+    for table, column in UPDATED.items():
+        changes.append(_change_rows(table, kept[table].where(F.col(column) != F.col("_old")), "update", F.col(column)))
+    return {table: rows.drop("_old") for table, rows in kept.items()}, union_all(changes)
 
 
-def _changed_rows(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    key, column = MAINTAINED[table]
-    old, new = (rows.select(key, F.col(column).alias(name)) for rows, name in ((before, "old"), (after, "new")))
-    # The column is never null, so a null new value means that the row is gone.
-    changed = old.join(new.hint("merge"), key, "left").where("NOT old <=> new")
-    return changed.select(
+def _change_rows(table: str, rows: DataFrame, kind: str, new_value: Column) -> DataFrame:
+    return rows.select(
         F.lit(table).alias("table_name"),
-        F.col(key).alias("row_id"),
-        F.when(F.col("new").isNull(), "delete").otherwise("update").alias("change_kind"),
-        F.col("new").cast("string").alias("new_value"),
+        F.col(MAINTAINED[table]).alias("row_id"),
+        F.lit(kind).alias("change_kind"),
+        new_value.cast("string").alias("new_value"),
     )
 
 
@@ -117,11 +132,13 @@ def _commit_maintenance(store: TableStore, data_dir: str, run_time: dt.datetime)
     """Run the maintenance of ``run_time`` unless it has run, and return the version that it committed."""
     run = f"maintenance at {in_utc(run_time).isoformat()}"
     if run not in store.notes():
-        after = maintain({table: _stored(store, data_dir, table) for table in [*MAINTAINED, "departments"]}, run_time)
+        before = {table: current_table(store, data_dir, table) for table in [*MAINTAINED, "departments"]}
+        after, changes = maintain(before, run_time)
         with store.commit(**{run: store.version + 1}) as commit:
             side_by_side(store.spark, lambda table: commit.overwrite(table, after[table]), after)
             counts = sorted(commit.rows_written.items())
             commit.overwrite("closing_counts", literal_rows(store.spark, counts, "table_name string, row_count bigint"))
+            commit.overwrite("maintenance_changes", changes)
     return store.notes()[run]
 
 
@@ -135,11 +152,7 @@ def retail_maintenance_run(
     changes again but makes none. The closing row count of each table goes to the table closing_counts.
     """
     store = Workspace(spark, output).store("retail")
-    version = _commit_maintenance(store, data_dir, run_time)
-    return union_all(
-        _changed_rows(table, _stored(store, data_dir, table, version - 1), store.read(table, version=version))
-        for table in MAINTAINED
-    )
+    return store.read("maintenance_changes", version=_commit_maintenance(store, data_dir, run_time))
 
 
 def merge_stock_counts(store: TableStore, products: DataFrame, records: DataFrame) -> DataFrame:
@@ -183,5 +196,5 @@ def stock_feed_merge(spark: SparkSession, data_dir: str, *, output: str | None =
     store = Workspace(spark, output).store("retail")
     lines = landing_lines(spark, data_dir, "datasets").where(F.col("file_name") == STOCK_FILE)
     records = parse_records(lines_of_files(lines), STOCK_FIELDS)
-    merged = merge_stock_counts(store, _stored(store, data_dir, "products"), records)
+    merged = merge_stock_counts(store, current_table(store, data_dir, "products"), records)
     return merged.select("product_id", "product_name", "merge_action", "old_stock_qty", "stock_qty")

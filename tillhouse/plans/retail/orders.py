@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,14 +13,13 @@ from tillhouse.functions.text import full_name
 from tillhouse.operators.windows import SlicedWindow
 from tillhouse.plans.retail.revenue import ORDER_STATUSES, line_total, named_customers, priced_orders
 from tillhouse.sources.formats import write_files
+from tillhouse.sources.json_records import write_json_array
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
 
 # The oldest age in days that each band takes.
 AGE_BANDS = {"This Week": 7, "This Month": 30, "Last 90 Days": 90}
 
-ORDERS_PER_ROOT = 10_000
-
 
 def order_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders with the customer's name and loyalty tier, newest first."""
@@ -181,8 +179,8 @@ def delivered_orders_json(
 ) -> DataFrame:
     """Export each delivered order as a JSON document with its items nested inside, and read the export back.
 
-    ``under_root`` wraps the documents in ``{"DeliveredOrders": [...]}``. One such wrapper holds about
-    ``ORDERS_PER_ROOT`` orders, since a single one for a large export could be neither written nor read.
+    ``under_root`` wraps the documents in ``{"DeliveredOrders": [...]}``. That is one document at any size,
+    stored in part files that give it when they are concatenated in the order of their names.
     """
     delivered = read_table(spark, data_dir, "retail_orders").where(F.col("order_status") == "Delivered")
     item = F.struct(
@@ -206,9 +204,7 @@ def delivered_orders_json(
 
     path = Workspace(spark, output).path("delivered_orders")
     if under_root:
-        wrapper = F.pmod(F.xxhash64("OrderID"), F.lit(max(1, math.ceil(delivered.count() / ORDERS_PER_ROOT))))
-        wrapped = documents.groupBy(wrapper).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("DeliveredOrders"))
-        exported = write_files(wrapped.select("DeliveredOrders"), path, "json").select(F.inline("DeliveredOrders"))
+        exported = write_json_array(documents, path, "DeliveredOrders", "OrderID")
     else:
         exported = write_files(documents, path, "json")
     return exported.withColumn("ItemsJSON", F.to_json("ItemsJSON")).toDF(

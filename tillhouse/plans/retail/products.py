@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_money, less_percent, rounded_ratio
+from tillhouse.operators.aggregates import with_subtotals
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.plans.retail.revenue import line_total
@@ -70,12 +71,9 @@ def revenue_by_category_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum(less_percent(line_total(), "discount")).alias("net"))
     )
     # Subtotals are made from the exact cells, so that the items are not copied once per level.
-    levels = [["category", "order_status"], ["category"], ["order_status"], []]
-    totals = cells.groupingSets(levels, "category", "order_status").agg(
-        (F.grouping("category") == 1).alias("all_categories"),
-        (F.grouping("order_status") == 1).alias("all_statuses"),
-        as_money(F.sum("net")).alias("net_revenue"),
-    )
+    levels = [["category", "order_status"], ["category"], ["order_status"]]
+    totals = with_subtotals(cells, levels, as_money(F.sum("net")).alias("net_revenue"))
+    totals = totals.withColumnsRenamed({"all_category": "all_categories", "all_order_status": "all_statuses"})
     return totals.select(
         "all_categories",
         "all_statuses",

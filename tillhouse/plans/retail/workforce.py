@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import as_money, rounded_ratio
 from tillhouse.functions.text import full_name
+from tillhouse.operators.aggregates import with_subtotals
 from tillhouse.operators.joins import attach
 from tillhouse.operators.links import expand_hierarchy
-from tillhouse.operators.ordering import top_per_group, with_position
+from tillhouse.operators.ordering import top_per_group, with_place_among
 from tillhouse.operators.windows import SlicedWindow, highest_first
 from tillhouse.plans.retail.revenue import priced_orders
 from tillhouse.sources.csv_records import lines_of_files, parse_records
@@ -88,9 +89,9 @@ def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_earners(spark: SparkSession, data_dir: str, *, per_department: int = 2) -> DataFrame:
     """The best-paid employees of each department, with their place in the whole company."""
     employees = read_table(spark, data_dir, "employees").select("employee_id", "department_id", "salary")
-    placed = with_position(employees, "company_place", [*highest_first("salary"), "employee_id"])
-    best = top_per_group(placed, ["department_id"], ["company_place"], per_department, name="department_place")
-    return best.select(*employees.columns, "department_place", "company_place")
+    by_pay = [*highest_first("salary"), "employee_id"]
+    best = top_per_group(employees, ["department_id"], by_pay, per_department, name="department_place")
+    return with_place_among(best, employees, "company_place", by_pay)
 
 
 def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,23 +102,22 @@ def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     managers = read_table(spark, data_dir, "employees").select(
         F.col("employee_id").alias("manager_id"), full_name().alias("manager_name")
     )
-    row_kind = (
-        F.when(F.grouping("department_name") == 1, "total")
-        .when(F.grouping("manager_name") == 1, "department")
-        .otherwise("manager")
-    )
-    return (
+    cells = (
         _active_staff(spark, data_dir)
         .join(managers, "manager_id", "left")
-        .rollup("department_name", "manager_name")
-        .agg(
-            row_kind.alias("row_kind"),
-            F.count("*").alias("head_count"),
-            as_money(F.sum("salary")).alias("total_salary"),
-            _mean_salary().alias("avg_salary"),
-        )
-        .select("row_kind", "department_name", "manager_name", "head_count", "total_salary", "avg_salary")
+        .groupBy("department_name", "manager_name")
+        .agg(F.count("*").alias("heads"), F.sum("salary").alias("pay"))
+    )
+    totals = with_subtotals(
+        cells,
+        [["department_name", "manager_name"], ["department_name"]],
+        F.zeroifnull(F.sum("heads")).alias("head_count"),
+        as_money(F.sum("pay")).alias("total_salary"),
+        rounded_ratio(F.sum("pay").cast("decimal(20,2)"), F.sum("heads")).cast("decimal(10,2)").alias("avg_salary"),
     )
+    row_kind = F.when(F.col("all_department_name"), "total").when(F.col("all_manager_name"), "department")
+    figures = totals.drop("all_department_name", "all_manager_name").columns
+    return totals.select(row_kind.otherwise("manager").alias("row_kind"), *figures)
 
 
 def high_pay_departments(spark: SparkSession, data_dir: str, *, above: int = 80_000) -> DataFrame:

@@ -61,7 +61,7 @@ def sales_running_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def monthly_ranks() -> Lookup:
         ranks = value_ranks(sales.select("*", month), "monthly_rank", "sales_amount", ["month"], descending=True)
-        return Lookup(ranks, ["month", "sales_amount"], null_safe=True)
+        return Lookup(ranks, ["month", "sales_amount"], null_safe=True, rows_per_key="ties")
 
     def running_totals() -> DataFrame:
         by_customer = SlicedWindow(sales, ["sales_date"], ["customer_id"], row_id=place_in_file())

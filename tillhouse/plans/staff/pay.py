@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import exact_day
 from tillhouse.functions.numbers import nan_to_null
-from tillhouse.operators.aggregates import listed_values
+from tillhouse.operators.aggregates import each_value
 from tillhouse.operators.joins import attach
 from tillhouse.sources.tables import read_table
 
@@ -92,6 +92,6 @@ def pay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_by_hire_year(spark: SparkSession, data_dir: str, *, years: Sequence[int] | None = HIRE_YEARS) -> DataFrame:
     """Each department's total pay in one column per hire year. With ``years=None`` they are found in the data."""
     staff = _paid_staff(spark, data_dir).withColumn("hire_year", F.year(exact_day("hire_date")))
-    years = listed_values(staff, "hire_year") if years is None else list(years)
+    years = list(each_value(staff, "hire_year") if years is None else years)
     pivoted = staff.groupBy("department").pivot("hire_year", years).agg(F.sum("pay"))
     return pivoted.toDF("department", *[f"pay_{year}" for year in years])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_RUN_TIME
-from tillhouse.operators.aggregates import greatest_per_key, listed_values
+from tillhouse.operators.aggregates import each_value, greatest_per_key
 from tillhouse.operators.mutations import Assign, merge, take
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
@@ -50,7 +50,7 @@ def staff_merge_upsert(spark: SparkSession, data_dir: str, *, output: str | None
     """
     store = Workspace(spark, output).store("staff")
     feed = read_table(spark, data_dir, "staff_feed")
-    for batch_no in listed_values(feed, "batch_no"):
+    for batch_no in each_value(feed, "batch_no"):
         if batch_no > store.notes().get("batch_no", -math.inf):
             merge_staff_batch(store, feed.where(F.col("batch_no") == batch_no), batch_no)
     return store.read_or_empty("staff", feed.select(*STAFF_COLUMNS).schema)

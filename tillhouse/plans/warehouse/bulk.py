@@ -114,7 +114,7 @@ def bulk_load_csv(
     with more than ``max_rejects`` rejects is taken to be the wrong file, and loads nothing.
     """
     workspace = Workspace(spark, output)
-    folder = unpack_folder(workspace, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
+    folder = unpack_folder(spark, data_dir, CUSTOMER_FOLDER, ending=".csv", subfolders=True)
     files = load_customer_files(workspace.store("customer_files"), folder, max_rejects=max_rejects, run_time=run_time)
     path = below(CUSTOMER_FOLDER, SOURCE_FILE)
     names = archived_name(folder_of(path)).alias("folder"), archived_name(file_name_of(path)).alias("file_name")

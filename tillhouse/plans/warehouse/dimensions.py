@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.aggregates import greatest_per_key, listed_values
+from tillhouse.operators.aggregates import each_value, greatest_per_key
 from tillhouse.operators.dimensions import advance_versions, sync_dimension
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
@@ -64,7 +64,7 @@ def apply_extract_to_history(store: TableStore, extract: DataFrame, load_date: d
 
 def _catch_up(store: TableStore, extracts: DataFrame, apply: Callable[[TableStore, DataFrame, dt.date], None]) -> None:
     """Apply, oldest first, the extracts that ``store`` has not taken yet."""
-    for load_date in listed_values(extracts, "load_date"):
+    for load_date in each_value(extracts, "load_date"):
         if load_date.isoformat() > store.notes().get("load_date", ""):
             apply(store, extracts.where(F.col("load_date") == F.lit(load_date)), load_date)
 

@@ -1,9 +1,9 @@
 """Read dirty CSV into typed records without losing track of any line.
 
-The first line of a file is its header. Every later line is one record, unless it is blank. An empty or
-missing field is null, surplus fields are ignored, and a field that is not written as its type demands is
-null too. Beside the declared columns, each record has its ``raw_line`` and a ``defect``, which is null
-unless the record has the wrong number of fields or a mistyped one.
+The first line of a file is its header. Every later line is one record, unless it is empty or only spaces. An
+empty or missing field is null, surplus fields are ignored, and a field that is not written as its type
+demands is null too. Beside the declared columns, each record has its ``raw_line`` and a ``defect``, which is
+null unless the record has the wrong number of fields or a mistyped one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.functions.fields import split_line_sql, typed_sql, unquote_sql
 from tillhouse.functions.quoting import quote_name, quote_text
 from tillhouse.operators.joins import attach
 from tillhouse.sources import catalog
-from tillhouse.sources.files import scan_folder
+from tillhouse.sources.files import SOURCE_FILE, scan_folder
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.tables import as_struct
 
@@ -27,12 +27,28 @@ OnMalformed = Literal["keep", "drop", "fail"]
 
 RAW_LINE, DEFECT = "raw_line", "defect"
 
-# With a separator that is not a character of any text, Spark's CSV reader skips each file's header and
-# blank lines, splits large files over tasks, and hands every other line over whole.
-_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe"}
+# Spark's CSV source skips lines that only look blank, so lines are read as text. Each is numbered within its
+# split of the file, which tells the header from the rest and keeps a large file spread over many tasks.
+_LINE_STEPS = (
+    [
+        f"value AS {RAW_LINE}",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _order",
+    ],
+    [RAW_LINE, "_split = 0 AND row_number() OVER (PARTITION BY _file, _split ORDER BY _order) = 1 AS _is_header"],
+)
+_IS_RECORD = f"NOT _is_header AND trim({RAW_LINE}) <> ''"
 
 
-def _parsing_steps(schema: StructType, kept: Sequence[str]) -> list[list[str]]:
+def _record_lines(texts: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and raw_line of each line of a text scan that is neither a header nor only spaces."""
+    for step in _LINE_STEPS:
+        texts = texts.selectExpr(*kept, *step)
+    return texts.where(_IS_RECORD).select(RAW_LINE, *kept)
+
+
+def _parsing_steps(schema: StructType, kept: Sequence[str], delimiter: str = ",") -> list[list[str]]:
     """Four SQL select lists that split raw_line, unquote its fields, type them, and name the record's defect."""
     kept, names = [quote_name(name) for name in kept], [quote_name(name) for name in schema.names]
     texts, values = [], []
@@ -46,7 +62,7 @@ def _parsing_steps(schema: StructType, kept: Sequence[str]) -> list[list[str]]:
             defects.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN {complaint}")
     return [
         # The generator keeps later filters from splitting the line again for every field they test.
-        [*kept, f"explode(array({split_line_sql(RAW_LINE)})) AS _fields"],
+        [*kept, f"explode(array({split_line_sql(RAW_LINE, delimiter)})) AS _fields"],
         [*kept, "size(_fields) AS _width", *texts],
         ["*", *values],
         [*kept, *names, f"CASE {' '.join(defects)} END AS {DEFECT}"],
@@ -65,9 +81,11 @@ def _admission_sql(on_malformed: OnMalformed) -> str:
     return conditions[on_malformed]
 
 
-def parse_records(lines: DataFrame, schema: StructType | str, *, on_malformed: OnMalformed = "keep") -> DataFrame:
+def parse_records(
+    lines: DataFrame, schema: StructType | str, *, on_malformed: OnMalformed = "keep", delimiter: str = ","
+) -> DataFrame:
     """Add the columns of ``schema``, taken by position from the column raw_line, and defect."""
-    for step in _parsing_steps(as_struct(schema), lines.columns):
+    for step in _parsing_steps(as_struct(schema), lines.columns, delimiter):
         lines = lines.selectExpr(*step)
     return lines.where(_admission_sql(on_malformed))
 
@@ -81,14 +99,13 @@ def read_csv_folder(
     on_malformed: OnMalformed = "keep",
 ) -> DataFrame:
     """The records of the .csv files in ``folder``, each with its source_file."""
-    reader = spark.read.format("csv").schema(f"{RAW_LINE} string").options(**_WHOLE_LINES)
-    lines = scan_folder(spark, reader, folder, ending=".csv", subfolders=subfolders)
-    return parse_records(lines, schema, on_malformed=on_malformed)
+    texts = scan_folder(spark, spark.read.format("text"), folder, ending=".csv", subfolders=subfolders)
+    return parse_records(_record_lines(texts, SOURCE_FILE), schema, on_malformed=on_malformed)
 
 
-def field_list(line: str) -> Column:
+def field_list(line: str, delimiter: str = ",") -> Column:
     """The unquoted fields of the CSV line in the column ``line``, as an array."""
-    return F.expr(f"transform({split_line_sql(line)}, field -> {unquote_sql('field')})")
+    return F.expr(f"transform({split_line_sql(line, delimiter)}, field -> {unquote_sql('field')})")
 
 
 def text_fields(names: Sequence[str]) -> StructType:
@@ -96,25 +113,27 @@ def text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_header(spark: SparkSession, path: str) -> list[str | None]:
+def read_header(spark: SparkSession, path: str, delimiter: str = ",") -> list[str | None]:
     """The fields of a CSV file's first line, exactly as written."""
     start = spark.read.text(escape_glob(path)).where("_metadata.file_block_start = 0")
-    first_line = start.select(field_list("value")).first()
+    first_line = start.select(field_list("value", delimiter)).first()
     return first_line[0] if first_line else []
 
 
-def read_csv_file(spark: SparkSession, path: str, header: Sequence[str | None] | None = None) -> DataFrame:
+def read_csv_file(
+    spark: SparkSession, path: str, header: Sequence[str | None] | None = None, *, delimiter: str = ","
+) -> DataFrame:
     """The records of one CSV file, with one text column per field of its ``header``, and nothing else.
 
     A column whose heading is empty, or repeats an earlier one ignoring case, is named after its position.
     """
     names: list[str] = []
-    for position, heading in enumerate(read_header(spark, path) if header is None else header, start=1):
+    for position, heading in enumerate(read_header(spark, path, delimiter) if header is None else header, start=1):
         is_usable = heading and heading.lower() not in map(str.lower, names)
         names.append(heading if is_usable else f"_column_{position}")
-    lines = spark.read.schema(f"{RAW_LINE} string").options(**_WHOLE_LINES).csv(escape_glob(path))
+    lines = _record_lines(spark.read.text(escape_glob(path)))
     positional = [f"_field_{place}" for place in range(len(names))]
-    return parse_records(lines, text_fields(positional)).select(*positional).toDF(*names)
+    return parse_records(lines, text_fields(positional), delimiter=delimiter).select(*positional).toDF(*names)
 
 
 def declare_csv_table(
@@ -133,10 +152,11 @@ def declare_csv_table(
     malformed records vary with the columns that a reader selects.
     """
     schema = as_struct(schema)
-    options = {**_WHOLE_LINES, "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     location = escape_glob(folder)
-    catalog.declare_table(spark, lines_table, f"{RAW_LINE} string", path=location, file_format="csv", options=options)
-    query = f"SELECT {RAW_LINE} FROM {lines_table}"
+    catalog.declare_table(spark, lines_table, "value string", path=location, file_format="text", options=options)
+    placed, numbered = map(", ".join, _LINE_STEPS)
+    query = f"SELECT {RAW_LINE} FROM (SELECT {numbered} FROM (SELECT {placed} FROM {lines_table})) WHERE {_IS_RECORD}"
     for step in _parsing_steps(schema, [RAW_LINE]):
         query = f"SELECT {', '.join(step)} FROM ({query})"
     columns = ", ".join(map(quote_name, schema.names))

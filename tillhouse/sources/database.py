@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize_with
+from tillhouse.functions.quoting import quote_name
 from tillhouse.sources import catalog
 
 LOAD_ATTEMPTS = 3
 
 
 class Database(Protocol):
-    """A place whose tables the copy jobs can read and write."""
+    """A place whose tables the copy jobs can read and write. ``table_names`` is a pattern for the names it takes."""
+
+    table_names: str
 
     def read(self, table: str, *, split_by: str | None = None) -> DataFrame:
         """The committed rows of ``table``, read in parallel by ranges of the whole number ``split_by``."""
@@ -44,6 +47,7 @@ class JdbcDatabase:
     connections: int = 8
     timeout_seconds: int = 7200
     identifier_quote: str = '"'
+    table_names: str = "[A-Za-z][A-Za-z0-9_]{0,99}"
 
     def _options(self, **more: Any) -> dict[str, Any]:
         return {
@@ -128,18 +132,22 @@ class CatalogDatabase:
 
     spark: SparkSession = field(repr=False)
     schema: str
+    table_names: str = "[A-Za-z0-9_]+"
+
+    def _name(self, table: str) -> str:
+        return f"{self.schema}.{quote_name(table)}"
 
     def read(self, table: str, *, split_by: str | None = None) -> DataFrame:
         """The rows of ``table``. Its files divide the work, so ``split_by`` is not needed."""
-        return self.spark.table(f"{self.schema}.{table}")
+        return self.spark.table(self._name(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add ``rows`` to the managed table ``table``, creating it if it is absent."""
-        catalog.save_table(rows, f"{self.schema}.{table}", mode="append")
+        catalog.save_table(rows, self._name(table), mode="append")
 
     def reload(self, rows: DataFrame, table: str) -> None:
         """Overwrite the managed table ``table`` with ``rows``."""
-        catalog.save_table(rows, f"{self.schema}.{table}")
+        catalog.save_table(rows, self._name(table))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> JdbcDatabase:

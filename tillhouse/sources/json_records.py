@@ -1,21 +1,30 @@
-"""Read JSON files under a declared schema, telling valid documents from corrupt text."""
+"""Read JSON files under a declared schema, telling valid documents from corrupt text, and write large ones."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.checkpoints import materialize_with
+from tillhouse.functions.dates import EXACT_TIME_FORMATS
 from tillhouse.operators.nested import parse_json
 from tillhouse.sources.csv_records import RAW_LINE, OnMalformed
 from tillhouse.sources.files import SOURCE_FILE, scan_folder
+from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.tables import literal_rows
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str, *, on_corrupt: OnMalformed = "keep") -> DataFrame:
-    """One row per line that is not blank: source_file, raw_line and ``document``, a struct of ``schema``.
+    """One row per line that is not blank: source_file, line_order, raw_line and ``document``, a struct of ``schema``.
 
     The document of a corrupt line is null; ``on_corrupt`` keeps such a row, drops it or fails the job.
+    ``line_order`` sorts the lines of one file, but its values hold only for one reading of it.
     """
-    lines = scan_folder(spark, spark.read.format("text"), folder).select(SOURCE_FILE, F.col("value").alias(RAW_LINE))
+    order = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    texts = scan_folder(spark, spark.read.format("text"), folder)
+    lines = texts.select(SOURCE_FILE, order.alias("line_order"), F.col("value").alias(RAW_LINE))
     parsed = parse_json(lines.where(F.col(RAW_LINE).rlike(r"\S")), RAW_LINE, schema)
     is_valid = F.col("document").isNotNull()
     complaint = F.concat(F.lit("corrupt JSON in "), SOURCE_FILE, F.lit(": "), RAW_LINE)
@@ -39,3 +48,22 @@ def read_json_documents(spark: SparkSession, folder: str, record_schema: str) ->
     # Objects with commas between them read as an array once bracketed, but are no valid document.
     is_one_document = ~F.col("is_single") | (F.size("document") == 1)
     return parsed.select(SOURCE_FILE, F.when(is_one_document, F.col("document")).alias("records"))
+
+
+def write_json_array(rows: DataFrame, folder: str, root_key: str, key: str) -> DataFrame:
+    """Write ``rows`` as the one JSON document ``{root_key: [...]}``, ordered by their unique ``key``, and read it back.
+
+    The document is the folder's part files concatenated in the order of their names, so many tasks write it and
+    none holds it whole. Each row has a line of its own.
+    """
+    texts = rows.select(key, F.to_json(F.struct("*"), EXACT_TIME_FORMATS).alias("json"))
+    elements, first = materialize_with(texts, F.min(key))
+    separator = F.when(F.col(key) == F.lit(first), " ").otherwise(",")
+    lines = elements.select(F.lit(1).alias("section"), key, F.concat(separator, "json").alias("value"))
+    ends = [(0, f"{{{json.dumps(root_key)}:["), (2, "]}")]
+    document = lines.unionByName(literal_rows(rows.sparkSession, ends, "section int, value string"), True)
+    document.orderBy("section", key).select("value").write.mode("overwrite").text(folder)
+
+    written = rows.sparkSession.read.text(escape_glob(folder)).where(F.left("value", F.lit(1)).isin(" ", ","))
+    element = F.from_json(F.substr("value", F.lit(2)), rows.schema.toNullable(), EXACT_TIME_FORMATS)
+    return written.select(F.inline(F.array(element)))

@@ -10,7 +10,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -66,11 +65,17 @@ def _in_parts(lines: DataFrame, lines_per_part: int, repeat_header: bool) -> Dat
     return long_files.attach_to(blocked).select(*lines.columns, F.explode(parts).alias("part"))
 
 
-def _file_writer(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _unsafe_characters(spark: SparkSession) -> str:
+    """A pattern for what a file's name must not hold as it is. A JVM in an ASCII locale cannot open other names."""
+    is_unicode = spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+    return r"\A[._@]|[\x00-\x1f\x7f%/:\\]" + ("" if is_unicode else r"|[^\x00-\x7f]")
+
+
+def _file_writer(location: str, unsafe: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that tasks run on sorted lines. It is self-contained, so executors need not have this package."""
 
     def plain(name: str) -> str:
-        return re.sub(r"\A[._]", lambda hiding: f"%{ord(hiding[0]):X}", quote(name, safe=""))
+        return re.sub(unsafe, lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), name)
 
     def path_of(folder: str, file_name: str, part: int | None) -> str:
         steps = [plain(step) for step in [*folder.split("/"), file_name] if step]
@@ -126,22 +131,35 @@ def unpack_files(
     keys = ["folder", "file_name", "part"]
     in_order = placed.repartition(*keys).sortWithinPartitions(*keys, "line_no")
     encoded = in_order.select(*keys, F.concat("line_text", F.lit("\n")).cast("binary").alias("bytes"))
-    encoded.mapInArrow(_file_writer(location), "nothing int").write.format("noop").mode("append").save()
+    writer = _file_writer(location, _unsafe_characters(lines.sparkSession))
+    encoded.mapInArrow(writer, "nothing int").write.format("noop").mode("append").save()
 
 
 def unpack_folder(
-    workspace: Workspace,
+    spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
     *,
     ending: str = "",
     subfolders: bool = False,
     lines_per_part: int | None = LINES_PER_PART,
+    keep_in: Workspace | None = None,
 ) -> str:
-    """Unpack one folder of the landing area, or all of it, in ``workspace``. The returned path exists."""
-    root = workspace.new_path("landing")
-    lines = landing_lines(workspace.spark, data_dir, folder, subfolders=subfolders, ending=ending)
-    unpack_files(lines, root, repeat_header=ending.endswith(".csv"), lines_per_part=lines_per_part)
+    """Unpack one folder of the landing area, or all of it, in a scratch folder. The returned path exists.
+
+    Files that a lasting table reads must outlive the run, and go to the workspace ``keep_in`` instead. There they
+    lie in a folder named after a digest of their lines, so unchanged files are unpacked only once.
+    """
+    lines = landing_lines(spark, data_dir, folder, subfolders=subfolders, ending=ending)
+    if keep_in is None:
+        root = Workspace(spark).path("landing")
+    else:
+        digest = lines.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*lines.columns))))).first()[0]
+        root = keep_in.path("landing", digest)
+    files, finished = FileSystem(spark, root), f"{root}/_finished"
+    if not files.exists(finished):
+        unpack_files(lines, root, repeat_header=ending.endswith(".csv"), lines_per_part=lines_per_part)
+        files.create_text(finished, "")
     path = f"{root}/{folder}" if folder else root
-    FileSystem(workspace.spark, path).make_folder(path)
+    files.make_folder(path)
     return path
