@@ -12,9 +12,10 @@ import sys
 import threading
 import typing
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _PICKLE_REGISTRY_LOCK = threading.Lock()
@@ -44,3 +45,23 @@ def row_rule(function: Callable, result_type: str) -> Callable[..., Column]:
 def batch_rule(function: Callable, result_type: str) -> Callable[..., Column]:
     """A rule whose ``function`` takes and returns pandas Series, as its type hints say. Much the faster kind."""
     return F.pandas_udf(portable(function), result_type)
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A caller's ``function`` with its ``result_type``, in the form in which a job is handed one."""
+
+    function: Callable
+    result_type: str
+
+    def on_rows(self, *columns: Column | str) -> Column:
+        """Call the function with each row's values of ``columns``."""
+        return row_rule(self.function, self.result_type)(*columns)
+
+    def on_batches(self, *columns: Column | str) -> Column:
+        """Call the function once per task, with an iterator of Arrow arrays, or of tuples for several columns."""
+        return F.arrow_udf(portable(self.function), self.result_type, F.ArrowUDFType.SCALAR_ITER)(*columns)
+
+    def register(self, spark: SparkSession, name: str) -> None:
+        """Let the session's SQL call the function on each row by ``name``."""
+        spark.udf.register(name, row_rule(self.function, self.result_type))

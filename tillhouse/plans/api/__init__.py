@@ -7,7 +7,7 @@ from tillhouse.plans.api.countries import (
     region_summary,
 )
 from tillhouse.plans.api.listings import api_cursor_ingest, api_fetch_retry, api_paged_ingest, api_users_flatten
-from tillhouse.plans.api.syncing import api_incremental_load, api_posts_upsert
+from tillhouse.plans.api.syncing import api_incremental_load, api_posts_upsert, posts_per_user
 
 JOBS = (
     api_countries_publish,
@@ -20,4 +20,5 @@ JOBS = (
     api_fetch_retry,
     api_posts_upsert,
     api_incremental_load,
+    posts_per_user,
 )

@@ -108,3 +108,17 @@ COUNTRY_LANGUAGE_ROWS = f"""
            coalesce(record ->> '$.name.common', '') AS common_name,
            CAST(len(json_keys(record, '$.languages')) AS INTEGER) AS language_count
     FROM records"""
+
+POSTS_PER_USER = f"""
+    WITH {answers("user_posts")},
+    urls AS (
+        SELECT url, arg_min_null(feed_id, attempt) AS user_id
+        FROM api_responses WHERE endpoint = 'user_posts' GROUP BY url),
+    asked AS (
+        SELECT user_id, count(*) AS sent, count(*) - count(document) AS failed
+        FROM urls LEFT JOIN answers USING (url) GROUP BY user_id),
+    posted AS (SELECT user_id, count(*) AS posts FROM ({API_POSTS_UPSERT}) GROUP BY user_id)
+    SELECT coalesce(a.user_id, p.user_id) AS user_id, coalesce(posts, 0) AS post_count,
+           coalesce(sent, 0) AS request_count, coalesce(failed, 0) AS failed_requests,
+           CASE WHEN posts > 0 THEN 'has_posts' WHEN failed > 0 THEN 'failed' ELSE 'no_posts' END AS user_status
+    FROM asked a FULL JOIN posted p ON a.user_id IS NOT DISTINCT FROM p.user_id"""

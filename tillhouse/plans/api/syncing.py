@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.checkpoints import materialize, materialize_with
 from tillhouse.concurrency import together
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import DEFAULT_RUN_TIME, in_utc, moment
 from tillhouse.functions.fields import typed
 from tillhouse.operators.aggregates import greatest_per_key
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.mutations import upsert
-from tillhouse.plans.api.recording import COMMENT, POST, recorded_source, split_by_day
+from tillhouse.plans.api.recording import (
+    COMMENT,
+    POST,
+    recorded_attempts,
+    recorded_source,
+    replay_attempts,
+    split_by_day,
+)
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.web import RecordedSource, ResponseSource, fetch_json, request_report
+from tillhouse.sources.web import HttpSource, RecordedSource, ResponseSource, fetch_json, request_report
 from tillhouse.workspace import Workspace
 
 POSTS = "post_id bigint, user_id bigint, title string, body string, ingested_on date"
@@ -62,7 +70,7 @@ def api_posts_upsert(
     workspace = Workspace(spark, output)
     store = workspace.store("posts")
     runs = [
-        upsert_posts(store, source or traffic, traffic.requests().select("url", "feed_id"), day)
+        upsert_posts(store, source or traffic, traffic.requests("url", "feed_id"), day)
         for day, traffic in _pending_days(recorded_source(spark, data_dir, "user_posts"), store).items()
     ]
     posts = store.read_or_empty("posts", POSTS)
@@ -74,6 +82,38 @@ def api_posts_upsert(
     return posts
 
 
+def posts_per_user(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    source: ResponseSource | None = None,
+    max_in_flight: int | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Fetch and store all users' posts, and count them, telling failed requests from users without posts.
+
+    The posts go to the store user_posts, where those that later answers omit stay. A post counts for the user whom
+    it names, and a request for the one whom it first asked about. ``max_in_flight`` overrides a live source's cap.
+    """
+    store, attempts = Workspace(spark, output).store("user_posts"), recorded_attempts(spark, data_dir, "user_posts")
+    recording = replay_attempts(attempts)
+    if max_in_flight and isinstance(source, HttpSource):
+        source = dataclasses.replace(source, max_in_flight=max_in_flight)
+    outcomes = upsert_posts(store, source or recording, recording.requests("url"), in_utc(run_time).date())
+
+    askers = attempts.groupBy("url").agg(F.min_by("feed_id", "attempt").alias("user_id"))
+    requests = outcomes.join(askers, "url").select("user_id", "result")
+    events = requests.unionByName(store.read("posts").select("user_id", "post_id"), allowMissingColumns=True)
+    counts = events.groupBy("user_id").agg(
+        F.count("post_id").alias("post_count"),
+        F.count("result").alias("request_count"),
+        F.count_if(F.col("result").isin("failed", "unreadable")).alias("failed_requests"),
+    )
+    status = F.when(F.col("post_count") > 0, "has_posts").when(F.col("failed_requests") > 0, "failed")
+    return counts.withColumn("user_status", status.otherwise("no_posts"))
+
+
 def append_new_comments(
     store: TableStore, source: ResponseSource, requests: DataFrame, day: dt.date, *, since_parameter: str | None = None
 ) -> int:
@@ -121,5 +161,5 @@ def api_incremental_load(
     """
     store = Workspace(spark, output).store("comments")
     for day, traffic in _pending_days(recorded_source(spark, data_dir, "comments"), store).items():
-        append_new_comments(store, source or traffic, traffic.requests().select("url", "feed_id"), day)
+        append_new_comments(store, source or traffic, traffic.requests("url", "feed_id"), day)
     return store.read_or_empty("comments", COMMENTS)

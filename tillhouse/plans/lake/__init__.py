@@ -1,6 +1,7 @@
 """Jobs that take raw files out of the landing area: publishing them as tables, and copying them."""
 
 from tillhouse.plans.lake.consolidation import consolidated_sales
+from tillhouse.plans.lake.conversions import csv_inferred_load, dates_by_format
 from tillhouse.plans.lake.copying import copy_csv_to_json, copy_skip_bad_rows
 from tillhouse.plans.lake.databases import copy_csv_to_table, copy_folder_to_tables, copy_table_to_json
 from tillhouse.plans.lake.documents import file_inventory, json_documents_ingest, nested_orders_flatten
@@ -19,4 +20,6 @@ JOBS = (
     customer_lake_publish,
     customer_csv_to_parquet,
     consolidated_sales,
+    csv_inferred_load,
+    dates_by_format,
 )

@@ -110,3 +110,57 @@ CONSOLIDATED_SALES = f"""
     SELECT 'csv', {whole(text(1))}, {whole(text(2))}, {text(3)}, {decimal(text(4))}, {day(text(5))}, NULL FROM records
     UNION
     SELECT 'json', * EXCLUDE (file_name), NULL FROM ({JSON_DOCUMENTS_INGEST})"""
+
+
+def _moment(value: str, time_format: str) -> str:
+    """``value`` read by a format of ``strptime``, if writing that moment gives the same text again."""
+    read = f"try_strptime({value}, '{time_format}')"
+    return f"CASE WHEN year({read}) > 0 AND strftime({read}, '{time_format}') = {value} THEN {read} END"
+
+
+CSV_INFERRED_LOAD = f"""
+    WITH {csv_files("folder = 'datasets' AND file_name LIKE '%.csv'")},
+    headings AS (
+        SELECT file_name, unnest(header) AS column_name,
+               CAST(generate_subscripts(header, 1) AS INTEGER) AS column_position
+        FROM files),
+    cells AS (
+        SELECT file_name, column_position, column_name, line_no,
+               nullif(nullif(trim(fields[column_position], ' '), ''), 'NA') AS v,
+               {whole("v")} AS as_whole, {decimal("v", "DOUBLE")} AS as_number,
+               CAST(coalesce({_moment("v", "%Y-%m-%d")}, {_moment("v", "%d/%m/%Y")}) AS DATE) AS as_date,
+               {_moment("v", "%Y-%m-%d %H:%M:%S")} AS as_time,
+               CASE WHEN lower(v) IN ('true', 'false') THEN lower(v) END AS as_truth
+        FROM headings LEFT JOIN records USING (file_name))
+    SELECT file_name, column_position, column_name,
+           CASE count(v) WHEN 0 THEN 'string' WHEN count(as_whole) THEN 'bigint' WHEN count(as_number) THEN 'double'
+               WHEN count(as_date) THEN 'date' WHEN count(as_time) THEN 'timestamp'
+               WHEN count(as_truth) THEN 'boolean' ELSE 'string' END AS column_type,
+           count(line_no) AS row_count, count(line_no) - count(v) AS null_count,
+           CASE column_type WHEN 'bigint' THEN count(DISTINCT as_whole) WHEN 'double' THEN count(DISTINCT as_number)
+               WHEN 'date' THEN count(DISTINCT as_date) WHEN 'boolean' THEN count(DISTINCT as_truth)
+               ELSE count(DISTINCT v) END AS distinct_count,
+           CASE WHEN column_type IN ('bigint', 'double') THEN min(as_number) END AS min_number,
+           CASE WHEN column_type IN ('bigint', 'double') THEN max(as_number) END AS max_number,
+           CASE WHEN column_type = 'date' THEN min(as_date) END AS min_date,
+           CASE WHEN column_type = 'date' THEN max(as_date) END AS max_date
+    FROM cells GROUP BY file_name, column_position, column_name"""
+
+DATES_BY_FORMAT = f"""
+    WITH texts AS (
+        (WITH {SALES_FILES}
+         SELECT 'sales' AS source, {whole(text(1))} AS source_id, {text(5)} AS date_text FROM records)
+        UNION ALL (WITH {CUSTOMER_FILES} SELECT 'customer', {whole(text(1))}, {text(6)} FROM records)
+        UNION ALL (WITH {answers("comments")}
+         SELECT 'comments', TRY_CAST(record ->> '$.id' AS BIGINT), record ->> '$.updated_at'
+         FROM (SELECT {elements("document")} FROM answers))),
+    readings AS (
+        SELECT *, trim(date_text, ' ') AS v, {_moment("v", "%Y-%m-%d")} AS iso, {_moment("v", "%d/%m/%Y")} AS day_first,
+               {_moment("v", "%Y-%m-%d %H:%M:%S")} AS timed, {_moment("v", "%Y-%m-%dT%H:%M:%SZ")} AS utc
+        FROM texts)
+    SELECT source, source_id, date_text,
+           CASE WHEN iso IS NOT NULL THEN 'yyyy-MM-dd' WHEN day_first IS NOT NULL THEN 'dd/MM/yyyy'
+               WHEN timed IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' WHEN utc IS NOT NULL THEN 'yyyy-MM-ddTHH:mm:ssZ'
+               END AS matched_format,
+           coalesce(iso, day_first, timed, utc) AS parsed_at, CAST(day(parsed_at) AS INTEGER) AS day_of_month
+    FROM readings"""

@@ -27,6 +27,7 @@ from tillhouse.plans.retail.products import (
     revenue_by_category_status,
     top_product_per_category,
 )
+from tillhouse.plans.retail.web_orders import web_orders_append
 from tillhouse.plans.retail.workforce import (
     actuals_against_targets,
     department_monthly_trend,
@@ -48,6 +49,7 @@ JOBS = (
     validated_signup_append,
     retail_maintenance_run,
     stock_feed_merge,
+    web_orders_append,
     order_list,
     order_revenue,
     order_detail,

@@ -1,6 +1,6 @@
 """The results of the retail jobs, stated in DuckDB SQL."""
 
-from tillhouse.plans.shared_sql import csv_files, decimal, full_name, half_up, name_key, text, whole
+from tillhouse.plans.shared_sql import csv_files, decimal, elements, full_name, half_up, name_key, text, whole
 
 _LINES = """
     lines AS (
@@ -123,8 +123,7 @@ REVENUE_BY_CATEGORY_STATUS = f"""
     SELECT grouping(p.category) = 1 AS all_categories, grouping(l.order_status) = 1 AS all_statuses,
            coalesce(p.category, 'ALL CATEGORIES') AS category,
            coalesce(l.order_status, 'ALL STATUSES') AS order_status, round(sum(net), 2) AS net_revenue
-    FROM lines l JOIN products p USING (product_id) GROUP BY CUBE (p.category, l.order_status)
-    HAVING count(*) > 0"""
+    FROM lines l JOIN products p USING (product_id) GROUP BY CUBE (p.category, l.order_status)"""
 
 TOP_PRODUCT_PER_CATEGORY = """
     SELECT category, product_name, CAST(sum(quantity) AS BIGINT) AS units_sold,
@@ -172,7 +171,7 @@ PAYROLL_ROLLUP = f"""
                 ELSE 'total' END AS row_kind,
            department_name, manager_name, count(*) AS head_count, sum(salary) AS total_salary,
            {_MEAN_SALARY} AS avg_salary
-    FROM staff e GROUP BY ROLLUP (department_name, manager_name) HAVING count(*) > 0"""
+    FROM staff e GROUP BY ROLLUP (department_name, manager_name)"""
 
 HIGH_PAY_DEPARTMENTS = f"""
     SELECT department_name, count(*) AS head_count, {_MEAN_SALARY} AS avg_salary, min(salary) AS min_salary,
@@ -320,3 +319,26 @@ PRICE_DEVIATIONS = """
     SELECT i.*, p.unit_price AS list_price,
            CAST(CAST(i.unit_price - p.unit_price AS DECIMAL(24,2)) * quantity AS DECIMAL(38,2)) AS line_deviation
     FROM order_items i JOIN products p USING (product_id) WHERE i.unit_price <> p.unit_price"""
+
+WEB_ORDERS_APPEND = f"""
+    WITH documents AS (
+        SELECT CASE WHEN json_valid(line_text) THEN line_text END AS document,
+               TRY_CAST(document ->> '$.order_id' AS BIGINT) AS source_order_id,
+               TRY_CAST(document ->> '$.customer.id' AS BIGINT) AS customer_id
+        FROM landing_lines WHERE folder = 'raw/orders' AND source_order_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY source_order_id ORDER BY file_name, line_no) = 1),
+    listed AS (SELECT source_order_id, customer_id, {elements("document", "$.items[*]")} FROM documents),
+    accepted AS (
+        SELECT source_order_id, customer_id, city, record_pos, product_id, unit_price,
+               TRY_CAST(record ->> '$.qty' AS INTEGER) AS quantity
+        FROM listed JOIN retail_customers USING (customer_id)
+        LEFT JOIN products ON (record ->> '$.sku') = 'SKU-' || hex(product_id)
+        QUALIFY bool_and(product_id IS NOT NULL AND coalesce(quantity, 0) > 0) OVER (PARTITION BY source_order_id))
+    SELECT (SELECT coalesce(max(order_item_id), 0) FROM order_items)
+               + row_number() OVER (ORDER BY source_order_id, record_pos) AS order_item_id,
+           (SELECT coalesce(max(order_id), 0) FROM retail_orders)
+               + dense_rank() OVER (ORDER BY source_order_id) AS order_id,
+           source_order_id, customer_id, (SELECT min(employee_id) FROM employees) AS employee_id,
+           TIMESTAMP '2026-06-29' AS order_date, 'Pending' AS order_status, city AS shipping_city,
+           'USA' AS shipping_country, CAST(0 AS DECIMAL(5,2)) AS discount, product_id, quantity, unit_price
+    FROM accepted"""

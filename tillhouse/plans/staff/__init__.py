@@ -1,6 +1,7 @@
 """Cleaning, features, pay analysis and stored tables for the records of the payroll system."""
 
 from tillhouse.plans.staff.cleaning import dedupe_staff, department_reconciliation, impute_pay, staff_drop_and_fill
+from tillhouse.plans.staff.coverage import department_skill_coverage
 from tillhouse.plans.staff.features import (
     related_skills,
     staff_date_features,
@@ -30,4 +31,5 @@ JOBS = (
     staff_table_lifecycle,
     staff_python_rules,
     related_skills,
+    department_skill_coverage,
 )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.sources.formats import read_avro_as, write_files
+from tillhouse.functions.text import percent_decoded
+from tillhouse.sources.files import path_below
+from tillhouse.sources.formats import read_avro_as, read_merged_parquet, write_files
 from tillhouse.sources.store import TableStore
 from tillhouse.workspace import Workspace
 
@@ -50,3 +53,19 @@ def archive_as_avro(
 
     side_by_side(workspace.spark, write, deliveries)
     return read_avro_as(workspace.spark, archive, reader_schema)
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the Parquet deliveries in the subfolders of ``folder`` in place, as one table with each row's delivery.
+
+    Their columns are found in the files and match by name. One that a delivery lacks is null in its rows.
+    """
+    delivery = percent_decoded(F.substring_index(path_below(spark, folder), "/", 1))
+    return read_merged_parquet(spark, folder).select(delivery.alias("delivery"), "*")
+
+
+def archive_as_parquet(workspace: Workspace, deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Write each named delivery as Parquet with its own columns only, and read the whole archive."""
+    archive = workspace.path("staff_parquet")
+    side_by_side(workspace.spark, lambda name: write_files(deliveries[name], f"{archive}/{name}"), deliveries)
+    return read_deliveries(workspace.spark, archive)

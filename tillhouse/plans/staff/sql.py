@@ -196,3 +196,21 @@ RELATED_SKILLS = """
     FROM listed own LEFT JOIN listed other ON own.record_id = other.record_id AND own.skill <> other.skill
     WHERE own.skill = (SELECT skill FROM listed GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 1)
     GROUP BY ALL"""
+
+DEPARTMENT_SKILL_COVERAGE = """
+    WITH latest AS (
+        SELECT *, CASE WHEN isfinite(salary) THEN salary END AS pay FROM staff_feed WHERE emp_id IS NOT NULL
+        QUALIFY record_id = max(record_id) OVER (PARTITION BY emp_id)),
+    mentions AS (
+        SELECT l.department, r.record_id = l.record_id AS is_current, unnest(r.skills) AS skill
+        FROM latest l JOIN staff_feed r USING (emp_id)),
+    lists AS (
+        SELECT department, list_sort(list_distinct(list(skill) FILTER (is_current))) AS present,
+               list_sort(list_distinct(list(skill))) AS ever
+        FROM mentions GROUP BY department)
+    SELECT department_id, department_name, count(emp_id) AS headcount,
+           TRY_CAST(floor(min(pay) / 1000) AS BIGINT) AS pay_floor_k,
+           TRY_CAST(ceil(max(pay) / 1000) AS BIGINT) AS pay_ceiling_k, sqrt(avg(pow(pay - 80000, 2))) AS rms_pay_gap,
+           coalesce(any_value(present), []) AS current_skills, coalesce(any_value(ever), []) AS ever_skills
+    FROM departments LEFT JOIN latest ON department = department_name LEFT JOIN lists USING (department)
+    GROUP BY department_id, department_name"""

@@ -142,3 +142,14 @@ WAREHOUSE_NIGHTLY_RUN = f"""
     SELECT CAST(year(sales_date) AS INTEGER) AS sales_year, category, country, customer_active,
            count(*) AS sale_count, sum(sales_amount) AS revenue
     FROM facts LEFT JOIN customers USING (customer_id) GROUP BY ALL"""
+
+_WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]+"
+
+CUSTOMER_CUSTOM_RULES = f"""
+    SELECT customer_id, load_date,
+           split_part(regexp_replace(customer_name, '^{_WHITE_SPACE}|{_WHITE_SPACE}$', '', 'g'), ' ', 1)
+               || left(customer_name, 0) AS first_name,
+           customer_name || ' [' || country || '] ' || email AS contact_label,
+           CASE country WHEN 'US' THEN 'United States' WHEN 'UK' THEN 'United Kingdom' WHEN 'DE' THEN 'Germany'
+               WHEN 'FR' THEN 'France' ELSE 'Unknown' END AS country_name
+    FROM customer_extracts"""
