@@ -23,10 +23,10 @@ def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the source tables in ``data_dir``."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """Run DuckDB SQL over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -12,7 +12,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, Literal
 
 from tillhouse.jobs import AREAS, JOBS, Job
@@ -56,26 +56,28 @@ def _job_parser(job: Job) -> argparse.ArgumentParser:
     return parser
 
 
-def overview() -> str:
+def overview(areas: Sequence[types.ModuleType] = AREAS) -> str:
     """All jobs by area, each with the first line of its description."""
     lines = ["usage: tillhouse JOB DATA_DIR [options]"]
-    for area in AREAS:
+    for area in areas:
         lines += ["", inspect.getdoc(area).splitlines()[0]]
         lines += [f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in area.JOBS]
     return "\n".join(lines).replace("``", "")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, or list the jobs if they name none."""
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, areas: Sequence[types.ModuleType] = AREAS
+) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, or list those of all ``areas`` if they name none."""
     parser = argparse.ArgumentParser("tillhouse", description="Run a job. Without one, list all jobs.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("job_arguments", nargs=argparse.REMAINDER, help="see tillhouse JOB --help")
     command = parser.parse_args(arguments)
     if command.job is None:
-        print(overview())
+        print(overview(areas))
         return
 
-    job = JOBS[command.job]
+    job = jobs[command.job]
     options = vars(_job_parser(job).parse_args(command.job_arguments))
     folder, file_format = options.pop("save"), options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
