@@ -28,6 +28,9 @@ PAGES = "page_id bigint, url string, html string"
         ('<form><div class="with-sidebar"><h1>T</h1><p>story<div class="sidebar">s</div></div>', ["T", "story"]),
         ('<ul><li><a href="/">Home</a><li><a href="/b">More</a></ul><p>see <a href="/">this</a>.', ["see this."]),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table></div></p>", ["a", "b"]),
+        ("<article><h1>T</h1>a<article>a longer comment</article></article><article>teaser</article>", ["T", "a"]),
+        ("<h1>T</h1><p>the story</p><article>teaser</article><article>another</article>", ["T", "the story"]),
+        ("x<h1>T</h1><article>a<h2>Comments on b</h2><h3>3 Comments</h3>d</article>", ["T", "a", "Comments on b"]),
         ("<nav>only a menu</nav><footer>and a footer</footer>", []),
         ("<div>" * 20_000 + "deep" + "<" * 20_000 + "<a " * 20_000, ["deep" + "<" * 20_000]),
     ],
@@ -61,6 +64,13 @@ def test_unique_text_outside_the_headlines_container_goes(table):
     assert texts_of(table, [("http://a.example", html)]) == [f"T\n{prose(2)}\nend"]
 
 
+def test_a_short_article_is_not_outweighed_by_unmarked_comments(table):
+    articles = [[prose(seed, 3), prose(seed + 100, 5 + 50 * seed)] for seed in range(8)]
+    template = "<div><div><h1>{}</h1><p>{}</div><div><p>{}</div></div>"
+    pages = [("http://a.example", template.format(*blocks, prose(n + 200, 500))) for n, blocks in enumerate(articles)]
+    assert texts_of(table, pages) == list(map("\n".join, articles))
+
+
 def test_copies_and_near_copies_of_an_article_keep_it(table):
     variants = [edited(prose(1, 300), seed, 1) for seed in range(8)]
     pages = [(f"http://a.example/{number}", f"<article>{text}</article>") for number, text in enumerate(variants)]

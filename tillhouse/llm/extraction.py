@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.frames import text_function, with_fields
-from tillhouse.llm.html_blocks import page_blocks
+from tillhouse.llm.html_blocks import PageBlocks, page_blocks
 from tillhouse.llm.ragged import Ragged, offsets_of, ranges
 from tillhouse.llm.suffixes import suffix_array
 from tillhouse.llm.words import Words
@@ -29,6 +30,8 @@ SHARD_BYTES = 4 * 1024 * 1024
 _PAGE_BYTES = 8 * 1024
 # A block is boilerplate if repeated runs cover this share of its words.
 _COVERED = 0.8
+_BYLINE_WORDS = 100
+_PAGES_PER_LAYOUT = 5
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -75,6 +78,25 @@ class _RepeatedRuns:
         return self._places.sums(is_covered) >= _COVERED * self.words
 
 
+def _article_reach(distances: Ragged, unique_words: np.ndarray, layouts: np.ndarray) -> np.ndarray:
+    """For each page, how many containers up from its headline the article ends.
+
+    That is the nearest container with half of the page's unique words, or with more than a byline could have. A
+    short article is outweighed by the text around it, so it takes the reach that is usual for its layout.
+    """
+    page = distances.owners()
+    outward = np.lexsort((distances.values, page))
+    so_far = offsets_of(unique_words[outward])
+    needed = np.clip(distances.sums(unique_words) / 2, 1, _BYLINE_WORDS)
+    suffices = so_far[1:] - so_far[distances.offsets[page]] >= needed[page]
+    reach = np.full(len(distances), np.iinfo(np.int32).max)
+    np.minimum.at(reach, page[suffices], distances.values[outward][suffices])
+    alike = pd.Series(reach).groupby(layouts)
+    usual = np.ceil(alike.transform("median").where(alike.transform("size") >= _PAGES_PER_LAYOUT, reach)).to_numpy()
+    has_body = distances.sums(distances.values <= usual[page]) > 1
+    return np.where(has_body, usual, reach)
+
+
 def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: Repeats) -> pa.Array:
     """The main text of each of one host's pages."""
     lists, distances = pages["texts"].combine_chunks(), Ragged.from_arrow(pages["distances"])
@@ -84,14 +106,7 @@ def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: R
     runs = _RepeatedRuns(blocks, page, versions, run_words)
     is_common, is_everywhere = runs.covered_blocks(on_page), runs.covered_blocks(in_article)
 
-    # An undeclared article is the nearest container of the headline that holds half of the unique words.
-    unique = runs.words * ~is_common
-    outward = np.lexsort((distances.values, page))
-    so_far = offsets_of(unique[outward])
-    has_half = 2 * (so_far[1:] - so_far[distances.offsets[page]]) >= np.maximum(distances.sums(unique), 1)[page]
-    reach = np.full(len(pages), np.iinfo(np.int32).max)
-    np.minimum.at(reach, page[has_half], distances.values[outward][has_half])
-    is_inside = distances.values <= reach[page]
+    is_inside = distances.values <= _article_reach(distances, runs.words * ~is_common, pages["layout"].to_numpy())[page]
 
     is_declared = pages["is_article"].to_numpy()
     has_article = is_declared | (distances.sums(~is_inside) > 0)
@@ -129,13 +144,13 @@ def extract_main_text(
     sharded = large_hosts.attach_to(pages).withColumn("shard", F.pmod(identity, F.coalesce("shards", F.lit(1))))
 
     def parse(batch: pa.Array) -> dict:
-        return dict(zip(("texts", "distances", "is_article"), zip(*map(page_blocks, batch.to_pylist()))))
+        return dict(zip(PageBlocks._fields, zip(*map(page_blocks, batch.to_pylist()))))
 
     def extract(shard: pa.Table) -> pa.Table:
         return shard.select(["id", "url"]).append_column("text", _main_texts(shard, run_words, on_page, in_article))
 
-    blocks = text_function(parse, "texts array<string>, distances array<int>, is_article boolean")("html")
-    parsed = with_fields(sharded, blocks).drop("html", "shards")
+    blocks = text_function(parse, "texts array<string>, distances array<int>, is_article boolean, layout bigint")
+    parsed = with_fields(sharded, blocks("html")).drop("html", "shards")
     schema = pages.select("id", "url", F.col("html").alias("text")).schema.toNullable()
     texts = parsed.groupBy("host", "shard").applyInArrow(extract, schema)
     return texts.select(F.col("id").alias(id_column), "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -40,18 +41,24 @@ _FURNITURE_WORDS = frozenset(
     side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# The heading over readers' comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments|responses|kommentare|commentaires|comentarios)\W*\d*\W*|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 class PageBlocks(NamedTuple):
     """A page's blocks in order, and whether its markup declares them to be the article.
 
     A block's ``distance`` is how many containers up from the headline one must go to include it. All distances are
-    0 in a declared article and on a page without a headline.
+    0 in a declared article and on a page without a headline. ``layout`` is a hash of the tags around the headline.
     """
 
     texts: list[str]
     distances: list[int]
     is_article: bool
+    layout: int
 
 
 class _Element:
@@ -63,6 +70,8 @@ class _Element:
         self.container = self if tag in _CONTAINERS else parent.container
         self.outer_container = parent and parent.container
         self.zones = parent.zones if parent else frozenset()
+        self.article = parent and parent.article
+        self.layout = zlib.crc32(tag.encode(), parent.layout if parent else 0)
         # The innermost element around this one that only its name or being a form marks as furniture.
         self.suspect = self.outer_suspect = parent and parent.suspect
         self.length, self.holds = 0, set()
@@ -75,8 +84,8 @@ class _Element:
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if tag in _FURNITURE or role in _FURNITURE_ROLES or is_hidden or _INVISIBLE.search(attributes.get("style", "")):
             self.zones |= {"furniture"}
-        elif tag == "article" or attributes.get("itemprop") == "articleBody":
-            self.zones |= {"article"}
+        elif tag == "article" or (attributes.get("itemprop") == "articleBody" and not self.article):
+            self.zones, self.article = self.zones | {"article"}, self
         elif tag in ("main", "h1") or role == "main":
             self.zones |= {"h1" if tag == "h1" else "main"}
         elif tag == "a" and "href" in attributes:
@@ -161,10 +170,7 @@ def _is_menu(pieces: list[tuple[str, _Element]]) -> bool:
     return share > 0.5
 
 
-def _distances(elements: list[_Element]) -> list[int]:
-    headline = next((element for element in elements if "h1" in element.zones), None)
-    if headline is None:
-        return [0] * len(elements)
+def _distances(elements: list[_Element], headline: _Element) -> list[int]:
     known, container = {}, headline.container
     while container:
         known[container] = len(known)
@@ -178,11 +184,25 @@ def _distances(elements: list[_Element]) -> list[int]:
     return [known[element.container] for element in elements]
 
 
-def page_blocks(page: str) -> PageBlocks:
-    """The blocks that may be a page's main text, with references decoded and white space reduced to single spaces.
+def _declared_places(blocks: list[tuple[str, _Element]]) -> list[int]:
+    """The blocks of the article element that has the headline or else the most text; failing that, of the main one.
 
-    If the page has text in an article element, only that counts; failing that, only text in its main element.
+    Other article elements are teasers or comments. So are all of them if the headline has more text outside them.
     """
+    lengths, headed = Counter(), set()
+    for text, element in blocks:
+        lengths[element.article] += len(text)
+        if "h1" in element.zones:
+            headed.add(element.article)
+    article = max(filter(None, lengths), key=lambda each: (each in headed, lengths[each]), default=None)
+    if article and not (headed == {None} and len(lengths) > 2 and lengths[None] > lengths[article]):
+        return [place for place, (_, element) in enumerate(blocks) if element.article is article]
+    outside = [place for place, (_, element) in enumerate(blocks) if not element.article]
+    return [place for place in outside if "main" in blocks[place][1].zones] or outside
+
+
+def page_blocks(page: str) -> PageBlocks:
+    """The blocks that may be a page's main text, with references decoded and white space reduced to single spaces."""
     runs = _runs(page)
     acquitted, blocks = _acquitted(runs), []
     for run in runs:
@@ -191,13 +211,19 @@ def page_blocks(page: str) -> PageBlocks:
         if visible and not _is_menu(visible):
             blocks.append((" ".join("".join(text for text, _ in pieces).split()), visible[0][1]))
 
-    for zone in ("article", "main"):
-        if places := [place for place, (_, element) in enumerate(blocks) if zone in element.zones]:
-            # A headline may stand just before the element that it heads.
-            has_headline = any("h1" in blocks[place][1].zones for place in places)
-            if not has_headline and places[0] and "h1" in blocks[places[0] - 1][1].zones:
-                places.insert(0, places[0] - 1)
-            blocks = [blocks[place] for place in places]
-            if zone == "article":
-                return PageBlocks([text for text, _ in blocks], [0] * len(blocks), True)
-    return PageBlocks([text for text, _ in blocks], _distances([element for _, element in blocks]), False)
+    places = _declared_places(blocks)
+    is_article = bool(places and blocks[places[0]][1].article)
+    # A headline may stand just before the element that it heads.
+    candidates = places + [place - 1 for place in places[:1] if place]
+    top = next((place for place in candidates if "h1" in blocks[place][1].zones), None)
+    kept = []
+    for place in sorted({*places, top} - {None}):
+        text, element = blocks[place]
+        is_heading = element.block.tag in ("h2", "h3", "h4", "h5", "h6")
+        if is_heading and kept and place > (top or 0) and len(text) < 40 and _COMMENTS_HEADING.fullmatch(text):
+            break
+        kept.append((text, element))
+    texts, elements = [text for text, _ in kept], [element for _, element in kept]
+    if is_article or top is None:
+        return PageBlocks(texts, [0] * len(texts), is_article, 0)
+    return PageBlocks(texts, _distances(elements, blocks[top][1]), False, blocks[top][1].layout)
