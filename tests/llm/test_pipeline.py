@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import edited, prose
-from tests.support import arrow_table, rows_of
-from tillhouse.llm import jobs
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
+from tillhouse.llm import jobs, sql
+from tillhouse.llm.__main__ import main
 
 CLEAN, JUNK, TOXIC, COPIES, LEAKS = range(100), range(100, 130), range(130, 160), range(160, 170), range(170, 175)
 
@@ -82,3 +83,21 @@ def test_the_classifiers_are_right_on_held_out_labels(spark, job, is_right, accu
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     judged = job(spark, data_dir).join(jobs.read_corpus(spark, data_dir, "labels").where(jobs.is_held_out()), "doc_id")
     assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy
+
+
+def test_near_copy_groups_match_their_statement(spark, sample_data):
+    expected = run_sql(sql.NEAR_COPY_GROUPS, sample_data, jobs.SCHEMAS)
+    assert_same_rows(jobs.group_near_copies(spark, sample_data), expected)
+
+
+def test_license_phrases_match_their_statement(spark, sample_data):
+    found = jobs.scan_licenses(spark, sample_data).drop("labels", "score")
+    assert_same_rows(found, run_sql(sql.LICENSE_PHRASES, sample_data, jobs.SCHEMAS))
+
+
+def test_the_command_line_lists_and_explains_every_job(capsys):
+    main([])
+    assert {job.__name__ for job in jobs.JOBS} <= set(capsys.readouterr().out.split())
+    with pytest.raises(SystemExit):
+        main(["pack_token_ids", "--help"])
+    assert "--sequence-length" in capsys.readouterr().out

@@ -151,7 +151,7 @@ def with_neighbours(
     """
     digits = named(fingerprint_column)
     prints = rows.select(digits.alias("fingerprint"), named(id_column).alias("id")).where("fingerprint IS NOT NULL")
-    prints = store(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    prints = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     prints, count = store_with(prints.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
     pairs = store(close_pairs(prints, count, bits=bits, radius=radius, bucket_rows=bucket_rows).drop("distance"))
 
