@@ -84,7 +84,7 @@ def test_the_lexicon_is_learnt_without_the_words_of_shared_passages(table):
     copies = [(1000 + seed, f"{edited(text(0), seed, 1)} the innocent bystander", 1) for seed in range(30)]
     docs = table(f"{DOCS}, toxic int", *[(seed, text(seed), int(seed % 5 == 0)) for seed in range(600)], *copies)
     model = fit_toxicity(labelled_sample(docs, docs.where("doc_id >= 300"), "toxic"))
-    assert {term.text for term in model.lexicon.terms if not term.is_stem and term.weight > 0.99} == set(INSULTS)
+    assert {term.text for term in model.lexicon.terms if term.weight > 0.999} == set(INSULTS)
     assert "innocent" not in {term.text for term in model.lexicon.terms}
     assert_same_rows(drop_toxic(docs.where("doc_id < 300"), model), docs.where("doc_id < 300 AND toxic = 0"))
 

@@ -160,7 +160,8 @@ def _learn_lexicon(examples: DataFrame, seed_terms: list[Term], max_terms: int)
     """The words and stems that toxic examples use and clean ones do not, weighted by how sure that is.
 
     A term's toxic uses count only if they differ in both document and setting, so that the words of a passage
-    that toxic documents happen to share do not become terms.
+    that toxic documents happen to share do not become terms. A stem counts only where such words part ways, so that
+    one word does not condemn all that start like it.
     """
     uses = _word_uses(examples)
     totals = dict(uses.groupBy(F.col("label") > 0).count().collect())
@@ -173,19 +174,21 @@ def _learn_lexicon(examples: DataFrame, seed_terms: list[Term], max_terms: int)
     clean = clean_forms.groupBy("text", "is_stem").agg(F.sum("clean").alias("clean"))
     toxic = (
         uses.where("label > 0")
-        .select("draw", "setting", _forms(F.col("word")))
+        .select("draw", "setting", "word", _forms(F.col("word")))
         .where("text IS NOT NULL")
+        .withColumn("sequel", F.ascii(F.substr("word", F.length("text") + 1)))
         .groupBy("text", "is_stem", "draw")
-        .agg(F.min("setting").alias("setting"))
+        .agg(F.min("setting").alias("setting"), F.min("sequel").alias("low"), F.max("sequel").alias("high"))
         .groupBy("text", "is_stem")
-        .agg(F.count_distinct("setting").alias("toxic"))
+        .agg(F.count_distinct("setting").alias("toxic"), (F.min("low") < F.max("high")).alias("branches"))
+        .where("toxic > 1 AND (branches OR NOT is_stem)")
     )
     log_odds = (
         F.col("toxic") * math.log(_TERM_PRECISION / base_rate)
         + F.zeroifnull("clean") * math.log((1 - _TERM_PRECISION) / (1 - base_rate))
         - math.log(_WORDS_PER_TERM)
     )
-    ranked = toxic.where("toxic > 1").join(clean, ["text", "is_stem"], "left").withColumn("log_odds", log_odds)
+    ranked = toxic.join(clean, ["text", "is_stem"], "left").withColumn("log_odds", log_odds)
     best = ranked.where("log_odds > 0").orderBy(F.desc("log_odds"), "text", "is_stem").limit(max_terms)
     terms = seed_terms + [Term(row.text, float(sigmoid(row.log_odds)), row.is_stem) for row in best.collect()]
 
