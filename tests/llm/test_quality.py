@@ -69,6 +69,8 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(table, graded):
     assert labelled_sample(graded, graded, "quality", max_examples=7).count() == 7
     small = labelled_sample(graded, graded, "quality", max_bytes=2000)
     assert 0 < small.agg(F.sum(F.octet_length("text"))).first()[0] <= 2000
+    giants = graded.withColumn("text", F.when(graded.doc_id > 2, F.repeat("text", 10)).otherwise(graded.text))
+    assert labelled_sample(giants, graded, "quality", max_bytes=2000).count() == 3
     docs = table(DOCS, (1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"))
     labels = table(LABELS, (1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1))
     assert rows_of(labelled_sample(docs, labels, "quality").drop("draw")) == [(0, ""), (1, "b")]

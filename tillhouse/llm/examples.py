@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,9 @@ def labelled_sample(
 ) -> DataFrame:
     """At most ``max_examples`` whole documents of ``max_bytes`` in all, as ``draw``, ``label`` and ``text``.
 
-    They are drawn in the order of a hash of their ids, so the sample is the same on every run. Null ids and null
-    labels are left out, and a null text is empty. An id counts once, with its greatest label and greatest text.
+    They are drawn in the order of a hash of their ids, so the sample is the same on every run, and one that no
+    longer fits is passed over. Null ids and null labels are left out, and a null text is empty. An id counts once,
+    with its greatest label and greatest text.
     """
     known = labels.select(named(id_column).alias("id"), named(label_column).cast("int").alias("label")).dropna()
     drawn = known.groupBy("id").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("id"))
@@ -35,7 +34,10 @@ def labelled_sample(
     joined = texts.join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "id")
     sample = store(joined.groupBy("draw", "label").agg(F.max(text_of("text")).alias("text")))
 
-    sizes = sorted(sample.select("draw", F.octet_length("text")).collect())
-    totals = itertools.accumulate(size for _, size in sizes)
-    beyond = [draw for (draw, _), total in zip(sizes, totals) if total > max_bytes]
-    return sample.where(F.col("draw") < beyond[0]) if beyond else sample
+    room, passed_over = max_bytes, []
+    for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
+        if size <= room:
+            room -= size
+        else:
+            passed_over.append(str(draw))
+    return sample.where(f"draw NOT IN ({', '.join(passed_over)})") if passed_over else sample
