@@ -22,7 +22,15 @@ COUNTRIES = [
     {},
 ]
 
-FILES = {"datasets/sales_targets.csv": ["email,year,amount", "a@x,2025,5", "a@x,2025,7", "a@x,2025,x", "D@x,2026,9"]}
+EDITS = [{"id": 2, "updated_at": "2026-01-02T00:00:00Z"}, {"id": 1, "updated_at": "2026-01-02T00:00:01Z"}]
+
+FILES = {
+    "datasets/sales_targets.csv": ["email,year,amount", "a@x,2025,5", "a@x,2025,7", "a@x,2025,x", "D@x,2026,9"],
+    "datasets/stock_updates.csv": ["name,count", "pen ,7", "PEN,-1", "Nothing,3"],
+    "raw/sales/a.csv": ["id", "8,1,x,1.005,2023-12-31", "8,1,x,oops,2025-01-01", "9,1, y ,2,31/12/2024"],
+    "signups/a.csv": ["email,first_name,last_name,city", "n@c,N,n,Ulm"],
+    "signups/b.csv": ["email,first_name,last_name,city,country", "m@c,M,m,Ulm,DE", "A@C ,O,o,Ulm,DE"],
+}
 
 TABLES = {
     "departments": """
@@ -38,10 +46,10 @@ TABLES = {
         4 | Di  | D | d@x | 80000    | 2 | 4    | true
         5 | Ed  | E | e@x | 80000    | 2 | 4    | true""",
     "retail_customers": """
-        customer_id | first_name | last_name | country | loyalty_tier
-        1 | Al | x | US  | Gold
-        2 | Bi | y | USA | Bronze
-        3 | Ce | z | DE  | Silver""",
+        customer_id | first_name | last_name | email | country | loyalty_tier | is_active
+        1 | Al | x | a@c | US  | Gold   | false
+        2 | Bi | y | b@c | USA | Bronze | true
+        3 | Ce | z | c@c | DE  | Silver | null""",
     "products": """
         product_id | product_name | category | unit_price | stock_qty | reorder_level | is_discontinued
         1 | Pen | Office | 1 | 5 | 5 | false
@@ -74,17 +82,17 @@ TABLES = {
         3    | null | ink | 10   | 2025-01-31 | 2025-02-01 00:00:00
         null | -1   | PEN | 775  | null       | 2026-02-01 00:00:00""",
     "customer_extracts": """
-        load_date | customer_id | customer_name | email
-        2026-06-01 | 1    | a  | e
-        2026-06-01 | 1    | b  | e
-        2026-06-01 | 2    | c  | null
-        2026-06-01 | null | n  | null
-        2026-06-08 | 1    | b  | e
-        2026-06-08 | 7    | g  |
-        2026-06-15 | 1    | b  | null
-        2026-06-15 | 2    | c2 | null
-        2026-06-15 | 2    | c2 | null
-        2026-06-15 | null | m  | null""",
+        load_date | load_batch_id | customer_id | customer_name | email | created_at
+        2026-06-01 | 1 | 1    | a  | e    | 2020-01-01
+        2026-06-01 | 1 | 1    | b  | e    | 2020-01-02
+        2026-06-01 | 1 | 2    | c  | null | null
+        2026-06-01 | 1 | null | n  | null | null
+        2026-06-08 | 2 | 1    | b  | e    | null
+        2026-06-08 | 2 | 7    | g  |      | null
+        2026-06-15 | 3 | 1    | b  | null | null
+        2026-06-15 | 3 | 2    | c2 | null | null
+        2026-06-15 | 3 | 2    | c2 | null | null
+        2026-06-15 | 3 | null | m  | null | null""",
     "order_changes": """
         order_id | customer_id | total_amount | order_status | change_type | commit_version | commit_ts
         1 | 1 | 10   | COMPLETED | insert           | 0  | 2026-06-01 00:00:00
@@ -94,17 +102,30 @@ TABLES = {
         2 | 1 | 20   | COMPLETED | delete           | 20 | 2026-06-15 12:00:00
         3 | 2 | 30   | completed | insert           | 25 | 2026-06-25 00:00:00""",
     "staff_feed": """
-        record_id | emp_id | full_name | department | city | salary | bonus_pct | hire_date | skills
-        1 | 7      | ann  lee | Marketing | Ulm  | 10  | 1    | 2020-08-31 | ["b", null, "a"]
-        2 | 7      | ann  lee | Marketing | null | 10  | nan  | 2021-02-30 | ["b", "c"]
-        3 | 123456 | Bo       | Marketing | null | 41  | 2    | 2020-01-01 | []
-        4 | null   | null     | Sales     | null | nan | null | null       | null""",
+        record_id | batch_no | emp_id | full_name | department | city | salary | bonus_pct | hire_date | skills
+        1 | 0 | 7      | ann  lee | Marketing | Ulm  | 10  | 1    | 2020-08-31 | ["b", null, "a"]
+        2 | 1 | 7      | ann  lee | Marketing | null | 10  | nan  | 2021-02-30 | ["b", "c"]
+        3 | 1 | 123456 | Bo       | Marketing | null | 41  | 2    | 2020-01-01 | []
+        4 | 1 | null   | null     | Sales     | null | nan | null | null       | null""",
     "api_responses": f"""
-        url | attempt | endpoint | http_status | body
-        /a | 1 | countries | 500 | [{{}}]
-        /a | 2 | countries | 200 | {json.dumps(COUNTRIES)}
-        /b | 4 | countries | 200 | [{{}}]
-        /c | 1 | countries | 200 | [{{}},""",
+        url | attempt | endpoint | feed_id | page_no | fetched_at | http_status | body
+        /a | 1 | countries  | null | null | 2026-06-01 | 500 | [{{}}]
+        /a | 2 | countries  | null | null | 2026-06-01 | 200 | {json.dumps(COUNTRIES)}
+        /b | 4 | countries  | null | null | 2026-06-01 | 200 | [{{}}]
+        /c | 1 | countries  | null | null | 2026-06-01 | 200 | [{{}},
+        /d | 1 | comments   | 1    | null | 2026-06-01 | 200 | {json.dumps(EDITS[:1])}
+        /e | 1 | comments   | 1    | null | 2026-06-02 | 200 | {json.dumps(EDITS)}"""
+    """
+        /f | 1 | users      | null | null | 2026-06-01 | 200 | [{"id": 1, "address": {"zipcode": "007"}}, {}]
+        /g | 1 | posts      | 1    | 1    | 2026-06-01 | 200 | [{"id": 1}, {"id": 1}]
+        /h | 1 | posts      | 1    | 2    | 2026-06-01 | 200 | []
+        /i | 1 | posts      | 1    | 3    | 2026-06-01 | 200 | [{"id": 9}]
+        /j | 1 | posts      | 2    | 1    | 2026-06-01 | 200 | [{"id": 2}]
+        /k | 1 | todos      | 1    | 1    | 2026-06-01 | 200 | {"next": "/l"}
+        /l | 1 | todos      | null | null | 2026-06-01 | 200 | {"results": [{"id": 5}], "next": "/k"}
+        /m | 1 | todos      | 2    | 1    | 2026-06-01 | 200 | {"results": [{"id": 6}], "next": "/gone"}
+        /n | 1 | user_posts | 1    | null | 2026-06-01 | 200 | [{"id": 1, "title": "a"}, {"id": 2, "title": "b"}]
+        /o | 1 | user_posts | 1    | null | 2026-06-02 | 200 | [{"id": 1}]""",
 }
 
 RESULTS = {
@@ -275,7 +296,7 @@ RESULTS = {
         3    | null | Unknown
         null | null | Unknown""",
     "latest_sales_page": "place | sales_id \n 1 | 3 \n 2 | 2 \n 3 | 1 \n 4 | 1 \n 5 | 3 \n 6 | null",
-    "consolidated_sales": "sales_id | sales_amount \n 1 | 10 \n 2 | null \n 3 | -5 \n 3 | 10 \n null | 775",
+    "consolidated_sales": "sales_id \n 1 \n 2 \n 3 \n 3 \n 8 \n 8 \n 9 \n null",
     "stream_sales_upsert": "sales_id | sales_amount \n 1 | 10 \n 2 | null \n 3 | -5",
     "duplicate_keys": "sales_id | duplicate_count | distinct_rows \n 1 | 2 | 1 \n 3 | 2 | 2",
     "distribution_skew": "bucket_no | percent_of_total \n 1 | 66.67 \n 59 | 16.67 \n null | 16.67",
@@ -393,6 +414,71 @@ RESULTS = {
     "region_summary": "region | country_count | total_population_m | avg_area_km2 \n R | 2 | 1.3 | 3 \n | 1 | 0 | 0",
     "most_populous_countries": "place | common_name | population_text | capital \n 1 | A | 1,250,000 | X",
     "country_language_rows": "language_code | language_name | language_count \n b | Bb | 2 \n a | null | 2",
+    "api_users_flatten": "record_pos | user_id | zipcode \n 0 | 1 | 007 \n 1 | null | null",
+    "api_paged_ingest": "feed_id | page_no | record_pos | post_id \n 1 | 1 | 0 | 1 \n 1 | 1 | 1 | 1",
+    "api_cursor_ingest": "start_url | hop | todo_id \n /k | 2 | 5",
+    "api_posts_upsert": "post_id | title | ingested_on \n 1 | null | 2026-06-02 \n 2 | b | 2026-06-01",
+    "api_incremental_load": "comment_id | ingested_on \n 2 | 2026-06-01 \n 1 | 2026-06-02",
+    "api_fetch_retry": "url | outcome | attempts | wait_seconds \n /a | ok | 2 | 2 \n /b | exhausted | 3 | 6"
+    + "".join(f"\n /{letter} | ok | 1 | 0" for letter in "cdefghijklmno"),
+    "sales_lake_publish": "product_name | sales_amount | sales_year \n X | 1.01 | 2023 \n Y | 2 | null",
+    "file_statistics": """
+        row_count | null_dates | min_date | max_date | min_amount | matching_rows | can_skip
+        3 | 1 | 2023-12-31 | 2025-01-01 | 1.01 | 0 | false""",
+    "sales_serving_table": "sales_month | total_sales | total_revenue | avg_sales_amount \n 1 | 5 | 25 | 6.25",
+    "recent_sales": "sales_id | sales_amount \n 1 | 10 \n 1 | 10 \n 2 | null \n 3 | -5",
+    "customer_sales_totals": """
+        customer_id | sale_count | total_amount | avg_amount | active_days
+        1    | 4 | 15  | 5   | 3
+        null | 1 | 10  | 10  | 1
+        -1   | 1 | 775 | 775 | 0""",
+    "customer_warehouse_load": "total_records | unique_customers | null_emails" + "\n 3 | 2 | 3" * 4,
+    "bulk_load_parquet": "range_no | records_loaded | latest_date \n 1 | 1 | 2020-01-01 \n 2 | 1 | 2020-01-02",
+    "post_load_quality_suite": """
+        load_date | null_ids | duplicated_ids | span_days | invalid_emails | uniqueness_pct | completeness_pct
+        2026-06-01 | 1 | 1 | 1    | 2 | 50  | 50
+        2026-06-08 | 0 | 0 | null | 2 | 100 | 0
+        2026-06-15 | 1 | 1 | null | 0 | 50  | 0""",
+    "staged_fact_load": "sales_id | product_id | range_no \n 1 | 1 | 4 \n 1 | 1 | 4 \n 2 | 1 | 5",
+    "incremental_fact_load": "sales_id | loaded_on" + "".join(f"\n {number} | 2026-06-29" for number in (1, 1, 2, 3)),
+    "warehouse_nightly_run": "category | customer_active | sale_count | revenue \n Office | true | 3 | 20",
+    "medallion_silver": "order_id | customer_name | total_amount \n 1 | Bi y | null \n 3 | Bi y | 30",
+    "medallion_gold": "customer_id | total_orders | total_revenue | avg_order_value \n 2 | 1 | null | null",
+    "alter_customer_table": "customer_id | loyalty_tier | is_active \n 2 | null | true \n 3 | null | null",
+    "validated_signup_append": """
+        file_name | country | loyalty_tier | is_valid | inserted | customer_id
+        a.csv | USA | Bronze | true  | true  | 4
+        b.csv | DE  | Bronze | true  | false | null
+        b.csv | DE  | Bronze | false | false | null""",
+    "stock_feed_merge": """
+        product_id | merge_action | old_stock_qty | stock_qty
+        1 | updated | 5 | 7
+        2 | updated | 0 | 7
+        3 | kept    | 9 | 9
+        4 | kept    | 1 | 1
+        5 | deleted | 0 | null""",
+    "colocated_order_tables": """
+        order_id | item_count | units | gross_revenue
+        10 | 1 | 1 | 0.05
+        11 | 1 | 1 | 0.05
+        12 | 1 | 1 | 2
+        13 | 2 | 2 | 2
+        14 | 1 | 5 | 2
+        15 | 0 | 0 | 0""",
+    "employee_quarter_grid": "employee_id | quarter_label | order_count"
+    + "".join(
+        f"\n {employee} | Q{quarter} | {count}"
+        for employee, counts in enumerate(["0102", "1000", "0000", "0200", "0000"], start=1)
+        for quarter, count in enumerate(counts, start=1)
+    ),
+    "staff_merge_upsert": "emp_id | hire_date \n 7 | 2020-08-31 \n 123456 | 2020-01-01",
+    "staff_pay_rules": """
+        salary_band | pay_level | net_salary | profile
+        Band D  | Junior | 7.8   | ann  lee [Marketing] $10
+        Band D  | Junior | 7.8   | ann  lee [Marketing] $10
+        Band D  | Junior | 31.98 | Bo [Marketing] $41
+        Unknown | Junior | null  | null""",
+    "related_skills": "skill | related_skill | record_count \n b | a | 1 \n b | c | 1",
 }
 
 # What the reports with a grand total must say when no row qualifies.
