@@ -26,8 +26,8 @@ from tillhouse.operators.joins import Lookup
 
 RUN_WORDS = 8
 SHARD_BYTES = 4 * 1024 * 1024
-# A page counts as at least this large, which bounds the number of pages in a shard.
-_PAGE_BYTES = 8 * 1024
+# A page counts as between these sizes, so that a shard has neither too many pages nor too few to compare.
+_SMALL_PAGE_BYTES, _LARGE_PAGE_BYTES = 8 * 1024, 128 * 1024
 # A block is boilerplate if repeated runs cover this share of its words.
 _COVERED = 0.8
 _BYLINE_WORDS = 100
@@ -139,7 +139,8 @@ def extract_main_text(
     identity = F.xxhash64("id", "url", "html")
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     pages = pages.withColumn("host", F.coalesce(host, F.concat(F.lit("/"), identity.cast("string"))))
-    shards = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_PAGE_BYTES))) / shard_bytes)
+    size = F.least(F.greatest(F.octet_length("html"), F.lit(_SMALL_PAGE_BYTES)), F.lit(_LARGE_PAGE_BYTES))
+    shards = F.ceil(F.sum(size) / shard_bytes)
     large_hosts = Lookup(pages.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), ["host"])
     sharded = large_hosts.attach_to(pages).withColumn("shard", F.pmod(identity, F.coalesce("shards", F.lit(1))))
 
