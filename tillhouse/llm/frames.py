@@ -16,11 +16,15 @@ from tillhouse.checkpoints import materialize, materialize_with
 from tillhouse.functions.quoting import named
 from tillhouse.llm.ragged import spans
 from tillhouse.operators.joins import Lookup
+from tillhouse.sources.formats import write_files
 from tillhouse.sources.tables import as_struct
+from tillhouse.workspace import Workspace
 
 BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes gain nothing from a dictionary, and small row groups let many tasks read one file.
+_SCRATCH_PARQUET = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 1024 * 1024}
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -110,10 +114,26 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and free the disk that the shuffles before them took."""
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        # Spark reads the setting when a DataFrame is made, not when it is run.
+        return materialize(rows.select("*"))
 
 
 def store_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Store ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
     with _releasing_shuffles(rows.sparkSession):
         return materialize_with(rows, measure)
+
+
+@contextlib.contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new folder in the shared one, and remove it when the block ends.
+
+    This is for large steps: a checkpoint stays on disk until a garbage collection finds it unused.
+    """
+    scratch = Workspace(rows.sparkSession)
+    try:
+        with _releasing_shuffles(rows.sparkSession):
+            written = write_files(rows, scratch.path("rows"), **_SCRATCH_PARQUET)
+        yield written
+    finally:
+        scratch.clean_up()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.components import connected_components, with_group_minima
-from tillhouse.llm.frames import row_key, store, text_function, unused_name
+from tillhouse.llm.frames import row_key, store, stored_briefly, text_function, unused_name
 from tillhouse.llm.voronoi import TASK_LOAD, voronoi_join
 from tillhouse.llm.words import shingle_counts
 from tillhouse.operators.joins import Lookup, attach
@@ -66,33 +66,37 @@ def _screen(texts: DataFrame, similarity: Fraction, shingle_words: int) -> DataF
         "size bigint, digest binary, sample array<bigint>, allowance bigint",
         max_bytes=_SLICE_BYTES,
     )
-    sketches = texts.select("key", sketch("text").alias("sketch")).select("key", "sketch.*")
-    sketches = store(sketches.withColumn("node", F.monotonically_increasing_id()))
-    holders = sketches.select("node", F.explode("sample").alias("shingle")).groupBy("shingle")
-    sole_holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    own = sole_holders.groupBy("node").agg(F.count("*").alias("own"))
+    described = texts.select("key", sketch("text").alias("sketch")).select("key", "sketch.*")
     may_link = (F.col("size") > 0) & (F.zeroifnull("own") <= F.col("allowance"))
-    joined = sketches.drop("sample").join(own.hint("merge"), "node", "left")
-    return store(joined.select("key", "node", "size", "digest", may_link.alias("may_link")))
+    with stored_briefly(described.withColumn("node", F.monotonically_increasing_id())) as sketches:
+        holders = sketches.select("node", F.explode("sample").alias("shingle")).groupBy("shingle")
+        sole_holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+        own = sole_holders.groupBy("node").agg(F.count("*").alias("own"))
+        joined = sketches.join(own.hint("merge"), "node", "left")
+        return store(joined.select("key", "node", "size", "digest", may_link.alias("may_link")))
 
 
-def _shared_shingles(texts: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
-    """For the ``node`` of each class of equal sets, the ``elements`` that another class has too, rarest first."""
+def _least_overlap(similarity: Fraction) -> Column:
+    return F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
+
+
+def _shared_shingles(texts: DataFrame, classes: DataFrame, similarity: Fraction, shingle_words: int) -> DataFrame:
+    """The classes of equal sets that share enough with others for a link, with those ``elements``, rarest first."""
     shingles = text_function(
         lambda batch: {"hashes": shingle_counts(batch, shingle_words)[0].to_arrow()},
         "hashes array<bigint>",
         max_bytes=_SLICE_BYTES,
     )
     chosen = Lookup(classes.select("key", "node"), ["key"], is_stored=True).attach_to(texts, "inner")
-    sets = store(chosen.select("node", shingles("text")["hashes"].alias("hashes")).dropDuplicates(["node"]))
-    postings = sets.select("node", F.explode("hashes").alias("shingle"))
-    shared = store(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-    return postings.join(shared.hint("merge"), "shingle").groupBy("node").agg(rarest_first.alias("elements"))
-
-
-def _least_overlap(similarity: Fraction) -> Column:
-    return F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
+    hashed = chosen.select("node", shingles("text")["hashes"].alias("hashes")).dropDuplicates(["node"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("elements")
+    with stored_briefly(hashed) as sets:
+        postings = sets.select("node", F.explode("hashes").alias("shingle"))
+        counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
+        with stored_briefly(counts.where("holders > 1")) as shared:
+            ranked = postings.join(shared.hint("merge"), "shingle").groupBy("node").agg(rarest_first)
+            sized = ranked.join(classes.select("node", "size", "weight").hint("merge"), "node")
+            return store(sized.where(F.size("elements") >= _least_overlap(similarity)))
 
 
 def _twins(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -134,9 +138,7 @@ def _link(texts: DataFrame, threshold: float, shingle_words: int, task_load: int
             F.count("*").alias("weight"),
         )
     )
-    sizes = classes.select("node", "size", "weight")
-    sets = _shared_shingles(texts, classes, shingle_words).join(sizes.hint("merge"), "node")
-    sets = store(sets.where(F.size("elements") >= _least_overlap(similarity)))
+    sets = _shared_shingles(texts, classes, similarity, shingle_words)
     twins = _twins(sets, similarity)
     proxies = twins.where("node = proxy").select("node", F.col("proxy_weight").alias("weight"))
     members = _in_neighbourhoods(sets.drop("weight"), similarity).join(proxies.hint("merge"), "node")
