@@ -59,8 +59,8 @@ class Rule:
         return row_rule(self.function, self.result_type)(*columns)
 
     def on_batches(self, *columns: Column | str) -> Column:
-        """Call the function once per task, with an iterator of Arrow arrays, or of tuples for several columns."""
-        return F.arrow_udf(portable(self.function), self.result_type, F.ArrowUDFType.SCALAR_ITER)(*columns)
+        """Call the function with Arrow arrays, or once per task with an iterator of them, as its type hints say."""
+        return F.arrow_udf(portable(self.function), self.result_type)(*columns)
 
     def register(self, spark: SparkSession, name: str) -> None:
         """Let the session's SQL call the function on each row by ``name``."""
