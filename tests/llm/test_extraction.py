@@ -31,6 +31,7 @@ PAGES = "page_id bigint, url string, html string"
         ("<article><h1>T</h1>a<article>a longer comment</article></article><article>teaser</article>", ["T", "a"]),
         ("<h1>T</h1><p>the story</p><article>teaser</article><article>another</article>", ["T", "the story"]),
         ("x<h1>T</h1><article>a<h2>Comments on b</h2><h3>3 Comments</h3>d</article>", ["T", "a", "Comments on b"]),
+        ('<div class="x3ad7f css-ad1234">a</div><div id="ad2">x</div>&#' + "9" * 5_000 + ";", ["a", "\ufffd"]),
         ("<nav>only a menu</nav><footer>and a footer</footer>", []),
         ("<div>" * 20_000 + "deep" + "<" * 20_000 + "<a " * 20_000, ["deep" + "<" * 20_000]),
     ],
@@ -71,6 +72,19 @@ def test_a_short_article_is_not_outweighed_by_unmarked_comments(table):
     assert texts_of(table, pages) == list(map("\n".join, articles))
 
 
+def test_further_sections_of_the_same_class_belong_to_the_article(table):
+    sections = f"<div class=s><h1>T</h1><p>{prose(1, 200)}</div><div class=s><div>{prose(2)}</div></div>"
+    html = f"<div>{sections}<div class=t>{prose(3)}</div></div>"
+    assert texts_of(table, [("http://a.example", html)]) == [f"T\n{prose(1, 200)}\n{prose(2)}"]
+
+
+def test_a_small_box_goes_with_the_boilerplate_that_heads_it(table):
+    template = "<h1>{}</h1><div><p>Teilen<p>{}<section><h4>Anzeige</h4><div>{}</div></section><p>{}</div>"
+    blocks = [[prose(4 * seed + place, 20) for place in range(4)] for seed in range(5)]
+    found = texts_of(table, [("http://a.example", template.format(*own)) for own in blocks])
+    assert found == ["\n".join([title, start, end]) for title, start, _, end in blocks]
+
+
 def test_copies_and_near_copies_of_an_article_keep_it(table):
     variants = [edited(prose(1, 300), seed, 1) for seed in range(8)]
     pages = [(f"http://a.example/{number}", f"<article>{text}</article>") for number, text in enumerate(variants)]

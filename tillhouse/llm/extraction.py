@@ -97,6 +97,15 @@ def _article_reach(distances: Ragged, unique_words: np.ndarray, layouts: np.ndar
     return np.where(has_body, usual, reach)
 
 
+def _in_headed_boxes(box_sizes: Ragged, is_boilerplate: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which blocks stand in a box that boilerplate heads, such as "Sponsored", and that has under half of the rest."""
+    unique_words, starts = words * ~is_boilerplate, np.flatnonzero(is_boilerplate)
+    so_far, sizes = offsets_of(unique_words), box_sizes.values[starts]
+    is_minor = 2 * (so_far[starts + sizes] - so_far[starts]) < box_sizes.sums(unique_words)[box_sizes.owners()[starts]]
+    edges = [np.bincount(at[is_minor], minlength=len(words) + 1) for at in (starts, starts + sizes)]
+    return np.cumsum(edges[0] - edges[1])[:-1] > 0
+
+
 def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: Repeats) -> pa.Array:
     """The main text of each of one host's pages."""
     lists, distances = pages["texts"].combine_chunks(), Ragged.from_arrow(pages["distances"])
@@ -113,6 +122,7 @@ def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: R
     is_boilerplate = np.where(has_article[page], is_everywhere, is_common)
     # A declared article that is nearly all repeated is one of many near copies, and not boilerplate.
     is_copy = is_declared & (distances.sums(runs.words * is_boilerplate) >= _COVERED * distances.sums(runs.words))
+    is_boilerplate |= _in_headed_boxes(Ragged.from_arrow(pages["box_sizes"]), is_boilerplate, runs.words * is_inside)
     kept = Ragged(np.arange(len(blocks)), distances.offsets).where(is_inside & (~is_boilerplate | is_copy[page]))
     return pc.binary_join(pa.ListArray.from_arrays(kept.offsets.astype(np.int32), blocks.take(kept.values)), "\n")
 
@@ -150,8 +160,8 @@ def extract_main_text(
     def extract(shard: pa.Table) -> pa.Table:
         return shard.select(["id", "url"]).append_column("text", _main_texts(shard, run_words, on_page, in_article))
 
-    blocks = text_function(parse, "texts array<string>, distances array<int>, is_article boolean, layout bigint")
-    parsed = with_fields(sharded, blocks("html")).drop("html", "shards")
+    fields = "texts array<string>, distances array<int>, box_sizes array<int>, is_article boolean, layout bigint"
+    parsed = with_fields(sharded, text_function(parse, fields)("html")).drop("html", "shards")
     schema = pages.select("id", "url", F.col("html").alias("text")).schema.toNullable()
     texts = parsed.groupBy("host", "shard").applyInArrow(extract, schema)
     return texts.select(F.col("id").alias(id_column), "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import html
+import math
 import re
 import zlib
 from collections import Counter
@@ -18,7 +20,10 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+# Generated names such as "x3ad7f" hold words only by chance.
+_GENERATED_NAME = re.compile(r"(?<![a-z0-9])[a-z]*+(?:[0-9]++[a-z]|[0-9]{3})[a-z0-9]*+", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by kind: without content, ending a block, able to hold an article, and ended by the next of their kind.
@@ -53,10 +58,12 @@ class PageBlocks(NamedTuple):
 
     A block's ``distance`` is how many containers up from the headline one must go to include it. All distances are
     0 in a declared article and on a page without a headline. ``layout`` is a hash of the tags around the headline.
+    A block that opens a box has as its ``box_size`` the number of blocks in that box, and any other has 1.
     """
 
     texts: list[str]
     distances: list[int]
+    box_sizes: list[int]
     is_article: bool
     layout: int
 
@@ -64,8 +71,10 @@ class PageBlocks(NamedTuple):
 class _Element:
     """An element, with what it inherits from those around it."""
 
-    def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag = tag
+    def __init__(self, tag: str, attributes: str, parent: _Element | None, first_run: int):
+        self.tag, self.style = tag, ""
+        self.first_run, self.end_run = first_run, math.inf
+        self.box = self if tag in _CONTAINERS or tag == "section" else parent.box
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _CONTAINERS else parent.container
         self.outer_container = parent and parent.container
@@ -80,7 +89,8 @@ class _Element:
 
     def _classify(self, attributes: dict[str, str]) -> None:
         tag, role = self.tag, attributes.get("role", "").lower()
-        words = {word.lower() for name in ("class", "id") for word in _NAME_PART.findall(attributes.get(name, ""))}
+        self.style = attributes.get("class", "")
+        words = set(map(str.lower, _NAME_PART.findall(_GENERATED_NAME.sub("", f"{self.style} {attributes.get('id')}"))))
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if tag in _FURNITURE or role in _FURNITURE_ROLES or is_hidden or _INVISIBLE.search(attributes.get("style", "")):
             self.zones |= {"furniture"}
@@ -96,14 +106,23 @@ class _Element:
             self.suspect = self
 
 
+class _Block(NamedTuple):
+    """A visible block, with the element in which it starts and its number among the page's runs."""
+
+    text: str
+    element: _Element
+    run: int
+
+
 def _runs(page: str) -> list[list[tuple[str, _Element]]]:
     """For each block, its pieces of text with the elements that they stand in. End tags may be missing or stray."""
-    root = _Element("body", "", None)
+    root = _Element("body", "", None, 0)
     path, open_tags, blocks, position = [root], Counter(), [[]], 0
 
     def close(element: _Element) -> None:
         while True:
             open_tags[path[-1].tag] -= 1
+            path[-1].end_run = len(blocks) - 1
             if path.pop() is element:
                 return
 
@@ -123,7 +142,7 @@ def _runs(page: str) -> list[list[tuple[str, _Element]]]:
         elif tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             while tag in _BLOCKS and (path[-1].block.tag == "p" or path[-1].block.tag in _SIBLINGS.get(tag, ())):
                 close(path[-1].block)
-            path.append(_Element(tag, attributes, path[-1]))
+            path.append(_Element(tag, attributes, path[-1], len(blocks) - 1))
             open_tags[tag] += 1
     blocks[-1].append((page[position:], path[-1]))
     return [[piece for piece in block if "furniture" not in piece[1].zones] for block in blocks]
@@ -171,59 +190,77 @@ def _is_menu(pieces: list[tuple[str, _Element]]) -> bool:
 
 
 def _distances(elements: list[_Element], headline: _Element) -> list[int]:
-    known, container = {}, headline.container
-    while container:
-        known[container] = len(known)
-        container = container.outer_container
+    around = [headline.container]
+    while around[-1].outer_container:
+        around.append(around[-1].outer_container)
+    known = {container: distance for distance, container in enumerate(around)}
+    # A neighbour of the same class as a container of the headline is a further section of the article.
+    sections = {(each.outer_container, each.style): known[each] for each in around if each.style}
     for element in elements:
         chain, container = [], element.container
-        while container not in known:
+        while container not in known and (container.outer_container, container.style) not in sections:
             chain.append(container)
             container = container.outer_container
-        known.update(dict.fromkeys(chain, known[container]))
+        distance = known.get(container, sections.get((container.outer_container, container.style)))
+        known.update(dict.fromkeys([*chain, container], distance))
     return [known[element.container] for element in elements]
 
 
-def _declared_places(blocks: list[tuple[str, _Element]]) -> list[int]:
+def _box_sizes(blocks: list[_Block]) -> list[int]:
+    runs, sizes = [block.run for block in blocks], []
+    for place, box in enumerate(block.element.box for block in blocks):
+        first, stop = bisect.bisect_left(runs, box.first_run), bisect.bisect_left(runs, box.end_run)
+        sizes.append(max(stop - first, 1) if first == place else 1)
+    return sizes
+
+
+def _declared_places(blocks: list[_Block]) -> list[int]:
     """The blocks of the article element that has the headline or else the most text; failing that, of the main one.
 
     Other article elements are teasers or comments. So are all of them if the headline has more text outside them.
     """
     lengths, headed = Counter(), set()
-    for text, element in blocks:
+    for text, element, _ in blocks:
         lengths[element.article] += len(text)
         if "h1" in element.zones:
             headed.add(element.article)
     article = max(filter(None, lengths), key=lambda each: (each in headed, lengths[each]), default=None)
     if article and not (headed == {None} and len(lengths) > 2 and lengths[None] > lengths[article]):
-        return [place for place, (_, element) in enumerate(blocks) if element.article is article]
-    outside = [place for place, (_, element) in enumerate(blocks) if not element.article]
-    return [place for place in outside if "main" in blocks[place][1].zones] or outside
+        return [place for place, block in enumerate(blocks) if block.element.article is article]
+    outside = [place for place, block in enumerate(blocks) if not block.element.article]
+    return [place for place in outside if "main" in blocks[place].element.zones] or outside
+
+
+def _decoded(text: str) -> str:
+    """``text`` without character references. A number too long for Python to read names no character either."""
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+
+
+def _opens_comments(block: _Block) -> bool:
+    is_heading = block.element.block.tag in ("h2", "h3", "h4", "h5", "h6")
+    return is_heading and len(block.text) < 40 and bool(_COMMENTS_HEADING.fullmatch(block.text))
 
 
 def page_blocks(page: str) -> PageBlocks:
     """The blocks that may be a page's main text, with references decoded and white space reduced to single spaces."""
     runs = _runs(page)
     acquitted, blocks = _acquitted(runs), []
-    for run in runs:
-        pieces = [(html.unescape(text), element) for text, element in run if element.suspect in acquitted]
+    for number, run in enumerate(runs):
+        pieces = [(_decoded(text), element) for text, element in run if element.suspect in acquitted]
         visible = [piece for piece in pieces if piece[0].strip()]
         if visible and not _is_menu(visible):
-            blocks.append((" ".join("".join(text for text, _ in pieces).split()), visible[0][1]))
+            blocks.append(_Block(" ".join("".join(text for text, _ in pieces).split()), visible[0][1], number))
 
     places = _declared_places(blocks)
-    is_article = bool(places and blocks[places[0]][1].article)
+    is_article = bool(places and blocks[places[0]].element.article)
     # A headline may stand just before the element that it heads.
     candidates = places + [place - 1 for place in places[:1] if place]
-    top = next((place for place in candidates if "h1" in blocks[place][1].zones), None)
-    kept = []
-    for place in sorted({*places, top} - {None}):
-        text, element = blocks[place]
-        is_heading = element.block.tag in ("h2", "h3", "h4", "h5", "h6")
-        if is_heading and kept and place > (top or 0) and len(text) < 40 and _COMMENTS_HEADING.fullmatch(text):
-            break
-        kept.append((text, element))
-    texts, elements = [text for text, _ in kept], [element for _, element in kept]
+    top = next((place for place in candidates if "h1" in blocks[place].element.zones), None)
+    end = next((place for place in places[1:] if place > (top or 0) and _opens_comments(blocks[place])), len(blocks))
+    kept = [blocks[place] for place in sorted({*places, top} - {None}) if place < end]
     if is_article or top is None:
-        return PageBlocks(texts, [0] * len(texts), is_article, 0)
-    return PageBlocks(texts, _distances(elements, blocks[top][1]), False, blocks[top][1].layout)
+        distances, layout = [0] * len(kept), 0
+    else:
+        headline = blocks[top].element
+        distances, layout = _distances([block.element for block in kept], headline), headline.layout
+    return PageBlocks([block.text for block in kept], distances, _box_sizes(kept), is_article, layout)
