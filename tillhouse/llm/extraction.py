@@ -146,13 +146,12 @@ def extract_main_text(
     compared with no other. Repeated rows stay, and count as one page. Other columns are ignored.
     """
     pages = pages.select(named(id_column).alias("id"), "url", "html")
-    identity = F.xxhash64("id", "url", "html")
+    pages, identity = pages.withColumn("identity", F.xxhash64(*pages.columns)), F.col("identity")
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     pages = pages.withColumn("host", F.coalesce(host, F.concat(F.lit("/"), identity.cast("string"))))
     size = F.least(F.greatest(F.octet_length("html"), F.lit(_SMALL_PAGE_BYTES)), F.lit(_LARGE_PAGE_BYTES))
     shards = F.ceil(F.sum(size) / shard_bytes)
     large_hosts = Lookup(pages.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), ["host"])
-    sharded = large_hosts.attach_to(pages).withColumn("shard", F.pmod(identity, F.coalesce("shards", F.lit(1))))
 
     def parse(batch: pa.Array) -> dict:
         return dict(zip(PageBlocks._fields, zip(*map(page_blocks, batch.to_pylist()))))
@@ -161,7 +160,8 @@ def extract_main_text(
         return shard.select(["id", "url"]).append_column("text", _main_texts(shard, run_words, on_page, in_article))
 
     fields = "texts array<string>, distances array<int>, box_sizes array<int>, is_article boolean, layout bigint"
-    parsed = with_fields(sharded, text_function(parse, fields)("html")).drop("html", "shards")
+    parsed = with_fields(pages, text_function(parse, fields)("html")).drop("html")
+    sharded = large_hosts.attach_to(parsed).withColumn("shard", F.pmod(identity, F.coalesce("shards", F.lit(1))))
     schema = pages.select("id", "url", F.col("html").alias("text")).schema.toNullable()
-    texts = parsed.groupBy("host", "shard").applyInArrow(extract, schema)
+    texts = sharded.groupBy("host", "shard").applyInArrow(extract, schema)
     return texts.select(F.col("id").alias(id_column), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
