@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import pickle
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,13 @@ def test_any_ids_decode_as_in_the_library(lists):
     assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
 
 
+@pytest.mark.parametrize("protocol", [4, 5])
+def test_a_model_survives_pickling(protocol):
+    model, library = both_models()
+    copy = pickle.loads(pickle.dumps(model, protocol))
+    assert copy.encode(pa.array(["Grüße aus Ulm"])).values.tolist() == library.encode("Grüße aus Ulm")
+
+
 def test_odd_documents(odd_docs, no_docs):
     model, library = both_models()
     encoded = with_piece_ids(odd_docs, model)

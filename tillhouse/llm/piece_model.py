@@ -150,8 +150,13 @@ class PieceModel:
         self._searched_ids = np.array([ids[piece] for piece in sorted(ids)], np.int32)
         self._lengths = np.ones(len(self._scores), np.int32)
         self._lengths[self._searched_ids] = letters.lengths
-        self._keys = np.zeros((len(ids), self._depth), ">u2")
-        self._keys[letters.owners(), ranges(0, letters.lengths)] = np.searchsorted(self._alphabet, letters.values) + 2
+        keys = np.zeros((len(ids), self._depth), np.uint16)
+        keys[letters.owners(), ranges(0, letters.lengths)] = np.searchsorted(self._alphabet, letters.values) + 2
+        # Big-endian symbols sort as their bytes do. A piece's suffixes lie between its two ways of being padded.
+        self._lowest, self._highest = (
+            np.where(keys == 0, padding, keys).astype(">u2").view(f"S{2 * self._depth}").ravel()
+            for padding in (0, 0xFFFF)
+        )
 
         # A text can be cut between two characters whose touching bytes stand together in no piece.
         self._may_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
@@ -218,11 +223,10 @@ class PieceModel:
     def _edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of every occurrence of a piece, and of an unknown edge for each character that is none."""
         order, _ = suffix_array(symbols, self._depth)
-        as_text, padded = f"S{2 * self._depth}", np.pad(symbols, (0, self._depth)).astype(">u2")
-        suffixes = np.ndarray(len(symbols), as_text, padded, strides=(2,))[order]
-        highest = np.where(self._keys == 0, 0xFFFF, self._keys).astype(">u2")
-        first = np.searchsorted(suffixes, self._keys.view(as_text).ravel(), "left")
-        counts = np.searchsorted(suffixes, highest.view(as_text).ravel(), "right") - first
+        padded = np.pad(symbols, (0, self._depth)).astype(">u2")
+        suffixes = np.ndarray(len(symbols), self._lowest.dtype, padded, strides=(2,))[order]
+        first = np.searchsorted(suffixes, self._lowest, "left")
+        counts = np.searchsorted(suffixes, self._highest, "right") - first
         starts, ids = order.astype(np.int32)[ranges(first, counts)], np.repeat(self._searched_ids, counts)
 
         is_unknown = symbols > 0
