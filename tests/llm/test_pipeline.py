@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,3 +103,13 @@ def test_the_command_line_lists_and_explains_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["pack_token_ids", "--help"])
     assert "--sequence-length" in capsys.readouterr().out
+
+
+def test_the_examples_in_the_guide_run(spark, corpus, tmp_path):
+    names = {name: jobs.read_corpus(spark, corpus, name) for name in ("documents", "labels", "benchmark")}
+    names |= {"spark": spark, "docs": names["documents"], "output": tmp_path}
+    names["vocabulary"] = jobs.tokenizer_path(jobs.BYTE_BPE_FILE)
+    guide = Path(__file__).resolve().parents[2] / "docs" / "corpus.md"
+    for example in re.findall(r"```python\n(.*?)```", guide.read_text(), re.DOTALL):
+        exec(example, names)
+    assert names["input_ids"].shape == names["position_ids"].shape == (len(names["batch"]), 2048)
