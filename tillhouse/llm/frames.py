@@ -21,6 +21,7 @@ from tillhouse.sources.tables import as_struct
 from tillhouse.workspace import Workspace
 
 BATCH_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashes gain nothing from a dictionary, and small row groups let many tasks read one file.
@@ -46,8 +47,14 @@ def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice
     return spans(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, so each would hold its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_function(
-    measure: Callable[[pa.Array], Mapping[str, Any]], fields: str, *, max_bytes: int = BATCH_BYTES
+    measure: Callable[[pa.Array], Mapping[str, Any]], fields: str, *, max_bytes: int = SLICE_BYTES
 ) -> Callable[[str], Column]:
     """Turn ``measure``, which maps a batch of texts to columns, into a function of a text column's name.
 
@@ -63,7 +70,9 @@ def text_function(
 
     @F.arrow_udf(record)
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measured(texts[part]) for part in text_slices(texts, max_bytes)])
+        results = pa.concat_arrays([measured(texts[part]) for part in text_slices(texts, max_bytes)])
+        _release_memory()
+        return results
 
     return lambda column: measure_texts(text_of(column))
 

@@ -17,7 +17,7 @@ _STATES = 32
 # A term may be misspelled by one edit from the first of these lengths, and by two from the second.
 _LENGTHS_PER_EDIT = (5, 9)
 EDIT_DISCOUNT = 0.6
-_TABLE_CELLS = 2_000_000
+_TABLE_CELLS = 1_000_000
 
 
 class Term(NamedTuple):
@@ -89,8 +89,9 @@ class Lexicon:
         places = self._letter_places(words)
         final = np.where(words.lengths < _STATES, 1 << (words.lengths % _STATES), 0).astype(np.uint32)
         start = [np.full(len(words), 2 ** (edits + 1) - 1, np.uint32) for edits in range(len(_LENGTHS_PER_EDIT) + 1)]
-
-        def walk(node: _Node, alive: np.ndarray, states: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
+        pending = [(self._root, np.arange(len(words)), start)]
+        while pending:
+            node, alive, states = pending.pop()
             for number in node.terms:
                 term = self.terms[number]
                 accepting = ~final[alive] if term.is_stem else final[alive]
@@ -102,9 +103,7 @@ class Lexicon:
                 for edits in range(1, child.edits + 1):
                     moved.append(states[edits] << 1 & equal | states[edits - 1] | (states[edits - 1] | moved[-1]) << 1)
                 if len(left := np.flatnonzero(moved[-1] != 0)):
-                    yield from walk(child, alive.take(left), [state.take(left) for state in moved])
-
-        return walk(self._root, np.arange(len(words)), start)
+                    pending.append((child, alive.take(left), [state.take(left) for state in moved]))
 
     def _letter_places(self, words: Ragged) -> np.ndarray:
         """For each symbol of the trie and each word, the bits of the places from 1 at which the word has it."""

@@ -12,7 +12,6 @@ from tillhouse.llm.frames import bound_batches, text_function, with_fields
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.ragged import Ragged, spans
 
-_SLICE_BYTES = 2 * 1024 * 1024
 _SLICE_IDS = 1_000_000
 
 
@@ -29,7 +28,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, *, text_column: str = "te
         return {"piece_ids": ids.to_arrow(), "n_pieces": ids.lengths, "round_trip": pc.equal(model.decode(ids), texts)}
 
     fields = "piece_ids array<int>, n_pieces bigint, round_trip boolean"
-    return with_fields(docs, text_function(encode, fields, max_bytes=_SLICE_BYTES)(text_column))
+    return with_fields(docs, text_function(encode, fields)(text_column))
 
 
 def with_decoded_text(
