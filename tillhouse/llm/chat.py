@@ -114,7 +114,7 @@ def _in_order(*members: str) -> Column:
 
 
 def _entry_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, the ``state`` in which the machine enters it, and whether its conversation ``is_valid``.
+    """For each part, the ``state`` in which the machine enters it, and its conversation's ``n_parts`` and ``is_valid``.
 
     Each part is first run from every state, without its texts. Chaining those small maps gives the real run.
     """
@@ -129,10 +129,11 @@ def _entry_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.array_append(visited, F.coalesce(reached, F.lit(REJECTED)))
 
     def entries(visited: Column) -> Column:
-        is_valid = F.element_at(visited, -1).isin(*template.final_states).alias("is_valid")
+        is_valid = F.element_at(visited, -1).isin(*template.final_states)
+        whole = F.size("parts").alias("n_parts"), is_valid.alias("is_valid")
         return F.transform(
             F.sort_array("parts"),
-            lambda part, place: F.struct(part["part"].alias("part"), F.get(visited, place).alias("state"), is_valid),
+            lambda part, place: F.struct(part["part"].alias("part"), F.get(visited, place).alias("state"), *whole),
         )
 
     run = F.aggregate(F.sort_array("parts"), F.lit([START]).cast("array<string>"), advance, entries)
@@ -146,7 +147,7 @@ def format_chats(
     id_column: str = "conv_id",
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Format rows of ``turn``, ``role`` and ``text``: id, ``part``, ``is_valid``, ``segments`` and ``formatted``.
+    """Format rows of turn, role and text as id, ``part``, ``n_parts``, ``is_valid``, ``segments`` and ``formatted``.
 
     A part holds ``turns_per_part`` consecutive turn numbers, so most conversations are one row and an endless one
     is spread over many tasks. Its parts in order, the null part last, concatenate to the whole text. A segment has
@@ -165,7 +166,7 @@ def format_chats(
     )
     # A struct joins null to null, and lets the texts stay where their one shuffle has put them.
     place = F.struct("id", "part").alias("place")
-    entries = _entry_states(turns, template).select(place, "state", "is_valid")
+    entries = _entry_states(turns, template).select(place, "state", "n_parts", "is_valid")
     parts = turns.select(place, "turn", "role", "text").groupBy("place").agg(_in_order("role", "text").alias("turns"))
 
     def advance(run: Column, next_turn: Column) -> Column:
@@ -175,9 +176,9 @@ def format_chats(
 
     beginning = F.struct("state", F.array().cast(_SEGMENTS).alias("segments"))
     segments = F.aggregate("turns", beginning, advance, lambda run: run["segments"]).alias("segments")
-    emitted = parts.join(entries.hint("merge"), "place").select("place.*", "is_valid", segments)
+    emitted = parts.join(entries.hint("merge"), "place").select("place.*", "n_parts", "is_valid", segments)
     formatted = F.array_join("segments.text", "").alias("formatted")
-    return emitted.select(F.col("id").alias(id_column), "part", "is_valid", "segments", formatted)
+    return emitted.select(F.col("id").alias(id_column), "part", "n_parts", "is_valid", "segments", formatted)
 
 
 def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate(), *, id_column: str = "conv_id") -> DataFrame:
@@ -185,30 +186,27 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate(), *, id
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn that is parsed from the formatted text.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A digest runs from start to
-    end, so here one task sees a whole conversation.
+    end, so one task sees a whole conversation, and the texts of those with several parts are shuffled.
     """
     turns = template.parse(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     masked = F.transform(F.filter("segments", lambda each: each["loss"]), lambda each: template.unescape(each["text"]))
-    joined = F.array_join(lines, "").alias("all"), F.array_join(masked, "").alias("loss")
-    whole = (
-        parts.withColumn("turns", turns)
-        .withColumn("texts", F.struct(F.isnull("part"), "part", *joined))
-        .groupBy(named(id_column))
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list("texts")).alias("texts"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.bool_and("is_valid").alias("is_valid"),
+
+    def digests(text: Column, loss_text: Column) -> Column:
+        return F.struct(
+            F.sha2(text, 256).alias("turns_sha256"),
+            F.length(loss_text).cast("bigint").alias("loss_chars"),
+            F.sha2(loss_text, 256).alias("loss_sha256"),
         )
+
+    is_whole = F.col("n_parts") == 1
+    texts = {"all": F.array_join(lines, ""), "loss": F.array_join(masked, "")}
+    pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct(F.isnull("part"), "part", *texts))))
+    at_once = F.max(F.when(is_whole, digests(*map(F.col, texts))))
+    audit = parts.withColumn("turns", turns).withColumns(texts).groupBy(named(id_column)).agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.coalesce(at_once, digests(*[F.array_join(pieces[name], "") for name in texts])).alias("digests"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.bool_and("is_valid").alias("is_valid"),
     )
-    loss_text = F.array_join("texts.loss", "")
-    return whole.select(
-        named(id_column),
-        "n_turns",
-        F.sha2(F.array_join("texts.all", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("bigint").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "is_valid",
-    )
+    return audit.select(named(id_column), "n_turns", "digests.*", "formatted_chars", "is_valid")
