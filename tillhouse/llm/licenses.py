@@ -21,8 +21,9 @@ from tillhouse.llm.frames import row_key, text_of, with_findings
 from tillhouse.operators.nested import with_computed_once
 
 BLOCK_WORDS = 512
-# A word is a run of small ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, since Java
+# looks single characters up in a table, and that is three times as fast as trying ranges in turn.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class Template(NamedTuple):
@@ -209,5 +210,5 @@ def with_licenses(
         F.max("containment").alias("score"),
     )
     defaults = {"n_phrases": F.lit(0), "phrase_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}
-    scanned = with_findings(docs, row_key(id_column, text_column), findings, defaults)
-    return scanned.withColumn("n_words", F.size(_words(text_column)).cast("bigint"))
+    counted = docs.withColumn("n_words", F.size(_words(text_column)).cast("bigint"))
+    return with_findings(counted, row_key(id_column, text_column), findings, defaults)
