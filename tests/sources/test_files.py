@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import file_lines
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, session_settings
 from tillhouse.sources.csv_records import DEFECT, RAW_LINE, declare_csv_table, read_csv_file, read_csv_folder
 from tillhouse.sources.files import SOURCE_FILE, list_files
 from tillhouse.sources.json_records import read_json_documents, read_json_lines
@@ -110,3 +110,19 @@ def test_a_json_document_is_an_array_or_one_object(spark, tmp_path):
         (tmp_path / name).write_text(text)
     files = read_json_documents(spark, str(tmp_path), "struct<id: int>").select(SOURCE_FILE, F.col("records.id"))
     assert dict(rows_of(files)) == {"many": [1, 2], "one": [3], "none": [], "cut": None, "two": None}
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "1m"])
+def test_headers_are_told_without_a_shuffle_across_batches_splits_and_files(spark, tmp_path, split_bytes):
+    for name, header in {"a": "id,name", "b": "", "c": "1,x"}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *["1,x"] * 9, "id,name"]))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.files.maxPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with session_settings(spark, settings):
+        records = read_csv_folder(spark, str(tmp_path), PEOPLE).select(SOURCE_FILE, RAW_LINE)
+        assert rows_of(records) == [(f"{name}.csv", line) for name in "abc" for line in ["1,x"] * 9 + ["id,name"]]
+        assert "Exchange" not in plan_of(records)

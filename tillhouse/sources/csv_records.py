@@ -8,9 +8,11 @@ null unless the record has the wrong number of fields or a mistyped one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,25 +29,45 @@ OnMalformed = Literal["keep", "drop", "fail"]
 
 RAW_LINE, DEFECT = "raw_line", "defect"
 
-# Spark's CSV source skips lines that only look blank, so lines are read as text. Each is numbered within its
-# split of the file, which tells the header from the rest and keeps a large file spread over many tasks.
-_LINE_STEPS = (
-    [
-        f"value AS {RAW_LINE}",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _order",
-    ],
-    [RAW_LINE, "_split = 0 AND row_number() OVER (PARTITION BY _file, _split ORDER BY _order) = 1 AS _is_header"],
-)
+# Spark's CSV source skips lines that only look blank, so lines are read as text. The header is then the line
+# that opens the first split of its file, and a large file stays spread over many tasks.
 _IS_RECORD = f"NOT _is_header AND trim({RAW_LINE}) <> ''"
 
 
+def _opens_run(number: Column) -> Column:
+    """Whether the bigint ``number`` differs from that of the row before it in the same task."""
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = pa.nulls(1, pa.int64())
+        for batch in batches:
+            numbers = pa.concat_arrays([numbers[-1:], batch])
+            yield pc.not_equal(numbers[1:], numbers[:-1]).fill_null(True)
+
+    # Being nondeterministic keeps later filters from removing rows before they are compared.
+    return differs.asNondeterministic()(number)
+
+
 def _record_lines(texts: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns and raw_line of each line of a text scan that is neither a header nor only spaces."""
-    for step in _LINE_STEPS:
-        texts = texts.selectExpr(*kept, *step)
-    return texts.where(_IS_RECORD).select(RAW_LINE, *kept)
+    """The ``kept`` columns and raw_line of each line of a text scan that is neither a header nor only spaces.
+
+    A window would shuffle and sort all the text to find the headers. Here it stays in the task that read it, and
+    only a hash of each line's split passes through Python.
+    """
+    split = F.col("_metadata.file_block_start")
+    is_header = (split == 0) & _opens_run(F.xxhash64("_metadata.file_path", split))
+    lines = texts.select(F.col("value").alias(RAW_LINE), *kept, is_header.alias("_is_header"))
+    return lines.where(_IS_RECORD).drop("_is_header")
+
+
+def _record_lines_sql(lines_table: str) -> str:
+    """The same lines of a text table, for a lasting view. That cannot call Python, so it needs the window."""
+    placed = f"""
+        SELECT value AS {RAW_LINE}, _metadata.file_path AS _file, _metadata.file_block_start AS _split,
+            monotonically_increasing_id() AS _order
+        FROM {lines_table}"""
+    is_header = "_split = 0 AND row_number() OVER (PARTITION BY _file, _split ORDER BY _order) = 1"
+    return f"SELECT {RAW_LINE} FROM (SELECT {RAW_LINE}, {is_header} AS _is_header FROM ({placed})) WHERE {_IS_RECORD}"
 
 
 def _parsing_steps(schema: StructType, kept: Sequence[str], delimiter: str = ",") -> list[list[str]]:
@@ -155,8 +177,7 @@ def declare_csv_table(
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
     location = escape_glob(folder)
     catalog.declare_table(spark, lines_table, "value string", path=location, file_format="text", options=options)
-    placed, numbered = map(", ".join, _LINE_STEPS)
-    query = f"SELECT {RAW_LINE} FROM (SELECT {numbered} FROM (SELECT {placed} FROM {lines_table})) WHERE {_IS_RECORD}"
+    query = _record_lines_sql(lines_table)
     for step in _parsing_steps(schema, [RAW_LINE]):
         query = f"SELECT {', '.join(step)} FROM ({query})"
     columns = ", ".join(map(quote_name, schema.names))
