@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, data_files, failing, rows_of
 from tillhouse.operators.changes import replay
 from tillhouse.operators.mutations import Assign, merge, take
 from tillhouse.operators.schemas import SchemaMismatch
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.history import ChangeHistory, VersionExpired
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
@@ -85,6 +86,28 @@ def test_a_store_works_under_an_awkward_path(spark, tmp_path):
     assert rows_of(reopened(store).read("a")) == [("x",)]
 
 
+def test_opening_a_store_takes_few_lookups_however_long_its_history(store, monkeypatch):
+    exists, looked_up = FileSystem.exists, []
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: looked_up.append(path) or exists(files, path))
+    for commits in range(70):
+        looked_up.clear()
+        assert reopened(store).version == commits - 1
+        assert len(looked_up) <= 2 * commits.bit_length() + 1
+        with store.commit():
+            pass
+
+
+def test_notes_are_listed_up_to_the_version_that_a_store_has_seen(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "a b[1]" / "day=3"))
+    assert rows_of(store.notes_by_version("step int")) == []
+    for notes in ({"other": [1]}, {"step": 5}, {}):
+        with store.commit(**notes):
+            pass
+    with reopened(store).commit(step=6):
+        pass
+    assert rows_of(store.notes_by_version("step int")) == [(0, None), (1, 5), (2, 5)]
+
+
 def test_every_operation_is_one_readable_version(store, table):
     staff = VersionedTable(store, ["id"])
     staff.overwrite(table("id int, pay int", (1, 10), (2, None)), NOON)

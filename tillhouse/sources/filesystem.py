@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# No path holds this, as Hadoop reduces repeated slashes.
+_BETWEEN_PATHS = "////"
+
 
 def escape_glob(path: str) -> str:
     """Make ``path`` match only itself where Spark would read it as a pattern."""
@@ -18,7 +21,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -36,8 +40,13 @@ class FileSystem:
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match the glob ``pattern``, relative to the folder."""
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        if not found:
+            return []
+        # The paths come over as one text, since each call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split(_BETWEEN_PATHS))
 
     def make_folder(self, path: str) -> None:
         """Create ``path`` and its parents if they are absent."""

@@ -13,6 +13,7 @@ commits stay readable. A store takes one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import copy
 import json
 import logging
@@ -31,7 +32,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.quoting import named
 from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.tables import no_rows
+from tillhouse.sources.tables import as_struct, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +75,20 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.files = FileSystem(spark, root)
-        commits = self.files.find(f"{root}/_commits", "[0-9]*.json")
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=BEFORE_FIRST_COMMIT)
+        self.version = self._last_version()
         self._state = self._load(self.version)
 
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by doubling and halving, without a listing."""
+
+        def is_absent(version: int) -> bool:
+            return not self.files.exists(self._commit_file(version))
+
+        bound = 0
+        while not is_absent(bound):
+            bound = 2 * bound + 1
+        return bisect.bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_absent) - 1
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:06d}.json"
 
@@ -95,6 +106,15 @@ class TableStore:
         """The progress notes. A note stays in force until a later commit sets it again."""
         return dict(self._state_at(version)["notes"])
 
+    def notes_by_version(self, schema: str) -> DataFrame:
+        """One row per commit, read by Spark: its commit_version, and the notes that ``schema`` names and types."""
+        if self.version == BEFORE_FIRST_COMMIT:
+            return no_rows(self.spark, f"commit_version bigint, {schema}")
+        reader = self.spark.read.schema(StructType().add("notes", as_struct(schema))).option("mode", "FAILFAST")
+        commits = reader.json(f"{escape_glob(self.root)}/_commits/[0-9]*.json")
+        version = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+        return commits.where(version <= self.version).select(version.alias("commit_version"), "notes.*")
+
     def has(self, table: str, version: int | None = None) -> bool:
         """Whether ``table`` has been committed, or had been by ``version``."""
         return table in self._state_at(version)["tables"]

@@ -14,9 +14,7 @@ from tillhouse.operators.mutations import holds, update_where
 from tillhouse.operators.schemas import accept_columns, conform
 from tillhouse.sources.history import version_at
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import literal_rows, no_rows
-
-VERSION_LISTING = "commit_version bigint, commit_operation string, commit_ts timestamp_ntz"
+from tillhouse.sources.tables import no_rows
 
 
 class VersionedTable:
@@ -53,9 +51,11 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         """One row per version, even one that changed nothing, with its operation and time."""
-        notes = [self._store.notes(version) for version in range(self._store.version + 1)]
-        rows = [(version, note["operation"], note["time"]) for version, note in enumerate(notes)]
-        return literal_rows(self._store.spark, rows, VERSION_LISTING)
+        return self._store.notes_by_version("operation string, time string").select(
+            "commit_version",
+            F.col("operation").alias("commit_operation"),
+            F.col("time").cast("timestamp_ntz").alias("commit_ts"),
+        )
 
     def overwrite(self, rows: DataFrame, time: dt.datetime) -> int:
         """Replace all rows, or create the table."""
