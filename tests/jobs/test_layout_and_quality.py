@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, plan_of, rows_of, run_sql
+from tillhouse.operators import profiling
 from tillhouse.plans import layout, quality
 from tillhouse.sources.layout import (
     cluster_rows,
@@ -158,3 +159,14 @@ def test_a_sample_is_repeatable_and_fair_to_every_status_and_year(request, spark
         kept = dict(rows_of(sample.groupBy(group).count()))
         for value, count in rows_of(orders.groupBy(group).count()):
             assert abs(kept.get(value, 0) - count / 2) <= 2.5 * math.sqrt(count)
+
+
+def test_a_summary_keeps_its_scan_wide_and_hands_on_few_sketches(spark, monkeypatch):
+    materialize, steps = profiling.materialize, []
+    monkeypatch.setattr(profiling, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    monkeypatch.setattr(profiling, "BUNDLES", 4)
+    summary = profiling.summarize_numbers(spark.range(1, 1002, numPartitions=50), ["id"]).first()
+    assert (summary.value_count, summary.mean_value, summary.p50) == (1001, 501, pytest.approx(501, abs=1))
+    (sketches,) = steps
+    assert sketches.count() == 4
+    assert "Coalesce" not in plan_of(sketches) and "SinglePartition" not in plan_of(sketches)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, plan_of, rows_of
 from tillhouse.plans import retail
 from tillhouse.plans.retail.loading import RETAIL_RULES, load_retail_schema
-from tillhouse.plans.retail.maintenance import MAINTAINED
+from tillhouse.plans.retail.maintenance import MAINTAINED, maintain
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -101,3 +101,11 @@ def test_orders_are_exported_with_nested_items_with_or_without_a_root(spark, awk
     keys = ("OrderID", "OrderDate", "Status", "CustomerName")
     assert {tuple(order) for order in root["DeliveredOrders"]} == {keys, (*keys, "ItemsJSON")}
     assert all(isinstance(order.get("ItemsJSON", []), list) for order in root["DeliveredOrders"])
+
+
+def test_maintenance_finds_its_changes_without_comparing_a_table_with_its_old_self(spark, sample_data):
+    tables = {name: read_table(spark, sample_data, name) for name in [*MAINTAINED, "departments"]}
+    _, changes = maintain(tables, dt.datetime(2026, 6, 29))
+    plan = plan_of(changes)
+    assert plan.count("order_items.parquet") == 1
+    assert "FullOuter" not in plan and "hashpartitioning" not in plan
