@@ -49,6 +49,12 @@ def test_likeness_falls_with_the_size_of_an_edit(table):
     assert compared[3].near_edited < 0.9
 
 
+def test_revisions_with_null_and_repeated_ids_give_one_row_each(table):
+    rows = [(1, "a b", None, 1), (1, "a b", "a b", None), (None, "a b", "", 1), (2, None, None, 9)]
+    compared = compare_revisions(table("doc_id bigint, text string, edited_text string, next_id bigint", *rows))
+    assert rows_of(compared.select("doc_id", "near_next")) == [(None, 1), (1, 1), (1, 1), (2, None)]
+
+
 @pytest.mark.parametrize(("bits", "radius", "count", "bucket_rows"), [(128, 6, 100, 1000), (64, 3, 10**9, 8)])
 def test_the_tables_find_each_close_pair_once(table, bits, radius, count, bucket_rows):
     values = clouds(bits, radius)

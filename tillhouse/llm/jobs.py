@@ -20,6 +20,7 @@ from tillhouse.llm.packing import SEQUENCE_LENGTH, write_packed
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.pieces import with_piece_ids
 from tillhouse.llm.quality import QualityModel, fit_quality, with_quality
+from tillhouse.operators.joins import attach
 from tillhouse.sources.tables import table_path
 from tillhouse.workspace import Workspace
 
@@ -101,8 +102,11 @@ def fingerprint_documents(spark: SparkSession, data_dir: str, *, radius: int = s
 def compare_revisions(revisions: DataFrame) -> DataFrame:
     """Show how far an edit moves each document's fingerprint, against how far another document lies from it.
 
-    ``revisions`` has a unique ``doc_id``, its ``text``, its ``edited_text``, and the other document's id as
-    ``next_id``. The result also has each document's neighbours, as in ``fingerprint_documents``.
+    ``revisions`` has a ``doc_id``, its ``text``, its ``edited_text``, and the other document's id as ``next_id``.
+    The result also has each document's neighbours, as in ``fingerprint_documents``.
+
+    Every row gives one row. Null texts are empty, and a null id is an id like any other. Of several rows with the
+    ``next_id``, that of the least fingerprint is compared; if there is none, ``near_next`` is null.
     """
     prints = store(
         revisions.select(
@@ -114,8 +118,8 @@ def compare_revisions(revisions: DataFrame) -> DataFrame:
             "next_id",
         )
     )
-    others = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    compared = prints.join(others.hint("merge"), "next_id", "left").withColumns(
+    others = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    compared = attach(prints, others, ["next_id"], null_safe=True).withColumns(
         {
             "near_edited": simhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
             "near_next": simhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")),
