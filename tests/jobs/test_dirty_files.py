@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_files, rows_of, session_settings
 from tillhouse.operators.nested import parse_json
-from tillhouse.plans import lake, warehouse
+from tillhouse.plans import lake, quality, warehouse
 from tillhouse.sources.json_records import write_json_array
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "200"}
@@ -133,3 +133,28 @@ def test_dates_are_read_by_the_first_format_that_fits(spark, data_folder):
     assert rows_of(lake.dates_by_format(spark, data_dir)) == expected
     days = lake.dates_by_format(spark, data_dir, formats=["dd/MM/yyyy"], as_type="date")
     assert rows_of(days.select("parsed_at").dropna()) == [(dt.date(2024, 2, 29),)]
+
+
+def test_a_column_has_the_first_type_that_all_its_values_fit(spark, data_folder):
+    lines = ["a,b,c,d,e,f", "1,1,2024-02-29, TRUE ,2024-01-01", f"-2,{2**63},,false,2023-02-29,,surplus"]
+    profile = quality.csv_type_profile(spark, data_folder({"any/types.csv": lines, "any/notes.txt": ["g", "1"]}))
+    assert rows_of(profile.drop("folder", "file_name")) == [
+        (1, "a", 2, 2, 2, 0, 0, "bigint"),
+        (2, "b", 2, 1, 2, 0, 0, "double"),
+        (3, "c", 1, 0, 0, 1, 0, "date"),
+        (4, "d", 2, 0, 0, 0, 2, "boolean"),
+        (5, "e", 2, 0, 0, 1, 0, "string"),
+        (6, "f", 0, 0, 0, 0, 0, "string"),
+    ]
+
+
+def test_a_web_export_keeps_just_the_rows_of_the_right_width(spark, data_folder):
+    def answer(url, attempt, status, *lines):
+        body = "\r\n".join(["id,name,email,phone,address,created_at", *lines])
+        return {"url": url, "attempt": attempt, "endpoint": "customers_csv", "http_status": status, "body": body}
+
+    fitting = 'x, Al ,,1,"Main St, 2",never'
+    answers = [answer("/a", 1, 500, "9,,,,,"), answer("/a", 2, 200, fitting, "2,Bo", fitting, "3,,,,,,")]
+    answers += [answer("/late", attempt, 200 if attempt == 4 else 503, "4,,,,,") for attempt in range(1, 5)]
+    copied = lake.copy_skip_bad_rows(spark, data_folder(api_responses=answers))
+    assert rows_of(copied) == [("/a", "x", " Al ", None, "1", "Main St, 2", "never")] * 2

@@ -170,3 +170,13 @@ def test_a_summary_keeps_its_scan_wide_and_hands_on_few_sketches(spark, monkeypa
     (sketches,) = steps
     assert sketches.count() == 4
     assert "Coalesce" not in plan_of(sketches) and "SinglePartition" not in plan_of(sketches)
+
+
+def test_summaries_of_three_values_of_one_and_of_none(spark, data_folder):
+    sales = [{"sales_amount": amount} for amount in (5, None, 1, 3)]
+    summary = quality.summary_statistics(spark, data_folder(sales_feed=sales, order_items=[{"quantity": 7}]))
+    assert rows_of(summary) == [
+        ("quantity", 1, 7, None, 7, 7, 7, 7, 7),
+        ("sales_amount", 3, 3, 2, 1, 1, 3, 5, 5),
+        ("unit_price", 0, *[None] * 7),
+    ]

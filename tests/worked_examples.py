@@ -479,6 +479,20 @@ RESULTS = {
         Band D  | Junior | 31.98 | Bo [Marketing] $41
         Unknown | Junior | null  | null""",
     "related_skills": "skill | related_skill | record_count \n b | a | 1 \n b | c | 1",
+    "null_profile": """
+        column_name | row_count | null_count | nan_count | null_pct
+        record_id  | 4 | 0 | 0 | 0
+        emp_id     | 4 | 1 | 0 | 25
+        full_name  | 4 | 1 | 0 | 25
+        department | 4 | 0 | 0 | 0
+        city       | 4 | 3 | 0 | 75
+        salary     | 4 | 0 | 1 | 0
+        bonus_pct  | 4 | 1 | 1 | 25
+        hire_date  | 4 | 1 | 0 | 25
+        emp_status | 4 | 4 | 0 | 100
+        skills     | 4 | 1 | 0 | 25
+        education  | 4 | 4 | 0 | 100
+        batch_no   | 4 | 0 | 0 | 0""",
 }
 
 # What the reports with a grand total must say when no row qualifies.
