@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.samples import DOCS, LONG_TEXT, edited, least_reachable, prose
+from tests.llm.samples import DOCS, LONG_TEXT, edited, least_reachable, prose, shingles
 from tests.support import rows_of
 from tillhouse.llm.jobs import compare_revisions
-from tillhouse.llm.simhash import close_pairs, fingerprint, table_masks, with_neighbours
+from tillhouse.llm.simhash import RADIUS, close_pairs, fingerprint, table_masks, with_neighbours
 from tillhouse.llm.words import scramble, shingle_counts
 
 
@@ -31,11 +31,11 @@ def within(values, radius):
 
 def test_each_bit_is_the_weighted_vote_of_the_shingles(table):
     text = f"{prose(1)} {'a b c d e ' * 9}"
-    shingles, counts = shingle_counts(pa.array([text]), 5)
-    bits = np.unpackbits(scramble(shingles.values).view(np.uint8)).reshape(-1, 64).astype(int)
+    hashes, counts = shingle_counts(pa.array([text]), 5)
+    bits = np.unpackbits(scramble(hashes.values).view(np.uint8)).reshape(-1, 64).astype(int)
     votes = sum((2 * row - 1) * int(count).bit_length() for row, count in zip(bits, counts))
     (found,) = table(DOCS, (1, text)).select(fingerprint("text", bits=64)).first()
-    assert found == np.packbits(votes > 0).tobytes().hex()
+    assert found == np.packbits(np.where(votes == 0, bits[0], votes > 0)).tobytes().hex()
 
 
 def test_likeness_falls_with_the_size_of_an_edit(table):
@@ -76,6 +76,24 @@ def test_neighbours_and_classes_count_copies(table):
     assert rows_of(with_neighbours(rows, radius=3).drop("fingerprint")) == [(-1, 0, None), *expected]
 
 
+@pytest.mark.parametrize("bucket_rows", [70, 1000])
+def test_near_copies_are_neighbours_as_when_all_pairs_are_compared(table, bucket_rows):
+    texts = [text for seed in range(100) for text in (prose(seed, 500), edited(prose(seed, 500), seed, 11))]
+    sets = [set(shingles(text)) for text in texts]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.87 for a, b in zip(sets[::2], sets[1::2]))
+    prints = table(DOCS, *enumerate(texts)).select("doc_id", fingerprint("text").alias("fingerprint"))
+    _, digits, counts, classes = zip(*rows_of(with_neighbours(prints, bucket_rows=bucket_rows)))
+    pairs = [pair[:2] for pair in within([int(each, 16) for each in digits], RADIUS)]
+    assert len(pairs) >= 95 and all(one // 2 == other // 2 for one, other in pairs)
+    assert list(counts) == [sum(number in pair for pair in pairs) for number in range(200)]
+    assert dict(enumerate(classes)) == least_reachable(range(200), pairs)
+
+
+def test_unrelated_short_texts_lie_outside_the_radius(table):
+    prints = table(DOCS, *enumerate(["", *(prose(seed, 6) for seed in range(200))])).select(fingerprint("text"))
+    assert within([int(digits, 16) for (digits,) in prints.collect()], RADIUS) == []
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = with_neighbours(odd_docs.withColumn("fingerprint", fingerprint("text")))
     wordless = found.where("doc_id IN (1, 2, 3)").select("fingerprint", "n_neighbours", "class_id")

@@ -6,6 +6,7 @@ import functools
 import itertools
 import math
 import operator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.components import with_group_minima
-from tillhouse.llm.frames import store, store_with, text_function, with_findings
+from tillhouse.llm.frames import bound_batches, store, store_with, text_function, with_findings
 from tillhouse.llm.words import scramble, shingle_counts
 from tillhouse.operators.joins import attach
 
 BITS = 128
-RADIUS = 6
-BUCKET_ROWS = 1_000
+# Texts at Jaccard 0.8 differ in 19 bits, give or take 4, and unrelated ones in 64, give or take 6.
+RADIUS = 26
+BUCKET_ROWS = 32_768
 # Table keys are made so long that about this many unrelated fingerprints share one at most.
 _CHANCE_NEIGHBOURS = 16
+# Tables save no work if there are more than so many, or if more than this share of unrelated pairs meet in them.
+_USEFUL_TABLES, _USEFUL_SHARE = 1_000, 0.01
 _SLICE_BYTES = 512 * 1024
 _BYTE_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
@@ -31,6 +35,7 @@ def _vote(texts: pa.Array, bits: int, shingle_words: int) -> dict:
     """Let each shingle vote on every bit. The weights are tallied per byte value, and each byte then votes once."""
     shingles, counts = shingle_counts(texts, shingle_words)
     weights = np.frexp(counts)[1].astype(float)
+    weights[shingles.offsets[:-1][shingles.lengths > 0]] += 0.5
     first_cells = shingles.owners() * 256
     hashes, votes = shingles.values.view(np.uint64), []
     for _ in range(bits // 64):
@@ -43,8 +48,9 @@ def _vote(texts: pa.Array, bits: int, shingle_words: int) -> dict:
 def fingerprint(text_column: str, *, bits: int = BITS, shingle_words: int = 5) -> Column:
     """The SimHash of each whole text, as ``bits`` / 4 hexadecimal digits.
 
-    Its terms are the text's word shingles, and one that occurs n times weighs 1 + floor(log2 n). A tied bit is 0,
-    so a null, empty or wordless text has only zeros.
+    Its terms are the text's word shingles, and one that occurs n times weighs 1 + floor(log2 n). The shingle of the
+    least hash decides a tied bit, since a fixed value would draw all short texts together. A null, empty or wordless
+    text has only zeros.
     """
     if bits < 64 or bits % 64:
         raise ValueError("bits must be a positive multiple of 64")
@@ -76,32 +82,59 @@ def table_masks(bits: int, radius: int, fingerprints: int) -> list[list[int]]:
 
     The bits are cut into more than ``radius`` blocks, and there is a table for every way to leave out ``radius``
     of them. So fingerprints within the radius agree on the key of at least one table. More fingerprints get more
-    blocks, which gives more tables with longer keys.
+    blocks, which gives more tables with longer keys. A wide radius leaves the blocks too short to keep unrelated
+    fingerprints apart; it gets one table with an empty key, in which all pairs meet.
     """
     if not 0 <= radius < bits // 2:
         raise ValueError("the radius must be at least 0 and below half the bits")
     key_bits, kept = min(math.log2(max(fingerprints, 1) / _CHANCE_NEIGHBOURS), bits / 2), 1
     while bits * kept / (radius + kept) < key_bits:
         kept += 1
+    tables = math.comb(radius + kept, kept)
+    if tables > min(_USEFUL_TABLES, _USEFUL_SHARE * 2 ** min(bits * kept / (radius + kept), 64)):
+        return [[0] * (bits // 64)]
     block_of_bit = np.arange(bits) * (radius + kept) // bits
     choices = itertools.combinations(range(radius + kept), kept)
     return [np.packbits(np.isin(block_of_bit, blocks)).view(">i8").tolist() for blocks in choices]
 
 
-def close_pairs(
-    prints: DataFrame, count: int, *, bits: int = BITS, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS
-) -> DataFrame:
-    """Every pair of about ``count`` rows of ``node`` and ``fingerprint`` that differ in ``radius`` bits at most.
+class _Tile:
+    """The fingerprints of one or two chunks of a bucket. ``masks`` are those of the tables up to the bucket's own."""
+
+    def __init__(self, members: pa.StructArray, masks: np.ndarray, is_one_chunk: bool):
+        members = members.sort(by="chunk")
+        self.nodes, self.copies, chunks = (members.field(name).to_numpy() for name in ("node", "copies", "chunk"))
+        self._lanes = members.field("lanes").flatten().to_numpy().view(np.uint64).reshape(len(members), -1).T.copy()
+        self._masks = masks
+        # For each member, the first of those that it is compared with.
+        self._firsts = np.arange(len(members)) + 1 if is_one_chunk else np.searchsorted(chunks, chunks, "right")
+
+    def partners(self, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The place of each member that has later ones within ``radius``, their places, and their distances."""
+        for one in np.flatnonzero(self._firsts < len(self.nodes)):
+            first = self._firsts[one]
+            distances = np.zeros(len(self.nodes) - first, np.min_scalar_type(64 * len(self._lanes)))
+            for lane in self._lanes:
+                distances += np.bitwise_count(lane[first:] ^ lane[one])
+            others = np.flatnonzero(distances <= radius) + first
+            if len(others):
+                # Only the first table in which the two meet reports them.
+                differs = ((self._lanes[:, others] ^ self._lanes[:, [one]]) & self._masks[:, :, None]).any(axis=1)
+                others = others[differs[:-1].all(axis=0) & ~differs[-1]]
+            if len(others):
+                yield one, others, distances[others - first]
 
-    Each pair appears once, as ``node``, the greater ``other`` and ``distance``. A bucket of more than
-    ``bucket_rows`` is cut into chunks, and every two chunks are compared by a task of their own.
-    """
-    rows = (", ".join(f"{lane}L" for lane in mask) for mask in table_masks(bits, radius, count))
-    masks = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
-    entries = prints.select("node", _lanes(F.col("fingerprint"), bits).alias("lanes"))
-    entries = entries.select("*", F.posexplode(masks).alias("table", "mask"))
-    key = [F.col("lanes")[lane].bitwiseAND(F.col("mask")[lane]) for lane in range(bits // 64)]
-    entries = entries.select("node", "lanes", "table", F.xxhash64("table", *key).alias("bucket"))
+
+def _search_tiles(
+    prints: DataFrame, masks: list[list[int]], bucket_rows: int, search: Callable[[_Tile], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Deal rows of ``node``, ``fingerprint`` and ``copies`` into tiles, and gather what ``search`` finds in each."""
+    lanes, rows = len(masks[0]), (", ".join(f"{lane}L" for lane in mask) for mask in masks)
+    tables = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
+    entries = prints.select("node", "copies", _lanes(F.col("fingerprint"), 64 * lanes).alias("lanes"))
+    entries = entries.select("*", F.posexplode(tables).alias("table", "mask"))
+    key = [F.col("lanes")[lane].bitwiseAND(F.col("mask")[lane]) for lane in range(lanes)]
+    entries = entries.withColumn("bucket", F.xxhash64("table", *key)).drop("mask")
 
     chunk, chunks = F.col("chunk"), F.coalesce("chunks", F.lit(1))
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("chunks")).where("chunks > 1")
@@ -110,28 +143,54 @@ def close_pairs(
         .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .groupBy("table", "bucket", F.least(chunk, "facing").alias("low"), F.greatest(chunk, "facing").alias("high"))
-        .agg(F.collect_list(F.struct("node", "lanes", chunk)).alias("members"))
+        .agg(F.collect_list(F.struct("node", "copies", "lanes", chunk)).alias("members"))
         .where(F.size("members") > 1)
     )
+    unsigned = np.array(masks, np.int64).view(np.uint64)
 
-    def partners(one: Column) -> Column:
-        def is_partner(other: Column) -> Column:
-            agreements = F.transform(masks, lambda mask: _distance(one["lanes"], other["lanes"], bits, mask) == 0)
-            return (
-                (one["node"] < other["node"])
-                & ((one["chunk"] != other["chunk"]) | (F.col("low") == F.col("high")))
-                & (_distance(one["lanes"], other["lanes"], bits) <= radius)
-                # Only the first table in which the two meet reports them.
-                & (F.array_position(agreements, True) == F.col("table") + 1)
-            )
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members, table, is_one_chunk in zip(*batch.columns):
+                tile = _Tile(members.values, unsigned[: table.as_py() + 1], is_one_chunk.as_py())
+                yield from map(pa.RecordBatch.from_pydict, search(tile))
 
-        def pair(other: Column) -> Column:
-            distance = _distance(one["lanes"], other["lanes"], bits)
-            return F.struct(one["node"].alias("node"), other["node"].alias("other"), distance.alias("distance"))
+    bound_batches(prints.sparkSession)
+    tiles = tiles.select("members", "table", (F.col("low") == F.col("high")).alias("is_one_chunk"))
+    return tiles.mapInArrow(search_all, schema)
 
-        return F.transform(F.filter("members", is_partner), pair)
 
-    return tiles.select(F.inline(F.flatten(F.transform("members", partners))))
+def close_pairs(
+    prints: DataFrame, count: int, *, bits: int = BITS, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Every pair of about ``count`` rows of ``node`` and ``fingerprint`` that differ in ``radius`` bits at most.
+
+    Each pair appears once, as ``node``, the greater ``other`` and ``distance``. A bucket of more than
+    ``bucket_rows`` is cut into chunks, and every two chunks are compared by a task of their own.
+    """
+
+    def pairs(tile: _Tile) -> Iterator[dict]:
+        for one, others, distances in tile.partners(radius):
+            ends = tile.nodes[one], tile.nodes[others]
+            yield {"node": np.minimum(*ends), "other": np.maximum(*ends), "distance": distances.astype(np.int32)}
+
+    prints = prints.select(F.col("node").cast("bigint"), "fingerprint", F.lit(1).alias("copies"))
+    masks = table_masks(bits, radius, count)
+    return _search_tiles(prints, masks, bucket_rows, pairs, "node bigint, other bigint, distance int")
+
+
+def _neighbourhoods(tile: _Tile, radius: int) -> Iterator[dict]:
+    """For each member with partners: how many rows they stand for, and one ``other`` for all that are connected.
+
+    So a cloud of near copies leaves its tile as a row for each member, and not for each pair.
+    """
+    nearby, roots = np.zeros(len(tile.nodes), np.int64), np.arange(len(tile.nodes))
+    for one, others, _ in tile.partners(radius):
+        nearby[one] += tile.copies[others].sum()
+        nearby[others] += tile.copies[one]
+        if len(apart := roots[others][roots[others] != roots[one]]):
+            roots[np.isin(roots, apart)] = roots[one]
+    if len(linked := np.flatnonzero(nearby)):
+        yield {"node": tile.nodes[linked], "other": tile.nodes[roots[linked]], "nearby": nearby[linked]}
 
 
 def with_neighbours(
@@ -153,12 +212,11 @@ def with_neighbours(
     prints = rows.select(digits.alias("fingerprint"), named(id_column).alias("id")).where("fingerprint IS NOT NULL")
     prints = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     prints, count = store_with(prints.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
-    pairs = store(close_pairs(prints, count, bits=bits, radius=radius, bucket_rows=bucket_rows).drop("distance"))
+    masks, search = table_masks(bits, radius, count), functools.partial(_neighbourhoods, radius=radius)
+    found = store(_search_tiles(prints, masks, bucket_rows, search, "node bigint, other bigint, nearby bigint"))
 
-    weights = prints.select(F.col("node").alias("other"), "copies").hint("merge")
-    both_ways = pairs.union(pairs.select("other", "node"))
-    nearby = both_ways.join(weights, "other").groupBy("node").agg(F.sum("copies").alias("nearby"))
-    classes = with_group_minima(prints.join(nearby.hint("merge"), "node", "left"), pairs, class_id=F.col("id"))
+    nearby, links = found.groupBy("node").agg(F.sum("nearby").alias("nearby")), found.drop("nearby")
+    classes = with_group_minima(prints.join(nearby.hint("merge"), "node", "left"), links, class_id=F.col("id"))
     n_neighbours = F.zeroifnull("nearby") + F.col("copies") - 1
     findings = classes.select(F.col("fingerprint").alias("key"), n_neighbours.alias("n_neighbours"), "class_id")
     return with_findings(rows, digits, findings, {"n_neighbours": F.lit(0)})
