@@ -97,6 +97,20 @@ def test_what_every_article_repeats_goes(table):
     assert texts_of(table, pages) == [prose(seed) for seed in range(6)]
 
 
+@pytest.mark.parametrize("shard_bytes", [40_000, 2**22])
+def test_shares_are_those_of_the_whole_host(table, shard_bytes):
+    notice, passage, line = prose(500, 20), prose(501, 20), prose(502, 10)
+    kept = [[prose(seed), *[passage] * (seed >= 26)] for seed in range(40)]
+    pages = [("http://a.example", "<p>".join([*own, *[notice] * (seed < 18)])) for seed, own in enumerate(kept)]
+    pages += pages[-1:] * 20
+    pages += [("http://b.example", f"<article><p>{prose(seed)}<p>{line * (seed < 34)}</article>") for seed in range(40)]
+    stories = [[prose(seed, 3), prose(seed + 100, 5 + 50 * seed)] for seed in range(8)]
+    template = "<div><div><h1>{}</h1><p>{}</div><div><p>{}</div></div>"
+    pages += [("http://c.example", template.format(*own, prose(seed + 200, 500))) for seed, own in enumerate(stories)]
+    expected = [*map("\n".join, kept + kept[-1:] * 20), *map(prose, range(40)), *map("\n".join, stories)]
+    assert texts_of(table, pages, shard_bytes=shard_bytes) == expected
+
+
 def test_odd_pages(table):
     rows = [(1, None, None), (2, "", ""), (None, "::", "<p>a"), (3, "u", f"<p>{LONG_TEXT}"), *[(4, "u", "😀")] * 2]
     pages = table(PAGES, *rows).withColumns({name: F.lit(0) for name in ("id", "host", "shard", "text", "texts")})

@@ -3,26 +3,32 @@
 The word streams of a host's pages are concatenated and indexed by a suffix array. Neighbouring suffixes that agree
 in their first words mark a long repeated run, and a run on a large share of the distinct pages is boilerplate.
 Blocks that such runs cover are removed, and the unique runs stay.
+
+A large host has a suffix array per shard. The shards nominate every run that can be common on the whole host, then
+count the nominees exactly, and all decide by the sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.frames import text_function, with_fields
 from tillhouse.llm.html_blocks import PageBlocks, page_blocks
 from tillhouse.llm.ragged import Ragged, offsets_of, ranges
 from tillhouse.llm.suffixes import suffix_array
-from tillhouse.llm.words import Words
+from tillhouse.llm.words import Words, scramble
 from tillhouse.operators.joins import Lookup
+from tillhouse.sources.tables import as_struct
 
 RUN_WORDS = 8
 SHARD_BYTES = 4 * 1024 * 1024
@@ -32,6 +38,8 @@ _SMALL_PAGE_BYTES, _LARGE_PAGE_BYTES = 8 * 1024, 128 * 1024
 _COVERED = 0.8
 _BYLINE_WORDS = 100
 _PAGES_PER_LAYOUT = 5
+_SHARD = ("host", "shard")
+_WHOLE_HOST = 0
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -47,42 +55,83 @@ ON_PAGE = Repeats(pages=2, share=0.4)
 IN_ARTICLE = Repeats(pages=5, share=0.8)
 
 
-class _RepeatedRuns:
-    """For every run of ``length`` tokens in the ``blocks`` of some pages, on how many distinct pages it stands.
+class _Shard:
+    """Some pages of one host, with all their copies."""
+
+    def __init__(self, pages: pa.Table):
+        lists = pages["texts"].combine_chunks()
+        self.pages, self.blocks, self.distances = pages, lists.flatten(), Ragged.from_arrow(pages["distances"])
+        # Pages with the same text are one page under several addresses, and no evidence of boilerplate.
+        self._versions = pc.binary_join(lists, "\n").dictionary_encode().indices.to_numpy()
+
+    def scopes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set of pages within which runs are counted: its key, its pages with text, and the distinct ones."""
+        scopes = Ragged.from_arrow(self.pages["scopes"])
+        scopes = scopes.where(self.distances.lengths[scopes.owners()] > 0)
+        owners = scopes.owners()
+        for scope in np.unique(scopes.values):
+            members = owners[scopes.values == scope]
+            yield scope, members, members[np.unique(self._versions[members], return_index=True)[1]]
 
-    ``pages`` numbers each block's page, and ``versions`` each page's text.
-    """
 
-    def __init__(self, blocks: pa.Array, pages: np.ndarray, versions: np.ndarray, length: int):
-        words = Words(blocks)
+class _RepeatedRuns:
+    """The runs of ``length`` tokens in a shard's pages. Shards know a run by a 64-bit hash of its words."""
+
+    def __init__(self, shard: _Shard, length: int):
+        words = Words(shard.blocks)
         # Each block lies between boundary tokens, and a short one is padded so that it is a run by itself.
         offsets = offsets_of(np.maximum(words.counts + 2, length))
         self._places = Ragged(ranges(offsets[:-1] + 1, words.counts), words.offsets)
-        stream = np.ones(offsets[-1], np.int64)
-        stream[self._places.values] = words.spellings().dictionary_encode().indices.to_numpy() + 2
-
-        order, ranks = suffix_array(stream, length)
-        page_at = np.append(np.repeat(pages, np.diff(offsets)), [-1] * length)
-        within_page = order[(page_at[: len(stream)] == page_at[length - 1 : -1])[order]]
-        sightings = np.sort(ranks[within_page] * len(versions) + versions[page_at[within_page]])
-        distinct = sightings[np.diff(sightings, prepend=-1) != 0]
-        self._pages_of_run = np.bincount(distinct // len(versions), minlength=len(stream) + 1)[ranks]
-        self._pages, self._length = len(np.unique(versions[pages])), length
-        self.words = words.counts
-
-    def covered_blocks(self, repeats: Repeats) -> np.ndarray:
-        """Which blocks are mostly covered by runs that are so common."""
-        begun = offsets_of(self._pages_of_run >= max(repeats.pages, repeats.share * self._pages))
-        places = self._places.values
+        stream = np.zeros(offsets[-1], np.uint64)
+        stream[self._places.values] = words.hashes()
+        _, self._ranks = suffix_array(pa.array(stream).dictionary_encode().indices.to_numpy() + 1, length)
+
+        bounds = offsets[shard.distances.offsets]
+        sizes = np.maximum(np.diff(bounds) - length + 1, 0)
+        self._starts = starts = Ragged(ranges(bounds[:-1], sizes), offsets_of(sizes))
+        self._runs, _ = Ragged(self._ranks[starts.values], starts.offsets).distinct()
+        hashes = np.zeros(len(starts.values), np.uint64)
+        for place in range(length):
+            hashes = scramble(hashes + stream[starts.values + place])
+        self._hashes = np.zeros(len(stream) + 1, np.int64)
+        self._hashes[self._ranks[starts.values]] = hashes.view(np.int64)
+        self._shard, self._length, self.words = shard, length, words.counts
+
+    def _tally(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self._runs.take(distinct).values, return_counts=True)
+
+    def counts(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Each scope, its number of distinct pages, the hashes of their runs, and on how many of them each stands."""
+        for scope, _, distinct in self._shard.scopes():
+            ranks, pages = self._tally(distinct)
+            yield scope, len(distinct), self._hashes[ranks], pages
+
+    def covered_blocks(self, repeats: Repeats, totals: pa.Table | None) -> np.ndarray:
+        """Which blocks are mostly covered by runs that are so common: by the host's ``totals``, or else here."""
+        is_common = np.zeros(len(self._ranks), bool)
+        for scope, members, distinct in self._shard.scopes():
+            if totals is None:
+                (ranks, pages), size = self._tally(distinct), len(distinct)
+                runs = self._hashes[ranks]
+            else:
+                own = totals.filter(pc.equal(totals["scope"], scope))
+                runs, pages, size = (own[name].to_numpy() for name in ("run", "pages", "size"))
+            if len(common := runs[pages >= np.maximum(repeats.pages, repeats.share * size)]):
+                starts = self._starts.take(members).values
+                is_common[starts] |= _is_among(self._hashes[self._ranks[starts]], common)
+        begun, places = offsets_of(is_common), self._places.values
         is_covered = begun[places + 1] > begun[np.maximum(places + 1 - self._length, 0)]
         return self._places.sums(is_covered) >= _COVERED * self.words
 
 
-def _article_reach(distances: Ragged, unique_words: np.ndarray, layouts: np.ndarray) -> np.ndarray:
-    """For each page, how many containers up from its headline the article ends.
+def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _own_reach(distances: Ragged, unique_words: np.ndarray) -> np.ndarray:
+    """For each page, how many containers up from its headline the article ends, judged by that page alone.
 
-    That is the nearest container with half of the page's unique words, or with more than a byline could have. A
-    short article is outweighed by the text around it, so it takes the reach that is usual for its layout.
+    That is the nearest container with half of the page's unique words, or with more than a byline could have.
     """
     page = distances.owners()
     outward = np.lexsort((distances.values, page))
@@ -91,9 +140,20 @@ def _article_reach(distances: Ragged, unique_words: np.ndarray, layouts: np.ndar
     suffices = so_far[1:] - so_far[distances.offsets[page]] >= needed[page]
     reach = np.full(len(distances), np.iinfo(np.int32).max)
     np.minimum.at(reach, page[suffices], distances.values[outward][suffices])
-    alike = pd.Series(reach).groupby(layouts)
-    usual = np.ceil(alike.transform("median").where(alike.transform("size") >= _PAGES_PER_LAYOUT, reach)).to_numpy()
-    has_body = distances.sums(distances.values <= usual[page]) > 1
+    return reach
+
+
+def _article_reach(shard: _Shard, unique_words: np.ndarray, totals: pa.Table | None) -> np.ndarray:
+    """Each page's reach. A short article is outweighed by the text around it, so it takes its layout's usual one."""
+    distances, layouts = shard.distances, shard.pages["layout"]
+    reach = _own_reach(distances, unique_words)
+    if totals is None:
+        alike = pd.Series(reach).groupby(layouts.to_numpy())
+        median = alike.transform("median").where(alike.transform("size") >= _PAGES_PER_LAYOUT).to_numpy()
+    else:
+        median = totals["median"].take(pc.index_in(layouts, totals["layout"].combine_chunks())).to_numpy()
+    usual = np.where(np.isnan(median), reach, np.ceil(median))
+    has_body = distances.sums(distances.values <= usual[distances.owners()]) > 1
     return np.where(has_body, usual, reach)
 
 
@@ -106,16 +166,16 @@ def _in_headed_boxes(box_sizes: Ragged, is_boilerplate: np.ndarray, words: np.nd
     return np.cumsum(edges[0] - edges[1])[:-1] > 0
 
 
-def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: Repeats) -> pa.Array:
-    """The main text of each of one host's pages."""
-    lists, distances = pages["texts"].combine_chunks(), Ragged.from_arrow(pages["distances"])
-    blocks, page = lists.flatten(), distances.owners()
-    # Pages with the same text are one page under several addresses, and no evidence of boilerplate.
-    versions = pc.binary_join(lists, "\n").dictionary_encode().indices.to_numpy()
-    runs = _RepeatedRuns(blocks, page, versions, run_words)
-    is_common, is_everywhere = runs.covered_blocks(on_page), runs.covered_blocks(in_article)
+def _main_texts(
+    pages: pa.Table, totals: pa.Table | None, run_words: int, on_page: Repeats, in_article: Repeats
+) -> pa.Array:
+    """The main text of each of a shard's pages. A shard that is the whole host needs no ``totals``."""
+    shard = _Shard(pages)
+    blocks, distances, page = shard.blocks, shard.distances, shard.distances.owners()
+    runs = _RepeatedRuns(shard, run_words)
+    is_common, is_everywhere = runs.covered_blocks(on_page, totals), runs.covered_blocks(in_article, totals)
 
-    is_inside = distances.values <= _article_reach(distances, runs.words * ~is_common, pages["layout"].to_numpy())[page]
+    is_inside = distances.values <= _article_reach(shard, runs.words * ~is_common, totals)[page]
 
     is_declared = pages["is_article"].to_numpy()
     has_article = is_declared | (distances.sums(~is_inside) > 0)
@@ -127,6 +187,84 @@ def _main_texts(pages: pa.Table, run_words: int, on_page: Repeats, in_article: R
     return pc.binary_join(pa.ListArray.from_arrays(kept.offsets.astype(np.int32), blocks.take(kept.values)), "\n")
 
 
+def _from_shards(shards: DataFrame, report: Callable[..., Iterator[dict]], fields: str, given: DataFrame | None = None):
+    """The ``fields`` that ``report`` yields for each ``host`` and ``shard``, from its pages and its ``given`` rows."""
+    schema = as_struct(f"host string, shard bigint, {fields}")
+    empty = to_arrow_schema(schema).empty_table()
+
+    def reported(pages: pa.Table, *more: pa.Table) -> pa.Table:
+        if pages["shards"][0].as_py() is None:
+            return empty
+        key = {name: pages[name][0].as_py() for name in _SHARD}
+        parts = [pa.Table.from_pandas(pd.DataFrame(key | part), empty.schema) for part in report(pages, *more)]
+        return pa.concat_tables([empty, *parts])
+
+    if given is None:
+        return shards.groupBy(*_SHARD).applyInArrow(lambda pages: reported(pages), schema)
+    both = shards.groupBy(*_SHARD).cogroup(given.groupBy(*_SHARD))
+    return both.applyInArrow(lambda pages, rows: reported(pages, rows), schema)
+
+
+def _host_totals(shards: DataFrame, run_words: int, on_page: Repeats, in_article: Repeats) -> DataFrame:
+    """What each shard of a large host must know of the whole host.
+
+    One kind of row says on how many ``pages`` of the ``size`` in a ``scope`` a ``run`` stands, for all runs that can
+    be common. The other gives the ``median`` reach of a ``layout``.
+    """
+    # Each shard reports what a run has beyond half the needed share of its pages. The unreported parts sum to that
+    # half at most, so the reported ones of any common run sum to the other half.
+    half = min(on_page.share, in_article.share) / 2
+
+    def measure(pages: pa.Table) -> Iterator[dict]:
+        for scope, _, distinct in _Shard(pages).scopes():
+            yield {"scope": scope, "size": [len(distinct)]}
+
+    def nominate(pages: pa.Table) -> Iterator[dict]:
+        for scope, size, runs, counts in _RepeatedRuns(_Shard(pages), run_words).counts():
+            excess = counts - int(half * size)
+            if (is_frequent := excess > 0).any():
+                yield {"scope": scope, "run": runs[is_frequent], "excess": excess[is_frequent]}
+
+    def count(pages: pa.Table, nominees: pa.Table) -> Iterator[dict]:
+        for scope, _, runs, counts in _RepeatedRuns(_Shard(pages), run_words).counts() if len(nominees) else ():
+            own = nominees.filter(pc.equal(nominees["scope"], scope))
+            if (is_asked := _is_among(runs, own["run"].to_numpy())).any():
+                yield {"scope": scope, "run": runs[is_asked], "pages": counts[is_asked], "size": own["size"][0].as_py()}
+
+    def reach(pages: pa.Table, totals: pa.Table) -> Iterator[dict]:
+        # Without a layout, all of a page's blocks are within any reach.
+        if len(pages := pages.filter(pc.not_equal(pages["layout"], 0))):
+            runs = _RepeatedRuns(shard := _Shard(pages), run_words)
+            own = _own_reach(shard.distances, runs.words * ~runs.covered_blocks(on_page, totals))
+            (layouts, reaches), counts = np.unique([pages["layout"].to_numpy(), own], axis=1, return_counts=True)
+            yield {"layout": layouts, "reach": reaches, "pages": counts}
+
+    sizes = _from_shards(shards, measure, "scope bigint, size bigint")
+    sizes = sizes.groupBy("host", "scope").agg(F.sum("size").alias("size"), F.collect_list("shard").alias("holders"))
+    nominees = (
+        _from_shards(shards, nominate, "scope bigint, run bigint, excess bigint")
+        .groupBy("host", "scope", "run")
+        .agg(F.sum("excess").alias("excess"))
+        .join(sizes.hint("merge"), ["host", "scope"])
+        .where(F.col("excess") >= F.floor(half * F.col("size")))
+        .select("host", F.explode("holders").alias("shard"), "scope", "run", "size")
+    )
+    counts = _from_shards(shards, count, "scope bigint, run bigint, pages bigint, size bigint", nominees)
+    counts = counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "scope", "run")))
+    medians = (
+        _from_shards(shards, reach, "layout bigint, reach bigint, pages bigint", counts)
+        .groupBy("host", "layout")
+        .agg(
+            F.percentile("reach", 0.5, F.col("pages")).alias("median"),
+            F.sum("pages").alias("size"),
+            F.collect_set("shard").alias("holders"),
+        )
+        .where(F.col("size") >= _PAGES_PER_LAYOUT)
+        .select("host", F.explode("holders").alias("shard"), "layout", "median")
+    )
+    return counts.unionByName(medians, allowMissingColumns=True)
+
+
 def extract_main_text(
     pages: DataFrame,
     *,
@@ -140,7 +278,7 @@ def extract_main_text(
 
     Blocks are joined by line feeds. Besides repeated runs, whatever the markup marks as a menu, advert, comment or
     the like is left out, so a host with one page is cleaned too. A host with more than ``shard_bytes`` of html is
-    dealt at random over as many shards as it needs, and a run's share is measured in each; every page is in one.
+    dealt over as many shards as it needs. Their counts are summed, so ``shard_bytes`` has no effect on the result.
 
     A null or empty html gives empty text, and long or broken markup is read to its end. Pages without a host are
     compared with no other. Repeated rows stay, and count as one page. Other columns are ignored.
@@ -156,12 +294,17 @@ def extract_main_text(
     def parse(batch: pa.Array) -> dict:
         return dict(zip(PageBlocks._fields, zip(*map(page_blocks, batch.to_pylist()))))
 
-    def extract(shard: pa.Table) -> pa.Table:
-        return shard.select(["id", "url"]).append_column("text", _main_texts(shard, run_words, on_page, in_article))
+    def extract(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        texts = _main_texts(shard, totals if shard["shards"][0].is_valid else None, run_words, on_page, in_article)
+        return shard.select(["id", "url"]).append_column("text", texts)
 
     fields = "texts array<string>, distances array<int>, box_sizes array<int>, is_article boolean, layout bigint"
     parsed = with_fields(pages, text_function(parse, fields)("html")).drop("html")
-    sharded = large_hosts.attach_to(parsed).withColumn("shard", F.pmod(identity, F.coalesce("shards", F.lit(1))))
+    # Copies of a text share a shard, so that they count once. Every pass reads this one shuffle.
+    shard = F.pmod(F.xxhash64("texts", F.when(F.size("texts") == 0, identity)), F.coalesce("shards", F.lit(1)))
+    scopes = F.array(F.lit(_WHOLE_HOST).cast("bigint"))
+    sharded = large_hosts.attach_to(parsed).withColumns({"shard": shard, "scopes": scopes}).drop("identity")
+    totals = _host_totals(sharded, run_words, on_page, in_article)
     schema = pages.select("id", "url", F.col("html").alias("text")).schema.toNullable()
-    texts = sharded.groupBy("host", "shard").applyInArrow(extract, schema)
+    texts = sharded.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, schema)
     return texts.select(F.col("id").alias(id_column), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
