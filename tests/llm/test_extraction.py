@@ -111,6 +111,26 @@ def test_shares_are_those_of_the_whole_host(table, shard_bytes):
     assert texts_of(table, pages, shard_bytes=shard_bytes) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [200_000, 2**22])
+def test_each_part_of_a_host_loses_its_own_boilerplate(table, shard_bytes):
+    parts = [
+        (100, "", "<article><p>{}<p>{}</article>"),
+        (12, "", "<html lang=fr><article><p>{}<p>{}</article>"),
+        (12, "", "<html lang=de><article><p>{}<p>{}</article>"),
+        (12, "sport/", "<article><p>{}<p>{}</article>"),
+        (12, "", "<article class=recipe><p>{}<p>{}</article>"),
+        (12, "", "<div><p>{}<p>{}</div>"),
+    ]
+    pages = []
+    for part, (size, folder, template) in enumerate(parts):
+        for seed in range(len(pages), len(pages) + size):
+            pages.append((f"http://a.example/{folder}{seed}", template.format(prose(seed), prose(900 + part, 15))))
+    copies = [edited(prose(800, 300), seed, 1) for seed in range(12)]
+    expected = [*map(prose, range(len(pages))), *copies]
+    pages += [("http://a.example/archive/1", f"<p>{text}") for text in copies]
+    assert texts_of(table, pages, shard_bytes=shard_bytes) == expected
+
+
 def test_odd_pages(table):
     rows = [(1, None, None), (2, "", ""), (None, "::", "<p>a"), (3, "u", f"<p>{LONG_TEXT}"), *[(4, "u", "😀")] * 2]
     pages = table(PAGES, *rows).withColumns({name: F.lit(0) for name in ("id", "host", "shard", "text", "texts")})

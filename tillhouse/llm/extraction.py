@@ -2,7 +2,8 @@
 
 The word streams of a host's pages are concatenated and indexed by a suffix array. Neighbouring suffixes that agree
 in their first words mark a long repeated run, and a run on a large share of the distinct pages is boilerplate.
-Blocks that such runs cover are removed, and the unique runs stay.
+Blocks that such runs cover are removed, and the unique runs stay. Shares are taken of the whole host and of each of its
+parts, by language, section and template, since a small part has boilerplate of its own.
 
 A large host has a suffix array per shard. The shards nominate every run that can be common on the whole host, then
 count the nominees exactly, and all decide by the sums.
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -39,7 +40,10 @@ _COVERED = 0.8
 _BYLINE_WORDS = 100
 _PAGES_PER_LAYOUT = 5
 _SHARD = ("host", "shard")
+_SECTION = r"^\s*(?:[^/?#]*//)?+[^/?#]*/([^/?#]*)/"
 _WHOLE_HOST = 0
+# A few pages of one section may well share a passage, so within a part of a host a run must be on this many.
+_PAGES_PER_PART = 10
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -106,22 +110,30 @@ class _RepeatedRuns:
             ranks, pages = self._tally(distinct)
             yield scope, len(distinct), self._hashes[ranks], pages
 
-    def covered_blocks(self, repeats: Repeats, totals: pa.Table | None) -> np.ndarray:
+    def covered_blocks(self, repeats: Repeats, totals: pa.Table | None, *, in_parts: bool = True) -> np.ndarray:
         """Which blocks are mostly covered by runs that are so common: by the host's ``totals``, or else here."""
         is_common = np.zeros(len(self._ranks), bool)
         for scope, members, distinct in self._shard.scopes():
+            if scope != _WHOLE_HOST and not in_parts:
+                continue
             if totals is None:
                 (ranks, pages), size = self._tally(distinct), len(distinct)
                 runs = self._hashes[ranks]
             else:
                 own = totals.filter(pc.equal(totals["scope"], scope))
                 runs, pages, size = (own[name].to_numpy() for name in ("run", "pages", "size"))
-            if len(common := runs[pages >= np.maximum(repeats.pages, repeats.share * size)]):
+            least = repeats.pages if scope == _WHOLE_HOST else max(repeats.pages, _PAGES_PER_PART)
+            if len(common := runs[pages >= np.maximum(least, repeats.share * size)]):
                 starts = self._starts.take(members).values
                 is_common[starts] |= _is_among(self._hashes[self._ranks[starts]], common)
         begun, places = offsets_of(is_common), self._places.values
         is_covered = begun[places + 1] > begun[np.maximum(places + 1 - self._length, 0)]
-        return self._places.sums(is_covered) >= _COVERED * self.words
+        covered, pages = self._places.sums(is_covered) >= _COVERED * self.words, self._shard.distances
+        # A page that its part leaves with less than one run of its own is a copied article, so only the host counts.
+        is_copy = (pages.sums(self.words * ~covered) < self._length)[pages.owners()]
+        if in_parts and (is_copy & covered).any():
+            return np.where(is_copy, self.covered_blocks(repeats, totals, in_parts=False), covered)
+        return covered
 
 
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -187,6 +199,13 @@ def _main_texts(
     return pc.binary_join(pa.ListArray.from_arrays(kept.offsets.astype(np.int32), blocks.take(kept.values)), "\n")
 
 
+def _scopes(url: Column, traits: Column) -> Column:
+    """The keys of a page's host and of its parts: the pages that share its first folder, one trait, or all of these."""
+    section = F.regexp_extract(url, _SECTION, 1)
+    broad = F.array(F.lit(_WHOLE_HOST), F.xxhash64(section), F.xxhash64(section, traits, F.size(traits)))
+    return F.concat(broad, F.transform(traits, lambda trait, place: F.xxhash64(place, trait)))
+
+
 def _from_shards(shards: DataFrame, report: Callable[..., Iterator[dict]], fields: str, given: DataFrame | None = None):
     """The ``fields`` that ``report`` yields for each ``host`` and ``shard``, from its pages and its ``given`` rows."""
     schema = as_struct(f"host string, shard bigint, {fields}")
@@ -299,11 +318,11 @@ def extract_main_text(
         return shard.select(["id", "url"]).append_column("text", texts)
 
     fields = "texts array<string>, distances array<int>, box_sizes array<int>, is_article boolean, layout bigint"
-    parsed = with_fields(pages, text_function(parse, fields)("html")).drop("html")
+    parsed = with_fields(pages, text_function(parse, f"{fields}, traits array<bigint>")("html")).drop("html")
     # Copies of a text share a shard, so that they count once. Every pass reads this one shuffle.
     shard = F.pmod(F.xxhash64("texts", F.when(F.size("texts") == 0, identity)), F.coalesce("shards", F.lit(1)))
-    scopes = F.array(F.lit(_WHOLE_HOST).cast("bigint"))
-    sharded = large_hosts.attach_to(parsed).withColumns({"shard": shard, "scopes": scopes}).drop("identity")
+    scopes = _scopes(F.col("url"), F.col("traits"))
+    sharded = large_hosts.attach_to(parsed).withColumns({"shard": shard, "scopes": scopes}).drop("identity", "traits")
     totals = _host_totals(sharded, run_words, on_page, in_article)
     schema = pages.select("id", "url", F.col("html").alias("text")).schema.toNullable()
     texts = sharded.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, schema)

@@ -59,6 +59,8 @@ class PageBlocks(NamedTuple):
     A block's ``distance`` is how many containers up from the headline one must go to include it. All distances are
     0 in a declared article and on a page without a headline. ``layout`` is a hash of the tags around the headline.
     A block that opens a box has as its ``box_size`` the number of blocks in that box, and any other has 1.
+    ``traits`` tell a host's templates apart: hashes of the declared language, of the tags, and of the tags with their
+    classes, all around the headline or else the first block.
     """
 
     texts: list[str]
@@ -66,6 +68,7 @@ class PageBlocks(NamedTuple):
     box_sizes: list[int]
     is_article: bool
     layout: int
+    traits: list[int]
 
 
 class _Element:
@@ -84,12 +87,13 @@ class _Element:
         # The innermost element around this one that only its name or being a form marks as furniture.
         self.suspect = self.outer_suspect = parent and parent.suspect
         self.length, self.holds = 0, set()
+        self.language = parent.language if parent else ""
         if attributes or tag not in ("p", "li", "div"):
             self._classify({name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)})
 
     def _classify(self, attributes: dict[str, str]) -> None:
         tag, role = self.tag, attributes.get("role", "").lower()
-        self.style = attributes.get("class", "")
+        self.style, self.language = attributes.get("class", ""), attributes.get("lang", self.language)
         words = set(map(str.lower, _NAME_PART.findall(_GENERATED_NAME.sub("", f"{self.style} {attributes.get('id')}"))))
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if tag in _FURNITURE or role in _FURNITURE_ROLES or is_hidden or _INVISIBLE.search(attributes.get("style", "")):
@@ -241,6 +245,15 @@ def _opens_comments(block: _Block) -> bool:
     return is_heading and len(block.text) < 40 and bool(_COMMENTS_HEADING.fullmatch(block.text))
 
 
+def _traits(element: _Element) -> list[int]:
+    styles, container = [element.style], element.container
+    while container:
+        styles.append(container.style)
+        container = container.outer_container
+    classes = " ".join(_GENERATED_NAME.sub("", " ".join(styles)).split())
+    return [zlib.crc32(element.language.lower().encode()), element.layout, zlib.crc32(classes.encode(), element.layout)]
+
+
 def page_blocks(page: str) -> PageBlocks:
     """The blocks that may be a page's main text, with references decoded and white space reduced to single spaces."""
     runs = _runs(page)
@@ -263,4 +276,5 @@ def page_blocks(page: str) -> PageBlocks:
     else:
         headline = blocks[top].element
         distances, layout = _distances([block.element for block in kept], headline), headline.layout
-    return PageBlocks([block.text for block in kept], distances, _box_sizes(kept), is_article, layout)
+    traits = _traits((kept[0] if top is None else blocks[top]).element) if kept else []
+    return PageBlocks([block.text for block in kept], distances, _box_sizes(kept), is_article, layout, traits)
