@@ -40,15 +40,22 @@ def test_the_automata_agree_with_the_edit_distance(terms, words, chance):
         words += [term.text[:cut] + chance.choice(["", "a", "😀b"]) + term.text[cut + chance.randrange(3) :]]
 
     def weight(term, word):
-        if term.is_stem:
-            return term.weight * (word.startswith(term.text) and word != term.text)
-        edits = edit_distance(term.text, word)
+        forms = [word[:length] for length in range(len(word))] if term.is_stem else [word]
+        edits = min((edit_distance(term.text, form) for form in forms), default=MAX_TERM_LENGTH)
         return term.weight * EDIT_DISCOUNT**edits * (edits <= term.allowed_edits())
 
     expected = [max((weight(term, word) for term in terms), default=0) for word in words]
     assert Lexicon(terms).match(pa.array(words, pa.string())).weights.tolist() == expected
 
 
+def test_a_long_stem_may_be_misspelled_once():
+    # The stems and their misspellings are made up for the test.
+    lexicon = Lexicon([Term("flurch", is_stem=True), Term("zyxx", is_stem=True)], ordinary_words=["lurching"])
+    misspelled = ["flerchhead", "flrchhead", "fluurchhead", "fl0rch" + "a" * 40]
+    words = ["flurchhead", *misspelled, "flerkhhead", "lurching", "lurched", "zyxle"]
+    assert lexicon.match(pa.array(words)).weights.tolist() == [1, *[EDIT_DISCOUNT] * 4, 0, 0, 0, 0]
+
+
 def test_the_longest_terms_and_words():
     lexicon, words = Lexicon([Term("a" * MAX_TERM_LENGTH)]), ["a" * (MAX_TERM_LENGTH + more) for more in (0, 2, 3, 32)]
     assert lexicon.match(pa.array(words)).terms.tolist() == [0, 0, -1, -1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from tillhouse.llm.ragged import Ragged
 # An automaton's states are the bits of one 32-bit number: one for each length of a word's prefix.
 MAX_TERM_LENGTH = 29
 _STATES = 32
-# A term may be misspelled by one edit from the first of these lengths, and by two from the second.
+# A term may be misspelled by one edit from the first of these lengths, and a whole word by two from the second.
 _LENGTHS_PER_EDIT = (5, 9)
 EDIT_DISCOUNT = 0.6
 _TABLE_CELLS = 1_000_000
@@ -29,7 +30,8 @@ class Term(NamedTuple):
 
     def allowed_edits(self) -> int:
         """How many insertions, deletions and substitutions a match may need."""
-        return 0 if self.is_stem else sum(len(self.text) >= length for length in _LENGTHS_PER_EDIT)
+        edits = sum(len(self.text) >= length for length in _LENGTHS_PER_EDIT)
+        return min(edits, 1) if self.is_stem else edits
 
 
 class Matches(NamedTuple):
@@ -50,7 +52,10 @@ class _Node:
 
 
 class Lexicon:
-    """A trie of ``terms``. ``ordinary_words`` are real words that resemble a term, and never match."""
+    """A trie of ``terms``. ``ordinary_words`` are real words that resemble a term, and never match.
+
+    Nor does the start of such a word count as a misspelled stem.
+    """
 
     def __init__(self, terms: Iterable[Term], ordinary_words: Iterable[str] = ()):
         self.terms = sorted(term._replace(text=term.text.lower()) for term in terms)
@@ -73,14 +78,24 @@ class Lexicon:
         is_ordinary = pc.is_in(words, pa.array(self.ordinary_words, words.type)).to_numpy(zero_copy_only=False)
         at_once = _TABLE_CELLS // (len(self._letters) + 1)
         for first in range(0, len(words), at_once):
-            for term, edits, found in self._intersect(Ragged.code_points(words[first : first + at_once])):
+            for term, edits, found, ends in self._intersect(Ragged.code_points(words[first : first + at_once])):
                 weight, found = self.terms[term].weight * EDIT_DISCOUNT**edits, found + first
-                found = found[(best.weights[found] < weight) & ~is_ordinary[found]]
+                is_better = (best.weights[found] < weight) & ~is_ordinary[found]
+                found = found[is_better]
+                if edits and self.terms[term].is_stem and len(found):
+                    excused = map(self._starts_ordinarily, words.take(found).to_pylist(), ends[is_better].tolist())
+                    found = found[~np.fromiter(excused, bool)]
                 best.terms[found], best.edits[found], best.weights[found] = term, edits, weight
         return best
 
-    def _intersect(self, words: Ragged) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Walk the trie once with the automata of all words, and give each term, edit count and accepting words.
+    def _starts_ordinarily(self, word: str, ends: int) -> bool:
+        """Whether an ordinary word starts like ``word``, up to the least length that the bits of ``ends`` mark."""
+        start = word[: (ends & -ends).bit_length() - 1]
+        place = bisect.bisect_left(self.ordinary_words, start)
+        return place < len(self.ordinary_words) and self.ordinary_words[place].startswith(start)
+
+    def _intersect(self, words: Ragged) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Walk the trie once with all words' automata, and give each term, edit count, accepting words and states.
 
         The automata are simulated bit-parallel (Wu and Manber, 1992): bit ``i`` of ``states[e]`` says that the
         word's first ``i`` letters are within ``e`` edits of the node's prefix. A word leaves the walk when none
@@ -94,9 +109,11 @@ class Lexicon:
             node, alive, states = pending.pop()
             for number in node.terms:
                 term = self.terms[number]
-                accepting = ~final[alive] if term.is_stem else final[alive]
+                # A stem is accepted at any prefix that is shorter than the word.
+                accepting = final[alive] - 1 if term.is_stem else final[alive]
                 for edits in range(term.allowed_edits() + 1):
-                    yield number, edits, alive[states[edits] & accepting != 0]
+                    ends = states[edits] & accepting
+                    yield number, edits, alive[ends != 0], ends[ends != 0]
             for symbol, child in node.children.items():
                 equal = places[symbol].take(alive)
                 moved = [states[0] << 1 & equal]
