@@ -41,7 +41,7 @@ def test_copies_and_restatements_leak_and_lookalikes_do_not(table, benchmark, wi
         (" ".join(words[5:17]), None, 0, 0),
         (FIGURES, 3, 9, 0),
         (" ".join(map(str, range(500))), None, 0, 0),
-        ("too short to tell", None, 0, 0),
+        ("too short to tell", 4, 4, 0),
     ]
     docs = table(DOCS, *[(number, f"{prose(50)} {case[0]} {prose(51)}") for number, case in enumerate(cases)])
     judged = with_contamination(docs, benchmark, windows_per_block=windows_per_block)
@@ -49,6 +49,26 @@ def test_copies_and_restatements_leak_and_lookalikes_do_not(table, benchmark, wi
     assert found == [(number, case[1] is not None, *case[1:]) for number, case in enumerate(cases)]
 
 
+def test_short_and_slot_dense_items_leak_as_a_whole(table):
+    dense = "Add {} kg, {} kg, {} kg and {} kg, then subtract {} kg"
+    items = [dense.format(5, 12, 7, 30, 4), "What is 12 times 7?", "Does Mira owe Mira or pay Mira?"]
+    cases = [
+        (dense.format(6, 13, 8, 31, 2), 0, 14, 5),
+        (dense.format(6, 13, 8, 31, 2).replace("subtract", "carry"), None, 0, 0),
+        ("What is 12 times 7?", 1, 5, 0),
+        ("WHAT IS 12 TIMES 7", 1, 5, 0),
+        ("Speed is 3 times 4", None, 0, 0),
+        ("What is 12 times", None, 0, 0),
+        ("Does Li owe Li or pay Li?", 2, 7, 3),
+        ("Does Li owe Bo or pay Cy?", None, 0, 0),
+    ]
+    cases += [(f"{prose(50)} {text} {prose(51)}", *figures) for text, *figures in cases]
+    docs = table(DOCS, *[(number, case[0]) for number, case in enumerate(cases)])
+    judged = with_contamination(docs, table(ITEMS, *enumerate(items)))
+    found = rows_of(judged.select("doc_id", "item_id", "matched_tokens", "changed_slots"))
+    assert found == [(number, *case[1:]) for number, case in enumerate(cases)]
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(table, odd_docs):
     benchmark = table(ITEMS, (1, prose(5, 20)), (2, prose(5, 20)), (None, prose(7, 20)))
     judged = with_contamination(odd_docs, benchmark)

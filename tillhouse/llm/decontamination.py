@@ -2,7 +2,8 @@
 
 Both sides become templates: lower-case words without punctuation, with a typed placeholder for each number, name
 and unit. Windows of the templates are hash-joined. Hits that line up form a run, and a run counts only if it fills
-the item's slots consistently: where the item repeats a value, the document repeats one too.
+the item's slots consistently: where the item repeats a value, the document repeats one too. An item that is too
+short for a window, or too dense in slots for some of its own, is also one window as a whole.
 """
 
 from __future__ import annotations
@@ -46,10 +47,13 @@ def template_of(tokens: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(spaced, "[$€£¥%]", "<unit>")), " ")
 
 
+def _templates(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("tokens", _tokens(F.col("text"))).withColumn("template", template_of(F.col("tokens")))
+
+
 def _windows(rows: DataFrame, window: int) -> DataFrame:
     """One row for each window of each ``text``, with its ``start`` and ``hash`` beside ``tokens`` and ``template``."""
-    rows = rows.withColumn("tokens", _tokens(F.col("text"))).withColumn("template", template_of(F.col("tokens")))
-    last = F.size("tokens") - window
+    rows, last = _templates(rows), F.size("tokens") - window
     rows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     template, tokens = (
         [F.get(name, F.col("start") + offset) for offset in range(window)] for name in ("template", "tokens")
@@ -59,13 +63,17 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     return rows.withColumn("hash", F.xxhash64(*template, F.when(is_vague, F.lower(F.concat_ws(" ", *tokens)))))
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item in three spellings, since a copy may also have no capitalised word, or only such."""
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """Each item in three spellings, since a copy may also have no capitalised word, or only such."""
     text = F.array_join(_tokens(text_of("text")), " ")
     variants = F.array(text, F.lower(text), F.initcap(text))
-    spellings = benchmark.select("item_id", F.explode(variants).alias("text")).distinct()
+    return benchmark.select("item_id", F.explode(variants).alias("text")).distinct()
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The windows of each spelling of each item."""
     first = F.col("start") + 1
-    return _windows(spellings.withColumn("spelling", F.xxhash64("text")), window).select(
+    return _windows(_spellings(benchmark).withColumn("spelling", F.xxhash64("text")), window).select(
         "hash",
         "item_id",
         "spelling",
@@ -76,6 +84,69 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _telling_words(template: Column) -> Column:
+    """The number of plain words but for single letters, which stay plain in title case, where all else is a name."""
+    return F.regexp_count(F.array_join(template, " "), F.lit("(?:^| )[^< ][^ ]"))
+
+
+def _whole_hash(template: Column, tokens: Column, window: int) -> Column:
+    """The hash of a whole item. Values count too if it has no telling word, or is short and has few."""
+    is_vague = _telling_words(template) < F.when(F.size(template) < window, _MIN_WINDOW_WORDS).otherwise(1)
+    return F.xxhash64(F.size(template), template, F.when(is_vague, F.lower(F.array_join(tokens, " "))))
+
+
+def _whole_items(benchmark: DataFrame, window: int) -> DataFrame:
+    """One window of its own length for each spelling that is short or has a vague window.
+
+    It is searched for by its ``anchor``: the hash of the ``width`` symbols from ``offset`` on, where most words are.
+    """
+    rows = _templates(_spellings(benchmark).where("text != ''")).withColumn("item_tokens", F.size("tokens"))
+    template, length = F.col("template"), F.col("item_tokens")
+    width = F.least(length, F.lit(window))
+
+    def words_from(first: Column) -> Column:
+        return F.size(F.filter(F.slice(template, first, width), lambda symbol: ~symbol.startswith("<")))
+
+    rows = rows.withColumn("words", F.transform(F.sequence(F.lit(1), length - width + 1), words_from))
+    offset = (F.array_position("words", F.array_max("words")) - 1).cast("int")
+    # Without a telling word the values must match, and the ordinary windows see to that.
+    is_dense = (F.array_min("words") < _MIN_WINDOW_WORDS) & (_telling_words(template) > 0)
+    return store(
+        rows.select(
+            _whole_hash(template, F.col("tokens"), window).alias("hash"),
+            "item_id",
+            # A spelling of its own keeps an inconsistent whole from voiding its consistent parts.
+            F.xxhash64("text", length).alias("spelling"),
+            length,
+            F.lit(0).alias("item_start"),
+            F.col("tokens").alias("item_values"),
+            template.alias("item_template"),
+            F.xxhash64(F.slice(template, offset + 1, width)).alias("anchor"),
+            width.alias("width"),
+            offset.alias("offset"),
+            ((length < window) | is_dense).alias("is_needed"),
+        )
+    ).where("is_needed")
+
+
+def _whole_hits(texts: DataFrame, wholes: DataFrame, widths: list[int], window: int) -> DataFrame:
+    """The places at which ``texts`` have the hash of one of the ``wholes``, whose anchors have those ``widths``."""
+    rows = _templates(texts).withColumn("place", F.explode(F.sequence(F.lit(0), F.size("template") - 1)))
+    symbols = [F.get("template", F.col("place") + offset) for offset in range(window)]
+    anchors = [F.when(symbols[width - 1].isNotNull(), F.xxhash64(*symbols[:width])) for width in widths]
+    start = F.col("place") - F.col("offset")
+    first = F.greatest(start, F.lit(0)) + 1
+    template, values = (F.slice(name, first, F.col("item_tokens")) for name in ("template", "tokens"))
+    whole = _whole_hash(template, values, window)
+    return (
+        rows.withColumn("anchor", F.explode(F.array(*anchors)))
+        .join(F.broadcast(wholes.select("anchor", "offset", "item_tokens").distinct()), "anchor")
+        .where(start >= 0)
+        .select("key", whole.alias("hash"), start.alias("start"), values.alias("values"))
+        .join(F.broadcast(wholes.select("hash")), "hash", "semi")
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -92,8 +163,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. A run is consistent if at least ``min_consistency`` of its slots
     agree with one substitution of the item's values. An item has leaked if consistent runs cover ``min_tokens`` of
-    its tokens, or the share ``min_coverage`` of them. An item of fewer than ``window`` tokens is no evidence and
-    never leaks. Texts are not shuffled: only the windows that the benchmark has too leave their task.
+    its tokens, or the share ``min_coverage`` of them. An item of fewer than ``window`` tokens leaks only as a
+    whole. Texts are not shuffled: only the windows that the benchmark has too leave their task.
     """
     items = store(_item_windows(benchmark, window))
     hashes, count = store_with(items.select("hash").distinct(), F.count("*"))
@@ -105,6 +176,13 @@ def find_leaks(
         .select("key", "hash", "start", F.slice("tokens", F.col("start") + 1, window).alias("values"))
         for block in range(blocks)
     )
+    wholes = _whole_items(benchmark, window)
+    if by_width := dict(wholes.groupBy("width").count().collect()):
+        # A whole item broadcasts about four times as much as a window.
+        blocks = math.ceil(4 * sum(by_width.values()) / windows_per_block)
+        parts = (wholes.where(F.pmod("hash", F.lit(blocks)) == block) for block in range(blocks))
+        hits = union_all([hits, *(_whole_hits(texts, part, sorted(by_width), window) for part in parts)])
+        items = items.unionByName(wholes.select(*items.columns))
 
     def aligned(symbol: Column, offset: Column) -> Column:
         is_slot = symbol.startswith("<")
