@@ -12,7 +12,7 @@ import pytest
 from tests.llm.samples import DOCS, LONG_TEXT, edited, least_reachable, prose, shingles
 from tests.support import rows_of
 from tillhouse.llm.jobs import compare_revisions
-from tillhouse.llm.simhash import RADIUS, close_pairs, fingerprint, table_masks, with_neighbours
+from tillhouse.llm.simhash import RADIUS, _search_tiles, close_pairs, fingerprint, table_masks, with_neighbours
 from tillhouse.llm.words import scramble, shingle_counts
 
 
@@ -29,6 +29,10 @@ def within(values, radius):
     return [(i, j, (a ^ b).bit_count()) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= radius]
 
 
+def flip(value, places):
+    return value ^ sum(1 << place for place in places)
+
+
 def test_each_bit_is_the_weighted_vote_of_the_shingles(table):
     text = f"{prose(1)} {'a b c d e ' * 9}"
     hashes, counts = shingle_counts(pa.array([text]), 5)
@@ -67,6 +71,58 @@ def test_more_fingerprints_get_more_tables():
     assert [len(table_masks(128, 6, count)) for count in (0, 10**6, 3 * 10**10)] == [7, 7, 28]
 
 
+def test_unrelated_fingerprints_fill_tiles_in_proportion_and_most_never_meet(table):
+    def sizes(tile):
+        yield {"size": [len(tile.nodes)]}
+
+    chance, dealt = random.Random(1), {}
+    for count in (2_000, 10_000):
+        rows = [(node, f"{chance.getrandbits(128):032x}", 1) for node in range(count)]
+        prints = table("node bigint, fingerprint string, copies bigint", *rows)
+        tiles = _search_tiles(prints, table_masks(128, RADIUS, count), 500, sizes, "size bigint")
+        dealt[count] = tiles.selectExpr("sum(size) AS members", "sum(size * (size - 1)) AS pairs").first()
+    assert dealt[10_000].members < 5.1 * dealt[2_000].members
+    assert dealt[10_000].pairs < 10_000**2 / 4
+
+
+def test_a_wide_radius_compares_an_ever_smaller_share_of_more_fingerprints():
+    tables = [np.array(table_masks(128, RADIUS, count)).view(np.uint64) for count in (10**5, 10**7, 10**9)]
+    shares = [(0.5 ** np.bitwise_count(masks).sum(axis=1)).sum() for masks in tables]
+    assert all(after < before / 4 for before, after in itertools.pairwise([1, *shares]))
+
+
+@pytest.mark.parametrize("count", [0, 10**6, 10**7, 10**9])
+@pytest.mark.parametrize(("bits", "radius"), [(128, RADIUS), (64, 12), (256, 49), (64, 31)])
+def test_some_key_avoids_any_bits_within_a_wide_radius(bits, radius, count):
+    keys = np.unpackbits(np.array(table_masks(bits, radius, count), ">i8").view(np.uint8), axis=1)
+    chance, blocks = random.Random(count), np.arange(bits) * (radius + 1) // bits
+    for _ in range(300):
+        spread = [chance.choice(np.flatnonzero(blocks == block)) for block in chance.sample(range(radius + 1), radius)]
+        for places in (spread, chance.sample(range(bits), radius)):
+            assert not keys[:, places].any(axis=1).all()
+
+
+@pytest.mark.parametrize("count", [100, 10**6])
+def test_pairs_on_the_edge_of_a_wide_radius_are_found_once(table, count):
+    chance, values = random.Random(count), [0]
+    for step in range(300):
+        values.append(flip(values[-1], chance.sample(range(128), RADIUS + step % 2)))
+    prints = table("node bigint, fingerprint string", *enumerate(f"{value:032x}" for value in values))
+    assert rows_of(close_pairs(prints, count)) == within(values, RADIUS)
+
+
+@pytest.mark.parametrize("bucket_rows", [100, 1000])
+def test_a_cloud_that_meets_in_many_tables_counts_each_neighbour_once(table, bucket_rows):
+    chance = random.Random(2)
+    centre = chance.getrandbits(128)
+    values = [flip(centre, chance.sample(range(128), chance.choice([2, 4, 13, 27]))) for _ in range(600)]
+    pairs = [pair[:2] for pair in within(values, RADIUS)]
+    counts, classes = np.bincount(np.ravel(pairs), minlength=600), least_reachable(range(600), pairs)
+    rows = table("doc_id bigint, fingerprint string", *enumerate(f"{value:032x}" for value in values))
+    found = with_neighbours(rows, bucket_rows=bucket_rows).drop("fingerprint")
+    assert rows_of(found) == [(number, counts[number], classes[number]) for number in range(600)]
+
+
 def test_neighbours_and_classes_count_copies(table):
     values = clouds(128, 1) * 2
     pairs = [pair[:2] for pair in within(values, 3)]

@@ -1,4 +1,7 @@
-"""SimHash fingerprints (Charikar, 2002) and permuted block tables to find close ones (Manku et al., 2007)."""
+"""SimHash fingerprints (Charikar, 2002) and permuted block tables to find close ones (Manku et al., 2007).
+
+For a wide radius the tables take their keys from a covering family (Pagh, 2016). Neither kind loses a pair.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.quoting import named
 from tillhouse.llm.components import with_group_minima
 from tillhouse.llm.frames import bound_batches, store, store_with, text_function, with_findings
+from tillhouse.llm.ragged import spans
 from tillhouse.llm.words import scramble, shingle_counts
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, union_all
 
 BITS = 128
 # Texts at Jaccard 0.8 differ in 19 bits, give or take 4, and unrelated ones in 64, give or take 6.
@@ -25,8 +29,14 @@ RADIUS = 26
 BUCKET_ROWS = 32_768
 # Table keys are made so long that about this many unrelated fingerprints share one at most.
 _CHANCE_NEIGHBOURS = 16
-# Tables save no work if there are more than so many, or if more than this share of unrelated pairs meet in them.
+# Whole blocks are poor keys if they take more than so many tables, or let more than this share of unrelated pairs meet.
 _USEFUL_TABLES, _USEFUL_SHARE = 1_000, 0.01
+# Blocks in a group of covering tables. Fewer give keys hardly longer than a block; each one more doubles the tables.
+_MIN_GROUP_BLOCKS, _MAX_GROUP_BLOCKS = 3, 9
+# Dealing a fingerprint into one table takes about as long as so many comparisons.
+_ENTRY_COST = 1_000
+_TABLES_PER_PASS = 32
+_STRIP_PAIRS = 65_536
 _SLICE_BYTES = 512 * 1024
 _BYTE_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
@@ -77,13 +87,50 @@ def likeness(left: Column, right: Column, *, bits: int = BITS) -> Column:
     return 1 - _distance(_lanes(left, bits), _lanes(right, bits), bits) / bits
 
 
+def _covering_keys(bits: int, radius: int, groups: int) -> np.ndarray:
+    """For each table, which bits make up its key, if ``radius`` + 1 blocks are gathered into so many ``groups``.
+
+    Two fingerprints within the radius differ in fewer than k bits of some group of k blocks. Each bit of that group
+    gets a k-bit label, and each k-bit number but zero gets a table, keyed by the bits whose labels share an odd count
+    of ones with it. Fewer than k linear equations in k unknowns have a solution other than zero, so one of these
+    keys avoids all the differing bits. That holds for any labels; each is chosen to lengthen the shortest keys.
+    """
+    block_of_bit, keys = np.arange(bits) * (radius + 1) // bits, []
+    for blocks in np.array_split(np.arange(radius + 1), groups):
+        numbers = np.arange(1, 2 ** len(blocks))
+        is_odd = np.bitwise_count(numbers[:, None] & numbers) % 2 == 1
+        in_key = np.zeros((len(numbers), bits), bool)
+        for bit in np.flatnonzero(np.isin(block_of_bit, blocks)):
+            in_key[:, bit] = is_odd[np.argmax(is_odd @ _chances(in_key))]
+        keys.append(in_key)
+    return np.vstack(keys)
+
+
+def _chances(keys: np.ndarray) -> np.ndarray:
+    """For each table, the chance that two unrelated fingerprints agree on its key."""
+    return 0.5 ** keys.sum(axis=1)
+
+
+def _covering_masks(bits: int, radius: int, fingerprints: int) -> list[list[int]]:
+    """The covering tables that cost least to fill and search, or one empty key if they would save no comparison."""
+
+    def cost(keys: np.ndarray) -> float:
+        return len(keys) * _ENTRY_COST + _chances(keys).sum() * fingerprints / 2
+
+    fewest, most = (math.ceil((radius + 1) / blocks) for blocks in (_MAX_GROUP_BLOCKS, _MIN_GROUP_BLOCKS))
+    keys = min((_covering_keys(bits, radius, groups) for groups in range(fewest, most + 1)), key=cost)
+    if _chances(keys).sum() >= 1:
+        return [[0] * (bits // 64)]
+    return np.packbits(keys, axis=1).view(">i8").tolist()
+
+
 def table_masks(bits: int, radius: int, fingerprints: int) -> list[list[int]]:
     """For each table, the bits that its permutation moves to the front, as a mask in 64-bit lanes.
 
     The bits are cut into more than ``radius`` blocks, and there is a table for every way to leave out ``radius``
     of them. So fingerprints within the radius agree on the key of at least one table. More fingerprints get more
     blocks, which gives more tables with longer keys. A wide radius leaves the blocks too short to keep unrelated
-    fingerprints apart; it gets one table with an empty key, in which all pairs meet.
+    fingerprints apart; it gets covering tables, whose keys take some of the bits of several blocks.
     """
     if not 0 <= radius < bits // 2:
         raise ValueError("the radius must be at least 0 and below half the bits")
@@ -92,7 +139,7 @@ def table_masks(bits: int, radius: int, fingerprints: int) -> list[list[int]]:
         kept += 1
     tables = math.comb(radius + kept, kept)
     if tables > min(_USEFUL_TABLES, _USEFUL_SHARE * 2 ** min(bits * kept / (radius + kept), 64)):
-        return [[0] * (bits // 64)]
+        return _covering_masks(bits, radius, fingerprints)
     block_of_bit = np.arange(bits) * (radius + kept) // bits
     choices = itertools.combinations(range(radius + kept), kept)
     return [np.packbits(np.isin(block_of_bit, blocks)).view(">i8").tolist() for blocks in choices]
@@ -109,43 +156,74 @@ class _Tile:
         # For each member, the first of those that it is compared with.
         self._firsts = np.arange(len(members)) + 1 if is_one_chunk else np.searchsorted(chunks, chunks, "right")
 
-    def partners(self, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The place of each member that has later ones within ``radius``, their places, and their distances."""
-        for one in np.flatnonzero(self._firsts < len(self.nodes)):
-            first = self._firsts[one]
-            distances = np.zeros(len(self.nodes) - first, np.min_scalar_type(64 * len(self._lanes)))
+    def _common_keys(self) -> np.ndarray:
+        """For each member, a bit for each of the first 64 earlier tables in which it has the key of the majority."""
+        digits = np.unpackbits(self._lanes.T.copy().view(np.uint8), axis=1)
+        majority = np.packbits(digits.mean(axis=0) > 0.5).view(np.uint64)
+        differences, common = self._lanes ^ majority[:, None], np.zeros(len(self.nodes), np.uint64)
+        for table, mask in enumerate(self._masks[:-1][:64]):
+            common[~(differences & mask[:, None]).any(axis=0)] |= np.uint64(1 << table)
+        return common
+
+    def _first_met(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of these pairs are this tile's to report: only the first table in which two members meet does so."""
+        places = np.flatnonzero(others >= self._firsts[ones])
+        differences = self._lanes.take(ones, axis=1) ^ self._lanes.take(others, axis=1)
+        places = places[~(differences.take(places, axis=1) & self._masks[-1, :, None]).any(axis=0)]
+        earlier = self._masks[:-1, :, None]
+        while len(places) and len(earlier):
+            step = math.ceil(_STRIP_PAIRS / 8 / len(places))
+            places = places[(differences.take(places, axis=1) & earlier[:step]).any(axis=1).all(axis=0)]
+            earlier = earlier[step:]
+        return places
+
+    def partners(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs within ``radius``, in batches: the earlier places, the later places, and the distances."""
+        size, common = len(self.nodes), None
+        for strip in spans(size - self._firsts[self._firsts < size], _STRIP_PAIRS):
+            first = self._firsts[strip.start]
+            distances = np.zeros((strip.stop - strip.start, size - first), np.min_scalar_type(64 * len(self._lanes)))
             for lane in self._lanes:
-                distances += np.bitwise_count(lane[first:] ^ lane[one])
-            others = np.flatnonzero(distances <= radius) + first
-            if len(others):
-                # Only the first table in which the two meet reports them.
-                differs = ((self._lanes[:, others] ^ self._lanes[:, [one]]) & self._masks[:, :, None]).any(axis=1)
-                others = others[differs[:-1].all(axis=0) & ~differs[-1]]
-            if len(others):
-                yield one, others, distances[others - first]
-
-
-def _search_tiles(
-    prints: DataFrame, masks: list[list[int]], bucket_rows: int, search: Callable[[_Tile], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Deal rows of ``node``, ``fingerprint`` and ``copies`` into tiles, and gather what ``search`` finds in each."""
-    lanes, rows = len(masks[0]), (", ".join(f"{lane}L" for lane in mask) for mask in masks)
+                distances += np.bitwise_count(lane[strip, None] ^ lane[first:])
+            is_close = distances <= radius
+            if np.count_nonzero(is_close) > _STRIP_PAIRS // 64:
+                # A cloud of near copies meets in most tables, and this drops most of its repeated pairs in one step.
+                common = self._common_keys() if common is None else common
+                is_close &= (common[strip, None] & common[first:]) == 0
+            rows, columns = np.divmod(np.flatnonzero(is_close), size - first)
+            if len(new := self._first_met(rows + strip.start, columns + first)):
+                yield rows[new] + strip.start, columns[new] + first, distances[rows[new], columns[new]]
+
+
+def _tiles(prints: DataFrame, masks: list[list[int]], first_table: int, bucket_rows: int) -> DataFrame:
+    """Deal rows of ``node``, ``copies`` and ``lanes`` into the tiles of some tables, numbered from ``first_table``."""
+    rows = (", ".join(f"{lane}L" for lane in mask) for mask in masks)
     tables = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
-    entries = prints.select("node", "copies", _lanes(F.col("fingerprint"), 64 * lanes).alias("lanes"))
-    entries = entries.select("*", F.posexplode(tables).alias("table", "mask"))
-    key = [F.col("lanes")[lane].bitwiseAND(F.col("mask")[lane]) for lane in range(lanes)]
+    entries = prints.select("*", F.posexplode(tables).alias("table", "mask"))
+    key = [F.col("lanes")[lane].bitwiseAND(F.col("mask")[lane]) for lane in range(len(masks[0]))]
     entries = entries.withColumn("bucket", F.xxhash64("table", *key)).drop("mask")
 
     chunk, chunks = F.col("chunk"), F.coalesce("chunks", F.lit(1))
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("chunks")).where("chunks > 1")
-    tiles = (
+    return (
         attach(entries, large, ["bucket"])
         .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .groupBy("table", "bucket", F.least(chunk, "facing").alias("low"), F.greatest(chunk, "facing").alias("high"))
         .agg(F.collect_list(F.struct("node", "copies", "lanes", chunk)).alias("members"))
         .where(F.size("members") > 1)
+        .withColumns({"table": F.col("table") + first_table, "is_one_chunk": F.col("low") == F.col("high")})
+        .select("members", "table", "is_one_chunk")
     )
+
+
+def _search_tiles(
+    prints: DataFrame, masks: list[list[int]], bucket_rows: int, search: Callable[[_Tile], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Deal rows of ``node``, ``fingerprint`` and ``copies`` into tiles, and store what ``search`` finds in each.
+
+    The tables are filled and searched a few at a time, so more of them take no more disk for their shuffle.
+    """
     unsigned = np.array(masks, np.int64).view(np.uint64)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +233,12 @@ def _search_tiles(
                 yield from map(pa.RecordBatch.from_pydict, search(tile))
 
     bound_batches(prints.sparkSession)
-    tiles = tiles.select("members", "table", (F.col("low") == F.col("high")).alias("is_one_chunk"))
-    return tiles.mapInArrow(search_all, schema)
+    prints = prints.select("node", "copies", _lanes(F.col("fingerprint"), 64 * len(masks[0])).alias("lanes"))
+    # A fixed number of partitions, since adaptive execution cannot see that each row is about to become many.
+    prints = store(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node"))
+    firsts = range(0, len(masks), _TABLES_PER_PASS)
+    passes = (_tiles(prints, masks[first : first + _TABLES_PER_PASS], first, bucket_rows) for first in firsts)
+    return union_all(store(tiles.mapInArrow(search_all, schema)) for tiles in passes)
 
 
 def close_pairs(
@@ -169,8 +251,8 @@ def close_pairs(
     """
 
     def pairs(tile: _Tile) -> Iterator[dict]:
-        for one, others, distances in tile.partners(radius):
-            ends = tile.nodes[one], tile.nodes[others]
+        for ones, others, distances in tile.partners(radius):
+            ends = tile.nodes[ones], tile.nodes[others]
             yield {"node": np.minimum(*ends), "other": np.maximum(*ends), "distance": distances.astype(np.int32)}
 
     prints = prints.select(F.col("node").cast("bigint"), "fingerprint", F.lit(1).alias("copies"))
@@ -184,11 +266,13 @@ def _neighbourhoods(tile: _Tile, radius: int) -> Iterator[dict]:
     So a cloud of near copies leaves its tile as a row for each member, and not for each pair.
     """
     nearby, roots = np.zeros(len(tile.nodes), np.int64), np.arange(len(tile.nodes))
-    for one, others, _ in tile.partners(radius):
-        nearby[one] += tile.copies[others].sum()
-        nearby[others] += tile.copies[one]
-        if len(apart := roots[others][roots[others] != roots[one]]):
-            roots[np.isin(roots, apart)] = roots[one]
+    for ones, others, _ in tile.partners(radius):
+        np.add.at(nearby, ones, tile.copies[others])
+        np.add.at(nearby, others, tile.copies[ones])
+        while not np.array_equal(*(ends := (roots[ones], roots[others]))):
+            np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+            while not np.array_equal(roots, above := roots[roots]):
+                roots = above
     if len(linked := np.flatnonzero(nearby)):
         yield {"node": tile.nodes[linked], "other": tile.nodes[roots[linked]], "nearby": nearby[linked]}
 
@@ -213,7 +297,7 @@ def with_neighbours(
     prints = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     prints, count = store_with(prints.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
     masks, search = table_masks(bits, radius, count), functools.partial(_neighbourhoods, radius=radius)
-    found = store(_search_tiles(prints, masks, bucket_rows, search, "node bigint, other bigint, nearby bigint"))
+    found = _search_tiles(prints, masks, bucket_rows, search, "node bigint, other bigint, nearby bigint")
 
     nearby, links = found.groupBy("node").agg(F.sum("nearby").alias("nearby")), found.drop("nearby")
     classes = with_group_minima(prints.join(nearby.hint("merge"), "node", "left"), links, class_id=F.col("id"))
