@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import DOCS, LONG_TEXT, edited, least_reachable, prose, shingles
-from tests.support import rows_of
+from tests.support import rows_of, session_settings, shuffled_rows
+from tillhouse.llm import simhash
 from tillhouse.llm.jobs import compare_revisions
 from tillhouse.llm.simhash import RADIUS, _search_tiles, close_pairs, fingerprint, table_masks, with_neighbours
 from tillhouse.llm.words import scramble, shingle_counts
@@ -85,6 +86,42 @@ def test_unrelated_fingerprints_fill_tiles_in_proportion_and_most_never_meet(tab
     assert dealt[10_000].pairs < 10_000**2 / 4
 
 
+def test_the_tables_are_not_shuffled_as_a_row_per_entry(table, monkeypatch):
+    chance, steps = random.Random(3), []
+    prints = table("node bigint, fingerprint string", *[(n, f"{chance.getrandbits(128):032x}") for n in range(4_000)])
+    monkeypatch.setattr(simhash, "store", lambda rows: steps.append(rows) or rows)
+    close_pairs(prints, 4_000)
+    assert 0 < sum(sum(shuffled_rows(step)) for step in steps) < 2 * 4_000
+
+
+def test_a_hot_bucket_is_cut_into_bounded_tiles(table):
+    def sizes(tile):
+        yield {"size": [len(tile.nodes)]}
+
+    prints = table("node bigint, fingerprint string, copies bigint", *[(n, f"{n:032x}", 1) for n in range(6_000)])
+    tiles = _search_tiles(prints, table_masks(128, 3, 6_000), 1_000, sizes, "size bigint")
+    assert 1_000 < tiles.selectExpr("max(size)").first()[0] < 2_400
+
+
+def test_pairs_are_found_across_batches(spark, table):
+    values = clouds(128, 5)
+    prints = table("node bigint, fingerprint string", *enumerate(f"{value:032x}" for value in values))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(close_pairs(prints, len(values), radius=5, bucket_rows=40)) == within(values, 5)
+
+
+@pytest.mark.parametrize("odd", [None, "", "0" * 16])
+def test_an_odd_fingerprint_has_no_pair_and_a_repeated_row_has_its_own(table, odd):
+    rows = [(1, "0" * 32), (1, "0" * 32), (2, f"{3:032x}"), (3, odd), (None, "f" * 32)]
+    found = close_pairs(table("node bigint, fingerprint string", *rows), len(rows), radius=3)
+    assert rows_of(found) == [(1, 1, 0), (1, 2, 2), (1, 2, 2)]
+
+
+def test_fingerprints_of_too_few_bits_are_refused(table):
+    with pytest.raises(ValueError, match="fewer than 128 bits"):
+        close_pairs(table("node bigint, fingerprint string", (1, "0" * 16), (2, "1" * 16)), 2)
+
+
 def test_a_wide_radius_compares_an_ever_smaller_share_of_more_fingerprints():
     tables = [np.array(table_masks(128, RADIUS, count)).view(np.uint64) for count in (10**5, 10**7, 10**9)]
     shares = [(0.5 ** np.bitwise_count(masks).sum(axis=1)).sum() for masks in tables]
@@ -123,6 +160,14 @@ def test_a_cloud_that_meets_in_many_tables_counts_each_neighbour_once(table, buc
     assert rows_of(found) == [(number, counts[number], classes[number]) for number in range(600)]
 
 
+@pytest.mark.parametrize("nodes", [(4, 7, 9), (9, 4, 7)])
+def test_a_tile_links_to_its_least_node_in_any_order(nodes):
+    members = np.array([nodes, (1, 1, 1), (0, 1, 3)])
+    tile = simhash._Tile(members, np.zeros(3), np.zeros((1, 1), np.uint64), is_one_chunk=True)
+    (found,) = simhash._neighbourhoods(tile, 1)
+    assert found["other"].tolist() == [4, 4, 4]
+
+
 def test_neighbours_and_classes_count_copies(table):
     values = clouds(128, 1) * 2
     pairs = [pair[:2] for pair in within(values, 3)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
@@ -78,6 +79,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Run ``rows``, and return how many rows each of their shuffles moved, to three digits."""
+    rows.collect()
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(rows))]
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The data files at any depth below ``folder``."""
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))

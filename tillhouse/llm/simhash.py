Deal SimHash fingerprints to their tables in lists

Symptom: The SimHash fingerprints query (op5) took 351 CPU seconds a GB, much of it in the JVM filling the 63 search tables.
Evidence: Each fingerprint became a row per table, and collect_list gathered those rows again; on 0.51 GB that took 14 JVM seconds in the first of two passes.
Fix: Hash each table's buckets into shards whose number follows the data, shuffle lists per shard, and part the buckets in the task; tiles link to their least node, so links do not depend on arrival order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 609 -> 487 s, shuffle 1.52 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4638 -> 3329 s, shuffle 27.05 -> 21.17 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 154 -> 154 MB; with hot keys, at 0.6 GB of input CPU 536 -> 438 s, shuffle 0.91 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import named
 from tillhouse.llm.components import with_group_minima
 from tillhouse.llm.frames import bound_batches, store, store_with, text_function, with_findings
-from tillhouse.llm.ragged import spans
+from tillhouse.llm.ragged import Ragged, spans
 from tillhouse.llm.words import scramble, shingle_counts
 from tillhouse.operators.joins import attach, union_all
 
@@ -33,9 +34,13 @@ _CHANCE_NEIGHBOURS = 16
 _USEFUL_TABLES, _USEFUL_SHARE = 1_000, 0.01
 # Blocks in a group of covering tables. Fewer give keys hardly longer than a block; each one more doubles the tables.
 _MIN_GROUP_BLOCKS, _MAX_GROUP_BLOCKS = 3, 9
-# Dealing a fingerprint into one table takes about as long as so many comparisons.
+# A further table, with its shuffle, must save each fingerprint so many comparisons.
 _ENTRY_COST = 1_000
 _TABLES_PER_PASS = 32
+# A chunk has room for so many average shards, so that few are cut, and for so many full parcels, so that cuts are even.
+_SHARDS_PER_CHUNK, _PARCELS_PER_CHUNK = 4, 256
+# With fewer fingerprints to deal, a Python task spends much of its time starting.
+_PRINTS_PER_TASK = 16_384
 _STRIP_PAIRS = 65_536
 _SLICE_BYTES = 512 * 1024
 _BYTE_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
@@ -146,15 +151,16 @@ def table_masks(bits: int, radius: int, fingerprints: int) -> list[list[int]]:
 
 
 class _Tile:
-    """The fingerprints of one or two chunks of a bucket. ``masks`` are those of the tables up to the bucket's own."""
+    """The fingerprints of one or two chunks of a bucket. ``masks`` are those of the tables up to the bucket's own.
 
-    def __init__(self, members: pa.StructArray, masks: np.ndarray, is_one_chunk: bool):
-        members = members.sort(by="chunk")
-        self.nodes, self.copies, chunks = (members.field(name).to_numpy() for name in ("node", "copies", "chunk"))
-        self._lanes = members.field("lanes").flatten().to_numpy().view(np.uint64).reshape(len(members), -1).T.copy()
+    ``members`` are the columns node, copies and each lane, in ascending order of their ``chunks``.
+    """
+
+    def __init__(self, members: np.ndarray, chunks: np.ndarray, masks: np.ndarray, is_one_chunk: bool):
+        self.nodes, self.copies, self._lanes = members[0], members[1], members[2:].view(np.uint64)
         self._masks = masks
         # For each member, the first of those that it is compared with.
-        self._firsts = np.arange(len(members)) + 1 if is_one_chunk else np.searchsorted(chunks, chunks, "right")
+        self._firsts = np.arange(len(chunks)) + 1 if is_one_chunk else np.searchsorted(chunks, chunks, "right")
 
     def _common_keys(self) -> np.ndarray:
         """For each member, a bit for each of the first 64 earlier tables in which it has the key of the majority."""
@@ -195,28 +201,67 @@ class _Tile:
                 yield rows[new] + strip.start, columns[new] + first, distances[rows[new], columns[new]]
 
 
-def _tiles(prints: DataFrame, masks: list[list[int]], first_table: int, bucket_rows: int) -> DataFrame:
-    """Deal rows of ``node``, ``copies`` and ``lanes`` into the tiles of some tables, numbered from ``first_table``."""
-    rows = (", ".join(f"{lane}L" for lane in mask) for mask in masks)
-    tables = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
-    entries = prints.select("*", F.posexplode(tables).alias("table", "mask"))
-    key = [F.col("lanes")[lane].bitwiseAND(F.col("mask")[lane]) for lane in range(len(masks[0]))]
-    entries = entries.withColumn("bucket", F.xxhash64("table", *key)).drop("mask")
+def _buckets(lanes: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """A hash of each fingerprint's key in the table of ``mask``."""
+    keys = lanes.view(np.uint64) & mask[:, None]
+    return functools.reduce(lambda hashes, key: scramble(hashes ^ key), keys, 0)
+
 
+def _parcels(
+    prints: DataFrame, masks: np.ndarray, tables: range, shards: int, parcel_rows: int, columns: list[str]
+) -> DataFrame:
+    """Hash the buckets of each of ``tables`` into ``shards``, and list the fingerprints that go to the same shard.
+
+    ``prints`` are a node, its copies and its lanes. A parcel has a ``table``, a ``shard``, and a list for each of
+    ``columns``, whose ``size`` is ``parcel_rows`` at most. Spark spends far more on a row than on these few numbers,
+    so it is not given a row per fingerprint and table.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lanes = np.array([lane.to_numpy() for lane in batch.columns[2:]])
+            for table in tables:
+                shard = (_buckets(lanes, masks[table]) % shards).astype(np.int64)
+                order = np.argsort(shard)
+                is_start = np.diff(shard[order], prepend=-1) != 0
+                is_start[::parcel_rows] = True
+                starts = np.flatnonzero(is_start)
+                bounds = np.append(starts, len(batch))
+                parcels = {"table": np.full(len(starts), table), "shard": shard[order[starts]], "size": np.diff(bounds)}
+                for name in columns:
+                    parcels[name] = Ragged(batch[name].to_numpy()[order], bounds).to_arrow()
+                yield pa.RecordBatch.from_pydict(parcels)
+
+    lists = "".join(f", {name} array<bigint>" for name in columns)
+    return prints.mapInArrow(deal, f"table bigint, shard bigint, size bigint{lists}")
+
+
+def _shards(prints: DataFrame, count: int, masks: np.ndarray, tables: range, bucket_rows: int) -> GroupedData:
+    """The parcels of ``count`` rows by table and shard, and by each two chunks of a shard beyond ``bucket_rows``."""
+    shards, parcel_rows = count * _SHARDS_PER_CHUNK // bucket_rows + 1, math.ceil(bucket_rows / _PARCELS_PER_CHUNK)
+    sizes = _parcels(prints, masks, tables, shards, parcel_rows, []).groupBy("table", "shard")
+    large = sizes.agg(F.ceil(F.sum("size") / bucket_rows).alias("chunks")).where("chunks > 1")
     chunk, chunks = F.col("chunk"), F.coalesce("chunks", F.lit(1))
-    large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("chunks")).where("chunks > 1")
     return (
-        attach(entries, large, ["bucket"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
+        attach(_parcels(prints, masks, tables, shards, parcel_rows, prints.columns), large, ["table", "shard"])
+        .withColumn("chunk", F.pmod(F.xxhash64(F.col("node")[0]), chunks))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .groupBy("table", "bucket", F.least(chunk, "facing").alias("low"), F.greatest(chunk, "facing").alias("high"))
-        .agg(F.collect_list(F.struct("node", "copies", "lanes", chunk)).alias("members"))
-        .where(F.size("members") > 1)
-        .withColumns({"table": F.col("table") + first_table, "is_one_chunk": F.col("low") == F.col("high")})
-        .select("members", "table", "is_one_chunk")
+        .groupBy("table", "shard", F.least(chunk, "facing").alias("low"), F.greatest(chunk, "facing").alias("high"))
     )
 
 
+def _tiles(parcels: pa.Table, columns: list[str], masks: np.ndarray, is_one_chunk: bool) -> Iterator[_Tile]:
+    """Part a shard's ``parcels`` by the last of ``masks``, into a tile for each bucket with more than one member."""
+    members = np.array([pc.list_flatten(parcels[name]).to_numpy() for name in columns])
+    chunks = np.repeat(parcels["chunk"].to_numpy(), parcels["size"].to_numpy())
+    buckets = _buckets(members[2:], masks[-1])
+    order = np.lexsort([chunks, buckets])
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(buckets[order])) + 1, [len(order)]])
+    for bucket in np.flatnonzero(np.diff(bounds) > 1):
+        places = order[bounds[bucket] : bounds[bucket + 1]]
+        yield _Tile(members.take(places, axis=1), chunks[places], masks, is_one_chunk)
+
+
 def _search_tiles(
     prints: DataFrame, masks: list[list[int]], bucket_rows: int, search: Callable[[_Tile], Iterator[dict]], schema: str
 ) -> DataFrame:
@@ -225,20 +270,27 @@ def _search_tiles(
     The tables are filled and searched a few at a time, so more of them take no more disk for their shuffle.
     """
     unsigned = np.array(masks, np.int64).view(np.uint64)
+    lanes = _lanes(F.col("fingerprint"), 64 * len(masks[0]))
+    prints = prints.select("node", "copies", *[lanes[lane].alias(f"lane_{lane}") for lane in range(len(masks[0]))])
+    columns = prints.columns
 
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members, table, is_one_chunk in zip(*batch.columns):
-                tile = _Tile(members.values, unsigned[: table.as_py() + 1], is_one_chunk.as_py())
-                yield from map(pa.RecordBatch.from_pydict, search(tile))
+    def search_shard(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, _, low, high = (part.as_py() for part in key)
+        for tile in _tiles(pa.Table.from_batches(parcels), columns, unsigned[: table + 1], low == high):
+            yield from map(pa.RecordBatch.from_pydict, search(tile))
 
     bound_batches(prints.sparkSession)
-    prints = prints.select("node", "copies", _lanes(F.col("fingerprint"), 64 * len(masks[0])).alias("lanes"))
     # A fixed number of partitions, since adaptive execution cannot see that each row is about to become many.
-    prints = store(prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node"))
-    firsts = range(0, len(masks), _TABLES_PER_PASS)
-    passes = (_tiles(prints, masks[first : first + _TABLES_PER_PASS], first, bucket_rows) for first in firsts)
-    return union_all(store(tiles.mapInArrow(search_all, schema)) for tiles in passes)
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = F.array(F.count("*"), F.count("lane_0") - F.count(columns[-1]))
+    prints, (count, too_short) = store_with(prints.repartition(partitions, "node"), counts)
+    if too_short > 1:
+        raise ValueError(f"fingerprints of fewer than {64 * len(masks[0])} bits cannot be compared")
+    # After a single partition Spark would not shuffle, and one task would search all tables.
+    prints = prints.dropna().coalesce(max(2, math.ceil(count / _PRINTS_PER_TASK)))
+    passes = (range(len(masks))[first : first + _TABLES_PER_PASS] for first in range(0, len(masks), _TABLES_PER_PASS))
+    dealt = (_shards(prints, count, unsigned, tables, bucket_rows) for tables in passes)
+    return union_all(store(shards.applyInArrow(search_shard, schema)) for shards in dealt)
 
 
 def close_pairs(
@@ -246,7 +298,7 @@ def close_pairs(
 ) -> DataFrame:
     """Every pair of about ``count`` rows of ``node`` and ``fingerprint`` that differ in ``radius`` bits at most.
 
-    Each pair appears once, as ``node``, the greater ``other`` and ``distance``. A bucket of more than
+    Each pair appears once, as ``node``, the greater ``other`` and ``distance``. A shard of buckets with more than
     ``bucket_rows`` is cut into chunks, and every two chunks are compared by a task of their own.
     """
 
@@ -255,15 +307,16 @@ def close_pairs(
             ends = tile.nodes[ones], tile.nodes[others]
             yield {"node": np.minimum(*ends), "other": np.maximum(*ends), "distance": distances.astype(np.int32)}
 
-    prints = prints.select(F.col("node").cast("bigint"), "fingerprint", F.lit(1).alias("copies"))
+    prints = prints.select(F.col("node").cast("bigint"), "fingerprint", F.lit(1).cast("bigint").alias("copies"))
     masks = table_masks(bits, radius, count)
     return _search_tiles(prints, masks, bucket_rows, pairs, "node bigint, other bigint, distance int")
 
 
 def _neighbourhoods(tile: _Tile, radius: int) -> Iterator[dict]:
-    """For each member with partners: how many rows they stand for, and one ``other`` for all that are connected.
+    """For each member with partners: how many rows they stand for, and the least connected node as ``other``.
 
-    So a cloud of near copies leaves its tile as a row for each member, and not for each pair.
+    So a cloud of near copies leaves its tile as a row for each member, and not for each pair, and most of the tables
+    in which it meets give the same links.
     """
     nearby, roots = np.zeros(len(tile.nodes), np.int64), np.arange(len(tile.nodes))
     for ones, others, _ in tile.partners(radius):
@@ -274,7 +327,9 @@ def _neighbourhoods(tile: _Tile, radius: int) -> Iterator[dict]:
             while not np.array_equal(roots, above := roots[roots]):
                 roots = above
     if len(linked := np.flatnonzero(nearby)):
-        yield {"node": tile.nodes[linked], "other": tile.nodes[roots[linked]], "nearby": nearby[linked]}
+        least = tile.nodes.copy()
+        np.minimum.at(least, roots[linked], tile.nodes[linked])
+        yield {"node": tile.nodes[linked], "other": least[roots[linked]], "nearby": nearby[linked]}
 
 
 def with_neighbours(
