@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, plan_of, rows_of
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, run_sql, shuffled_columns
 from tillhouse.plans import retail
 from tillhouse.plans.retail.loading import RETAIL_RULES, load_retail_schema
 from tillhouse.plans.retail.maintenance import MAINTAINED, maintain
+from tillhouse.plans.retail.sql import ORDER_DETAIL
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import Workspace
@@ -33,6 +36,40 @@ def test_reports_are_sorted(spark, sample_data, job, column, descending):
     assert values == sorted(values, reverse=descending)
 
 
+def order_folder(data_folder, orders, items):
+    """A data folder of ``orders``, each an id and a date, and ``items``, each an id, an order and a product."""
+    return data_folder(
+        employees=[{"employee_id": 1}],
+        retail_customers=[{"customer_id": 1}],
+        products=[{"product_id": 1}, {"product_id": 2}, {"product_id": 2}],
+        retail_orders=[{"order_id": key, "order_date": at, "customer_id": 1, "employee_id": 1} for key, at in orders],
+        order_items=[
+            {"order_item_id": key, "order_id": order, "product_id": product, "quantity": key, "unit_price": Decimal(2)}
+            for key, order, product in items
+        ],
+    )
+
+
+def test_order_detail_does_not_shuffle_its_line_totals(spark, sample_data):
+    shuffles = shuffled_columns(retail.order_detail(spark, sample_data))
+    assert shuffles and not any("line_total" in columns for columns in shuffles)
+
+
+def test_order_detail_keeps_its_rows_and_order_with_null_and_repeated_ids(spark, data_folder):
+    # The session's time zone skips the hour from two to three on this day.
+    early, late = dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 3, 10)
+    dates = [early, late, None, dt.datetime.min, dt.datetime.max, early.replace(microsecond=1)]
+    orders = [*enumerate(dates), (0, early), (1, None), (None, late), (9, late)]
+    items = itertools.product((2, None, 1, 1), (*range(7), None), (1, 2, None))
+    folder = order_folder(data_folder, orders, items)
+    found = retail.order_detail(spark, folder).toArrow()
+    assert_same_rows(found, run_sql(ORDER_DETAIL, folder))
+    newest_first = [*sorted(filter(None, dates), reverse=True), None]
+    rows = found.to_pylist()
+    keys = [(newest_first.index(row["order_date"]), row["order_id"], row["order_item_id"] or 0) for row in rows]
+    assert keys == sorted(keys)
+
+
 def test_top_customers_reads_only_what_it_needs(spark, sample_data):
     plan = plan_of(retail.top_customers(spark, sample_data))
     assert "Not(EqualTo(order_status,Cancelled))" in plan

@@ -85,6 +85,12 @@ def shuffled_rows(rows: DataFrame) -> list[float]:
     return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(rows))]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each planned shuffle carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The data files at any depth below ``folder``."""
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))

@@ -44,11 +44,12 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its order, customer, sales rep and product, newest order first."""
     reps = read_table(spark, data_dir, "employees").select("employee_id", full_name().alias("sales_rep_name"))
     products = read_table(spark, data_dir, "products").select("product_id", "product_name", "category")
-    # People are joined to orders, not to the several times more numerous items.
+    # People are joined to orders, not to the several times more numerous items. Wide columns are added as late as
+    # they can be, so that fewer shuffles carry them: the customer after the rep, and the line total after the sort.
     orders = (
         read_table(spark, data_dir, "retail_orders")
-        .join(named_customers(spark, data_dir), "customer_id")
         .join(reps, "employee_id")
+        .join(named_customers(spark, data_dir), "customer_id")
     )
     return (
         read_table(spark, data_dir, "order_items")
@@ -66,9 +67,9 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
             "category",
             "quantity",
             "unit_price",
-            as_money(line_total()).alias("line_total"),
         )
         .orderBy(F.desc("order_date"), "order_id", "order_item_id")
+        .withColumn("line_total", as_money(line_total()))
     )
 
 
