@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, failing, plan_of, rows_of
+from tests.statements import STATEMENTS
+from tests.support import assert_same_rows, failing, plan_of, rows_of, run_sql, shuffled_rows
 from tillhouse.functions.python_rules import batch_rule, row_rule
 from tillhouse.operators.schemas import SchemaMismatch
 from tillhouse.plans import sales, staff
@@ -19,6 +21,40 @@ from tillhouse.plans.staff.tables import merge_staff_batch
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.workspace import Workspace
 
+DAILY_REPORTS = [sales.forward_fill_amounts, sales.trailing_week_sales]
+
+
+def sale(customer_id, day, amount):
+    """A row of the sales feed on a day of January 2026. Any of its values may be None."""
+    amount = None if amount is None else Decimal(amount)
+    return {"customer_id": customer_id, "sales_date": day and dt.date(2026, 1, day), "sales_amount": amount}
+
+
+@pytest.mark.parametrize("job", DAILY_REPORTS)
+def test_daily_reports_shuffle_sales_once_and_a_hot_customer_only_as_days(spark, data_folder, job):
+    others = [sale(number % 500, 1 + number % 7, number if number % 3 else None) for number in range(4_000)]
+    hot = [sale(-1, 1 + number % 20, number if number % 4 else None) for number in range(20_000)]
+    folder = data_folder(sales_feed=others + hot)
+    assert 4_000 <= sum(shuffled_rows(job(spark, folder))) < 4_100
+    assert_same_rows(job(spark, folder), run_sql(STATEMENTS[job], folder))
+
+
+@pytest.mark.parametrize(("customers", "max_hot_keys"), [(20, 1_000), (2, 1)])
+def test_full_days_and_many_hot_customers_are_summed_first(spark, data_folder, monkeypatch, customers, max_hot_keys):
+    monkeypatch.setattr(sales.reports, "MAX_HOT_KEYS", max_hot_keys)
+    job, rows = sales.forward_fill_amounts, [sale(n % customers, 1 + n % 3, n % 3 or None) for n in range(20_000)]
+    folder = data_folder(sales_feed=rows)
+    assert shuffled_rows(job(spark, folder)) == [3 * customers] * 2
+    assert_same_rows(job(spark, folder), run_sql(STATEMENTS[job], folder))
+
+
+def test_amounts_are_carried_past_nulls_and_repeats_count(spark, data_folder):
+    first = [(1, 1, None), (1, 2, 5), (1, 2, 5), (1, 2, None), (1, 3, None), (1, 3, None), (1, 4, 0), (1, 30, None)]
+    rows = [*first, (2, 31, None), (None, 3, 7), (1, None, 9)]
+    filled = sales.forward_fill_amounts(spark, data_folder(sales_feed=[sale(*row) for row in rows]))
+    carried = [(1, 1, None, None), (1, 2, 10, 10), (1, 3, None, 10), (1, 4, 0, 0), (1, 30, None, 0)]
+    assert rows_of(filled.withColumn("sales_date", F.day("sales_date"))) == [*carried, (2, 31, None, None)]
+
 
 def test_the_serving_table_takes_further_rows(spark, sample_data, output):
     since = dt.date(2026, 1, 1)

Shuffle the sales once in forward_fill_amounts

Symptom: forward_fill_amounts wrote and read 57 MB of shuffle for 0.03 GB of input.
Evidence: Summing per customer and day took a shuffle of 23 MB to turn 2,044,000 rows into 1,755,039, and the window by customer then shuffled those again, 34 MB.
Fix: Sum the days within the window's own shuffle and sort, which trailing_week_sales shares. Hot customers, found in a sample, are still summed first, as is the whole feed where that shrinks it well.
Effect: at 1 GB of input CPU 203 -> 189 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 649 -> 520 s, shuffle 3.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.68 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 193 -> 182 s, shuffle 0.49 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.27 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -1,6 +1,6 @@
 """Reports over the sales feed. Repeated rows count in all of them.
 
-One walk-in customer holds a large share of the feed, so no window here sees all of a customer's sales:
+One walk-in customer holds a large share of the feed, so no window here sees all of a hot customer's sales:
 they are first summed per day, or else ordered in slices.
 """
 
@@ -13,7 +13,7 @@ from tillhouse.concurrency import together
 from tillhouse.functions.numbers import as_money, from_whole_cents, rounded_percent, to_whole_cents
 from tillhouse.functions.text import decode, full_name, standard_name
 from tillhouse.operators.aggregates import salted_totals
-from tillhouse.operators.joins import Lookup
+from tillhouse.operators.joins import HOT_KEY_ROWS, HOT_KEY_SAMPLE, MAX_HOT_KEYS, Lookup
 from tillhouse.operators.ordering import value_ranks
 from tillhouse.operators.windows import SlicedWindow
 from tillhouse.sources.tables import place_in_file, read_table
@@ -23,14 +23,54 @@ SALE_COLUMNS = ("sales_id", "customer_id", "sales_date", "sales_amount")
 COUNTRY_NAMES = {"US": "United States", "UK": "United Kingdom", "DE": "Germany", "FR": "France"}
 
 
+def _customers_to_sum_first(sales: DataFrame) -> list[int] | None:
+    """The hot customers, whose ``sales`` must be summed per day before one task gets them; None for all customers.
+
+    All are summed first if too many are hot, or if the others' sales shrink well, because they share their customer
+    and day with more than one further sale on average. This is estimated from a sample and changes no result.
+    """
+    sample = sales.sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    customers = sample.groupBy("customer_id").agg(F.count("*").alias("sales"), F.collect_set("day").alias("days"))
+    # A day that is sampled twice gives each of its two sales a further one.
+    further_sales = 2 * F.sum(F.col("sales") - F.size("days")) / F.sum("sales") / HOT_KEY_SAMPLE
+    # Each hot customer keeps a row, and all the others share that of the null id.
+    hot_id = F.when(F.col("sales") / HOT_KEY_SAMPLE >= HOT_KEY_ROWS, F.col("customer_id"))
+    groups = customers.groupBy(hot_id).agg(further_sales > 1)
+    shrinks_well = dict(groups.limit(MAX_HOT_KEYS + 2).collect())
+    hot = sorted(shrinks_well.keys() - {None})
+    return None if shrinks_well.get(None) or len(hot) > MAX_HOT_KEYS else hot
+
+
+def _sum_days_by_customer(sales: DataFrame) -> DataFrame:
+    """Add up ``day_sales`` and ``day_cents`` per customer and day, in the shuffle and sort of a customer's window."""
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = {name: F.sum(name).over(same_day) for name in ("day_sales", "day_cents")}
+    is_first = ~F.lag("day").over(by_day).eqNullSafe(F.col("day"))
+    return sales.withColumns({**totals, "is_first": is_first}).where("is_first").drop("is_first")
+
+
 def _customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer and day with sales. A window over these sees no more rows than there are days."""
-    return (
+    """One row per customer and day with sales. A window over these sees no more rows than there are days.
+
+    Summing hardly shrinks a feed in which most customers buy once on a day, so it gets no shuffle of its own there,
+    but shares that of a window by customer in order of ``day``, the date as a number.
+    """
+    sales = (
         read_table(spark, data_dir, "sales_feed")
         .where(F.isnotnull("customer_id") & F.isnotnull("sales_date"))
-        .groupBy("customer_id", "sales_date")
-        .agg(F.count("*").alias("day_sales"), F.sum(to_whole_cents("sales_amount")).alias("day_cents"))
+        .withColumns({"day": F.unix_date("sales_date"), "day_cents": to_whole_cents("sales_amount")})
+        .select("customer_id", "day", "day_cents")
     )
+    totals = F.count("*").alias("day_sales"), F.sum("day_cents").alias("day_cents")
+    hot = _customers_to_sum_first(sales)
+    if hot is None:
+        days = sales.groupBy("customer_id", "day").agg(*totals)
+    else:
+        is_hot = F.col("customer_id").isin(hot)
+        hot_days = sales.where(is_hot).groupBy("customer_id", "day").agg(*totals)
+        days = _sum_days_by_customer(hot_days.unionByName(sales.where(~is_hot).withColumn("day_sales", F.lit(1))))
+    return days.withColumn("sales_date", F.date_from_unix_date("day"))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +146,7 @@ def sales_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sales per day, and over the seven calendar days that end on it."""
-    week = Window.partitionBy("customer_id").orderBy(F.unix_date("sales_date")).rangeBetween(-6, Window.currentRow)
+    week = Window.partitionBy("customer_id").orderBy("day").rangeBetween(-6, Window.currentRow)
     return _customer_days(spark, data_dir).select(
         "customer_id",
         "sales_date",
@@ -119,7 +159,7 @@ def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's amount per day, with the last known one carried into days that have none."""
-    so_far = Window.partitionBy("customer_id").orderBy("sales_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return _customer_days(spark, data_dir).select(
         "customer_id",
         "sales_date",
