@@ -168,6 +168,16 @@ def test_a_tile_links_to_its_least_node_in_any_order(nodes):
     assert found["other"].tolist() == [4, 4, 4]
 
 
+def test_a_tile_with_few_pairs_gives_them_in_one_batch_and_leaves_numpy_as_it_was():
+    chance, buffer_size = random.Random(4), np.getbufsize()
+    values = [chance.getrandbits(63) for _ in range(900)]
+    values += [value ^ 5 for value in values[::30]]
+    members = np.array([range(930), [1] * 930, values])
+    (batch,) = simhash._Tile(members, np.zeros(930), np.zeros((1, 1), np.uint64), is_one_chunk=True).partners(3)
+    assert list(zip(*batch)) == within(values, 3)
+    assert np.getbufsize() == buffer_size
+
+
 def test_neighbours_and_classes_count_copies(table):
     values = clouds(128, 1) * 2
     pairs = [pair[:2] for pair in within(values, 3)]

Cut the overhead per strip when SimHash fingerprints are compared

Symptom: After the tables became cheap to fill, comparing inside them was most of the search in the SimHash fingerprints query (op5).
Evidence: On 0.51 GB the two search stages took 44 task seconds in each of two runs, only 4 of them in the JVM; numpy copied the short rows of every strip, and each strip's few pairs were filtered on their own.
Fix: Compare with a buffer shorter than the rows, restored afterwards, and filter the pairs of several strips together in bounded batches.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 609 -> 487 s, shuffle 1.52 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4638 -> 3329 s, shuffle 27.05 -> 21.17 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 154 -> 154 MB; with hot keys, at 0.6 GB of input CPU 536 -> 438 s, shuffle 0.91 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -42,6 +42,7 @@ _SHARDS_PER_CHUNK, _PARCELS_PER_CHUNK = 4, 256
 # With fewer fingerprints to deal, a Python task spends much of its time starting.
 _PRINTS_PER_TASK = 16_384
 _STRIP_PAIRS = 65_536
+_BUFFER_VALUES = 256
 _SLICE_BYTES = 512 * 1024
 _BYTE_VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
@@ -158,7 +159,7 @@ class _Tile:
 
     def __init__(self, members: np.ndarray, chunks: np.ndarray, masks: np.ndarray, is_one_chunk: bool):
         self.nodes, self.copies, self._lanes = members[0], members[1], members[2:].view(np.uint64)
-        self._masks = masks
+        self._masks, self._distance_type = masks, np.min_scalar_type(64 * len(self._lanes))
         # For each member, the first of those that it is compared with.
         self._firsts = np.arange(len(chunks)) + 1 if is_one_chunk else np.searchsorted(chunks, chunks, "right")
 
@@ -183,22 +184,42 @@ class _Tile:
             earlier = earlier[step:]
         return places
 
-    def partners(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The pairs within ``radius``, in batches: the earlier places, the later places, and the distances."""
-        size, common = len(self.nodes), None
-        for strip in spans(size - self._firsts[self._firsts < size], _STRIP_PAIRS):
-            first = self._firsts[strip.start]
-            distances = np.zeros((strip.stop - strip.start, size - first), np.min_scalar_type(64 * len(self._lanes)))
+    def _distances(self, strip: slice, first: int) -> np.ndarray:
+        """The distance of each member in ``strip`` to each member from ``first`` on."""
+        distances = np.zeros((strip.stop - strip.start, len(self.nodes) - first), self._distance_type)
+        with np.errstate():
+            # numpy copies rows that are shorter than its buffer, which takes longer than to compare them.
+            np.setbufsize(_BUFFER_VALUES)
             for lane in self._lanes:
                 distances += np.bitwise_count(lane[strip, None] ^ lane[first:])
-            is_close = distances <= radius
+        return distances
+
+    def _close(self, radius: int) -> Iterator[np.ndarray]:
+        """Pairs of places within ``radius``, among them all that are this tile's. Strips with few share a batch."""
+        size, common, held, count = len(self.nodes), None, [], 0
+        for strip in spans(size - self._firsts[self._firsts < size], _STRIP_PAIRS):
+            first = int(self._firsts[strip.start])
+            is_close = self._distances(strip, first) <= radius
             if np.count_nonzero(is_close) > _STRIP_PAIRS // 64:
                 # A cloud of near copies meets in most tables, and this drops most of its repeated pairs in one step.
                 common = self._common_keys() if common is None else common
                 is_close &= (common[strip, None] & common[first:]) == 0
             rows, columns = np.divmod(np.flatnonzero(is_close), size - first)
-            if len(new := self._first_met(rows + strip.start, columns + first)):
-                yield rows[new] + strip.start, columns[new] + first, distances[rows[new], columns[new]]
+            held.append((rows + strip.start, columns + first))
+            count += len(rows)
+            if count > _STRIP_PAIRS // 16:
+                yield np.hstack(held)
+                held, count = [], 0
+        if count:
+            yield np.hstack(held)
+
+    def partners(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs within ``radius``, in batches: the earlier places, the later places, and the distances."""
+        for pairs in self._close(radius):
+            if len(new := self._first_met(*pairs)):
+                ones, others = pairs.take(new, axis=1)
+                differences = self._lanes.take(ones, axis=1) ^ self._lanes.take(others, axis=1)
+                yield ones, others, np.bitwise_count(differences).sum(axis=0, dtype=self._distance_type)
 
 
 def _buckets(lanes: np.ndarray, mask: np.ndarray) -> np.ndarray:
